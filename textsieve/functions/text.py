@@ -14,16 +14,26 @@ SHORT_TEXT_LENGTH = 10
 # The characters that Java's \s matches.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# The pieces of a normalised text, found in a text that has a space put in front. Only words are
+# captured, so a tab or line break at an edge gives an empty piece, which joins as one space.
+_BREAK_BEFORE_FIRST_WORD = r"\A (?=\P{Alnum}*?[\t-\r])"
+_EVENLY_SPACED_WORDS = r"\P{Alnum}*+(\p{Alnum}+(?: \p{Alnum}+)*+)"
+_BREAK_AFTER_LAST_WORD = r".*?[\t-\r].*"
+_PIECE = rf"(?s)\G(?:{_BREAK_BEFORE_FIRST_WORD}|{_EVENLY_SPACED_WORDS}|{_BREAK_AFTER_LAST_WORD})"
+
 
 def normalize_text(text: Column | str) -> Column:
     """Reduce text to lower-case ASCII letters and digits separated by single spaces.
 
-    Only spaces are trimmed, and before white space is collapsed, so a tab or line break at an
-    edge survives as one space. A second application would remove it: normalise exactly once.
+    The result is that of four steps: replace every character that is not an ASCII letter, digit
+    or white space by a space; trim spaces; lower-case; collapse white space. So a tab or line
+    break at an edge survives as one space, and a second application would remove it.
+
+    Most jobs spend more time here than anywhere else. One pass that copies whole phrases is
+    about ten times as fast as those steps written as they read.
     """
-    # \p{Alnum} is ASCII only. Java matches it several times faster than the spelled-out ranges.
-    words = F.trim(F.regexp_replace(text, r"[^\p{Alnum}\s]", " "))
-    return F.regexp_replace(F.lower(words), r"\s+", " ")
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_PIECE), 1)
+    return F.lower(F.array_join(pieces, " "))
 
 
 def is_long_enough(normalized: Column | str, longer_than: int = SHORT_TEXT_LENGTH) -> Column:
@@ -42,17 +52,15 @@ def raw_tokens(text: Column | str) -> Column:
     Leading and inner empty tokens stay and trailing ones go, but an empty text keeps its one
     empty token. This is what MLlib's ``Tokenizer`` does, except that null gives null.
     """
-    return _split(text, F.lower(F.rtrim(text, F.lit(WHITE_SPACE))), r"\s")
+    stripped = F.rtrim(text, F.lit(WHITE_SPACE))
+    only_white_space = (stripped == "") & (F.octet_length(text) > 0)
+    return F.when(only_white_space, F.array()).otherwise(F.split(F.lower(stripped), r"\s"))
 
 
 def normalized_tokens(normalized: Column | str) -> Column:
     """The same tokens as :func:`raw_tokens`, found faster because the text is normalised."""
-    return _split(normalized, F.rtrim(normalized), " ")
-
-
-def _split(text: Column | str, stripped: Column, separator: str) -> Column:
-    only_white_space = F.regexp_like(text, F.lit(r"\A\s++\z"))
-    return F.when(only_white_space, F.array()).otherwise(F.split(stripped, separator))
+    only_a_space = F.equal_null(normalized, F.lit(" "))
+    return F.when(only_a_space, F.array()).otherwise(F.split(F.rtrim(normalized), " "))
 
 
 def english_stop_words() -> tuple[str, ...]:

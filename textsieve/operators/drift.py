@@ -1,10 +1,13 @@
 """How far a distribution has moved, as a population stability index (PSI).
 
 Shares are add-one smoothed over all buckets, used or not. The token reports start from
-:func:`~textsieve.operators.features.bucket_totals`, so each window below sees at most one row
-per bucket or one per period.
+:func:`~textsieve.operators.features.bucket_totals`, so they work on at most one row per period
+and bucket, however many messages there are.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,50 +42,47 @@ def bucket_drift(totals: DataFrame, is_current: str, buckets: int) -> DataFrame:
     return sides.withColumns(shares).withColumn("drift", moved)
 
 
-def _token_shares(totals: DataFrame, period: str, buckets: int) -> DataFrame:
-    """Per period and every bucket: its ``share``, and the period's ``messages`` and ``tokens``."""
-    # The row that counts a period's texts fans out to all buckets, which fills in the unused.
-    counts_texts = f"bucket = {TEXTS_BUCKET}"
-    filled = totals.selectExpr(
-        period,
-        "tokens",
-        f"IF({counts_texts}, texts, 0) AS messages",
-        f"explode(IF({counts_texts}, sequence(0, {buckets - 1}), array(bucket))) AS bucket",
-    )
-    dense = filled.groupBy(period, "bucket").agg(
-        F.sum("messages").alias("messages"), F.sum("tokens").alias("in_bucket")
-    )
-    return dense.withColumn(
-        "tokens", F.sum("in_bucket").over(Window.partitionBy(period))
-    ).withColumn("share", F.expr(f"(in_bucket + 1) / (tokens + {buckets})"))
-
+def _token_index(sides: DataFrame, period: str, buckets: int) -> DataFrame:
+    """Each period's ``messages``, ``tokens`` and ``psi``, from totals marked ``is_baseline`` or not.
 
-def _index(shares: DataFrame, baseline_share: Column, *keys: str) -> DataFrame:
-    terms = shares.withColumn("drift", drift(F.col("share"), baseline_share))
-    return terms.groupBy(*keys).agg(F.sum("drift").alias("psi"))
+    Both sides' shares sum to 1, so their totals cancel out of the logarithm. What remains of it
+    is zero for a bucket that neither side uses, and one aggregation over the others suffices.
+    """
+    paired = sides.groupBy(period, "bucket").agg(
+        F.expr("sum(IF(is_baseline, 0, tokens)) AS current"),
+        F.expr("sum(IF(is_baseline, tokens, 0)) AS earlier"),
+        F.expr(f"sum(IF(bucket = {TEXTS_BUCKET} AND NOT is_baseline, texts, 0)) AS messages"),
+        F.bool_or("is_baseline").alias("has_baseline"),
+    )
 
+    def weighted_log_ratio(side: str) -> str:
+        return f"sum(({side} + 1) * ln((current + 1) / (earlier + 1))) / (sum({side}) + {buckets})"
 
-def _share_in_null_period(period: str, buckets: int) -> Column:
-    """The baseline's share of each bucket, which is even if the baseline is empty."""
-    baseline = F.expr(f"max(IF({period} IS NULL, share, NULL))").over(Window.partitionBy("bucket"))
-    return F.coalesce(baseline, F.lit(1 / buckets))
+    psi = f"{weighted_log_ratio('current')} - {weighted_log_ratio('earlier')}"
+    periods = paired.groupBy(period).agg(
+        F.sum("messages").alias("messages"),
+        F.sum("current").alias("tokens"),
+        F.expr(f"{psi} AS psi"),
+        F.bool_or("has_baseline").alias("has_baseline"),
+    )
+    return periods.where("messages > 0")
 
 
 def drift_from_previous_week(totals: DataFrame, week: str, buckets: int) -> DataFrame:
     """Each week's index against the calendar week before; null if that had no messages."""
-    history = Window.partitionBy("bucket").orderBy(week)
-    follows = F.datediff(week, F.lag(week).over(history)) == 7
-    previous_share = F.when(follows, F.lag("share").over(history))
-    return _index(_token_shares(totals, week, buckets), previous_share, week, "messages", "tokens")
+    both_roles = f"stack(2, {week}, false, date_add({week}, 7), true) AS ({week}, is_baseline)"
+    index = _token_index(totals.selectExpr("bucket", "tokens", "texts", both_roles), week, buckets)
+    return index.withColumn("psi", F.expr("IF(has_baseline, psi, NULL)")).drop("has_baseline")
 
 
 def drift_from_baseline(
-    totals: DataFrame, baseline: DataFrame, period: str, buckets: int
+    totals: DataFrame, baseline: DataFrame, days: Sequence[date], buckets: int
 ) -> DataFrame:
-    """Each period's index against one fixed set of totals."""
-    shares = _token_shares(totals.unionByName(baseline, allowMissingColumns=True), period, buckets)
-    index = _index(shares, _share_in_null_period(period, buckets), period, "messages", "tokens")
-    return index.where(F.col(period).isNotNull())
+    """The index of each of these values of ``day`` against one fixed set of totals."""
+    listed = F.lit(list(days)).cast("array<date>")
+    repeated = baseline.select("*", F.explode(listed).alias("day"), F.lit(True).alias("is_baseline"))
+    current = totals.where(F.col("day").isin(*days)).withColumn("is_baseline", F.lit(False))
+    return _token_index(current.unionByName(repeated), "day", buckets).drop("has_baseline")
 
 
 def score_drift(scored: DataFrame, probability: str, period: str) -> DataFrame:
@@ -95,8 +95,11 @@ def score_drift(scored: DataFrame, probability: str, period: str) -> DataFrame:
         F.expr(f"array({per_bin}) AS bins"),
     )
     keys = [period, "n", "mean_probability"]
-    shares = periods.select(*keys, F.posexplode("bins").alias("bucket", "in_bin")).withColumn(
+    shares = periods.select(*keys, F.posexplode("bins").alias("bin", "in_bin")).withColumn(
         "share", F.expr(f"(in_bin + 1) / (n + {SCORE_BINS})")
     )
-    index = _index(shares, _share_in_null_period(period, SCORE_BINS), *keys)
+    # The window sees one row per period. An empty baseline has even shares.
+    baseline = F.expr(f"max(IF({period} IS NULL, share, NULL))").over(Window.partitionBy("bin"))
+    moved = drift(F.col("share"), F.coalesce(baseline, F.lit(1 / SCORE_BINS)))
+    index = shares.withColumn("drift", moved).groupBy(*keys).agg(F.sum("drift").alias("psi"))
     return index.where(F.col(period).isNotNull())

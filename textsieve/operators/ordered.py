@@ -8,7 +8,7 @@ from the total of the ranges before it.
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.runtime import materialize
@@ -22,39 +22,36 @@ def running_totals(
     value: str,
     amounts: Sequence[str],
     descending: bool = False,
+    wanted_ranges: str = "true",
 ) -> DataFrame:
     """Add ``<amount>_through``, its sum up to and including each value, and ``<amount>_total``.
 
-    ``counts`` has one row per group and finite or null ``value``. Nulls rank lowest.
+    ``counts`` has one row per group and finite or null ``value``. Nulls rank lowest. Only ranges
+    that meet the condition ``wanted_ranges`` are sorted and returned. It may use a range's own
+    ``<amount>``, the ``<amount>_before`` it and the ``<amount>_total``.
     """
-    group = F.struct(F.lit(0), *by)
-    ranged = _with_range(materialize(counts), value).withColumn("_group", group)
-    order = F.desc if descending else F.asc
+    ranged = _with_range(materialize(counts), value).withColumn("_group", F.struct(F.lit(0), *by))
+    keys = ["_group", "_range"]
+    direction = "DESC" if descending else "ASC"
 
     # These windows see one row per range.
-    all_ranges = Window.partitionBy("_group")
-    earlier = all_ranges.orderBy(order("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = f"PARTITION BY _group ORDER BY _range {direction}"
     offsets = (
-        ranged.groupBy("_group", "_range")
+        ranged.groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            "_group",
-            "_range",
-            *(F.sum(name).over(earlier).alias(f"{name}_through") for name in amounts),
-            *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in amounts),
+        .selectExpr(
+            "*",
+            *(f"sum({name}) OVER ({in_order}) - {name} AS {name}_before" for name in amounts),
+            *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
         )
+        .where(wanted_ranges)
+        .drop(*amounts)
     )
 
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(order(value))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    through = {
-        f"{name}_through": F.expr(f"coalesce({name}_through, 0)") + F.sum(name).over(so_far)
-        for name in amounts
-    }
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(through).drop("_group", "_range")
+    so_far = f"PARTITION BY _group, _range ORDER BY {value} {direction} ROWS UNBOUNDED PRECEDING"
+    through = (f"{name}_before + sum({name}) OVER ({so_far}) AS {name}_through" for name in amounts)
+    totals = (f"{name}_total" for name in amounts)
+    return ranged.join(offsets, keys).selectExpr(*counts.columns, *through, *totals)
 
 
 def _with_range(counts: DataFrame, value: str) -> DataFrame:
@@ -67,30 +64,37 @@ def _with_range(counts: DataFrame, value: str) -> DataFrame:
     return bucketizer.transform(counts).withColumn("_range", F.expr("nvl(int(_range), -1)"))
 
 
-def exact_percentiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    percentiles: Mapping[str, float],
-    *aggregates: Column,
+def exact_statistics(
+    rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, each named percentile of the non-null values, interpolated linearly.
+    """Per group: its ``rows``, and the ``mean`` and named percentiles of its non-null values.
 
-    ``aggregates`` run over one row per distinct value, null included, with ``copies`` its
-    number of rows and ``known`` the same but 0 for null.
+    Percentiles are interpolated linearly. Only the ranges that hold one of them are sorted.
     """
     counts = rows.groupBy(*by, value).agg(
-        F.count("*").alias("copies"), F.count(value).alias("known")
+        F.count("*").alias("copies"),
+        F.count(value).alias("known"),
+        F.expr(f"coalesce(sum({value}), 0) AS mass"),
+    )
+    positions = {name: f"({share}D * (known_total - 1))" for name, share in percentiles.items()}
+    holds_any = " OR ".join(
+        f"(known_before <= ceil({position}) AND floor({position}) < known_before + known)"
+        for position in positions.values()
+    )
+    ranked = running_totals(
+        counts, by, value, ["copies", "known", "mass"], wanted_ranges=f"known_total = 0 OR {holds_any}"
     )
 
     def value_at(position: str) -> str:
         covers = f"known_through - known <= {position} AND {position} < known_through"
-        return f"max(CASE WHEN {covers} THEN {value} END)"
+        return f"max(IF({covers}, {value}, NULL))"
 
-    def percentile(fraction: float) -> Column:
-        position = f"({fraction}D * (known_total - 1))"
+    def percentile(position: str) -> Column:
         below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
         return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")
 
-    figures = (percentile(fraction).alias(name) for name, fraction in percentiles.items())
-    return running_totals(counts, by, value, ["known"]).groupBy(*by).agg(*aggregates, *figures)
+    return ranked.groupBy(*by).agg(
+        F.max("copies_total").alias("rows"),
+        F.expr("max(try_divide(mass_total, known_total)) AS mean"),
+        *(percentile(position).alias(name) for name, position in positions.items()),
+    )

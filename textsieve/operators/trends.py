@@ -87,40 +87,37 @@ def frequent_terms(texts: DataFrame, share: float) -> DataFrame:
     return estimates.where(F.col("occurrences") >= 0.75 * share * F.col("total_terms"))
 
 
-def traffic_variety(messages: DataFrame, period: str) -> DataFrame:
-    """Per period, its messages and estimates of its distinct texts, terms and clients.
+def distinct_estimates(messages: DataFrame, period: str) -> DataFrame:
+    """Per period, estimates of its distinct texts, terms and clients, and of the terms to date.
 
-    Repeats do not change a sketch, so only ``message_id`` needs a shuffle to remove them.
+    Repeats do not change a sketch, so redeliveries may stay and no text is shuffled.
     """
-    counted = messages.groupBy(period).agg(F.count_distinct("message_id").alias("messages"))
-
-    # Texts are hashed because a sketch skips the empty string, and once rather than per term.
-    hashed = messages.withColumn("text_hash", F.expr("IF(text IS NULL, NULL, xxhash64(text))"))
-    terms = Featurizer().terms(hashed).select(
-        period,
-        "client_id",
-        "text_hash",
-        F.spark_partition_id().alias("task"),
-        F.posexplode_outer("terms").alias("position", "term"),
+    kinds = {"texts": 0, "clients": 1, "terms": 2}
+    # A sketch skips the empty string, which the dot keeps the empty text from being.
+    values = "concat(array(concat(text, '.'), string(client_id)), coalesce(terms, array()))"
+    rows = (
+        Featurizer()
+        .terms(messages)
+        .withColumn("part", F.spark_partition_id() % SKETCH_GROUPS)
+        .selectExpr(period, "part", f"posexplode({values}) AS (position, value)")
     )
-    once = "IF(position > 0, NULL, {})"
-    inputs = {"texts": once.format("text_hash"), "terms": "term", "clients": once.format("client_id")}
     sketches = (
-        terms.groupBy(period, F.col("task") % SKETCH_GROUPS)
+        rows.groupBy(period, "part", F.least("position", F.lit(kinds["terms"])).alias("kind"))
+        .agg(F.hll_sketch_agg("value", SKETCH_REGISTER_BITS).alias("sketch"))
+        .groupBy(period)
         .agg(
             *(
-                F.hll_sketch_agg(F.expr(values), SKETCH_REGISTER_BITS).alias(name)
-                for name, values in inputs.items()
+                F.expr(f"hll_union_agg(IF(kind = {kind}, sketch, NULL), true) AS {name}")
+                for name, kind in kinds.items()
             )
         )
-        .groupBy(period)
-        .agg(*(F.hll_union_agg(name, True).alias(name) for name in inputs))
     )
     # The window sees one row per period.
     terms_to_date = F.hll_union_agg("terms", True).over(Window.orderBy(period))
-    estimates = sketches.select(
+    return sketches.select(
         period,
-        *(F.hll_sketch_estimate(name).alias(f"distinct_{name}") for name in inputs),
+        F.hll_sketch_estimate("texts").alias("distinct_texts"),
+        F.hll_sketch_estimate("terms").alias("distinct_terms"),
+        F.hll_sketch_estimate("clients").alias("distinct_clients"),
         F.hll_sketch_estimate(terms_to_date).alias("terms_to_date"),
     )
-    return counted.join(estimates, period)

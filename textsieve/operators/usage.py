@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import metrics
 from textsieve.functions.periods import time_slot
-from textsieve.operators.ordered import exact_percentiles
+from textsieve.operators.ordered import exact_statistics
 from textsieve.operators.relational import top_per_group
 from textsieve.runtime import materialize
 
@@ -46,14 +46,9 @@ def _flagged() -> Column:
 
 def latency_report(calls: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, its calls and their exact mean, median and 95th percentile latency."""
-    return exact_percentiles(
-        with_finite_latency(calls),
-        by,
-        "latency_ms",
-        {"p50_ms": 0.5, "p95_ms": 0.95},
-        F.sum("copies").alias("calls"),
-        F.expr("try_divide(sum(latency_ms * known), sum(known)) AS mean_ms"),
-    )
+    percentiles = {"p50_ms": 0.5, "p95_ms": 0.95}
+    statistics = exact_statistics(with_finite_latency(calls), by, "latency_ms", percentiles)
+    return statistics.withColumnsRenamed({"rows": "calls", "mean": "mean_ms"})
 
 
 def approx_latency_report(calls: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,7 +80,8 @@ def busiest_clients(log: DataFrame, period: str, k: int) -> DataFrame:
         F.broadcast(leaders), [period, "client_id"]
     )
     their_calls = with_finite_latency(each_call_once(their_rows))
-    return exact_percentiles(their_calls, leaders.columns, "latency_ms", {"p95_ms": 0.95})
+    statistics = exact_statistics(their_calls, leaders.columns, "latency_ms", {"p95_ms": 0.95})
+    return statistics.drop("rows", "mean")
 
 
 def daily_report(calls: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def read_csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file, whether it loads and with how many records, or why it does not."""
-    files = read_table(spark, data_dir, "source_files")
+    files = inputs.text_table(spark, data_dir, "source_files")
     manifest = read_table(spark, data_dir, "source_manifest")
     return deliveries.file_record_counts(deliveries.inspect_deliveries(files, manifest))
 

@@ -11,6 +11,7 @@ from textsieve.operators.cleaning import normalize
 from textsieve.operators.features import NUM_FEATURES, Featurizer, bucket_totals
 from textsieve.operators.feedback import each_message_once
 from textsieve.plans import inputs
+from textsieve.runtime import spread
 from textsieve.sources.tables import read_table
 from textsieve.sources.upserts import UpsertTable
 from textsieve.sources.workspace import Workspace
@@ -61,9 +62,11 @@ def daily_score_drift(
 
 def approx_traffic_variety(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each week's distinct texts, terms and clients, and of the vocabulary so far."""
-    messages = normalize(inputs.text_table(spark, data_dir, "inbox_messages"))
-    dated = messages.withColumn("week_start", utc_week("received_at"))
-    return trends.traffic_variety(dated, "week_start")
+    inbox = read_table(spark, data_dir, "inbox_messages")
+    dated = inbox.withColumn("week_start", utc_week("received_at"))
+    counted = dated.groupBy("week_start").agg(F.count_distinct("message_id").alias("messages"))
+    estimates = trends.distinct_estimates(normalize(spread(dated)), "week_start")
+    return counted.join(estimates, "week_start")
 
 
 def usage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from textsieve.operators import bursts, usage
 from textsieve.operators.cleaning import filter_min_length, normalize
 from textsieve.operators.drift import drift_from_baseline
 from textsieve.operators.evaluation import outcome_counts
-from textsieve.operators.features import Featurizer, bucket_totals
+from textsieve.operators.features import TEXTS_BUCKET, Featurizer, bucket_totals
 from textsieve.operators.feedback import each_message_once
 from textsieve.plans.inputs import source_corpus
 from textsieve.sources.folders import is_finished
@@ -101,9 +101,9 @@ def stream_feature_drift(
 
     def add_batch(messages: DataFrame, batch: int) -> None:
         added = totals.upsert(bucket_totals(featurizer.counts(normalize(messages)), ["day"]), batch)
-        # The days of one batch are few, whatever its size.
-        touched = totals.unfolded().join(F.broadcast(added.select("day").distinct()), "day", "semi")
-        daily.upsert(drift_from_baseline(touched, baseline, "day", featurizer.num_features), batch)
+        days = [row.day for row in added.where(F.col("bucket") == TEXTS_BUCKET).collect()]
+        figures = drift_from_baseline(totals.unfolded(), baseline, days, featurizer.num_features)
+        daily.upsert(figures, batch)
 
     inbox = stream_table(spark, data_dir, "inbox_messages").where("text IS NOT NULL")
     messages = inbox.select("message_id", utc_day("received_at").alias("day"), "text")
