@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from textsieve import jobs
-from textsieve.plans.training import train_from_sources
+from textsieve.plans.training import land_and_train, train_from_sources
 from textsieve.sources.datasets import SourceSpec
 from textsieve.sources.workspace import Workspace
 
@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="textsieve", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (train_from_sources, *jobs.all_jobs().values()):
+    for job in (land_and_train, train_from_sources, *jobs.all_jobs().values()):
         command = commands.add_parser(
             job.__name__, help=jobs.summary(job).replace("%", "%%"), description=job.__doc__
         )

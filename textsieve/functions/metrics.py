@@ -20,11 +20,6 @@ def confusion_cells(label: str = "label", prediction: str = "prediction") -> lis
     ]
 
 
-def summed_cells() -> list[Column]:
-    """Aggregates that add up confusion cells counted earlier."""
-    return [F.expr(f"coalesce(sum({cell}), 0) AS {cell}") for cell in CELLS]
-
-
 def judged_count() -> Column:
     return F.expr("tn + fp + fn + tp")
 

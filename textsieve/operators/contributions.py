@@ -20,18 +20,23 @@ USABLE_SHARE = Fraction(80, 100)
 
 
 def _with_faults(contributions: DataFrame) -> DataFrame:
-    return normalize(contributions, "_normalized").withColumns(
-        {"bad_text": ~is_long_enough("_normalized"), "bad_label": ~is_recognised(F.col("label"))}
-    )
+    """Add ``bad_text``, ``bad_label``, ``is_spam`` and, for a usable row, its text's ``digest``."""
+    label = F.col("label")
+    bad_text, bad_label = ~is_long_enough("_normalized"), ~is_recognised(label)
+    added = {
+        "bad_text": bad_text,
+        "bad_label": bad_label,
+        "is_spam": binarize_label(label),
+        "digest": F.when(~(bad_text | bad_label), text_digest("_normalized")),
+    }
+    return normalize(contributions, "_normalized").withColumns(added)
 
 
 def dataset_report(contributions: DataFrame, usable_share: Fraction = USABLE_SHARE) -> DataFrame:
     """Per ``dataset_id``, its faulty and usable rows and whether it ``passed``."""
-    digest = F.when(F.expr("NOT (bad_text OR bad_label)"), text_digest("_normalized"))
     texts = (
         _with_faults(contributions)
-        .withColumn("is_spam", binarize_label(F.col("label")))
-        .groupBy("dataset_id", digest.alias("digest"))
+        .groupBy("dataset_id", "digest")
         .agg(
             F.count("*").alias("copies"),
             F.count_if("bad_text").alias("bad_texts"),
@@ -106,6 +111,27 @@ def novelty(contributions: DataFrame, corpus_labels: DataFrame) -> DataFrame:
     )
 
 
+def track_records(contributions: DataFrame, corpus_labels: DataFrame) -> DataFrame:
+    """Per ``contributor``, the usable rows, those that the corpus can check, and those it refutes.
+
+    ``corpus_labels`` has one ``digest`` and ``label`` per corpus text.
+    """
+    submitted = materialize(
+        _with_faults(contributions)
+        .groupBy("contributor", "dataset_id", "digest", "is_spam")
+        .agg(F.count("*").alias("copies"))
+    )
+    checked = lookup_join(submitted, materialize(corpus_labels), ["digest"], "dataset_id", "left")
+    records = checked.groupBy("contributor").agg(
+        F.count_distinct("dataset_id").alias("datasets"),
+        F.sum("copies").alias("n_rows"),
+        total_of("IF(digest IS NULL, 0, copies)").alias("usable_rows"),
+        total_of("IF(label IS NULL, 0, copies)").alias("checked_rows"),
+        total_of("IF(label <> is_spam, copies, 0)").alias("contradicted_rows"),
+    )
+    return records.withColumn("agreement", 1 - F.try_divide("contradicted_rows", "checked_rows"))
+
+
 def model_agreement(model: SpamModel, contributions: DataFrame) -> DataFrame:
     """Per dataset, how the model's verdicts on the dataset's own corpus match its labels."""
     # Unusable rows stay, blanked and unlabelled, so that a dataset of nothing else is listed.

@@ -43,7 +43,7 @@ def bucket_drift(totals: DataFrame, is_current: str, buckets: int) -> DataFrame:
 
 
 def _token_index(sides: DataFrame, period: str, buckets: int) -> DataFrame:
-    """Each period's ``messages``, ``tokens`` and ``psi``, from totals marked ``is_baseline`` or not.
+    """Each period's ``messages``, ``tokens`` and ``psi``, from totals that have ``is_baseline``.
 
     Both sides' shares sum to 1, so their totals cancel out of the logarithm. What remains of it
     is zero for a bucket that neither side uses, and one aggregation over the others suffices.
@@ -80,7 +80,7 @@ def drift_from_baseline(
 ) -> DataFrame:
     """The index of each of these values of ``day`` against one fixed set of totals."""
     listed = F.lit(list(days)).cast("array<date>")
-    repeated = baseline.select("*", F.explode(listed).alias("day"), F.lit(True).alias("is_baseline"))
+    repeated = baseline.withColumn("day", F.explode(listed)).withColumn("is_baseline", F.lit(True))
     current = totals.where(F.col("day").isin(*days)).withColumn("is_baseline", F.lit(False))
     return _token_index(current.unionByName(repeated), "day", buckets).drop("has_baseline")
 

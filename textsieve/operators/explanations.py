@@ -19,7 +19,8 @@ def _with_weights(model: SpamModel, terms: DataFrame, term: str) -> DataFrame:
         "log_ratio": model.log_ratio,
         "push": model.push,
     }
-    weights = columnar_frame(terms.sparkSession, columns, "bucket int, log_ratio double, push double")
+    schema = "bucket int, log_ratio double, push double"
+    weights = columnar_frame(terms.sparkSession, columns, schema)
     # One row per bucket. An outer join keeps Catalyst from hashing again for a null check.
     return model.featurizer.locate(terms, term).join(F.broadcast(weights), "bucket", "left")
 

@@ -46,7 +46,8 @@ class Featurizer:
 
     def locate(self, df: DataFrame, term: str = "term") -> DataFrame:
         """Add the ``bucket`` that each row's single term falls in."""
-        hashed = hashing_tf(df.withColumn("_term", F.array(term)), self.num_features, "_term", "_at")
+        alone = df.withColumn("_term", F.array(term))
+        hashed = hashing_tf(alone, self.num_features, "_term", "_at")
         return hashed.withColumn("bucket", F.unwrap_udt("_at")["indices"][0]).drop("_term", "_at")
 
 

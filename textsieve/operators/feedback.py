@@ -12,7 +12,7 @@ MICROSECONDS = 1_000_000
 
 
 def each_message_once(messages: DataFrame) -> DataFrame:
-    """Drop redelivered messages, which are exact copies, from a table or a stream."""
+    """Drop redelivered messages, which are exact copies."""
     return messages.dropDuplicates(["message_id"])
 
 

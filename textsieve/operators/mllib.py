@@ -7,6 +7,7 @@ from pyspark.ml.feature import (
     ElementwiseProduct,
     HashingTF,
     IDFModel,
+    SQLTransformer,
     StopWordsRemover,
     Tokenizer,
 )
@@ -21,6 +22,14 @@ from textsieve.runtime import columnar_frame
 
 STOCK_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, NaiveBayesModel)
 
+# The steps of normalize_text, with null as empty, in a form that a pipeline can store.
+NORMALIZING_SQL = r"""
+    SELECT *, regexp_replace(
+        lower(trim(regexp_replace(coalesce(text, ''), r'[^\p{Alnum}\s]', ' '))), r'\s+', ' '
+    ) AS normalized
+    FROM __THIS__
+"""
+
 
 def from_mllib(fitted: PipelineModel) -> SpamModel:
     """Adopt a fitted Tokenizer, StopWordsRemover, HashingTF, IDF and NaiveBayes pipeline."""
@@ -43,7 +52,7 @@ def from_mllib(fitted: PipelineModel) -> SpamModel:
 
 
 def to_mllib(spark: SparkSession, model: SpamModel) -> PipelineModel:
-    """A stock pipeline that scores normalised ``text`` as ``model`` does, without this library.
+    """A stock pipeline that scores raw ``text`` as ``model`` does, without this library.
 
     MLlib cannot be handed naive Bayes parameters, but an unsmoothed fit on one row per class,
     weighted by the prior and holding the likelihoods, reproduces them.
@@ -60,7 +69,8 @@ def to_mllib(spark: SparkSession, model: SpamModel) -> PipelineModel:
     featurizer = model.featurizer
     return PipelineModel(
         [
-            Tokenizer(inputCol="text", outputCol="words"),
+            SQLTransformer(statement=NORMALIZING_SQL),
+            Tokenizer(inputCol="normalized", outputCol="words"),
             StopWordsRemover(
                 inputCol="words", outputCol="tokens", stopWords=list(featurizer.stop_words)
             ),

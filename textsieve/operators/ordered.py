@@ -81,9 +81,8 @@ def exact_statistics(
         f"(known_before <= ceil({position}) AND floor({position}) < known_before + known)"
         for position in positions.values()
     )
-    ranked = running_totals(
-        counts, by, value, ["copies", "known", "mass"], wanted_ranges=f"known_total = 0 OR {holds_any}"
-    )
+    wanted = f"known_total = 0 OR {holds_any}"
+    ranked = running_totals(counts, by, value, ["copies", "known", "mass"], wanted_ranges=wanted)
 
     def value_at(position: str) -> str:
         covers = f"known_through - known <= {position} AND {position} < known_through"

@@ -76,11 +76,12 @@ def frequent_terms(texts: DataFrame, share: float) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n"))
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because combining no sketches at all is an error in Spark.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         F.sum("n").alias("total_terms"),
     )
-    estimates = merged.where("total_terms > 0").selectExpr(
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) AS (term, occurrences)",
         "total_terms",
     )

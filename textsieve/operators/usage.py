@@ -14,9 +14,12 @@ from textsieve.runtime import materialize
 # percentile_approx is off by at most one part in this many of a group's rows.
 PERCENTILE_ACCURACY = 2000
 
+# The columns of sliding_totals that add up over batches of calls.
+ADDITIVE_TOTALS = ("calls", "errors", "timed_calls", "total_ms")
+
 
 def each_call_once(log: DataFrame, *strings: str) -> DataFrame:
-    """Drop redelivered rows, which are exact copies, from a table or a stream.
+    """Drop redelivered rows, which are exact copies.
 
     Name the string columns that are still needed: as keys they keep this a hash aggregation.
     """
@@ -131,7 +134,7 @@ def sliding_totals(calls: DataFrame, length_minutes: int, slide_minutes: int) ->
         slides.withColumn("slot", first_slots)
         .groupBy(F.timestamp_seconds(F.col("slot") * slide).alias("window_start"), "endpoint")
         .agg(
-            *(F.sum(name).alias(name) for name in ("calls", "errors", "timed_calls", "total_ms")),
+            *(F.sum(name).alias(name) for name in ADDITIVE_TOTALS),
             F.max("max_ms").alias("max_ms"),
         )
     )

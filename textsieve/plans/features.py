@@ -18,13 +18,14 @@ def _contributed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_tally(spark: SparkSession, data_dir: str) -> Tally:
-    return features.fit_idf(inputs.source_corpus(spark, data_dir).where(is_training()), Featurizer())
+    training = inputs.source_corpus(spark, data_dir).where(is_training())
+    return features.fit_idf(training, Featurizer())
 
 
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's raw text in lower case, split at white space."""
     documents = inputs.text_table(spark, data_dir, "documents").where("text IS NOT NULL")
-    return features.tokenize(documents).select("doc_id", "tokens", F.size("tokens").alias("n_tokens"))
+    return features.tokenize(documents).selectExpr("doc_id", "tokens", "size(tokens) AS n_tokens")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from textsieve.functions.hashing import is_training
 from textsieve.operators.classifier import SpamModel, train_before_and_after, train_classifier
 from textsieve.operators.cleaning import clean_corpus, clean_rows, merge_corpora
+from textsieve.operators.feedback import confirmed_messages
 from textsieve.runtime import spread
 from textsieve.sources.datasets import LoadedSources, SourceSpec, load_sources
 from textsieve.sources.folders import is_finished
@@ -74,6 +75,12 @@ def merged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_corpora(clean_rows(source_rows(spark, data_dir)), clean_rows(contributions))
 
 
+def confirmed_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox messages whose latest report names a class, with that ``label``."""
+    messages = read_table(spark, data_dir, "inbox_messages")
+    return confirmed_messages(messages, read_table(spark, data_dir, "label_feedback"))
+
+
 def source_model(spark: SparkSession, data_dir: str) -> SpamModel:
     """The model of the sources' training texts."""
     return train_classifier(source_corpus(spark, data_dir).where(is_training()))

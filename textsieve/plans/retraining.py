@@ -14,10 +14,9 @@ from textsieve.operators.classifier import (
     train_before_and_after,
     train_classifier,
 )
-from textsieve.operators.cleaning import clean_corpus
+from textsieve.operators.cleaning import clean_corpus, clean_rows, merge_corpora
 from textsieve.operators.evaluation import compare_models
 from textsieve.operators.experiments import WeeklyReplay
-from textsieve.operators.feedback import confirmed_messages
 from textsieve.operators.profiling import corpus_labels
 from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
@@ -55,7 +54,7 @@ def vet_contributions(
 def validate_contributed_datasets(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Check each contributed dataset, accept the sound ones' usable rows and quarantine the rest."""
+    """Check each contributed dataset; accept sound ones' usable rows and quarantine the rest."""
     return vet_contributions(spark, data_dir, workspace or Workspace(spark))[0]
 
 
@@ -71,28 +70,27 @@ def review_datasets_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return vetting.model_agreement(model, inputs.text_table(spark, data_dir, "contributions"))
 
 
-def register_old_and_new(registry: ModelRegistry, old: SpamModel, new: SpamModel) -> list[int]:
-    """The versions of the sources' model and of the one retrained with all contributions."""
-    return [
-        registry.register(old, f"sources-{old.fingerprint()}"),
-        registry.register(new, f"contributions-{new.fingerprint()}"),
-    ]
+def contributor_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each contributor can be trusted: usable rows, and agreement with the sources."""
+    corpus = corpus_labels(inputs.source_rows(spark, data_dir))
+    return vetting.track_records(inputs.text_table(spark, data_dir, "contributions"), corpus)
 
 
-def retrain_with_contributions(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
-    """Publish the corpus with all contributions, refit, and compare the new version with the old.
+def register_old_and_new(
+    registry: ModelRegistry, old: SpamModel, new: SpamModel, added: str = "contributions"
+) -> tuple[int, int]:
+    """The versions of the sources' model and of the one retrained with the ``added`` data."""
+    return registry.register_trained(old, "sources"), registry.register_trained(new, added)
 
-    Both are tested on the merged corpus's held-out texts, which neither has trained on.
-    """
-    workspace = workspace or Workspace(spark)
-    corpus = CorpusTable(workspace).publish(inputs.merged_corpus(spark, data_dir))
+
+def _retrain(merged: DataFrame, added: str, workspace: Workspace) -> DataFrame:
+    """Publish a merged corpus, and store and compare its model and that of its earlier part."""
+    corpus = CorpusTable(workspace).publish(merged)
     training, held_out = train_test_split(corpus)
     old, new = train_before_and_after(training)
 
     registry = ModelRegistry(workspace)
-    old_version, new_version = register_old_and_new(registry, old, new)
+    old_version, new_version = register_old_and_new(registry, old, new, added)
     old_size, new_size = corpus.agg(F.count("previous_label"), F.count("label")).first()
     results = compare_models({old_version: old, new_version: new}, held_out, "model_version")
     size = F.expr(f"IF(model_version = {old_version}, {old_size}L, {new_size}L)")
@@ -100,6 +98,30 @@ def retrain_with_contributions(
     return recorded.upsert(results.withColumn("corpus_rows", size))
 
 
+def retrain_with_contributions(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Publish the corpus with all contributions, refit, and compare the new version with the old.
+
+    Both are tested on the merged corpus's held-out texts, which neither has trained on.
+    """
+    merged = inputs.merged_corpus(spark, data_dir)
+    return _retrain(merged, "contributions", workspace or Workspace(spark))
+
+
+def retrain_with_user_feedback(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Add the messages that users labelled to the corpus, refit, and compare the two versions.
+
+    This is how a model learns of campaigns that no dataset has yet. As in every merge, a text
+    that anyone calls spam is spam.
+    """
+    sources = clean_rows(inputs.source_rows(spark, data_dir))
+    merged = merge_corpora(sources, clean_rows(inputs.confirmed_inbox(spark, data_dir)))
+    return _retrain(merged, "feedback", workspace or Workspace(spark))
+
+
 def review_and_retrain(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -116,7 +138,7 @@ def review_and_retrain(
     model = train_classifier(training)
 
     registry = ModelRegistry(workspace)
-    version = registry.register(model, f"vetted-{model.fingerprint()}")
+    version = registry.register_trained(model, "vetted")
     results = compare_models({version: model}, held_out, "model_version")
     recorded = registry.metrics("holdout", HOLDOUT_FIGURES).upsert(
         results.withColumn("corpus_rows", F.expr("train_rows + tn + fp + fn + tp"))
@@ -173,11 +195,9 @@ def promote_candidate_model(
     if live is None:
         registry.promote(live := old_version)
 
-    confirmed = confirmed_messages(
-        read_table(spark, data_dir, "inbox_messages"), read_table(spark, data_dir, "label_feedback")
-    )
+    confirmed = prepare_messages(inputs.confirmed_inbox(spark, data_dir))
     models = {old_version: old, new_version: new}
-    results = compare_models(models, prepare_messages(confirmed), "model_version").selectExpr(
+    results = compare_models(models, confirmed, "model_version").selectExpr(
         "model_version", "tn + fp + fn + tp AS messages", "tn + tp AS correct"
     )
     recorded = registry.metrics("user_feedback", "messages bigint, correct bigint").upsert(results)

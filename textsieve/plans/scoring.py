@@ -6,12 +6,16 @@ carries verdicts rather than texts.
 
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsieve.functions.labels import SPAM
 from textsieve.operators.classifier import classify_messages, predict_with_each, prepare_messages
 from textsieve.operators.explanations import spam_evidence
 from textsieve.operators.feedback import each_message_once
+from textsieve.operators.mllib import to_mllib
 from textsieve.plans import inputs
 from textsieve.plans.retraining import register_old_and_new
 from textsieve.runtime import materialize
@@ -32,6 +36,25 @@ def score_new_messages(
     return workspace.write("predictions", each_message_once(verdicts))
 
 
+def export_mllib_pipeline(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Export the saved model as a stock MLlib pipeline, and score the inbox with the export.
+
+    Any Spark application can load ``mllib_pipeline`` and apply it to raw ``text``.
+    """
+    workspace = workspace or Workspace(spark)
+    path = workspace.path("mllib_pipeline")
+    to_mllib(spark, inputs.saved_model(data_dir, workspace)).write().overwrite().save(path)
+    messages = inputs.text_table(spark, data_dir, "inbox_messages")
+    verdicts = PipelineModel.load(path).transform(messages).select(
+        "message_id",
+        F.col("prediction").cast("int"),
+        vector_to_array("probability")[SPAM].alias("spam_probability"),
+    )
+    return each_message_once(verdicts)
+
+
 def score_uncleaned_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's verdict without the training-time cleaning, beside the one with it."""
     model = inputs.source_model(spark, data_dir)
@@ -60,7 +83,7 @@ def score_with_model_version(
     workspace: Workspace | None = None,
     rollout: datetime = inputs.CURRENT_PERIOD_START,
 ) -> DataFrame:
-    """Score messages from before a rollout with the first model, and later ones with the latest."""
+    """Score messages from before a rollout with the first model, later ones with the latest."""
     registry = ModelRegistry(workspace or Workspace(spark))
     pinned, _ = register_old_and_new(registry, *inputs.old_and_new_model(spark, data_dir))
     messages = inputs.text_table(spark, data_dir, "inbox_messages")
@@ -87,7 +110,10 @@ def rescore_after_retraining(
     old, new = inputs.old_and_new_model(spark, data_dir)
     messages = prepare_messages(inputs.text_table(spark, data_dir, "inbox_messages"))
     scored = predict_with_each({1: old, 2: new}, messages).selectExpr(
-        "message_id", "client_id", "prediction_1 AS old_prediction", "prediction_2 AS new_prediction"
+        "message_id",
+        "client_id",
+        "prediction_1 AS old_prediction",
+        "prediction_2 AS new_prediction",
     )
     both = materialize(each_message_once(scored))
     changed = both.where("old_prediction <> new_prediction")

@@ -1,10 +1,3 @@
 WITH ${merged_corpus},
-unseen AS (FROM merged_corpus WHERE NOT ${is_training}),
-${two_models}
-SELECT
-    model AS model_version,
-    [(SELECT count(*) FROM source_corpus), (SELECT count(*) FROM merged_corpus)][model] AS corpus_rows,
-    train_rows,
-    ${cells}
-FROM priors LEFT JOIN (FROM unseen JOIN scores USING (text)) USING (model)
-GROUP BY model, train_rows
+${old_against_new}
+SELECT * FROM old_against_new

@@ -37,7 +37,9 @@ def worst_holdout_errors(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     return explanations.confident_errors(model, held_out, k)
 
 
-def top_spam_terms(spark: SparkSession, data_dir: str, k: int = 50, min_texts: int = 3) -> DataFrame:
+def top_spam_terms(
+    spark: SparkSession, data_dir: str, k: int = 50, min_texts: int = 3
+) -> DataFrame:
     """The terms that the model treats as the strongest signs of spam."""
     training = materialize(inputs.source_corpus(spark, data_dir).where(is_training()))
     return explanations.strongest_spam_terms(train_classifier(training), training, k, min_texts)

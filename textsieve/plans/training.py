@@ -1,6 +1,7 @@
 """From labelled sources to a published corpus, a saved model and its evaluation."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from textsieve.runtime import materialize, spread
 from textsieve.settings import require_job_inputs
 from textsieve.sources import deliveries
 from textsieve.sources.catalog import CorpusTable
-from textsieve.sources.datasets import SourceSpec, load_sources, messages_from_values
+from textsieve.sources.datasets import SourceSpec, land_sources, load_sources, messages_from_values
 from textsieve.sources.models import load_model, save_model
 from textsieve.sources.tables import read_table
 from textsieve.sources.workspace import Workspace
@@ -47,23 +48,28 @@ def _publish_and_train(rows: DataFrame, workspace: Workspace) -> tuple[DataFrame
 
 
 def _evaluate(
-    corpus: DataFrame, model: SpamModel, workspace: Workspace, other_reports: Mapping[str, DataFrame]
+    corpus: DataFrame, model: SpamModel, workspace: Workspace, others: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Write the reports on a new model, and return its one row of metrics."""
+    """Write the reports on a new model along with ``others``; return its one row of metrics."""
     scored = predict_with_scores(model, train_test_split(corpus)[1])
     scores = materialize(scored.select("label", "prediction", "margin", "spam_score"))
     outcomes = evaluation.outcome_counts(scores).first()
     sizes = {"corpus_rows": model.training_rows + sum(outcomes), "train_rows": model.training_rows}
     counts = (F.lit(n).cast("long").alias(name) for name, n in (sizes | outcomes.asDict()).items())
     figures = evaluation.holdout_auc(scores).select(*counts, "auc", "auc_raw")
-    ratios = {"accuracy": metrics.accuracy(), "weighted_f1": metrics.weighted_f1()}
+    ratios = {
+        "accuracy": metrics.accuracy(),
+        "weighted_f1": metrics.weighted_f1(),
+        "spam_precision": metrics.spam_precision(),
+        "spam_recall": metrics.spam_recall(),
+    }
     samples = messages_from_values(workspace.spark, SAMPLE_MESSAGES).coalesce(1)
     reports = {
         "metrics": figures.withColumns(ratios),
         "confusion_counts": evaluation.confusion_counts(scores),
         "class_counts": profiling.count_classes(corpus),
         "sample_predictions": classify_messages(model, samples),
-        **other_reports,
+        **others,
     }
     return workspace.write_all(reports)["metrics"]
 
@@ -97,6 +103,23 @@ def train_from_sources(
     )
 
 
+def land_and_train(
+    spark: SparkSession, specs: Sequence[SourceSpec], workspace: Workspace | None = None
+) -> DataFrame:
+    """Copy datasets to the raw zone as Parquet, and run the training job on the copies.
+
+    Each original is read once. Writes ``raw`` and ``landing_status`` besides the usual tables.
+    """
+    workspace = workspace or Workspace(spark)
+    raw_zone = workspace.path("raw")
+    workspace.write("landing_status", land_sources(spark, specs, raw_zone))
+    landed = [
+        replace(spec, path=f"{raw_zone}/{spec.name}", format="parquet", options={})
+        for spec in specs
+    ]
+    return train_from_sources(spark, landed, workspace)
+
+
 def train_from_landed_sources(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -137,7 +160,7 @@ def train_and_save_model(
 
 
 def classify_labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same cleaning and training on long documents labelled toxic or not; held-out verdicts."""
+    """The same training on long documents labelled toxic or not; gives held-out verdicts."""
     labels = read_table(spark, data_dir, "labels").withColumnRenamed("toxic", "label")
     labelled = inputs.text_table(spark, data_dir, "documents").join(labels, "doc_id")
     corpus = materialize(clean_corpus(labelled, F.min("doc_id").alias("doc_id")))

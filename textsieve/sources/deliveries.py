@@ -39,7 +39,8 @@ def inspect_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
     mappings = manifest.selectExpr(
         "source", "text_column", "coalesce(label_column, 'label') AS label_column"
     )
-    headed = with_column_once(files.join(mappings, "source", "left"), "header", csv_header("content"))
+    mapped = files.join(mappings, "source", "left")
+    headed = with_column_once(mapped, "header", csv_header("content"))
     located = headed.selectExpr(
         "*",
         "int(array_position(header, text_column)) AS text_position",
@@ -92,7 +93,8 @@ def stage_deliveries(files: DataFrame, manifest: DataFrame, raw_zone: str) -> Da
     Each source gets the folder ``source=<name>``. Tasks write what they read, with no shuffle,
     so a source that sends most files is written by most tasks.
     """
-    known = files.where("content IS NOT NULL").join(manifest.select("source", "file_name"), "source")
+    downloaded = files.where("content IS NOT NULL")
+    known = downloaded.join(manifest.select("source", "file_name"), "source")
     staged = known.select("file_id", "file_name", "delivered_at", "content", "source")
     write_parquet(staged, raw_zone, partition_by="source")
     return files.sparkSession.read.schema(RAW_ZONE_SCHEMA).parquet(raw_zone)

@@ -21,8 +21,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

@@ -82,6 +82,10 @@ class ModelRegistry:
         save_model(self.spark, model, self._path(version, key))
         return version
 
+    def register_trained(self, model: SpamModel, trained_on: str) -> int:
+        """:meth:`register` a model under a key made of its parameters and the kind of its data."""
+        return self.register(model, f"{trained_on}-{model.fingerprint()}")
+
     def resolve(self, version: int | None = None) -> int:
         """The given version if it is stored, or the latest for ``None``."""
         versions = list(self.versions())
@@ -97,7 +101,8 @@ class ModelRegistry:
     def metrics(self, evaluation: str, figures: str) -> UpsertTable:
         """The table of one kind of evaluation: ``model_version`` and the columns ``figures``."""
         name = f"{self._name}/metrics/{evaluation}"
-        return UpsertTable(self._workspace, name, f"model_version int, {figures}", ["model_version"])
+        schema = f"model_version int, {figures}"
+        return UpsertTable(self._workspace, name, schema, ["model_version"])
 
     def live_version(self) -> int | None:
         live = self._stages.read().where("stage = 'live'").collect()

@@ -78,17 +78,16 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Apply rows with distinct keys as this commit, by default the next, and return them."""
         stored = self._changes.append(rows, commit)
-        _, pending = self._needed_commits(None)
+        _, pending = self._needed_commits()
         if len(pending) >= self.compact_after:
             self._snapshots.append(self.read(), pending[-1])
         return stored
 
     def has_commits(self) -> bool:
-        return any(self._needed_commits(None))
+        return any(self._needed_commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before the commit numbered ``before``."""
-        snapshot, pending = self._needed_commits(before)
+    def read(self) -> DataFrame:
+        snapshot, pending = self._needed_commits()
         rows = self._rows(snapshot, pending)
         if len(snapshot) + len(pending) > 1:
             rows = self._fold(rows)
@@ -96,14 +95,13 @@ class UpsertTable:
 
     def unfolded(self) -> DataFrame:
         """A combining table's rows before folding, for a reader that aggregates them anyway."""
-        return self._rows(*self._needed_commits(None)).drop("commit")
+        return self._rows(*self._needed_commits()).drop("commit")
 
-    def _needed_commits(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _needed_commits(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
-        end = float("inf") if before is None else before
-        snapshot = [commit for commit in self._snapshots.commits() if commit < end][-1:]
+        snapshot = self._snapshots.commits()[-1:]
         start = max(snapshot, default=-1)
-        return snapshot, [commit for commit in self._changes.commits() if start < commit < end]
+        return snapshot, [commit for commit in self._changes.commits() if commit > start]
 
     def _rows(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         changes = self._changes.rows_of(pending)

@@ -20,7 +20,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/textsieve/{uuid.uuid4().hex}").rstrip("/")
-        self.database = database or f"textsieve_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        self.database = database or f"textsieve_{digest[:12]}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

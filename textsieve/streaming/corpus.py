@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions.hashing import is_training
-from textsieve.functions.labels import HAM, SPAM
+from textsieve.functions.labels import SPAM
 from textsieve.functions.text import text_digest
-from textsieve.operators.classifier import fit_naive_bayes
-from textsieve.operators.cleaning import clean_rows, dedup_text, dedup_with_history
-from textsieve.operators.features import Featurizer, Tally, bucket_totals, collect_tallies
-from textsieve.runtime import materialize
+from textsieve.operators.classifier import SpamModel, fit_naive_bayes
+from textsieve.operators.cleaning import clean_rows, dedup_with_history
+from textsieve.operators.features import Featurizer, bucket_totals, collect_tallies
 from textsieve.sources import deliveries
 from textsieve.sources.models import ModelRegistry
-from textsieve.sources.tables import read_table, stream_table
+from textsieve.sources.tables import read_table
 from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import run_batches, stream_texts
+from textsieve.streaming.runner import first_arrivals, run_batches, stream_texts
 
 
 def stream_ingest_source_files(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load CSV deliveries as they arrive, and return each source's totals.
 
@@ -57,7 +59,10 @@ def stream_ingest_source_files(
 
 
 def stream_clean_contributions(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Upsert arriving contributions by text into ``live_corpus``, and return that table.
 
@@ -81,52 +86,42 @@ def stream_clean_contributions(
 
 
 def stream_model_update(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Save a new model version after each batch of contributions; return the latest's parameters.
+    """Save a model version after each batch of contributions; list the latest's parameters.
 
-    Only texts that are new or have just turned spam are hashed. Their counts adjust the stored
-    class totals, so each version is exactly the model that a full retraining would give.
+    A text counts once towards all texts when first seen, and once towards spam when first called
+    so; ham is the difference. Totals therefore only grow, no batch reads the corpus, and each
+    version is exactly the model that a full retraining would give.
     """
     workspace = workspace or Workspace(spark)
     featurizer = Featurizer()
     registry = ModelRegistry(workspace, "live_models")
-    learned = UpsertTable(
-        workspace, "live_models/texts", "digest binary, label int", ["digest"], {"label": "max"}
-    )
     totals = UpsertTable(
         workspace,
         "live_models/totals",
-        "label int, bucket int, tokens bigint, texts bigint",
-        keys=["label", "bucket"],
+        "as_spam boolean, bucket int, tokens bigint, texts bigint",
+        keys=["as_spam", "bucket"],
         combine={"tokens": "sum", "texts": "sum"},
     )
 
-    def learn_batch(cleaned: DataFrame, batch: int) -> None:
-        known = learned.read(before=batch).withColumnRenamed("label", "previous_label")
-        texts = dedup_text(cleaned).withColumn("digest", text_digest("text"))
-        news = texts.join(known, "digest", "left").where("label > nvl(previous_label, -1)")
-        changes = materialize(featurizer.counts(news).drop("text"))
-        learned.upsert(changes, batch)
-        totals.upsert(_class_adjustments(changes), batch)
-        classes = collect_tallies(totals.read(), ["label"], featurizer.num_features)
-        model = fit_naive_bayes(classes[(HAM,)], classes[(SPAM,)], featurizer)
-        registry.register(model, f"batch-{batch}")
-
-    arrivals = clean_rows(stream_texts(spark, data_dir, "contributions")).where(is_training())
-    run_batches(arrivals, learn_batch, workspace, "live_models", interval)
-    nothing = Tally.empty(featurizer.num_features)
-    latest = registry.load() if registry.versions() else fit_naive_bayes(nothing, nothing, featurizer)
+    def current_model() -> SpamModel:
+        tallies = collect_tallies(totals.read(), ["as_spam"], featurizer.num_features)
+        everything, spam = tallies[(False,)], tallies[(True,)]
+        return fit_naive_bayes(everything - spam, spam, featurizer)
+
+    def learn_batch(texts: DataFrame, batch: int) -> None:
+        totals.upsert(bucket_totals(featurizer.counts(texts), ["as_spam"]), batch)
+        registry.register(current_model(), f"batch-{batch}")
+
+    training = clean_rows(stream_texts(spark, data_dir, "contributions")).where(is_training())
+    sightings = training.selectExpr(
+        "text", f"explode(IF(label = {SPAM}, array(false, true), array(false))) AS as_spam"
+    ).withColumn("sighting", text_digest(F.expr("string(as_spam) || text")))
+    news = first_arrivals(sightings, "sighting")
+    run_batches(news, learn_batch, workspace, "live_models", interval)
+    latest = registry.load() if registry.versions() else current_model()
     return latest.parameters(spark).drop("idf")
-
-
-def _class_adjustments(changes: DataFrame) -> DataFrame:
-    """Bucket totals to add to each text's class, and to take from the class that it has left."""
-    moves = bucket_totals(changes, ["label", "previous_label"]).selectExpr(
-        "bucket", "tokens", "texts", "stack(2, label, 1, previous_label, -1) AS (label, sign)"
-    )
-    return (
-        moves.where("label IS NOT NULL")
-        .groupBy("label", "bucket")
-        .agg(F.expr("sum(sign * tokens) AS tokens"), F.expr("sum(sign * texts) AS texts"))
-    )

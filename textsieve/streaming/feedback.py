@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.labels import reported_class
 from textsieve.functions.periods import utc_day
-from textsieve.operators.feedback import each_message_once, timely_examples
+from textsieve.operators.feedback import timely_examples
+from textsieve.operators.relational import BROADCAST_ROW_LIMIT
 from textsieve.sources.tables import stream_table
 from textsieve.sources.upserts import AppendTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import run_batches
+from textsieve.streaming.runner import first_arrivals, run_batches
 
 REPORTING_WINDOW = timedelta(days=7)
 
@@ -27,7 +28,10 @@ EXAMPLE_SCHEMA = (
 
 
 def stream_feedback_join(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append to ``labelled_examples`` every report made within a week of its message.
 
@@ -42,11 +46,12 @@ def stream_feedback_join(
     def match_batch(rows: DataFrame, batch: int) -> None:
         new = arrivals.append(rows, batch)
         earlier = _within_reach(arrivals.read(before=batch), new)
-        matches = timely_examples(_reports(new), _messages(new.unionByName(earlier)), REPORTING_WINDOW)
+        known = new.unionByName(earlier)
+        matches = timely_examples(_reports(new), _messages(known), REPORTING_WINDOW)
         overdue = timely_examples(_reports(earlier), _messages(new), REPORTING_WINDOW)
         examples.append(matches.unionByName(overdue), batch)
 
-    messages = each_message_once(stream_table(spark, data_dir, "inbox_messages"))
+    messages = first_arrivals(stream_table(spark, data_dir, "inbox_messages"), "message_id")
     reports = stream_table(spark, data_dir, "label_feedback").withColumn(
         "label", reported_class(F.col("label"))
     )
@@ -57,15 +62,24 @@ def stream_feedback_join(
 
 
 def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows close enough in time to match a new one. The scan skips all others."""
-    first, last = new.agg(F.min("day"), F.max("day")).first()
-    if first is None:
+    """The stored rows that may match a new one.
+
+    The scan skips the days that are too far off. Unless the batch is very large, it also drops
+    the rows about other messages, which then need no shuffle.
+    """
+    first, last, size = new.agg(F.min("day"), F.max("day"), F.count("*")).first()
+    if size == 0:
         return stored.limit(0)
-    return stored.where(F.col("day").between(first - REPORTING_WINDOW, last + REPORTING_WINDOW))
+    near = stored.where(F.col("day").between(first - REPORTING_WINDOW, last + REPORTING_WINDOW))
+    if size > BROADCAST_ROW_LIMIT:
+        return near
+    return near.join(F.broadcast(new.select("message_id")), "message_id", "semi")
 
 
 def _messages(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where("feedback_id IS NULL").select("message_id", "client_id", "received_at", "text")
+    return arrivals.where("feedback_id IS NULL").select(
+        "message_id", "client_id", "received_at", "text"
+    )
 
 
 def _reports(arrivals: DataFrame) -> DataFrame:

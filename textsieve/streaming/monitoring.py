@@ -12,13 +12,12 @@ from textsieve.operators.cleaning import filter_min_length, normalize
 from textsieve.operators.drift import drift_from_baseline
 from textsieve.operators.evaluation import outcome_counts
 from textsieve.operators.features import TEXTS_BUCKET, Featurizer, bucket_totals
-from textsieve.operators.feedback import each_message_once
 from textsieve.plans.inputs import source_corpus
 from textsieve.sources.folders import is_finished
 from textsieve.sources.tables import stream_table
 from textsieve.sources.upserts import UpsertTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import run_batches
+from textsieve.streaming.runner import first_arrivals, run_batches
 
 WINDOW_MINUTES = 60
 SLIDE_MINUTES = 15
@@ -28,7 +27,10 @@ BURST_GAP = timedelta(hours=72)
 
 
 def stream_usage_windows(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Calls, errors and latency per endpoint in one-hour windows that start every 15 minutes."""
     workspace = workspace or Workspace(spark)
@@ -38,21 +40,24 @@ def stream_usage_windows(
         "window_start timestamp, endpoint string, calls bigint, errors bigint,"
         " timed_calls bigint, total_ms double, max_ms double",
         keys=["window_start", "endpoint"],
-        combine=dict.fromkeys(["calls", "errors", "timed_calls", "total_ms"], "sum") | {"max_ms": "max"},
+        combine={**dict.fromkeys(usage.ADDITIVE_TOTALS, "sum"), "max_ms": "max"},
     )
 
     def add_batch(calls: DataFrame, batch: int) -> None:
         windows.upsert(usage.sliding_totals(calls, WINDOW_MINUTES, SLIDE_MINUTES), batch)
 
     log = stream_table(spark, data_dir, "prediction_log")
-    calls = usage.each_call_once(log.select("call_id", "called_at", "endpoint", "status", "latency_ms"))
-    run_batches(calls, add_batch, workspace, "usage_windows", interval)
+    calls = log.select("call_id", "called_at", "endpoint", "status", "latency_ms")
+    run_batches(first_arrivals(calls, "call_id"), add_batch, workspace, "usage_windows", interval)
     mean = F.try_divide("total_ms", "timed_calls").alias("mean_ms")
     return windows.read().select("window_start", "endpoint", "calls", "errors", mean, "max_ms")
 
 
 def stream_model_metrics(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each model version's confusion counts and accuracy per UTC day current."""
     workspace = workspace or Workspace(spark)
@@ -71,12 +76,15 @@ def stream_model_metrics(
     judged = usage.judged(stream_table(spark, data_dir, "prediction_log")).select(
         "call_id", utc_day("called_at").alias("day"), "model_version", "label", "prediction"
     )
-    run_batches(usage.each_call_once(judged), add_batch, workspace, "daily_outcomes", interval)
+    run_batches(first_arrivals(judged, "call_id"), add_batch, workspace, "daily_outcomes", interval)
     return table.read().withColumn("accuracy", metrics.accuracy())
 
 
 def stream_feature_drift(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Track for each UTC day how far live traffic has drifted from the sources' corpus.
 
@@ -107,7 +115,7 @@ def stream_feature_drift(
 
     inbox = stream_table(spark, data_dir, "inbox_messages").where("text IS NOT NULL")
     messages = inbox.select("message_id", utc_day("received_at").alias("day"), "text")
-    run_batches(each_message_once(messages), add_batch, workspace, "drift", interval)
+    run_batches(first_arrivals(messages, "message_id"), add_batch, workspace, "drift", interval)
     return daily.read()
 
 
@@ -128,15 +136,20 @@ def current_bursts(workspace: Workspace, min_messages: int = 3) -> DataFrame:
 
 
 def stream_mass_mail_bursts(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Spot campaigns in live traffic as bursts of three or more messages with the same text."""
     workspace = workspace or Workspace(spark)
     activity = _activity_table(workspace)
 
     def add_batch(messages: DataFrame, batch: int) -> None:
-        activity.upsert(bursts.slot_activity(filter_min_length(normalize(messages)), BURST_GAP), batch)
+        long_enough = filter_min_length(normalize(messages))
+        activity.upsert(bursts.slot_activity(long_enough, BURST_GAP), batch)
 
     inbox = stream_table(spark, data_dir, "inbox_messages").where("text IS NOT NULL")
-    run_batches(each_message_once(inbox), add_batch, workspace, "text_activity", interval)
+    messages = first_arrivals(inbox, "message_id")
+    run_batches(messages, add_batch, workspace, "text_activity", interval)
     return current_bursts(workspace)

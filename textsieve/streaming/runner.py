@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,6 +27,21 @@ def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``, however late or often its copies come.
+
+    Unlike a table's, a stream's rows are shuffled without being combined first. So each task
+    drops the copies among its own rows, or one much-repeated row would swamp a single task.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates([key])
+
+
 def run_batches(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], object],
@@ -56,9 +73,9 @@ def run_into_table(
 
 def _run(writer: DataStreamWriter, workspace: Workspace, name: str, interval: str | None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
+    checkpoint = workspace.path(f"checkpoints/{name}")
     with _state_defaults(workspace.spark):
-        query = writer.start()
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -67,7 +84,7 @@ def _run(writer: DataStreamWriter, workspace: Workspace, name: str, interval: st
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a stream takes to start."""
+    """Fill in the settings that the session leaves open while a stream starts."""
     defaults = dict(STATE_SETTINGS)
     if runs_on_one_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

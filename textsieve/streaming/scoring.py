@@ -1,6 +1,7 @@
-"""Scoring live traffic with the workspace's saved model.
+"""Scoring live traffic.
 
-Rows are scored before redeliveries are dropped, so verdicts are shuffled rather than texts.
+With a fixed model, rows are scored before redeliveries are dropped, so that verdicts are
+shuffled rather than texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from textsieve.functions.periods import utc_day
 from textsieve.functions.requests import is_strict_json, parse_body, request_text
 from textsieve.operators.classifier import SpamModel, classify_messages
-from textsieve.operators.feedback import each_message_once
 from textsieve.operators.relational import with_column_once
-from textsieve.plans.inputs import saved_model
-from textsieve.sources.upserts import UpsertTable
+from textsieve.plans.inputs import saved_model, source_model
+from textsieve.plans.scoring import score_with_version
+from textsieve.sources.models import ModelRegistry
+from textsieve.sources.tables import stream_table
+from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import run_batches, run_into_table, stream_texts
+from textsieve.streaming.runner import first_arrivals, run_batches, run_into_table, stream_texts
 
 
 def _scored_inbox(data_dir: str, workspace: Workspace) -> DataFrame:
@@ -23,17 +26,53 @@ def _scored_inbox(data_dir: str, workspace: Workspace) -> DataFrame:
 
 
 def score_message_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Filter arriving messages, appending each verdict exactly once to ``live_verdicts``."""
     workspace = workspace or Workspace(spark)
     scored = _scored_inbox(data_dir, workspace)
-    verdicts = each_message_once(scored.select("message_id", "received_at", "prediction", "margin"))
-    return run_into_table(verdicts, workspace, "live_verdicts", interval)
+    verdicts = scored.select("message_id", "received_at", "prediction", "margin")
+    once = first_arrivals(verdicts, "message_id")
+    return run_into_table(once, workspace, "live_verdicts", interval)
+
+
+def stream_with_live_model(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Filter arriving messages with whichever version is live, following promotions at once.
+
+    Verdicts go to ``versioned_verdicts``. If no version is live yet, the sources' model is.
+    """
+    workspace = workspace or Workspace(spark)
+    registry = ModelRegistry(workspace)
+    if registry.live_version() is None:
+        registry.promote(registry.register_trained(source_model(spark, data_dir), "sources"))
+    verdicts = AppendTable(
+        workspace,
+        "versioned_verdicts",
+        "message_id bigint, model_version int, prediction int, margin double",
+    )
+
+    def score_batch(messages: DataFrame, batch: int) -> None:
+        verdicts.append(score_with_version(messages, registry, registry.live_version()), batch)
+
+    inbox = stream_table(spark, data_dir, "inbox_messages").select("message_id", "text")
+    messages = first_arrivals(inbox, "message_id")
+    run_batches(messages, score_batch, workspace, "versioned_verdicts", interval)
+    return verdicts.read()
 
 
 def stream_spam_rate_by_client(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each client's messages and flagged messages per UTC day up to date."""
     workspace = workspace or Workspace(spark)
@@ -54,12 +93,13 @@ def stream_spam_rate_by_client(
     scored = _scored_inbox(data_dir, workspace).select(
         "message_id", utc_day("received_at").alias("day"), "client_id", "prediction"
     )
-    run_batches(each_message_once(scored), add_batch, workspace, "client_spam_rate", interval)
+    once = first_arrivals(scored, "message_id")
+    run_batches(once, add_batch, workspace, "client_spam_rate", interval)
     return table.read()
 
 
 def answer_requests(model: SpamModel, requests: DataFrame) -> DataFrame:
-    """Each request's ``outcome``: a verdict if answered, its reason and raw body if quarantined."""
+    """Each request's ``outcome``: a verdict if answered, else its reason and raw body."""
     body, parsed = F.col("body"), F.col("parsed")
     read = with_column_once(requests, "parsed", parse_body(body)).withColumns(
         {"is_json": is_strict_json(body, parsed), "text": request_text(parsed)}
@@ -84,7 +124,10 @@ def answer_requests(model: SpamModel, requests: DataFrame) -> DataFrame:
 
 
 def serve_predict_requests(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Answer a stream of raw JSON requests once each, however often they are retried.
 
@@ -94,6 +137,6 @@ def serve_predict_requests(
     workspace = workspace or Workspace(spark)
     requests = stream_texts(spark, data_dir, "predict_requests")
     answers = answer_requests(saved_model(data_dir, workspace), requests)
-    once = answers.dropDuplicates(["request_id"])
+    once = first_arrivals(answers, "request_id")
     responses = run_into_table(once, workspace, "responses", interval, partition_by="outcome")
     return responses.select("request_id", "valid", "prediction", "spam_probability")
