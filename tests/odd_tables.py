@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import math
 import random
 from datetime import timedelta
 
@@ -96,11 +97,11 @@ def _text(draw: random.Random, is_spam: bool) -> str | None:
 
 
 def _labelled(draw: random.Random, n: int, spelling=("ham", "spam")) -> list[tuple]:
+    def label(is_spam: bool) -> str | None:
+        return draw.choice(ODD_LABELS) if draw.random() < 0.08 else spelling[is_spam]
+
     classes = (draw.random() < 0.4 for _ in range(n))
-    return [
-        (_text(draw, is_spam), draw.choice(ODD_LABELS) if draw.random() < 0.08 else spelling[is_spam])
-        for is_spam in classes
-    ]
+    return [(_text(draw, is_spam), label(is_spam)) for is_spam in classes]
 
 
 def _instant(draw: random.Random):
@@ -128,9 +129,10 @@ def _csv(header: list[str], records: list[tuple], **dialect) -> str:
 def _files(draw: random.Random) -> list[tuple]:
     swapped = [(label, text) for text, label in _labelled(draw, 50)]
     tagged = [("ham", *row) for row in _labelled(draw, 50, ("0", "1"))]
+    all_quoted = {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}
     delivered = [
         ("sms", _csv(["v1", "v2", "", ""], swapped)),
-        ("sms", _csv(["v2", "v1"], _labelled(draw, 30), quoting=csv.QUOTE_ALL, lineterminator="\n")),
+        ("sms", _csv(["v2", "v1"], _labelled(draw, 30), **all_quoted)),
         ("sms", "v1,v2\n\nspam\n\nham,a surplus field follows,this\nham,\n\n"),
         ("sms", "v1,v2"),
         ("sms", "V1,V2\nham,header in another case\n"),
@@ -175,8 +177,8 @@ def _feedback(draw: random.Random, messages: list[tuple]) -> list[tuple]:
     labels = ["spam", "spam", "spam", "ham", "ham", None, "Spam", "unsure"]
     draw.shuffle(reported)
     return [
-        (n, message_id, received_at.replace(microsecond=0) + draw.choice(delays), draw.choice(labels))
-        for n, (message_id, _, received_at, _) in enumerate(reported)
+        (n, message_id, received.replace(microsecond=0) + draw.choice(delays), draw.choice(labels))
+        for n, (message_id, _, received, _) in enumerate(reported)
     ]
 
 
@@ -189,8 +191,8 @@ def _call(draw: random.Random, call_id: int) -> tuple:
     called_at = _instant(draw)
     label = draw.choice([0, 0, 1, 1, None, -1, 2])
     leaning = round(draw.betavariate(1 + 4 * (label == 1), 2), 2)
-    probability = draw.choice([leaning] * 8 + [0.0, 1.0, None, float("nan"), 1.5])
-    latency = draw.choice([round(draw.expovariate(0.05), 1)] * 6 + [None, float("nan"), float("inf")])
+    probability = draw.choice([leaning] * 8 + [0.0, 1.0, None, math.nan, 1.5])
+    latency = draw.choice([round(draw.expovariate(0.05), 1)] * 6 + [None, math.nan, math.inf])
     return (
         call_id,
         _client(draw),

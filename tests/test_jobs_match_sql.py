@@ -17,6 +17,7 @@ OPEN_RESULTS = {
     "approx_traffic_variety",
     "approx_frequent_spam_terms",
     "cluster_spam_patterns",
+    "track_spam_patterns",
 }
 
 
