@@ -62,6 +62,12 @@ def test_loading_fails_if_no_source_is_usable(spark, csv_spec):
         load_sources(spark, [csv_spec("unlabelled", "text\nhello\n", {})])
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/b", "*"])
+def test_a_source_name_cannot_point_out_of_its_folder(name):
+    with pytest.raises(ValueError, match="name a folder"):
+        SourceSpec(name, "anywhere", {})
+
+
 def test_a_constant_label_admits_an_unlabelled_source(spark, csv_spec):
     spec = csv_spec("archive", "message\nhello\n", {"message": "text"}, constant_label="0")
     assert_rows(load_sources(spark, [spec]).rows, [("archive", "hello", "0")])

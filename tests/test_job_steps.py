@@ -73,8 +73,8 @@ def test_the_whole_job_names_all_missing_inputs_before_any_work(spark, workspace
 
 def test_the_whole_job_stores_its_files_reports_and_model(spark, odd_dir, workspace):
     result = training.stage_and_train_classifier(spark, odd_dir, workspace).first()
-    folders = {path.name for path in Path(workspace.path("raw")).glob("source=*")}
-    assert folders == {"source=sms", "source=tagged", "source=archive"}
+    folders = {path.name for path in Path(workspace.path("raw/outcome=staged")).iterdir()}
+    assert folders == {"folder=sms", "folder=tagged", "folder=archive"}
     assert_rows(workspace.read("silent_sources"), [("silent", "never.csv")])
     skipped = workspace.read("file_status").where("status <> 'loaded'").drop("source")
     assert_rows(
@@ -84,7 +84,7 @@ def test_the_whole_job_stores_its_files_reports_and_model(spark, odd_dir, worksp
             (5, "missing_columns", "text"),
             (6, "unreadable", None),
             (7, "unreadable", None),
-            (8, "failed", None),
+            (8, "unreadable", None),
             (10, "missing_columns", "label"),
             (11, "missing_columns", "label"),
             (13, "unknown_source", None),

@@ -56,6 +56,18 @@ def test_a_combining_table_adds_each_commit_once(workspace, frame, compact_after
     assert_rows(table.read(), [("a", 1111)])
 
 
+def test_a_write_replaces_a_table_but_no_other_files(workspace, frame):
+    workspace.write("table", frame(("a", 1)), partition_by=["key"])
+    cut_short(workspace.path("table"))
+    assert_rows(workspace.write("table", frame(("b", 2))), [("b", 2)])
+    original = Path(workspace.path("downloads/spam.csv"))
+    original.parent.mkdir()
+    original.write_text("text,label\n")
+    with pytest.raises(FileExistsError):
+        workspace.write("downloads", frame(("a", 1)))
+    assert original.exists()
+
+
 def test_the_corpus_is_an_external_table_and_the_current_database_stays(spark, tmp_path, frame):
     table = CorpusTable(Workspace(spark, str(tmp_path / "it's here"), "published"))
     for label in (0, 1):

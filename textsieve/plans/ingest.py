@@ -36,21 +36,14 @@ def stage_source_files(
     workspace = workspace or Workspace(spark)
     files = read_table(spark, data_dir, "source_files")
     manifest = read_table(spark, data_dir, "source_manifest")
-    staged = deliveries.stage_deliveries(files, manifest, workspace.path("raw"))
+    raw_zone = deliveries.stage_deliveries(files, manifest, workspace)
     workspace.write("silent_sources", deliveries.silent_sources(files, manifest))
-    return deliveries.staging_report(files, manifest, staged)
+    return deliveries.staging_report(raw_zone)
 
 
-def load_deliveries(
-    files: DataFrame, manifest: DataFrame, workspace: Workspace, left_out: DataFrame | None = None
-) -> DataFrame:
-    """The labelled records of the usable files. Raises if there is no such file.
-
-    Every file's status goes to ``file_status``, along with those ``left_out`` at an earlier step.
-    """
+def load_deliveries(files: DataFrame, manifest: DataFrame, workspace: Workspace) -> DataFrame:
+    """The labelled records of the usable files. Writes ``file_status``, and raises if none is."""
     statuses = deliveries.file_statuses(deliveries.inspect_deliveries(files, manifest))
-    if left_out is not None:
-        statuses = statuses.unionByName(left_out, allowMissingColumns=True)
     stored = workspace.write("file_status", statuses)
     counts = dict(stored.groupBy("status").count().collect())
     report = workspace.path("file_status")

@@ -47,7 +47,7 @@ def vet_contributions(
     report = workspace.write("dataset_report", vetting.dataset_report(submitted))
     outcome = F.expr("IF(size(reasons) = 0, 'accepted', 'quarantined')")
     triaged = vetting.triage(submitted, report).withColumn("outcome", outcome)
-    stored = workspace.write("contributions", triaged, partition_by="outcome")
+    stored = workspace.write("contributions", triaged, partition_by=["outcome"])
     return report, stored.where("outcome = 'accepted'")
 
 

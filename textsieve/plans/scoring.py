@@ -18,7 +18,7 @@ from textsieve.operators.feedback import each_message_once
 from textsieve.operators.mllib import to_mllib
 from textsieve.plans import inputs
 from textsieve.plans.retraining import register_old_and_new
-from textsieve.runtime import materialize
+from textsieve.runtime import materialize, spread
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import read_table
 from textsieve.sources.upserts import UpsertTable
@@ -36,15 +36,15 @@ def score_new_messages(
     return workspace.write("predictions", each_message_once(verdicts))
 
 
-def export_mllib_pipeline(
+def export_mllib_model(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Export the saved model as a stock MLlib pipeline, and score the inbox with the export.
 
-    Any Spark application can load ``mllib_pipeline`` and apply it to raw ``text``.
+    Any Spark application can load ``mllib_model`` and apply it to raw ``text``.
     """
     workspace = workspace or Workspace(spark)
-    path = workspace.path("mllib_pipeline")
+    path = workspace.path("mllib_model")
     to_mllib(spark, inputs.saved_model(data_dir, workspace)).write().overwrite().save(path)
     messages = inputs.text_table(spark, data_dir, "inbox_messages")
     verdicts = PipelineModel.load(path).transform(messages).select(
@@ -86,10 +86,11 @@ def score_with_model_version(
     """Score messages from before a rollout with the first model, later ones with the latest."""
     registry = ModelRegistry(workspace or Workspace(spark))
     pinned, _ = register_old_and_new(registry, *inputs.old_and_new_model(spark, data_dir))
-    messages = inputs.text_table(spark, data_dir, "inbox_messages")
+    messages = read_table(spark, data_dir, "inbox_messages")
     after_rollout = inputs.since("received_at", rollout)
-    scored = score_with_version(messages.where(~after_rollout), registry, pinned).unionByName(
-        score_with_version(messages.where(after_rollout), registry)
+    earlier, later = spread(messages.where(~after_rollout)), spread(messages.where(after_rollout))
+    scored = score_with_version(earlier, registry, pinned).unionByName(
+        score_with_version(later, registry)
     )
     return each_message_once(scored.select("message_id", "model_version", "prediction", "margin"))
 

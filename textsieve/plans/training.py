@@ -140,10 +140,8 @@ def stage_and_train_classifier(
     files = read_table(spark, data_dir, "source_files")
     manifest = read_table(spark, data_dir, "source_manifest")
 
-    staged = deliveries.stage_deliveries(files, manifest, workspace.path("raw"))
-    unstaged = deliveries.unstaged_deliveries(files, manifest)
-    rows = load_deliveries(staged, manifest, workspace, left_out=unstaged)
-    corpus, model = _publish_and_train(rows, workspace)
+    raw_zone = deliveries.stage_deliveries(files, manifest, workspace)
+    corpus, model = _publish_and_train(load_deliveries(raw_zone, manifest, workspace), workspace)
     silent = {"silent_sources": deliveries.silent_sources(files, manifest)}
     return _evaluate(corpus, model, workspace, silent).select(
         "corpus_rows", "train_rows", *metrics.CELLS, "accuracy", "weighted_f1"

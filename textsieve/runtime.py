@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,7 +58,12 @@ def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(size / SMALLEST_USEFUL_TASK_BYTES))
-    return df.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else df
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+        return df
+    if df.isStreaming:
+        return df.repartition(tasks)
+    # A scan numbers its rows alike on every retry, so this needs none of round robin's sorting.
+    return df.repartition(tasks, F.monotonically_increasing_id())
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from textsieve.runtime import CHECKPOINT_SETTING, runs_on_one_machine
-from textsieve.sources.folders import matching_paths
+from textsieve.sources.folders import exists
 from textsieve.sources.tables import table_path
 
 
@@ -30,6 +30,6 @@ def require_job_inputs(spark: SparkSession, data_dir: str | None, tables: Sequen
         {
             "data_dir": data_dir,
             CHECKPOINT_SETTING: shared or runs_on_one_machine(spark),
-            **{f"input {path}": matching_paths(spark, path) for path in paths},
+            **{f"input {path}": exists(spark, path) for path in paths},
         }
     )

@@ -1,6 +1,7 @@
 """Labelled datasets of differing layouts, brought to one ``source``, ``text``, ``label`` shape."""
 
 import logging
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 from functools import reduce
@@ -50,6 +51,10 @@ class SourceSpec:
     sample_size: int | None = None
     constant_label: str | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"\w[\w.-]*", self.name):
+            raise ValueError(f"A source's name must be fit to name a folder, not {self.name!r}")
+
 
 @dataclass(frozen=True)
 class SourceStatus:

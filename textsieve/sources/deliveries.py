@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.csv import csv_data_records, csv_fields, csv_header, csv_value
 from textsieve.operators.relational import with_column_once
-from textsieve.sources.folders import write_parquet
+from textsieve.sources.workspace import Workspace
 
-RAW_ZONE_SCHEMA = (
-    "file_id bigint, file_name string, delivered_at timestamp, content string, source string"
-)
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's ``header``, unless it was stored at staging. No content makes this fail."""
+    if "header" in files.columns:
+        return files
+    return with_column_once(files, "header", csv_header("content"))
 
 
 def csv_cells(files: DataFrame) -> DataFrame:
     """Every file of any layout in long form: one row per data record and header position."""
-    headed = files.withColumn("header", csv_header("content"))
-    records = headed.withColumn("record", F.explode(csv_data_records("content")))
+    records = with_header(files).withColumn("record", F.explode(csv_data_records("content")))
     cells = with_column_once(records, "fields", csv_fields("record")).select(
         "file_id", "fields", F.posexplode("header").alias("position", "name")
     )
@@ -32,16 +34,12 @@ def csv_cells(files: DataFrame) -> DataFrame:
 
 
 def inspect_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Add each file's ``status``, its ``missing`` columns and where the mapped ones stand.
-
-    Only the header is parsed. No content makes this fail.
-    """
+    """Add each file's ``status``, its ``missing`` columns and where the mapped ones stand."""
     mappings = manifest.selectExpr(
         "source", "text_column", "coalesce(label_column, 'label') AS label_column"
     )
-    mapped = files.join(mappings, "source", "left")
-    headed = with_column_once(mapped, "header", csv_header("content"))
-    located = headed.selectExpr(
+    mapped = with_header(files).join(mappings, "source", "left")
+    located = mapped.selectExpr(
         "*",
         "int(array_position(header, text_column)) AS text_position",
         "int(array_position(header, label_column)) AS label_position",
@@ -87,37 +85,37 @@ def labelled_records(inspected: DataFrame) -> DataFrame:
     )
 
 
-def stage_deliveries(files: DataFrame, manifest: DataFrame, raw_zone: str) -> DataFrame:
-    """Replace the raw zone with the downloaded files of known sources, and read it back.
+def stage_deliveries(files: DataFrame, manifest: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace the raw zone with these deliveries, in one pass, and return it as stored.
 
-    Each source gets the folder ``source=<name>``. Tasks write what they read, with no shuffle,
-    so a source that sends most files is written by most tasks.
+    Downloaded files of known sources go to ``raw/outcome=staged/folder=<source>``. The others are
+    recorded, without content, as "unknown_source" or "failed". Tasks write what they read, with
+    no shuffle, so a source that sends most files is written by most tasks.
     """
-    downloaded = files.where("content IS NOT NULL")
-    known = downloaded.join(manifest.select("source", "file_name"), "source")
-    staged = known.select("file_id", "file_name", "delivered_at", "content", "source")
-    write_parquet(staged, raw_zone, partition_by="source")
-    return files.sparkSession.read.schema(RAW_ZONE_SCHEMA).parquet(raw_zone)
-
-
-def unstaged_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files that :func:`stage_deliveries` leaves out: "unknown_source" or "failed"."""
-    listed = files.join(manifest.select("source", F.lit(True).alias("listed")), "source", "left")
-    return listed.where("listed IS NULL OR content IS NULL").selectExpr(
-        "file_id", "source", "IF(listed IS NULL, 'unknown_source', 'failed') AS status"
+    listed = manifest.selectExpr("source", "file_name", "source AS folder")
+    outcomes = files.join(listed, "source", "left").selectExpr(
+        "file_id",
+        "source",
+        "file_name",
+        "delivered_at",
+        "IF(folder IS NULL, NULL, content) AS content",
+        """CASE WHEN folder IS NULL THEN 'unknown_source'
+                WHEN content IS NULL THEN 'failed'
+                ELSE 'staged' END AS outcome""",
+        "folder",
     )
+    return workspace.write("raw", with_header(outcomes), partition_by=["outcome", "folder"])
 
 
-def staging_report(files: DataFrame, manifest: DataFrame, staged: DataFrame) -> DataFrame:
-    """Every delivery's outcome, with size and checksum as read back from the raw zone."""
-    stored = staged.selectExpr(
+def staging_report(raw_zone: DataFrame) -> DataFrame:
+    """Every delivery's outcome, with the size and checksum of what was stored."""
+    return raw_zone.selectExpr(
         "file_id",
         "source",
-        "'staged' AS status",
+        "outcome AS status",
         "bigint(octet_length(content)) AS n_bytes",
         "md5(content) AS content_md5",
     )
-    return stored.unionByName(unstaged_deliveries(files, manifest), allowMissingColumns=True)
 
 
 def silent_sources(files: DataFrame, manifest: DataFrame) -> DataFrame:

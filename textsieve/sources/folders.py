@@ -4,35 +4,48 @@ Spark writes ``_SUCCESS`` into a folder after all its files. Treating a folder w
 absent makes every write here all-or-nothing, on object stores too, without renames or deletes.
 """
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# A folder that Spark wrote, or began to, has one of these in it.
+SPARK_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-*.parquet,*=*}}"
+
 
-def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the folder's content with ``df``, and mark it finished."""
-    writer = (
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` in place of an earlier table, and mark it finished. Other files are refused."""
+    spark = df.sparkSession
+    if exists(spark, f"{path}/[^.]*") and not exists(spark, f"{path}/{SPARK_OUTPUT}"):
+        raise FileExistsError(f"{path} holds files that are not an earlier table")
+    (
         df.write.mode("overwrite")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .option("partitionOverwriteMode", "static")
+        .parquet(path, partitionBy=list(partition_by) or None)
     )
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [match.getPath().toString() for match in file_system.globStatus(path) or ()]
+    return file_system.globStatus(path) or ()
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return len(_matches(spark, pattern)) > 0
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
-    return bool(matching_paths(spark, f"{path}/{SUCCESS_MARKER}"))
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
 def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of the finished folders in ``parent``."""
-    markers = matching_paths(spark, f"{parent}/{prefix}*/{SUCCESS_MARKER}")
-    return [marker.split("/")[-2].removeprefix(prefix) for marker in markers]
+    markers = _matches(spark, f"{parent}/{prefix}*/{SUCCESS_MARKER}")
+    return [marker.getPath().toString().split("/")[-2].removeprefix(prefix) for marker in markers]
 
 
 def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:

@@ -2,7 +2,7 @@
 
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,7 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the named table, and return it as stored."""
         write_parquet(df, self.path(name), partition_by)
         return self.spark.read.schema(df.schema).parquet(self.path(name))

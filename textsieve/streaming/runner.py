@@ -1,6 +1,6 @@
 """Starting a stream, checkpointing it and waiting for it."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -62,12 +62,12 @@ def run_into_table(
     workspace: Workspace,
     name: str,
     interval: str | None,
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append each row exactly once to the named Parquet table, and return the table."""
     path = workspace.path(name)
     writer = stream.writeStream.format("parquet").option("path", path)
-    _run(writer.partitionBy(partition_by) if partition_by else writer, workspace, name, interval)
+    _run(writer.partitionBy(*partition_by) if partition_by else writer, workspace, name, interval)
     return workspace.spark.read.schema(stream.schema).parquet(path)
 
 

@@ -138,5 +138,5 @@ def serve_predict_requests(
     requests = stream_texts(spark, data_dir, "predict_requests")
     answers = answer_requests(saved_model(data_dir, workspace), requests)
     once = first_arrivals(answers, "request_id")
-    responses = run_into_table(once, workspace, "responses", interval, partition_by="outcome")
+    responses = run_into_table(once, workspace, "responses", interval, partition_by=["outcome"])
     return responses.select("request_id", "valid", "prediction", "spam_probability")
