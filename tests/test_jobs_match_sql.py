@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with DuckDB's answer."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -25,11 +27,26 @@ def test_every_job_with_an_exact_result_has_sql():
     assert set(expected_sql.names()) == set(JOBS) - OPEN_RESULTS
 
 
-@pytest.mark.parametrize("name", expected_sql.names())
-def test_job_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), name, odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+
+    def compare(name, tables):
+        data_dir = folders[tables]
+        assert_matches_sql(JOBS[name](spark.newSession(), data_dir), name, data_dir)
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("name", expected_sql.names())
-def test_job_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_job_gives_the_result_of_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -69,6 +69,11 @@ def test_jobs_that_only_count_or_score_texts_never_shuffle_them(spark, sample_di
     assert shuffles and not any({"text", "term"} & columns for columns in shuffles)
 
 
+@pytest.mark.parametrize("name", ["source_load_status", "load_csv_sources", "read_csv_cells"])
+def test_delivered_files_are_parsed_where_they_are_read(spark, sample_dir, name):
+    assert shuffled_columns(plan_of(JOBS[name](spark, sample_dir))) == []
+
+
 def test_quality_reports_filter_and_prune_at_the_scan(spark, sample_dir):
     plan = plan_of(JOBS["class_metrics"](spark, sample_dir))
     assert "PushedFilters: [In(label, [0,1]), In(prediction, [0,1])]" in plan

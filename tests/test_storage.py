@@ -56,6 +56,14 @@ def test_a_combining_table_adds_each_commit_once(workspace, frame, compact_after
     assert_rows(table.read(), [("a", 1111)])
 
 
+def test_a_growing_table_is_compacted_ever_more_rarely(workspace, frame):
+    table = UpsertTable(workspace, "table", SCHEMA, ["key"], compact_after=1)
+    for n in range(8):
+        table.upsert(frame((str(n), n)))
+    assert AppendTable(workspace, "table/snapshots", SCHEMA).commits() == [0, 1, 3, 7]
+    assert_rows(table.read(), [(str(n), n) for n in range(8)])
+
+
 def test_a_write_replaces_a_table_but_no_other_files(workspace, frame):
     workspace.write("table", frame(("a", 1)), partition_by=["key"])
     cut_short(workspace.path("table"))

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their rows are grouped and wherever they stop."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, at, write_tables
 from textsieve.jobs import jobs_on
 from textsieve.plans.retraining import retrain_with_contributions
+from textsieve.sources import tables
 from textsieve.sources.models import ModelRegistry
 from textsieve.streaming import corpus, feedback, monitoring, scoring
 
@@ -48,6 +50,22 @@ def test_a_stream_without_rows_has_an_empty_result(spark, odd_rows, tmp_path, na
     assert_matches_sql(STREAMS[name](spark, data_dir), name, data_dir)
 
 
+def test_a_backlog_is_worked_off_in_steps_and_old_files_count(
+    spark, odd_rows, workspace, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    log = odd_rows["prediction_log"]
+    for part in (0, 1):
+        data_dir = write_tables(tmp_path, {"prediction_log": log[part::3]})
+    monitoring.stream_model_metrics(spark, data_dir, workspace)
+    assert len(list(Path(workspace.path("daily_outcomes/changes")).iterdir())) == 2
+
+    write_tables(tmp_path, {"prediction_log": log[2::3]})
+    os.utime(tmp_path / "prediction_log.parquet" / "part-2.parquet", (1, 1))
+    result = monitoring.stream_model_metrics(spark, data_dir, workspace)
+    assert_matches_sql(result, "stream_model_metrics", data_dir)
+
+
 def test_a_late_message_joins_two_bursts(spark, workspace, tmp_path):
     def bursts_after(*arrivals):
         messages = [(n, n % 2, at(day), "the same made-up offer") for n, day in arrivals]

@@ -15,6 +15,9 @@ from textsieve.runtime import materialize
 
 RANGES_PER_SHUFFLE_PARTITION = 2
 
+# The sketch that finds the cuts grows with their number; at this many it takes a megabyte or so.
+MOST_RANGES = 10_000
+
 
 def running_totals(
     counts: DataFrame,
@@ -57,7 +60,7 @@ def running_totals(
 def _with_range(counts: DataFrame, value: str) -> DataFrame:
     """Number the ranges in ``_range``. The cuts affect only the balance, never the result."""
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = partitions * RANGES_PER_SHUFFLE_PARTITION
+    ranges = min(partitions * RANGES_PER_SHUFFLE_PARTITION, MOST_RANGES)
     cuts = counts.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
-# A million rows of a few fixed-width columns come to some tens of megabytes.
+# A million rows of a few ids, numbers or names come to some tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
@@ -58,7 +58,7 @@ def lookup_join(
 ) -> DataFrame:
     """:func:`salted_join`, or a broadcast join if ``one`` is counted and found small.
 
-    ``one`` should be stored and have only fixed-width columns, so that its rows bound its size.
+    ``one`` should be stored and hold no texts, so that its number of rows bounds its size.
     """
     if one.count() <= broadcast_limit:
         return many.join(F.broadcast(one), list(on), how)

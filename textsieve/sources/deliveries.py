@@ -1,14 +1,14 @@
 """CSV files delivered as rows of ``file_id``, ``source`` and ``content``.
 
-A manifest names each source's ``text_column`` and ``label_column``. It is configuration, so
-Spark broadcasts it on its measured size, and files are parsed in the tasks that read them.
+A manifest names each source's ``text_column`` and ``label_column``. It is counted and broadcast,
+so files are parsed in the tasks that read them, whichever source sends most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions.csv import csv_data_records, csv_fields, csv_header, csv_value
-from textsieve.operators.relational import with_column_once
+from textsieve.operators.relational import lookup_join, with_column_once
 from textsieve.sources.workspace import Workspace
 
 
@@ -38,7 +38,7 @@ def inspect_deliveries(files: DataFrame, manifest: DataFrame) -> DataFrame:
     mappings = manifest.selectExpr(
         "source", "text_column", "coalesce(label_column, 'label') AS label_column"
     )
-    mapped = with_header(files).join(mappings, "source", "left")
+    mapped = lookup_join(with_header(files), mappings, ["source"], "file_id", "left")
     located = mapped.selectExpr(
         "*",
         "int(array_position(header, text_column)) AS text_position",
@@ -89,11 +89,10 @@ def stage_deliveries(files: DataFrame, manifest: DataFrame, workspace: Workspace
     """Replace the raw zone with these deliveries, in one pass, and return it as stored.
 
     Downloaded files of known sources go to ``raw/outcome=staged/folder=<source>``. The others are
-    recorded, without content, as "unknown_source" or "failed". Tasks write what they read, with
-    no shuffle, so a source that sends most files is written by most tasks.
+    recorded, without content, as "unknown_source" or "failed".
     """
     listed = manifest.selectExpr("source", "file_name", "source AS folder")
-    outcomes = files.join(listed, "source", "left").selectExpr(
+    outcomes = lookup_join(files, listed, ["source"], "file_id", "left").selectExpr(
         "file_id",
         "source",
         "file_name",

@@ -25,9 +25,12 @@ SCHEMAS = {
     "labels": "doc_id bigint, toxic int",
 }
 
-# A micro-batch reads at most this much per core, which also bounds what one key can pile up.
+# A micro-batch reads at most this much per core, so that a backlog is committed in steps.
 BATCH_BYTES_PER_CORE = 1 << 30
 
+# By default Spark ignores a new file whose time stamp is a week older than another's.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -58,5 +61,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream wants a folder or a pattern. This pattern matches the one file or folder.
     pattern = table_path(data_dir, f"{{{name}}}")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

@@ -78,9 +78,7 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Apply rows with distinct keys as this commit, by default the next, and return them."""
         stored = self._changes.append(rows, commit)
-        _, pending = self._needed_commits()
-        if len(pending) >= self.compact_after:
-            self._snapshots.append(self.read(), pending[-1])
+        self._compact_if_due()
         return stored
 
     def has_commits(self) -> bool:
@@ -97,6 +95,17 @@ class UpsertTable:
         """A combining table's rows before folding, for a reader that aggregates them anyway."""
         return self._rows(*self._needed_commits()).drop("commit")
 
+    def _compact_if_due(self) -> None:
+        """Fold the changes into a new snapshot, once they have as many rows as the last one.
+
+        A growing table is thus rewritten ever more rarely, at a constant cost per row.
+        """
+        snapshot, pending = self._needed_commits()
+        if not pending or len(pending) % self.compact_after:
+            return
+        if self._changes.rows_of(pending).count() >= self._snapshots.rows_of(snapshot).count():
+            self._snapshots.append(self.read(), pending[-1])
+
     def _needed_commits(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.commits()[-1:]

@@ -66,7 +66,7 @@ def stream_clean_contributions(
 ) -> DataFrame:
     """Upsert arriving contributions by text into ``live_corpus``, and return that table.
 
-    A batch writes only its own texts and never reads the corpus, however large that grows.
+    A batch writes only its own texts and need not look them up, however large the corpus grows.
     """
     workspace = workspace or Workspace(spark)
     corpus = UpsertTable(
