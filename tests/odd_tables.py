@@ -32,6 +32,13 @@ ODD_TEXTS = (
     'say "win" \\ now,\r\nclaim\x0bprize 🎉',
     "long agenda " * 2_000 + "prize",
 )
+LINKS = (
+    "http://prize.example/claim",
+    "HTTPS://Prize.Example. and http://prize.example/again",
+    "http://bank.example@thief.example:8080/login",
+    "http://notes.example?from=ann@team.example, https://a-b.notes.example",
+    "http://localhost and http:// and ftp://files.example",
+)
 ODD_LABELS = (None, "", "Spam", " ham", "not spam", "1.0", "-1", "phishing")
 ODD_BODIES = (
     None,
@@ -167,6 +174,7 @@ def _contributions(draw: random.Random) -> list[tuple]:
 
 def _inbox(draw: random.Random) -> list[tuple]:
     texts = [*ODD_TEXTS, *(text for text, _ in _labelled(draw, 200))]
+    texts += [f"{_text(draw, n % 2 == 0)} {link}" for n, link in enumerate(LINKS * 4)]
     return [(n, _client(draw), _instant(draw), text) for n, text in enumerate(texts)]
 
 

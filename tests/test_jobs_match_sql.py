@@ -10,7 +10,7 @@ from textsieve.jobs import all_jobs
 
 JOBS = all_jobs()
 
-# Samples, estimates and clusters have no one right answer; other tests bound them.
+# Samples, estimates, clusters and iterative fits have no one right answer; other tests bound them.
 OPEN_RESULTS = {
     "cap_source_rows",
     "sample_source_rows",
@@ -20,6 +20,7 @@ OPEN_RESULTS = {
     "approx_frequent_spam_terms",
     "cluster_spam_patterns",
     "track_spam_patterns",
+    "calibrate_spam_probability",
 }
 
 

@@ -60,6 +60,7 @@ def test_scoring_needs_no_shuffle_no_join_and_no_python(spark, sample_dir):
         "score_uncleaned_messages",
         "score_with_model_version",
         "score_mail_archive",
+        "spam_link_hosts",
         "approx_traffic_variety",
         "approx_frequent_spam_terms",
     ],

@@ -11,6 +11,9 @@ CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 FIRST_ERROR_STATUS = 400
 
+# A normal variable lies within this many standard errors of its mean 95% of the time.
+Z_95 = 1.96
+
 
 def confusion_cells(label: str = "label", prediction: str = "prediction") -> list[Column]:
     """Aggregates that count the four outcomes. Rows with any other value count in none."""
@@ -58,6 +61,11 @@ def logistic(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
+def log_loss(margin: Column, label: Column) -> Column:
+    """Minus the logarithm of the probability that log-odds give the true class; never infinite."""
+    return F.greatest(margin, F.lit(0.0)) - margin * label + F.log1p(F.exp(-F.abs(margin)))
+
+
 def finite(value: Column) -> Column:
     """The value, or null in place of NaN and the infinities."""
     return F.when(F.abs(value) < float("inf"), value)

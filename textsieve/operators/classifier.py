@@ -148,7 +148,7 @@ def with_routed_margin(
         counts = scale(counts, model.push, name, vector)
         margins.append(F.when(F.col(route) == key, vector_sum(name) + model.prior_margin))
     margin = F.coalesce(*margins, F.lit(None).cast("double"))
-    return counts.withColumn(output, margin).drop(*pushes)
+    return with_column_once(counts, output, margin).drop(*pushes)
 
 
 def predict(model: SpamModel, cleaned: DataFrame) -> DataFrame:

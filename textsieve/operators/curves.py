@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textsieve.functions.metrics import probability_bin
+from textsieve.functions.metrics import Z_95, probability_bin
 from textsieve.operators.ordered import running_totals
 
 
@@ -33,6 +33,43 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_auc_interval(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`roc_auc` with DeLong's standard error and 95% interval; these need two of each class.
+
+    The area is the mean share of the other class that a row is ranked rightly against, and its
+    variance follows from how much that share varies within each class.
+    """
+    shares = _sweep(scored, score, by).selectExpr(
+        *by,
+        "spam",
+        "ham",
+        "try_divide(ham_total - ham_through + ham / 2, ham_total) AS spam_share",
+        "try_divide(spam_through - spam / 2, spam_total) AS ham_share",
+    )
+    moments = shares.groupBy(*by).agg(
+        F.expr("coalesce(sum(spam), 0) AS n_spam"),
+        F.expr("coalesce(sum(ham), 0) AS n_ham"),
+        F.expr("try_divide(sum(spam * spam_share), sum(spam)) AS auc"),
+        F.expr("try_divide(sum(spam * spam_share * spam_share), sum(spam)) AS spam_square"),
+        F.expr("try_divide(sum(ham * ham_share * ham_share), sum(ham)) AS ham_square"),
+    )
+    variance = F.expr(
+        "try_divide(spam_square - auc * auc, n_spam - 1)"
+        " + try_divide(ham_square - auc * auc, n_ham - 1)"
+    )
+    # Rounding can leave a variance of zero slightly negative.
+    auc, error = F.col("auc"), F.sqrt(F.abs(variance))
+    return moments.select(
+        *by,
+        "n_spam",
+        "n_ham",
+        "auc",
+        error.alias("standard_error"),
+        F.when(error.isNotNull(), F.greatest(auc - Z_95 * error, F.lit(0.0))).alias("auc_low"),
+        F.when(error.isNotNull(), F.least(auc + Z_95 * error, F.lit(1.0))).alias("auc_high"),
+    )
+
+
 def approx_roc_auc(
     scored: DataFrame, score: str, by: Sequence[str] = (), points: int = 1000
 ) -> DataFrame:

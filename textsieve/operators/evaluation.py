@@ -111,6 +111,32 @@ def compare_models(models: Mapping[int, SpamModel], labelled: DataFrame, key: st
     return outcomes.select(F.inline("models"))
 
 
+def paired_comparison(
+    old: SpamModel, new: SpamModel, labelled: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the texts that only one model gets right, and McNemar's test of the difference.
+
+    ``better`` is "old" or "new" if chance explains the difference less than 5% of the time, and
+    otherwise null. The test takes texts to be independent, so ``labelled`` should hold each once.
+    """
+    old_right, new_right = (F.col(f"prediction_{key}") == F.col("label") for key in (1, 2))
+    counts = (
+        predict_with_each({1: old, 2: new}, labelled)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("texts"),
+            F.count_if(old_right & new_right).alias("both_right"),
+            F.count_if(old_right & ~new_right).alias("only_old_right"),
+            F.count_if(~old_right & new_right).alias("only_new_right"),
+        )
+    )
+    z_score = metrics.ratio_or_zero(
+        F.expr("only_new_right - only_old_right"), F.expr("sqrt(only_new_right + only_old_right)")
+    )
+    better = F.when(z_score > metrics.Z_95, "new").when(z_score < -metrics.Z_95, "old")
+    return counts.withColumns({"z_score": z_score, "better": better})
+
+
 def holdout_auc(scores: DataFrame) -> DataFrame:
     """One row: the exact ROC AUC ranked by ``margin`` (``auc``) and ``spam_score`` (``auc_raw``).
 

@@ -14,6 +14,7 @@ from textsieve.functions import metrics
 from textsieve.functions.hashing import seeded_draw, unit_draw
 from textsieve.functions.labels import CLASSES, HAM, SPAM
 from textsieve.operators.classifier import (
+    SMOOTHING,
     SpamModel,
     fit_naive_bayes,
     predict,
@@ -26,9 +27,33 @@ from textsieve.operators.features import Featurizer, Tally, hashing_tf, tally
 from textsieve.operators.profiling import source_bit, source_names, with_every_source
 from textsieve.runtime import concurrently, local_frame, materialize
 
+FOLDS = 5
+
+
+def _fold_models(
+    tallies: Mapping[tuple, Tally], folds: int, featurizer: Featurizer, smoothing: float
+) -> dict[int, SpamModel]:
+    """From tallies by fold and label, for each fold the model of all the others."""
+    whole = [_total([tallies[fold, label] for fold in range(folds)]) for label in CLASSES]
+    return {
+        fold: fit_naive_bayes(
+            *(whole[label] - tallies[fold, label] for label in CLASSES), featurizer, smoothing
+        )
+        for fold in range(folds)
+    }
+
+
+def out_of_fold_margins(corpus: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Add to every corpus text the ``margin`` from a model that did not train on it."""
+    featurizer = Featurizer()
+    folded = materialize(featurizer.counts(corpus).withColumn("fold", seeded_draw("text") % folds))
+    tallies = tally(folded, ["fold", "label"], featurizer.num_features)
+    models = _fold_models(tallies, folds, featurizer, SMOOTHING)
+    return with_routed_margin(folded, models, "fold").drop("fold", "tf")
+
 
 def cross_validate(
-    corpus: DataFrame, widths: Sequence[int], smoothings: Sequence[float], folds: int = 5
+    corpus: DataFrame, widths: Sequence[int], smoothings: Sequence[float], folds: int = FOLDS
 ) -> DataFrame:
     """Per number of buckets and smoothing, the texts that the other folds' model gets right.
 
@@ -43,21 +68,13 @@ def cross_validate(
     def evaluate(width: int) -> list[tuple[int, float, int, int]]:
         vector = f"tf_{width}"
         tallies = tally(hashed, ["fold", "label"], width, vector)
-        whole = [_total([tallies[fold, label] for fold in range(folds)]) for label in CLASSES]
         scored = hashed.select("fold", "label", vector)
         for index, smoothing in enumerate(smoothings):
-            models = {
-                fold: fit_naive_bayes(
-                    *(whole[label] - tallies[fold, label] for label in CLASSES),
-                    Featurizer(width, stop_words),
-                    smoothing,
-                )
-                for fold in range(folds)
-            }
+            models = _fold_models(tallies, folds, Featurizer(width, stop_words), smoothing)
             scored = with_routed_margin(scored, models, "fold", f"margin_{index}", vector)
         right = [verdict(f"margin_{index}") == F.col("label") for index in range(len(smoothings))]
         correct = scored.agg(*map(F.count_if, right)).first()
-        texts = whole[HAM].texts + whole[SPAM].texts
+        texts = sum(part.texts for part in tallies.values())
         return [(width, smoothing, texts, n) for smoothing, n in zip(smoothings, correct)]
 
     results = [row for rows in concurrently(corpus.sparkSession, evaluate, widths) for row in rows]

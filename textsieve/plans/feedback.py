@@ -1,10 +1,14 @@
-"""The table of messages that users have labelled."""
+"""The messages that users have labelled, and those that most need a label."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsieve.functions.hashing import is_training
+from textsieve.operators.classifier import train_classifier
 from textsieve.operators.feedback import each_message_once, latest_reports
+from textsieve.operators.moderation import most_doubtful, unlabelled_texts
 from textsieve.operators.relational import lookup_join
+from textsieve.plans import inputs
 from textsieve.runtime import materialize
 from textsieve.sources.tables import SCHEMAS, read_table
 from textsieve.sources.upserts import AppendTable, UpsertTable
@@ -49,3 +53,14 @@ def apply_label_feedback(
     feedback = read_table(spark, data_dir, "label_feedback")
     messages = read_table(spark, data_dir, "inbox_messages")
     return apply_feedback(feedback, messages, workspace or Workspace(spark))
+
+
+def queue_texts_for_labelling(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The unlabelled live texts on which a moderator's verdict would prevent most errors.
+
+    A text ranks by its number of messages times the model's own chance of being wrong about it.
+    """
+    corpus = materialize(inputs.source_corpus(spark, data_dir))
+    messages = read_table(spark, data_dir, "inbox_messages")
+    texts = unlabelled_texts(messages, read_table(spark, data_dir, "label_feedback"), corpus)
+    return most_doubtful(train_classifier(corpus.where(is_training())), texts, k)

@@ -1,6 +1,7 @@
 """Watching the service: its load and latency, and drift in its traffic and scores."""
 
 from datetime import datetime, timezone
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from textsieve.operators import drift, trends, usage
 from textsieve.operators.cleaning import normalize
 from textsieve.operators.features import NUM_FEATURES, Featurizer, bucket_totals
 from textsieve.operators.feedback import each_message_once
+from textsieve.operators.incidents import Objective, find_incidents
 from textsieve.plans import inputs
 from textsieve.runtime import spread
 from textsieve.sources.tables import read_table
@@ -86,6 +88,18 @@ def top_clients_by_week(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return usage.busiest_clients(_log(spark, data_dir), "week_start", k)
 
 
+def service_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    slow_ms: float = Objective.slow_ms,
+    bad_share: Fraction = Objective.bad_share,
+    min_bad_calls: int = Objective.min_bad_calls,
+) -> DataFrame:
+    """The runs of hours in which too many of an endpoint's calls failed or were slow."""
+    calls = usage.each_call_once(read_table(spark, data_dir, "prediction_log"), "endpoint")
+    return find_incidents(calls, Objective(slow_ms, bad_share, min_bad_calls))
+
+
 def daily_report_table(workspace: Workspace) -> UpsertTable:
     return UpsertTable(workspace, "daily_report", DAILY_REPORT_SCHEMA, ["day"])
 

@@ -60,6 +60,11 @@ def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_auc(_scored_calls(spark, data_dir), "spam_probability", VERSION)
 
 
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version's ROC AUC with a 95% interval, to tell real differences from small audits."""
+    return curves.roc_auc_interval(_scored_calls(spark, data_dir), "spam_probability", VERSION)
+
+
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each UTC week's area under a ROC curve coarsened to a thousand points per class."""
     calls = _scored_calls(spark, data_dir).withColumn("week_start", utc_week("called_at"))

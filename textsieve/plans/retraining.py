@@ -14,8 +14,8 @@ from textsieve.operators.classifier import (
     train_before_and_after,
     train_classifier,
 )
-from textsieve.operators.cleaning import clean_corpus, clean_rows, merge_corpora
-from textsieve.operators.evaluation import compare_models
+from textsieve.operators.cleaning import clean_corpus, clean_rows, dedup_text, merge_corpora
+from textsieve.operators.evaluation import compare_models, paired_comparison
 from textsieve.operators.experiments import WeeklyReplay
 from textsieve.operators.profiling import corpus_labels
 from textsieve.operators.sampling import train_test_split
@@ -206,3 +206,14 @@ def promote_candidate_model(
     if winner != live:
         registry.promote(winner)
     return recorded.withColumn("live", F.col("model_version") == winner)
+
+
+def weekly_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retraining really helps on each UTC week's user-confirmed texts, or only by chance.
+
+    A text counts once a week, so that one mass mailing cannot decide the comparison.
+    """
+    confirmed = prepare_messages(inputs.confirmed_inbox(spark, data_dir))
+    dated = confirmed.withColumn("week_start", utc_week("received_at"))
+    texts = dedup_text(dated, within=["week_start"])
+    return paired_comparison(*inputs.old_and_new_model(spark, data_dir), texts, ["week_start"])

@@ -19,6 +19,7 @@ from textsieve.operators.mllib import to_mllib
 from textsieve.plans import inputs
 from textsieve.plans.retraining import register_old_and_new
 from textsieve.runtime import materialize, spread
+from textsieve.sources.folders import unused_folder
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import read_table
 from textsieve.sources.upserts import UpsertTable
@@ -41,11 +42,12 @@ def export_mllib_model(
 ) -> DataFrame:
     """Export the saved model as a stock MLlib pipeline, and score the inbox with the export.
 
-    Any Spark application can load ``mllib_model`` and apply it to raw ``text``.
+    Each export goes to a new folder, ``mllib_models/export=<number>``. Any Spark application can
+    load it and apply it to raw ``text``.
     """
     workspace = workspace or Workspace(spark)
-    path = workspace.path("mllib_model")
-    to_mllib(spark, inputs.saved_model(data_dir, workspace)).write().overwrite().save(path)
+    path = unused_folder(spark, workspace.path("mllib_models"), "export=")
+    to_mllib(spark, inputs.saved_model(data_dir, workspace)).save(path)
     messages = inputs.text_table(spark, data_dir, "inbox_messages")
     verdicts = PipelineModel.load(path).transform(messages).select(
         "message_id",

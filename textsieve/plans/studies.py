@@ -1,16 +1,29 @@
 """What the classifier has learned, where it fails and which settings suit it."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textsieve.functions.hashing import is_training
 from textsieve.operators import experiments, explanations
-from textsieve.operators.classifier import SpamModel, predict_with_scores, train_classifier
-from textsieve.operators.cleaning import clean_corpus
+from textsieve.operators.calibration import fit_calibration, probability_scores
+from textsieve.operators.classifier import (
+    SpamModel,
+    predict,
+    predict_with_scores,
+    prepare_messages,
+    train_classifier,
+    verdict,
+)
+from textsieve.operators.cleaning import clean_corpus, dedup_text
+from textsieve.operators.profiling import source_names
 from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
-from textsieve.runtime import materialize, spread
+from textsieve.runtime import local_frame, materialize, spread
+from textsieve.sources.workspace import Workspace
 
 
 def _model_and_held_out(corpus: DataFrame) -> tuple[SpamModel, DataFrame]:
@@ -37,6 +50,37 @@ def worst_holdout_errors(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     return explanations.confident_errors(model, held_out, k)
 
 
+def suspect_corpus_labels(spark: SparkSession, data_dir: str, odds: float = 1000.0) -> DataFrame:
+    """Every corpus text whose label a model that never saw it firmly contradicts.
+
+    ``odds`` is how sure that model must be, and ``sources`` names the datasets to correct.
+    """
+    loaded = inputs.labelled_sources(spark, data_dir)
+    names = sorted(loaded.names)
+    corpus = experiments.corpus_with_sources(spread(loaded.rows), names)
+    contradicted = (verdict("margin") != F.col("label")) & (F.abs("margin") >= math.log(odds))
+    suspects = experiments.out_of_fold_margins(corpus).where(contradicted)
+    holders = source_names("held_by", names)
+    return suspects.select("text", "label", "margin", holders.alias("sources"))
+
+
+def calibrate_spam_probability(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Refit the model's overconfident probabilities, and test both kinds on user-confirmed texts.
+
+    The fit uses the held-out texts alone, and is written to ``calibration``.
+    """
+    model, held_out = _model_and_held_out(inputs.source_corpus(spark, data_dir))
+    calibration = fit_calibration(predict(model, held_out))
+    line = local_frame(spark, [astuple(calibration)], "slope double, intercept double")
+    (workspace or Workspace(spark)).write("calibration", line)
+
+    confirmed = dedup_text(prepare_messages(inputs.confirmed_inbox(spark, data_dir)))
+    log_odds = {"stated": F.col("margin"), "calibrated": calibration.apply()}
+    return probability_scores(predict(model, confirmed), log_odds)
+
+
 def top_spam_terms(
     spark: SparkSession, data_dir: str, k: int = 50, min_texts: int = 3
 ) -> DataFrame:

@@ -51,3 +51,10 @@ def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]
 def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     """The numbers of the finished folders ``<prefix><number>``, in ascending order."""
     return sorted(map(int, finished_folders(spark, parent, prefix)))
+
+
+def unused_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """The path ``<prefix><number>`` that follows all in ``parent``, finished or not."""
+    names = (folder.getPath().getName() for folder in _matches(spark, f"{parent}/{prefix}*"))
+    last = max((int(name.removeprefix(prefix)) for name in names), default=0)
+    return f"{parent}/{prefix}{last + 1}"
