@@ -1,21 +1,23 @@
 """Degraded hours, and how they join into incidents."""
 
 import math
+from statistics import geometric_mean
 
 from tests.support import assert_rows, at, write_tables
 from textsieve.plans.monitoring import service_incidents
 
-GOOD, SLOW, FAILED = (200, 250.0), (200, 251.0), (503, None)
+GOOD, SLOW, FAILED = (200, 10.0), (200, 1_000.0), (503, None)
 
 
 def test_consecutive_degraded_hours_of_an_endpoint_are_one_incident(spark, tmp_path):
     hours = {
-        ("/predict", 23): [FAILED] * 3 + [GOOD] * 9,
-        ("/predict", 24): [SLOW] * 2 + [(500, 900.0)],
-        ("/predict", 25): [FAILED] * 3 + [GOOD] * 10,
-        ("/predict", 26): [SLOW] * 3,
-        ("/predict", 27): [FAILED] * 2,
-        ("/predict", 28): [(429, 5.0), (None, None), (200, math.nan), (200, math.inf)] * 3,
+        ("/predict", 23): [FAILED] * 3 + [GOOD] * 27,
+        ("/predict", 24): [SLOW] * 3,
+        ("/predict", 25): [FAILED] * 3 + [GOOD] * 28,
+        ("/predict", 26): [SLOW] * 3 + [FAILED],
+        ("/predict", 27): [FAILED] * 2 + [SLOW] * 2,
+        ("/predict", 28): [(429, 0.0), (None, -1.0), (200, math.nan), (200, math.inf)] * 3,
+        ("/always-slow", 24): [SLOW] * 9,
         (None, 25): [FAILED] * 3,
     }
     calls = [(*hour, *call) for hour, made in hours.items() for call in made]
@@ -23,11 +25,13 @@ def test_consecutive_degraded_hours_of_an_endpoint_are_one_incident(spark, tmp_p
         (n, 1, at(hours=hour, minutes=59), at(9), endpoint, status, latency, 1, 0, 0.0, None)
         for n, (endpoint, hour, status, latency) in enumerate(calls)
     ]
+    usual = geometric_mean([10] * 55 + [1_000] * 8)
+    first_typical = geometric_mean([10] * 27 + [1_000] * 3)
     assert_rows(
         service_incidents(spark, write_tables(tmp_path, {"prediction_log": log + log})),
         [
-            ("/predict", at(hours=23), at(hours=25), 15, 6, 4, 900.0),
-            ("/predict", at(hours=26), at(hours=27), 3, 3, 0, 251.0),
-            (None, at(hours=25), at(hours=26), 3, 3, 3, None),
+            ("/predict", at(hours=23), at(hours=25), 33, 3, first_typical, usual),
+            ("/predict", at(hours=26), at(hours=27), 4, 1, 1_000.0, usual),
+            (None, at(hours=25), at(hours=26), 3, 3, None, None),
         ],
     )

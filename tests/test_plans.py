@@ -90,6 +90,12 @@ def test_explaining_verdicts_shuffles_once(spark, sample_dir):
     assert len(shuffled_columns(plan_of(JOBS["explain_spam_verdicts"](spark, sample_dir)))) == 1
 
 
+def test_percentiles_drop_the_ranges_without_one_before_the_shuffle(spark, sample_dir):
+    tree = plan_of(JOBS["usage_metrics"](spark, sample_dir)).partition("\n\n")[0]
+    assert "Exchange (" not in tree.partition("BroadcastHashJoin LeftSemi")[2].split("Scan")[0]
+    assert "BroadcastHashJoin LeftSemi" in tree
+
+
 @pytest.mark.parametrize("name", ["roc_auc_exact", "roc_curve_points", "usage_metrics"])
 def test_exact_ranks_are_found_range_by_range(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))

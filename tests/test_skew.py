@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, plain_auc, rows
 from textsieve.operators.curves import roc_auc
 from textsieve.operators.ordered import exact_statistics, running_totals
-from textsieve.operators.relational import lookup_join, top_per_group
+from textsieve.operators.relational import lookup_join, prefilter, top_per_group
 from textsieve.runtime import local_frame
 
 
@@ -69,6 +69,15 @@ def test_a_lookup_is_a_plain_join_on_both_sides_of_the_size_check(spark, how, br
     assert_rows(joined, rows(many.join(one, "key", how)))
 
 
+@pytest.mark.parametrize(("broadcast_limit", "kept"), [(2, 100), (3, 30)])
+def test_a_prefilter_thins_rows_only_when_the_keys_may_be_broadcast(spark, broadcast_limit, kept):
+    many = spark.range(100).selectExpr("id", "id % 10 AS key")
+    few = spark.range(3).selectExpr("id AS key")
+    thinned = prefilter(many, few, ["key"], broadcast_limit)
+    assert thinned.count() == kept
+    assert_rows(thinned.join(few, "key"), rows(many.join(few, "key")))
+
+
 def test_top_per_group_ranks_within_each_group(spark):
     numbers = spark.range(1_000).selectExpr("IF(id < 2, NULL, 'hot') AS name", "id")
     expected = [(None, 1, 1), (None, 0, 2), ("hot", 999, 1), ("hot", 998, 2), ("hot", 997, 3)]

@@ -7,17 +7,17 @@ Naive Bayes counts related words as separate evidence, so nearly all its probabi
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions.metrics import log_loss, logistic
-from textsieve.runtime import materialize
 
 # Rounded like this, the squashed margins of any number of texts take a few thousand values.
 FIT_DECIMALS = 2
 
+NEWTON_STEPS = 50
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -36,21 +36,36 @@ def fit_calibration(scored: DataFrame) -> Calibration:
     The texts are read once; the regression iterates over their histogram. Each label is trusted
     a little less than fully, which keeps the slope finite when the classes do not overlap.
     """
-    histogram = materialize(
+    histogram = (
         scored.groupBy(F.round(F.asinh("margin"), FIT_DECIMALS).alias("score"))
         .agg(F.expr("count_if(label = 0) AS ham"), F.expr("count_if(label = 1) AS spam"))
-        .repartition(1)
+        .toArrow()
     )
-    ham, spam = histogram.agg(F.sum("ham"), F.sum("spam")).first()
-    if not ham and not spam:
+    if histogram.num_rows == 0:
         return Calibration(0.0, 0.0)
-    as_spam = F.col("spam") * ((spam + 1) / (spam + 2)) + F.col("ham") * (1 / (ham + 2))
-    examples = histogram.withColumn("as_spam", as_spam).select(
-        array_to_vector(F.array("score")).alias("features"),
-        F.expr("stack(2, 1, as_spam, 0, ham + spam - as_spam) AS (label, weight)"),
-    )
-    fitted = LogisticRegression(weightCol="weight").fit(examples)
-    return Calibration(float(fitted.coefficients[0]), fitted.intercept)
+    scores, ham, spam = (column.to_numpy() for column in histogram.columns)
+    as_spam = spam * (1 - 1 / (spam.sum() + 2)) + ham / (ham.sum() + 2)
+    centre = np.average(scores, weights=ham + spam)
+    slope, at_centre = _logistic_line(scores - centre, as_spam, ham + spam)
+    return Calibration(float(slope), float(at_centre - slope * centre))
+
+
+def _logistic_line(x: np.ndarray, successes: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """The likeliest slope and intercept, by Newton steps that are halved while they overshoot."""
+    design = np.column_stack([x, np.ones_like(x)])
+
+    def loss(line: np.ndarray) -> float:
+        return trials @ np.logaddexp(0, design @ line) - successes @ design @ line
+
+    line = np.zeros(2)
+    for _ in range(NEWTON_STEPS):
+        p = np.exp(-np.logaddexp(0, -design @ line))
+        curvature = design.T * (trials * p * (1 - p)) @ design
+        step = np.linalg.pinv(curvature) @ design.T @ (successes - trials * p)
+        while loss(line + step) > loss(line):
+            step /= 2
+        line += step
+    return line
 
 
 def probability_scores(labelled: DataFrame, log_odds: Mapping[str, Column]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Finding the stretches of time in which the prediction service let its callers down."""
+"""Finding the stretches of time in which the prediction service let its callers down.
+
+A set of calls' typical latency is its geometric mean, which one timeout hardly moves and which,
+unlike a median, adds up from hour to endpoint.
+"""
 
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,41 +19,46 @@ FIRST_SERVER_ERROR_STATUS = 500
 
 @dataclass(frozen=True)
 class Objective:
-    """A call is bad if the server failed or took over ``slow_ms``.
+    """When an endpoint's hour is degraded.
 
-    An hour is degraded if ``bad_share`` of its calls are bad, and at least ``min_bad_calls``,
-    so that one failure in a quiet night is no incident.
+    That is when the server fails ``failed_share`` of the calls, or they take ``slowdown`` times
+    as long as is usual there. Either needs ``min_calls`` failed or timed calls as evidence, so
+    that one mishap in a quiet night is no incident.
     """
 
-    slow_ms: float = 250.0
-    bad_share: Fraction = Fraction(1, 4)
-    min_bad_calls: int = 3
+    failed_share: Fraction = Fraction(1, 10)
+    slowdown: float = 3.0
+    min_calls: int = 3
 
 
 def degraded_hours(calls: DataFrame, objective: Objective) -> DataFrame:
     """Per ``endpoint``, each ``hour`` since the epoch that missed the objective."""
-    failed = F.col("status") >= FIRST_SERVER_ERROR_STATUS
-    bad = failed | (F.col("latency_ms") > objective.slow_ms)
+    log_ms = F.when(F.col("latency_ms") > 0, F.log("latency_ms"))
     hours = (
         with_finite_latency(calls)
         .groupBy("endpoint", time_slot("called_at", SECONDS_PER_HOUR).alias("hour"))
         .agg(
             F.count("*").alias("calls"),
-            F.count_if(bad).alias("bad_calls"),
-            F.count_if(failed).alias("failed_calls"),
-            F.max("latency_ms").alias("max_ms"),
+            F.count_if(F.col("status") >= FIRST_SERVER_ERROR_STATUS).alias("failed_calls"),
+            F.count(log_ms).alias("timed_calls"),
+            F.sum(log_ms).alias("log_ms"),
         )
     )
-    bad_calls, share = F.col("bad_calls"), objective.bad_share
-    return hours.where(
-        (bad_calls >= objective.min_bad_calls)
-        & (bad_calls * share.denominator >= F.col("calls") * share.numerator)
+    # The window sees one row per hour.
+    endpoint = Window.partitionBy("endpoint")
+    usual_ms = F.exp(F.sum("log_ms").over(endpoint) / F.sum("timed_calls").over(endpoint))
+
+    failed, timed, share = F.col("failed_calls"), F.col("timed_calls"), objective.failed_share
+    failing = failed * share.denominator >= F.col("calls") * share.numerator
+    slow = F.exp(F.col("log_ms") / timed) >= F.col("usual_ms") * objective.slowdown
+    return hours.withColumn("usual_ms", usual_ms).where(
+        failing & (failed >= objective.min_calls) | slow & (timed >= objective.min_calls)
     )
 
 
 def find_incidents(calls: DataFrame, objective: Objective) -> DataFrame:
     """One row per endpoint and unbroken run of degraded hours. ``ended_at`` is exclusive."""
-    # The window sees one row per hour. Within a run, hours and their ranks rise in step.
+    # Within a run, hours and their ranks rise in step.
     run = F.col("hour") - F.row_number().over(Window.partitionBy("endpoint").orderBy("hour"))
     return (
         degraded_hours(calls, objective)
@@ -58,8 +67,10 @@ def find_incidents(calls: DataFrame, objective: Objective) -> DataFrame:
         .agg(
             F.timestamp_seconds(F.min("hour") * SECONDS_PER_HOUR).alias("started_at"),
             F.timestamp_seconds((F.max("hour") + 1) * SECONDS_PER_HOUR).alias("ended_at"),
-            *(F.sum(name).alias(name) for name in ("calls", "bad_calls", "failed_calls")),
-            F.max("max_ms").alias("max_ms"),
+            F.sum("calls").alias("calls"),
+            F.sum("failed_calls").alias("failed_calls"),
+            F.exp(F.sum("log_ms") / F.sum("timed_calls")).alias("typical_ms"),
+            F.max("usual_ms").alias("usual_ms"),
         )
         .drop("run")
     )

@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textsieve.operators.relational import prefilter
 from textsieve.runtime import materialize
 
 RANGES_PER_SHUFFLE_PARTITION = 2
@@ -18,6 +19,9 @@ RANGES_PER_SHUFFLE_PARTITION = 2
 # The sketch that finds the cuts grows with their number; at this many it takes a megabyte or so.
 MOST_RANGES = 10_000
 
+# A group's columns are one struct, so that a join matches the groups with a null in them too.
+RANGE_KEYS = ["_group", "_range"]
+
 
 def running_totals(
     counts: DataFrame,
@@ -25,46 +29,18 @@ def running_totals(
     value: str,
     amounts: Sequence[str],
     descending: bool = False,
-    wanted_ranges: str = "true",
 ) -> DataFrame:
     """Add ``<amount>_through``, its sum up to and including each value, and ``<amount>_total``.
 
-    ``counts`` has one row per group and finite or null ``value``. Nulls rank lowest. Only ranges
-    that meet the condition ``wanted_ranges`` are sorted and returned. It may use a range's own
-    ``<amount>``, the ``<amount>_before`` it and the ``<amount>_total``.
+    ``counts`` has one row per group and finite or null ``value``. Nulls rank lowest.
     """
-    ranged = _with_range(materialize(counts), value).withColumn("_group", F.struct(F.lit(0), *by))
-    keys = ["_group", "_range"]
     direction = "DESC" if descending else "ASC"
-
-    # These windows see one row per range.
-    in_order = f"PARTITION BY _group ORDER BY _range {direction}"
-    offsets = (
-        ranged.groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .selectExpr(
-            "*",
-            *(f"sum({name}) OVER ({in_order}) - {name} AS {name}_before" for name in amounts),
-            *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
-        )
-        .where(wanted_ranges)
-        .drop(*amounts)
-    )
-
-    so_far = f"PARTITION BY _group, _range ORDER BY {value} {direction} ROWS UNBOUNDED PRECEDING"
-    through = (f"{name}_before + sum({name}) OVER ({so_far}) AS {name}_through" for name in amounts)
+    ranged = _with_group(_with_range(materialize(counts), value), by)
+    sums = ranged.groupBy(*RANGE_KEYS).agg(*(F.sum(name).alias(name) for name in amounts))
+    offsets = _with_offsets(sums, amounts, direction).drop(*amounts)
+    through = (_through(name, value, direction) for name in amounts)
     totals = (f"{name}_total" for name in amounts)
-    return ranged.join(offsets, keys).selectExpr(*counts.columns, *through, *totals)
-
-
-def _with_range(counts: DataFrame, value: str) -> DataFrame:
-    """Number the ranges in ``_range``. The cuts affect only the balance, never the result."""
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(partitions * RANGES_PER_SHUFFLE_PARTITION, MOST_RANGES)
-    cuts = counts.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep")
-    return bucketizer.transform(counts).withColumn("_range", F.expr("nvl(int(_range), -1)"))
+    return ranged.join(offsets, RANGE_KEYS).select(*counts.columns, *through, *totals)
 
 
 def exact_statistics(
@@ -72,9 +48,11 @@ def exact_statistics(
 ) -> DataFrame:
     """Per group: its ``rows``, and the ``mean`` and named percentiles of its non-null values.
 
-    Percentiles are interpolated linearly. Only the ranges that hold one of them are sorted.
+    Percentiles are interpolated linearly. The ranges' sizes tell which of them hold one, and
+    only the rows in those are shuffled and sorted.
     """
-    counts = rows.groupBy(*by, value).agg(
+    ranged = _with_range(materialize(rows.select(*by, value)), value)
+    sums = ranged.groupBy(*by, "_range").agg(
         F.count("*").alias("copies"),
         F.count(value).alias("known"),
         F.expr(f"coalesce(sum({value}), 0) AS mass"),
@@ -84,8 +62,15 @@ def exact_statistics(
         f"(known_before <= ceil({position}) AND floor({position}) < known_before + known)"
         for position in positions.values()
     )
-    wanted = f"known_total = 0 OR {holds_any}"
-    ranked = running_totals(counts, by, value, ["copies", "known", "mass"], wanted_ranges=wanted)
+    offsets = _with_offsets(_with_group(sums, by), ["copies", "known", "mass"], "ASC")
+    wanted = materialize(offsets.where(f"known_total = 0 OR {holds_any}").drop("known"))
+    ranked = (
+        prefilter(_with_group(ranged, by), wanted, RANGE_KEYS)
+        .groupBy(*RANGE_KEYS, value)
+        .agg(F.count(value).alias("known"))
+        .join(wanted, RANGE_KEYS)
+        .select("*", _through("known", value, "ASC"))
+    )
 
     def value_at(position: str) -> str:
         covers = f"known_through - known <= {position} AND {position} < known_through"
@@ -100,3 +85,32 @@ def exact_statistics(
         F.expr("max(try_divide(mass_total, known_total)) AS mean"),
         *(percentile(position).alias(name) for name, position in positions.items()),
     )
+
+
+def _with_range(stored: DataFrame, value: str) -> DataFrame:
+    """Number the ranges in ``_range``. The cuts affect only the balance, never the result."""
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(partitions * RANGES_PER_SHUFFLE_PARTITION, MOST_RANGES)
+    cuts = stored.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep")
+    return bucketizer.transform(stored).withColumn("_range", F.expr("nvl(int(_range), -1)"))
+
+
+def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    return df.withColumn("_group", F.struct(F.lit(0), *by))
+
+
+def _with_offsets(sums: DataFrame, amounts: Sequence[str], direction: str) -> DataFrame:
+    """To one row per group and range, add the ``<amount>_before`` it and the ``<amount>_total``."""
+    in_order = f"PARTITION BY _group ORDER BY _range {direction}"
+    return sums.selectExpr(
+        "*",
+        *(f"sum({name}) OVER ({in_order}) - {name} AS {name}_before" for name in amounts),
+        *(f"sum({name}) OVER (PARTITION BY _group) AS {name}_total" for name in amounts),
+    )
+
+
+def _through(amount: str, value: str, direction: str) -> Column:
+    so_far = f"PARTITION BY _group, _range ORDER BY {value} {direction} ROWS UNBOUNDED PRECEDING"
+    return F.expr(f"{amount}_before + sum({amount}) OVER ({so_far}) AS {amount}_through")

@@ -63,3 +63,16 @@ def lookup_join(
     if one.count() <= broadcast_limit:
         return many.join(F.broadcast(one), list(on), how)
     return salted_join(many, one, on, spread_by, how)
+
+
+def prefilter(
+    many: DataFrame, few: DataFrame, on: Sequence[str], broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Ahead of a shuffle and a join with ``few``, drop the rows that will find no partner.
+
+    ``few`` should be stored. If it is counted and found too large to broadcast its keys, all
+    rows stay, and the join itself drops them.
+    """
+    if few.count() > broadcast_limit:
+        return many
+    return many.join(F.broadcast(few.select(*on)), list(on), "semi")

@@ -7,7 +7,7 @@ from textsieve.functions.hashing import is_training
 from textsieve.operators.classifier import train_classifier
 from textsieve.operators.feedback import each_message_once, latest_reports
 from textsieve.operators.moderation import most_doubtful, unlabelled_texts
-from textsieve.operators.relational import lookup_join
+from textsieve.operators.relational import lookup_join, prefilter
 from textsieve.plans import inputs
 from textsieve.runtime import materialize
 from textsieve.sources.tables import SCHEMAS, read_table
@@ -34,8 +34,10 @@ def apply_feedback(feedback: DataFrame, messages: DataFrame, workspace: Workspac
     log.append(feedback.join(log.read(), "feedback_id", "anti"))
     reports = log.read()
 
-    due = latest_reports(reports).join(labelled.read(), ["message_id", "reports"], "anti")
-    texts = each_message_once(messages).select("message_id", "text", F.lit(True).alias("known"))
+    latest = latest_reports(reports)
+    due = materialize(latest.join(labelled.read(), ["message_id", "reports"], "anti"))
+    reported = each_message_once(prefilter(messages, due, ["message_id"]))
+    texts = reported.select("message_id", "text", F.lit(True).alias("known"))
     changes = materialize(due.join(texts, "message_id", "left"))
     kept_text = F.when(F.col("label").isNotNull(), F.col("text"))
     labelled.upsert(changes.where("known").withColumn("text", kept_text))

@@ -91,13 +91,13 @@ def top_clients_by_week(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 def service_incidents(
     spark: SparkSession,
     data_dir: str,
-    slow_ms: float = Objective.slow_ms,
-    bad_share: Fraction = Objective.bad_share,
-    min_bad_calls: int = Objective.min_bad_calls,
+    failed_share: Fraction = Objective.failed_share,
+    slowdown: float = Objective.slowdown,
+    min_calls: int = Objective.min_calls,
 ) -> DataFrame:
-    """The runs of hours in which too many of an endpoint's calls failed or were slow."""
+    """The runs of hours in which an endpoint failed too often or was far slower than usual."""
     calls = usage.each_call_once(read_table(spark, data_dir, "prediction_log"), "endpoint")
-    return find_incidents(calls, Objective(slow_ms, bad_share, min_bad_calls))
+    return find_incidents(calls, Objective(failed_share, slowdown, min_calls))
 
 
 def daily_report_table(workspace: Workspace) -> UpsertTable:

@@ -1,22 +1,28 @@
 WITH ${calls},
-degraded AS (
+timed AS (
     SELECT
-        endpoint, time_bucket(INTERVAL 1 HOUR, timezone('UTC', called_at)) AS hour, count(*) AS calls,
-        count(*) FILTER (status >= 500 OR latency_ms > 250) AS bad_calls,
-        count(*) FILTER (status >= 500) AS failed_calls, max(latency_ms) AS max_ms
+        endpoint, status, time_bucket(INTERVAL 1 HOUR, timezone('UTC', called_at)) AS hour,
+        CASE WHEN latency_ms > 0 THEN latency_ms END AS ms,
+        geomean(ms) OVER (PARTITION BY endpoint) AS usual_ms
     FROM calls
-    GROUP BY ALL
-    HAVING bad_calls >= 3 AND 4 * bad_calls >= count(*)
+),
+degraded AS (
+    SELECT endpoint, hour
+    FROM timed
+    GROUP BY endpoint, hour
+    HAVING count(*) FILTER (status >= 500) >= greatest(3, count(*) / 10)
+        OR count(ms) >= 3 AND geomean(ms) >= 3 * max(usual_ms)
 ),
 openings AS (
     SELECT *, CASE
         WHEN lag(hour) OVER (PARTITION BY endpoint ORDER BY hour) IS DISTINCT FROM hour - INTERVAL 1 HOUR
         THEN hour END AS opens
     FROM degraded
-)
+),
+runs AS (SELECT *, max(opens) OVER (PARTITION BY endpoint ORDER BY hour) AS started FROM openings)
 SELECT
-    endpoint, timezone('UTC', started) AS started_at,
-    timezone('UTC', max(hour) + INTERVAL 1 HOUR) AS ended_at, sum(calls)::BIGINT AS calls,
-    sum(bad_calls)::BIGINT AS bad_calls, sum(failed_calls)::BIGINT AS failed_calls, max(max_ms) AS max_ms
-FROM (SELECT *, max(opens) OVER (PARTITION BY endpoint ORDER BY hour) AS started FROM openings)
-GROUP BY endpoint, started
+    runs.endpoint, timezone('UTC', started) AS started_at,
+    timezone('UTC', max(runs.hour) + INTERVAL 1 HOUR) AS ended_at, count(*) AS calls,
+    count(*) FILTER (status >= 500) AS failed_calls, geomean(ms) AS typical_ms, max(usual_ms) AS usual_ms
+FROM runs JOIN timed ON runs.hour = timed.hour AND runs.endpoint IS NOT DISTINCT FROM timed.endpoint
+GROUP BY runs.endpoint, started

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textsieve.functions.labels import reported_class
 from textsieve.functions.periods import utc_day
 from textsieve.operators.feedback import timely_examples
-from textsieve.operators.relational import BROADCAST_ROW_LIMIT
+from textsieve.operators.relational import prefilter
 from textsieve.sources.tables import stream_table
 from textsieve.sources.upserts import AppendTable
 from textsieve.sources.workspace import Workspace
@@ -67,13 +67,11 @@ def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
     The scan skips the days that are too far off. Unless the batch is very large, it also drops
     the rows about other messages, which then need no shuffle.
     """
-    first, last, size = new.agg(F.min("day"), F.max("day"), F.count("*")).first()
-    if size == 0:
+    first, last = new.agg(F.min("day"), F.max("day")).first()
+    if first is None:
         return stored.limit(0)
     near = stored.where(F.col("day").between(first - REPORTING_WINDOW, last + REPORTING_WINDOW))
-    if size > BROADCAST_ROW_LIMIT:
-        return near
-    return near.join(F.broadcast(new.select("message_id")), "message_id", "semi")
+    return prefilter(near, new, ["message_id"])
 
 
 def _messages(arrivals: DataFrame) -> DataFrame:
