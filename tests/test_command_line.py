@@ -41,7 +41,7 @@ def test_options_reach_the_job(spark, odd_dir, tmp_path):
     assert_rows(spark.read.parquet(output).select("day"), [(at(54).date(),), (at(55).date(),)])
 
 
-def test_training_on_ones_own_csv_files(spark, tmp_path, capsys):
+def test_training_on_and_scoring_ones_own_csv_files(spark, tmp_path, capsys):
     # Made-up messages.
     spam = "".join(f'spam,"Win a FREE prize, number {n}"\n' for n in range(30))
     ham = "".join(f'"Agenda for\nmeeting {n}",0\n' for n in range(30, 60))
@@ -55,11 +55,20 @@ def test_training_on_ones_own_csv_files(spark, tmp_path, capsys):
     located = [spec | {"path": str(tmp_path / f"{spec['name']}.csv")} for spec in specs]
     (tmp_path / "datasets.json").write_text(json.dumps(located))
     stores = ["--workspace", str(tmp_path / "out"), "--database", "own_files"]
-    main(["land_and_train", "--specs", str(tmp_path / "datasets.json"), *stores])
+    main(["land_and_train", "--specs", str(tmp_path / "datasets.json"), *stores, "--table", "mail"])
 
     assert "rows_loaded" in capsys.readouterr().out
-    assert spark.table("own_files.cleaned_corpus").count() == 60
+    assert spark.table("own_files.mail").count() == 60
     metrics = spark.read.parquet(str(tmp_path / "out" / "metrics"))
     assert_rows(metrics.select("accuracy", "spam_precision", "spam_recall", "auc"), [(1, 1, 1, 1)])
     landed = spark.read.parquet(str(tmp_path / "out" / "landing_status")).drop("reason")
     assert_rows(landed, [("sms", "landed"), ("mails", "landed"), ("absent", "unreadable")])
+
+    (tmp_path / "new.csv").write_text("id,Body\n1,A FREE prize!\n2,Meeting agenda\n")
+    new = [{"name": "new", "path": str(tmp_path / "new.csv"), "columns": {"Body": "text"}}]
+    (tmp_path / "new.json").write_text(json.dumps(new))
+    counts = str(tmp_path / "counts")
+    main(["score_datasets", "--specs", str(tmp_path / "new.json"), *stores, "--output", counts])
+    assert_rows(spark.read.parquet(counts), [("new", 2, 1)])
+    scored = spark.read.parquet(str(tmp_path / "out/scored/new")).select("id", "text", "prediction")
+    assert_rows(scored, [("1", "A FREE prize!", 1), ("2", "Meeting agenda", 0)])

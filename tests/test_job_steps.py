@@ -196,3 +196,10 @@ def test_the_report_update_touches_only_the_days_of_new_rows(spark, workspace, t
     monitoring.publish_monitoring_report(spark, data_dir, workspace)
     update = workspace.read("daily_report/changes/commit=1").select("day", "calls")
     assert_rows(update, [(at(1).date(), 2), (at(41).date(), 1)])
+
+
+def test_an_export_never_replaces_an_earlier_one(spark, odd_dir, workspace):
+    unfinished = Path(workspace.path("mllib_models/export=1/metadata"))
+    unfinished.mkdir(parents=True)
+    JOBS["export_mllib_model"](spark, odd_dir, workspace)
+    assert unfinished.exists() and Path(workspace.path("mllib_models/export=2/stages")).exists()

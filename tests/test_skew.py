@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plain_auc, rows
+from textsieve.operators.cleaning import merge_into_corpus
 from textsieve.operators.curves import roc_auc
 from textsieve.operators.ordered import exact_statistics, running_totals
 from textsieve.operators.relational import lookup_join, prefilter, top_per_group
@@ -78,6 +79,15 @@ def test_a_prefilter_thins_rows_only_when_the_keys_may_be_broadcast(spark, broad
     assert_rows(thinned.join(few, "key"), rows(many.join(few, "key")))
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_a_merge_is_the_same_on_both_sides_of_the_size_check(spark, broadcast_limit):
+    corpus = [("kept", 0), ("raised", 0), ("spam", 1)]
+    incoming = [("raised", 0), ("raised", 1), ("spam", 0), ("new", 0)]
+    sides = (local_frame(spark, side, "text string, label int") for side in (corpus, incoming))
+    expected = [("kept", 0, 0), ("raised", 1, 0), ("spam", 1, 1), ("new", 0, None)]
+    assert_rows(merge_into_corpus(*sides, broadcast_limit), expected)
+
+
 def test_top_per_group_ranks_within_each_group(spark):
     numbers = spark.range(1_000).selectExpr("IF(id < 2, NULL, 'hot') AS name", "id")
     expected = [(None, 1, 1), (None, 0, 2), ("hot", 999, 1), ("hot", 998, 2), ("hot", 997, 3)]

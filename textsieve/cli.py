@@ -12,9 +12,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from textsieve import jobs
+from textsieve.plans.scoring import score_datasets
 from textsieve.plans.training import land_and_train, train_from_sources
 from textsieve.sources.datasets import SourceSpec
-from textsieve.sources.workspace import Workspace
+from textsieve.sources.workspace import CORPUS_TABLE, Workspace
+
+# These read the datasets that a JSON file lists, rather than the standard input tables.
+DATASET_JOBS = (land_and_train, train_from_sources, score_datasets)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -23,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"textsieve {job.__name__}").getOrCreate()
     if "workspace" in options:
-        options["workspace"] = Workspace(spark, options["workspace"], options.pop("database"))
+        catalog_names = options.pop("database"), options.pop("table")
+        options["workspace"] = Workspace(spark, options["workspace"], *catalog_names)
     result = job(spark, **options)
     if output:
         result.write.parquet(output)
@@ -34,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="textsieve", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (land_and_train, train_from_sources, *jobs.all_jobs().values()):
+    for job in (*DATASET_JOBS, *jobs.all_jobs().values()):
         command = commands.add_parser(
             job.__name__, help=jobs.summary(job).replace("%", "%%"), description=job.__doc__
         )
@@ -56,6 +61,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "workspace":
         command.add_argument(flag, required=True, help="the folder for all that the job stores")
         command.add_argument("--database", help="the catalog database of the published corpus")
+        command.add_argument("--table", default=CORPUS_TABLE, help="its name; default: %(default)s")
     elif parameter.name == "interval":
         command.add_argument(flag, help='keep running, with a batch every "1 minute" for instance')
     elif isinstance(default, datetime):

@@ -11,6 +11,9 @@ from textsieve.functions.quoting import sql_name, sql_string
 # A normalised text must be longer than this to enter a corpus.
 SHORT_TEXT_LENGTH = 10
 
+# The characters that normalising turns into spaces.
+SYMBOLS = r"[^a-zA-Z0-9\s]"
+
 # The characters that Java's \s matches.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -25,9 +28,9 @@ _PIECE = rf"(?s)\G(?:{_BREAK_BEFORE_FIRST_WORD}|{_EVENLY_SPACED_WORDS}|{_BREAK_A
 def normalize_text(text: Column | str) -> Column:
     """Reduce text to lower-case ASCII letters and digits separated by single spaces.
 
-    The result is that of four steps: replace every character that is not an ASCII letter, digit
-    or white space by a space; trim spaces; lower-case; collapse white space. So a tab or line
-    break at an edge survives as one space, and a second application would remove it.
+    The result is that of four steps: replace each of the :data:`SYMBOLS` by a space; trim spaces;
+    lower-case; collapse white space. So a tab or line break at an edge survives as one space,
+    and a second application would remove it.
 
     Most jobs spend more time here than anywhere else. One pass that copies whole phrases is
     about ten times as fast as those steps written as they read.

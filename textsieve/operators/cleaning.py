@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.labels import CLASSES, SPAM_PATTERN, binarize_label
 from textsieve.functions.text import SHORT_TEXT_LENGTH, is_long_enough, normalize_text
-from textsieve.operators.relational import with_column_once
+from textsieve.operators.relational import BROADCAST_ROW_LIMIT, with_column_once
 
 
 def normalize(df: DataFrame, output: str = "text") -> DataFrame:
@@ -69,6 +69,22 @@ def merge_corpora(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return dedup_text(rows, F.max("previous_label").alias("previous_label"))
 
 
+def merge_into_corpus(
+    corpus: DataFrame, incoming: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """:func:`merge_corpora` for a ``corpus`` without copies. Both sides should be stored.
+
+    If ``incoming`` is counted and found small, its hashes are broadcast, and the corpus texts
+    that match none pass through without a shuffle. A chance match is merged by text like the rest.
+    """
+    if incoming.count() > broadcast_limit:
+        return merge_corpora(corpus, incoming)
+    hashes = F.broadcast(incoming.select(F.xxhash64("text").alias("incoming_hash")))
+    matches = F.xxhash64("text") == F.col("incoming_hash")
+    untouched = corpus.join(hashes, matches, "anti").withColumn("previous_label", F.col("label"))
+    return merge_corpora(corpus.join(hashes, matches, "semi"), incoming).unionByName(untouched)
+
+
 def merge_outcome() -> Column:
     """What :func:`merge_corpora` did to a text: "inserted", "updated" or "unchanged"."""
     previous = F.col("previous_label")

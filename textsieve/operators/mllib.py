@@ -16,6 +16,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import SparkSession
 
 from textsieve.functions.labels import CLASSES
+from textsieve.functions.text import SYMBOLS
 from textsieve.operators.classifier import SpamModel
 from textsieve.operators.features import Featurizer
 from textsieve.runtime import columnar_frame
@@ -23,9 +24,9 @@ from textsieve.runtime import columnar_frame
 STOCK_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, NaiveBayesModel)
 
 # The steps of normalize_text, with null as empty, in a form that a pipeline can store.
-NORMALIZING_SQL = r"""
+NORMALIZING_SQL = rf"""
     SELECT *, regexp_replace(
-        lower(trim(regexp_replace(coalesce(text, ''), r'[^\p{Alnum}\s]', ' '))), r'\s+', ' '
+        lower(trim(regexp_replace(coalesce(text, ''), r'{SYMBOLS}', ' '))), r'\s+', ' '
     ) AS normalized
     FROM __THIS__
 """

@@ -4,6 +4,7 @@ Messages are scored where they are read. Redeliveries are dropped afterwards, so
 carries verdicts rather than texts.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -19,8 +20,9 @@ from textsieve.operators.mllib import to_mllib
 from textsieve.plans import inputs
 from textsieve.plans.retraining import register_old_and_new
 from textsieve.runtime import materialize, spread
+from textsieve.sources.datasets import SourceSpec, read_messages, union_sources
 from textsieve.sources.folders import unused_folder
-from textsieve.sources.models import ModelRegistry
+from textsieve.sources.models import ModelRegistry, load_model
 from textsieve.sources.tables import read_table
 from textsieve.sources.upserts import UpsertTable
 from textsieve.sources.workspace import Workspace
@@ -37,6 +39,25 @@ def score_new_messages(
     return workspace.write("predictions", each_message_once(verdicts))
 
 
+def score_datasets(
+    spark: SparkSession, specs: Sequence[SourceSpec], workspace: Workspace
+) -> DataFrame:
+    """Score any datasets with the workspace's model, and count each one's flagged messages.
+
+    A dataset's rows go to ``scored/<name>`` with their own columns and their verdicts.
+    """
+    model = load_model(spark, workspace.path(inputs.MODEL_FOLDER))
+    scored = {
+        f"scored/{spec.name}": classify_messages(model, read_messages(spark, spec))
+        for spec in specs
+    }
+    stored = workspace.write_all(scored).values()
+    totals = F.count("*").alias("messages"), F.expr("count_if(prediction = 1) AS flagged")
+    return union_sources(
+        [rows.agg(F.lit(spec.name).alias("source"), *totals) for spec, rows in zip(specs, stored)]
+    )
+
+
 def export_mllib_model(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.functions.quoting import sql_name, sql_string
-from textsieve.operators.cleaning import merge_corpora
+from textsieve.operators.cleaning import dedup_text, merge_into_corpus
+from textsieve.runtime import materialize
 from textsieve.sources.folders import finished_numbers
 from textsieve.sources.workspace import Workspace
 
-CORPUS_TABLE = "cleaned_corpus"
 CORPUS_COLUMNS = "text STRING, label INT"
 
 
@@ -39,7 +39,7 @@ class CorpusTable:
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         self.spark = workspace.spark
-        self.name = qualified_name(workspace.database, CORPUS_TABLE)
+        self.name = qualified_name(workspace.database, workspace.table)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -52,7 +52,7 @@ class CorpusTable:
         workspace = self.workspace
         stored = workspace.write("corpus", corpus)
         paths = workspace.path("corpus"), workspace.path("catalog")
-        register_table(self.spark, workspace.database, CORPUS_TABLE, CORPUS_COLUMNS, *paths)
+        register_table(self.spark, workspace.database, workspace.table, CORPUS_COLUMNS, *paths)
         return stored
 
     def merge(self, cleaned_rows: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ class CorpusTable:
         """
         earlier = finished_numbers(self.spark, self.workspace.path("corpus_merges"), "merge=")
         folder = f"corpus_merges/merge={max(earlier, default=0) + 1}"
-        merged = self.workspace.write(folder, merge_corpora(self.read(), cleaned_rows))
+        incoming = materialize(dedup_text(cleaned_rows))
+        merged = self.workspace.write(folder, merge_into_corpus(self.read(), incoming))
         location = sql_string(self.workspace.path(folder))
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
         return merged

@@ -121,6 +121,15 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     )
 
 
+def read_messages(spark: SparkSession, spec: SourceSpec) -> DataFrame:
+    """Every row and column of a dataset that needs no label, with its ``text`` under that name."""
+    raw = read_source(spark, spec)
+    messages = map_columns(drop_conflicting_columns(raw, spec.columns), spec.columns)
+    if "text" not in messages.columns:
+        raise MissingColumnsError(["text"])
+    return messages
+
+
 def harmonise(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     """One dataset's ``source``, ``text`` and ``label``, capped and sampled as specified."""
     mapped = map_columns(drop_conflicting_columns(raw, spec.columns), spec.columns)

@@ -9,19 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from textsieve.runtime import concurrently, shared_folder
 from textsieve.sources.folders import write_parquet
 
+CORPUS_TABLE = "cleaned_corpus"
+
 
 class Workspace:
     """A folder on shared storage and a catalog database. A job resumes when given the same again.
 
-    Without a ``root``, a new folder is taken under ``spark.checkpoint.dir``. Without a
-    ``database``, one is named after the root, so that two workspaces never share a table.
+    Without a ``root``, a new folder is taken under ``spark.checkpoint.dir``. The corpus is
+    published as ``table``. Without a ``database`` for it, one is named after the root, so that
+    two workspaces never share a table.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        database: str | None = None,
+        table: str = CORPUS_TABLE,
+    ):
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/textsieve/{uuid.uuid4().hex}").rstrip("/")
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"textsieve_{digest[:12]}"
+        self.table = table
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
