@@ -92,3 +92,8 @@ def test_top_per_group_ranks_within_each_group(spark):
     numbers = spark.range(1_000).selectExpr("IF(id < 2, NULL, 'hot') AS name", "id")
     expected = [(None, 1, 1), (None, 0, 2), ("hot", 999, 1), ("hot", 998, 2), ("hot", 997, 3)]
     assert_rows(top_per_group(numbers, ["name"], [F.desc("id")], 3), expected)
+
+
+def test_a_top_list_that_would_gather_whole_groups_is_refused(spark):
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        top_per_group(spark.range(1), ["id"], [F.desc("id")], 1_001)

@@ -9,6 +9,8 @@ SALTS = 256
 # A million rows of a few ids, numbers or names come to some tens of megabytes.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later steps filter on.
@@ -23,8 +25,11 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k:
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
     Spark applies the limit within every task before it shuffles, so a large group is never
-    gathered in one place.
+    gathered in one place. A ``k`` too large for Spark to do that is refused.
     """
+    most = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING))
+    if k > most:
+        raise ValueError(f"For {k} rows per group, raise {GROUP_LIMIT_SETTING} from {most}")
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 

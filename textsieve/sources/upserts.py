@@ -30,9 +30,12 @@ class AppendTable:
     def commits(self) -> list[int]:
         return finished_numbers(self.spark, self.path, "commit=")
 
+    def next_commit(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
     def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
         """Store the rows as this commit, by default the next, and return them as stored."""
-        commit = max(self.commits(), default=-1) + 1 if commit is None else commit
+        commit = self.next_commit() if commit is None else commit
         write_parquet(rows.select(*self.columns), f"{self.path}/commit={commit}")
         return self.rows_of([commit]).drop("commit")
 
@@ -76,9 +79,14 @@ class UpsertTable:
         self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
-        """Apply rows with distinct keys as this commit, by default the next, and return them."""
+        """Apply rows with distinct keys as this commit, by default the next, and return them.
+
+        A stream that names its commits lists the earlier ones only when a compaction may be due.
+        """
+        commit = self._changes.next_commit() if commit is None else commit
         stored = self._changes.append(rows, commit)
-        self._compact_if_due()
+        if (commit + 1) % self.compact_after == 0:
+            self._compact_if_due()
         return stored
 
     def has_commits(self) -> bool:
@@ -101,7 +109,7 @@ class UpsertTable:
         A growing table is thus rewritten ever more rarely, at a constant cost per row.
         """
         snapshot, pending = self._needed_commits()
-        if not pending or len(pending) % self.compact_after:
+        if not pending:
             return
         if self._changes.rows_of(pending).count() >= self._snapshots.rows_of(snapshot).count():
             self._snapshots.append(self.read(), pending[-1])
