@@ -68,6 +68,12 @@ def test_a_source_name_cannot_point_out_of_its_folder(name):
         SourceSpec(name, "anywhere", {})
 
 
+def test_two_datasets_are_never_landed_in_one_folder(spark, tmp_path):
+    specs = [SourceSpec("sms", path, {}) for path in ("first.csv", "second.csv")]
+    with pytest.raises(ValueError, match="named sms"):
+        land_sources(spark, specs, str(tmp_path))
+
+
 def test_a_constant_label_admits_an_unlabelled_source(spark, csv_spec):
     spec = csv_spec("archive", "message\nhello\n", {"message": "text"}, constant_label="0")
     assert_rows(load_sources(spark, [spec]).rows, [("archive", "hello", "0")])

@@ -9,6 +9,7 @@ import pytest
 from textsieve import runtime
 from textsieve.jobs import all_jobs
 from textsieve.operators.classifier import classify_messages
+from textsieve.operators.cleaning import merge_into_corpus
 from textsieve.plans import inputs
 from textsieve.sources.tables import read_table
 
@@ -44,6 +45,15 @@ def test_cleaning_reads_two_columns_normalises_once_and_shuffles_once(spark, sam
     assert len(shuffled_columns(plan)) == 1 and "partial_max" in plan
 
 
+def test_a_small_merge_shuffles_only_the_texts_that_it_touches(spark):
+    corpus, incoming = (
+        spark.range(size).selectExpr("string(id) AS text", "0 AS label") for size in (1_000, 10)
+    )
+    plan = plan_of(merge_into_corpus(corpus, incoming))
+    assert len(shuffled_columns(plan)) == 1
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin LeftAnti" in plan
+
+
 def test_scoring_needs_no_shuffle_no_join_and_no_python(spark, sample_dir):
     model = inputs.source_model(spark, sample_dir)
     plan = plan_of(classify_messages(model, read_table(spark, sample_dir, "inbox_messages")))

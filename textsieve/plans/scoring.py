@@ -20,7 +20,12 @@ from textsieve.operators.mllib import to_mllib
 from textsieve.plans import inputs
 from textsieve.plans.retraining import register_old_and_new
 from textsieve.runtime import materialize, spread
-from textsieve.sources.datasets import SourceSpec, read_messages, union_sources
+from textsieve.sources.datasets import (
+    SourceSpec,
+    read_messages,
+    require_distinct_names,
+    union_sources,
+)
 from textsieve.sources.folders import unused_folder
 from textsieve.sources.models import ModelRegistry, load_model
 from textsieve.sources.tables import read_table
@@ -46,6 +51,7 @@ def score_datasets(
 
     A dataset's rows go to ``scored/<name>`` with their own columns and their verdicts.
     """
+    require_distinct_names(specs)
     model = load_model(spark, workspace.path(inputs.MODEL_FOLDER))
     scored = {
         f"scored/{spec.name}": classify_messages(model, read_messages(spark, spec))

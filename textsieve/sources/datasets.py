@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, field
 from functools import reduce
@@ -56,6 +57,13 @@ class SourceSpec:
             raise ValueError(f"A source's name must be fit to name a folder, not {self.name!r}")
 
 
+def require_distinct_names(specs: Sequence[SourceSpec]) -> None:
+    """Refuse datasets that would be written to the same folder."""
+    repeated = [name for name, uses in Counter(spec.name for spec in specs).items() if uses > 1]
+    if repeated:
+        raise ValueError(f"More than one dataset is named {', '.join(repeated)}")
+
+
 @dataclass(frozen=True)
 class SourceStatus:
     """What became of a source: "loaded", "landed", "missing_columns" or "unreadable"."""
@@ -173,8 +181,10 @@ def land_sources(spark: SparkSession, specs: Sequence[SourceSpec], raw_root: str
     """Copy each dataset to ``<raw_root>/<name>`` as Parquet, and report on each.
 
     A CSV file with quoted line breaks cannot be split between tasks, so it is worth reading
-    only once. One dataset's failure does not stop the others.
+    only once. One dataset's failure does not stop the others, and a dataset that cannot be
+    opened keeps the copy that it has.
     """
+    require_distinct_names(specs)
 
     def land(spec: SourceSpec) -> SourceStatus:
         try:
