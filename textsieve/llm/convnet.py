@@ -1,7 +1,7 @@
 """A convolutional text classifier in numpy, after Kim (EMNLP 2014).
 
-A word's vector is the sum of the embeddings of its hashes: those of the word, its stems and its
-ending, so that an unseen inflection is still recognised. Filters of several widths slide over the
+A word's vector is the sum of the embeddings of its hashes: those of the word and of its stems, so
+that an unseen inflection or compound is still recognised. Filters of several widths slide over the
 vectors, each keeps its greatest response in the whole text, and a logistic unit weighs those.
 """
 
@@ -14,7 +14,8 @@ from xxhash import xxh32_intdigest
 
 from textsieve.llm.batches import Words, offsets_of, split_words
 
-WORD_PARTS = (slice(None), slice(4), slice(5), slice(-4, None))
+WORD_PARTS = (slice(None), slice(4), slice(6), slice(8))
+EVIDENCE_STANDARD_ERRORS = 2.0
 WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -33,7 +34,7 @@ class Schedule:
     least_steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.002
+    embedding_rate: float = 1.0
     weight_decay: float = 1e-3
     min_documents: int = 2
     seed: int = 7
@@ -165,7 +166,8 @@ def _evidence(
         seen[int(label), bucket_of[codes]] += 1
     clean, marked = seen + 0.5
     prior = np.log((seen[1].sum() + 1) / (seen[0].sum() + 1))
-    bound = np.log(marked / clean) - prior - 1.5 * np.sqrt(1 / marked + 1 / clean)
+    margin = EVIDENCE_STANDARD_ERRORS * np.sqrt(1 / marked + 1 / clean)
+    bound = np.log(marked / clean) - prior - margin
     frequent = seen.sum(axis=0) >= min_documents
     return buckets[frequent], np.maximum(bound[frequent], 0)
 
