@@ -151,3 +151,11 @@ def test_a_saved_model_keeps_its_text_handling_and_replaces_the_last(spark, smal
     reloaded = load_model(spark, path)
     assert reloaded.featurizer == narrow.featurizer
     assert rows(reloaded.parameters(spark)) == rows(narrow.parameters(spark))
+
+
+@pytest.mark.parametrize("normalize", [True, False])
+def test_scoring_keeps_the_callers_columns_whatever_their_names(spark, small_model, normalize):
+    messages = local_frame(spark, [("Free!", "mine", 7)], "text string, tokens string, tf int")
+    scored = classify_messages(small_model, messages, normalize)
+    assert scored.columns == [*messages.columns, "margin", "prediction", "spam_probability"]
+    assert scored.first()[:3] == ("Free!", "mine", 7)

@@ -33,7 +33,7 @@ def normalize_text(text: Column | str) -> Column:
     and a second application would remove it.
 
     Most jobs spend more time here than anywhere else. One pass that copies whole phrases is
-    about ten times as fast as those steps written as they read.
+    faster than those steps written as they read.
     """
     pieces = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_PIECE), 1)
     return F.lower(F.array_join(pieces, " "))

@@ -153,33 +153,40 @@ def with_routed_margin(
 
 def predict(model: SpamModel, cleaned: DataFrame) -> DataFrame:
     """Add ``margin``, the log-odds of spam, and ``prediction`` to normalised texts."""
-    scored = with_margin(model.featurizer.counts(cleaned), model).drop("tf")
+    counts = model.featurizer.counts(cleaned, output="_tf")
+    scored = with_margin(counts, model, vector="_tf").drop("_tf")
     return scored.withColumn("prediction", verdict("margin"))
 
 
 def predict_with_scores(model: SpamModel, cleaned: DataFrame) -> DataFrame:
     """Like :func:`predict`, adding each class's joint log-likelihood as well."""
-    scored = model.featurizer.counts(cleaned)
+    scored = model.featurizer.counts(cleaned, output="_tf")
     for label, output in ((HAM, "ham_score"), (SPAM, "spam_score")):
-        scored = scale(scored, model.idf * model.log_likelihood[label], "_terms")
+        scored = scale(scored, model.idf * model.log_likelihood[label], "_terms", "_tf")
         score = vector_sum("_terms") + float(model.log_prior[label])
         scored = with_column_once(scored, output, score).drop("_terms")
-    scored = scored.drop("tf").withColumn("margin", F.col("spam_score") - F.col("ham_score"))
+    scored = scored.drop("_tf").withColumn("margin", F.col("spam_score") - F.col("ham_score"))
     return scored.withColumn("prediction", verdict("margin"))
 
 
-def predict_with_each(models: Mapping[int, SpamModel], cleaned: DataFrame) -> DataFrame:
-    """Add ``prediction_<key>`` for each model. Models that share a featurizer hash texts once."""
+def margins_with_each(models: Mapping[int, SpamModel], cleaned: DataFrame) -> DataFrame:
+    """Add ``margin_<key>`` for each model. Models that share a featurizer hash texts once."""
     for featurizer in dict.fromkeys(model.featurizer for model in models.values()):
-        cleaned = featurizer.counts(cleaned)
+        cleaned = featurizer.counts(cleaned, output="_tf")
         for key, model in models.items():
             if model.featurizer == featurizer:
-                name = f"prediction_{key}"
-                cleaned = with_margin(cleaned, model, name).withColumn(name, verdict(name))
-        cleaned = cleaned.drop("tf")
+                cleaned = with_margin(cleaned, model, f"margin_{key}", "_tf")
+        cleaned = cleaned.drop("_tf")
     return cleaned
 
 
+def predict_with_each(models: Mapping[int, SpamModel], cleaned: DataFrame) -> DataFrame:
+    """Add ``prediction_<key>`` for each model."""
+    verdicts = {f"prediction_{key}": verdict(f"margin_{key}") for key in models}
+    scored = margins_with_each(models, cleaned).withColumns(verdicts)
+    return scored.drop(*(f"margin_{key}" for key in models))
+
+
 def prepare_messages(messages: DataFrame) -> DataFrame:
     """Normalise ``text`` as in training, but drop nothing: null counts as empty."""
     return messages.withColumn("text", normalize_text(F.coalesce("text", F.lit(""))))
@@ -191,11 +198,9 @@ def classify_messages(model: SpamModel, messages: DataFrame, normalize: bool = T
     ``normalize=False`` only lower-cases and splits the text, which the model was not trained on.
     """
     kept = messages.withColumn("_raw_text", F.col("text"))
-    if normalize:
-        counts = model.featurizer.counts(prepare_messages(kept))
-    else:
-        counts = model.featurizer.counts(kept.fillna("", ["text"]), normalized=False)
+    prepared = prepare_messages(kept) if normalize else kept.fillna("", ["text"])
+    counts = model.featurizer.counts(prepared, normalize, "_tf")
     margin = F.col("margin")
     added = {"prediction": verdict(margin), "spam_probability": logistic(margin)}
-    scored = with_margin(counts, model).withColumns({"text": F.col("_raw_text"), **added})
-    return scored.drop("tf", "_raw_text")
+    scored = with_margin(counts, model, vector="_tf")
+    return scored.withColumns({"text": F.col("_raw_text"), **added}).drop("_tf", "_raw_text")

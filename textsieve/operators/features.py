@@ -30,19 +30,21 @@ class Featurizer:
     num_features: int = NUM_FEATURES
     stop_words: tuple[str, ...] = field(default_factory=english_stop_words)
 
-    def tokens(self, df: DataFrame, normalized: bool = True) -> DataFrame:
-        """Add ``tokens``: those of ``text`` without stop words. ``text`` must not be null."""
+    def tokens(self, df: DataFrame, normalized: bool = True, output: str = "tokens") -> DataFrame:
+        """Add the tokens of ``text`` without stop words. ``text`` must not be null."""
         split = normalized_tokens if normalized else raw_tokens
-        return drop_stop_words(df.withColumn("tokens", split("text")), self.stop_words)
+        tokenized = df.withColumn(output, split("text"))
+        return tokenized.withColumn(output, without_words(output, self.stop_words))
 
     def terms(self, df: DataFrame) -> DataFrame:
         """Add ``terms``: the non-empty tokens of the normalised ``text``; null for null."""
         words = df.withColumn("terms", F.split("text", " "))
         return words.withColumn("terms", without_words("terms", ("", *self.stop_words)))
 
-    def counts(self, df: DataFrame, normalized: bool = True) -> DataFrame:
-        """Add ``tf``, the vector of token counts per bucket."""
-        return hashing_tf(self.tokens(df, normalized), self.num_features).drop("tokens")
+    def counts(self, df: DataFrame, normalized: bool = True, output: str = "tf") -> DataFrame:
+        """Add the vector of token counts per bucket."""
+        tokenized = self.tokens(df, normalized, "_tokens")
+        return hashing_tf(tokenized, self.num_features, "_tokens", output).drop("_tokens")
 
     def locate(self, df: DataFrame, term: str = "term") -> DataFrame:
         """Add the ``bucket`` that each row's single term falls in."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions.labels import reported_class
-from textsieve.operators.relational import salted_join
+from textsieve.operators.relational import prefilter, salted_join
+from textsieve.runtime import materialize
 
 MICROSECONDS = 1_000_000
 
@@ -30,9 +31,13 @@ def latest_reports(feedback: DataFrame) -> DataFrame:
 
 
 def confirmed_messages(messages: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Each message whose last report names a class, once, with that ``label``."""
-    confirmed = latest_reports(feedback).where("label IS NOT NULL")
-    return each_message_once(messages).join(confirmed, "message_id")
+    """Each message whose last report names a class, once, with that ``label``.
+
+    Few messages are ever reported, so the others are dropped before any text is shuffled.
+    """
+    confirmed = materialize(latest_reports(feedback).where("label IS NOT NULL"))
+    reported = prefilter(messages, confirmed, ["message_id"])
+    return each_message_once(reported).join(confirmed, "message_id")
 
 
 def timely_examples(reports: DataFrame, messages: DataFrame, within: timedelta) -> DataFrame:
