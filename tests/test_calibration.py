@@ -56,8 +56,11 @@ def test_scores_stay_finite_for_a_certain_and_wrong_verdict(spark):
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_calibration_carries_over_to_live_texts(spark, request, workspace, tables):
     report = calibrate_spam_probability(spark, request.getfixturevalue(tables), workspace)
-    calibrated, stated = report.orderBy("probability").collect()
-    assert calibrated.texts == stated.texts > 0
+    calibrated, constant, stated = report.orderBy("probability").collect()
+    assert calibrated.texts == constant.texts == stated.texts > 0
+    if tables == "sample_dir":
+        assert calibrated.log_loss < constant.log_loss and calibrated.brier < constant.brier
+        assert calibrated.mean_probability == pytest.approx(calibrated.spam_rate, abs=0.08)
     assert calibrated.log_loss < stated.log_loss and calibrated.brier < stated.brier
     assert Calibration(*workspace.read("calibration").first()).slope > 0
 

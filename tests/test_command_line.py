@@ -7,8 +7,11 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, at
 from textsieve.cli import main
+from textsieve.functions.hashing import is_training
 from textsieve.jobs import all_jobs
+from textsieve.plans.inputs import source_corpus
 from textsieve.sources.datasets import RFC_4180
+from textsieve.sources.models import load_model
 
 
 def test_every_job_explains_itself_and_is_in_the_readme(capsys):
@@ -72,3 +75,15 @@ def test_training_on_and_scoring_ones_own_csv_files(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(counts), [("new", 2, 1)])
     scored = spark.read.parquet(str(tmp_path / "out/scored/new")).select("id", "text", "prediction")
     assert_rows(scored, [("1", "A FREE prize!", 1), ("2", "Meeting agenda", 0)])
+
+
+def test_training_settings_reach_the_job(spark, odd_dir, tmp_path):
+    stores = ["--data-dir", odd_dir, "--workspace", str(tmp_path), "--database", "tuned"]
+    settings = ["--num-features", "64", "--train-fraction", "0.5"]
+    main(["train_from_landed_sources", *stores, *settings, "--label-patterns", "sms_messages=."])
+    model = load_model(spark, str(tmp_path / "model"))
+    corpus = spark.table("tuned.cleaned_corpus")
+    assert model.featurizer.num_features == 64
+    assert model.training_rows == corpus.where(is_training(fraction=0.5)).count()
+    usual = source_corpus(spark, odd_dir)
+    assert corpus.where("label = 1").count() > usual.where("label = 1").count()

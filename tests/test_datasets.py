@@ -90,11 +90,18 @@ def test_landing_keeps_multi_line_text_and_carries_on_past_a_failure(spark, csv_
     specs = [csv_spec("absent", None, {}), csv_spec("mails", content, {}, options=RFC_4180)]
     for _ in range(2):
         report = land_sources(spark, specs, str(tmp_path / "raw"))
-        assert_rows(report.drop("reason"), [("absent", "unreadable"), ("mails", "landed")])
+        outcomes = [(entry.source, entry.status) for entry in report]
+        assert outcomes == [("absent", "unreadable"), ("mails", "landed")]
         landed = spark.read.parquet(str(tmp_path / "raw" / "mails"))
         assert_rows(landed, [('two\nlines, "quoted" \\', "1")])
 
 
+def test_a_failure_to_write_is_not_blamed_on_the_dataset(spark, csv_spec, tmp_path):
+    (tmp_path / "a file").write_text("in the way")
+    with pytest.raises(Exception, match="(?i)mkdirs|not a directory"):
+        land_sources(spark, [csv_spec("mails", "text,label\nx,1\n", {})], str(tmp_path / "a file"))
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """3,000 rows, of which a third are copies of one and a tenth are null."""

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_matches_sql, assert_rows, at, rows, write_tables
 from textsieve.jobs import all_jobs
 from textsieve.plans import feedback, ingest, monitoring, retraining, scoring, training
+from textsieve.plans.inputs import LABELLED_SOURCES
 from textsieve.settings import MissingSettingsError
 from textsieve.sources.catalog import CorpusTable
-from textsieve.sources.datasets import NoUsableSourceError
+from textsieve.sources.datasets import MissingSourceError, NoUsableSourceError, SourceSpec
 from textsieve.sources.models import ModelRegistry, load_model
 from textsieve.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def stopped_at(folder):
     "name, folder, registry, versions",
     [
         ("stage_source_files", "silent_sources", "models", 0),
-        ("stage_and_train_classifier", "/model", "models", 0),
+        ("stage_and_train_classifier", "/model", "models", 1),
         ("score_new_messages", "predictions", "models", 0),
         ("apply_label_feedback", "labelled_messages", "models", 0),
         ("publish_monitoring_report", "commit=1", "models", 0),
@@ -50,6 +51,10 @@ def stopped_at(folder):
         ("retrain_with_contributions", "metrics", "models", 2),
         ("review_and_retrain", "metrics", "models", 1),
         ("promote_candidate_model", "metrics", "models", 2),
+        ("tune_and_train_classifier", "metrics/holdout", "models", 1),
+        ("track_model_versions", "versions/v2", "models", 3),
+        ("release_models_and_score", "decisions", "models", 3),
+        ("withdraw_contributed_datasets", "versions/v1", "models", 1),
         ("weekly_model_update", "versions/v4", "weekly_models", 7),
     ],
 )
@@ -119,12 +124,33 @@ def test_the_training_job_reports_on_its_sources(spark, odd_dir, workspace):
 
 def test_training_refuses_one_class_and_saves_nothing(spark, workspace, tmp_path):
     ham = [("ham", f"a harmless message {n}") for n in range(20)]
-    data_dir = write_tables(tmp_path, {"sms_messages": ham})
+    data_dir = write_tables(tmp_path, dict.fromkeys(LABELLED_SOURCES, []) | {"sms_messages": ham})
     with pytest.raises(ValueError, match="both classes"):
         training.train_and_save_model(spark, data_dir, workspace)
     assert not Path(workspace.path("model")).exists()
 
 
+def test_a_job_that_needs_every_source_fails_without_one(spark, odd_rows, workspace, tmp_path):
+    present = {name: odd_rows[name] for name in LABELLED_SOURCES if name != "tagged_mails"}
+    with pytest.raises(MissingSourceError, match="tagged_mails"):
+        JOBS["publish_cleaned_corpus"](spark, write_tables(tmp_path, present), workspace)
+    assert not Path(workspace.path("corpus")).exists()
+
+
+def test_an_old_copy_of_a_vanished_dataset_is_not_trained_on(spark, odd_dir, workspace):
+    def spec(name, path):
+        columns = {"v2": "text", "v1": "label"}
+        return SourceSpec(name, f"{odd_dir}/{path}.parquet", columns, "parquet")
+
+    first, second = spec("first", "sms_messages"), spec("second", "sms_messages")
+    both = training.land_and_train(spark, [first, second], workspace).first()
+    alone = training.land_and_train(spark, [first, spec("second", "gone")], workspace).first()
+    assert 2 * alone.rows_loaded == both.rows_loaded
+    for table, status in [("landing_status", "landed"), ("source_status", "loaded")]:
+        expected = [("first", status), ("second", "unreadable")]
+        assert_rows(workspace.read(table).drop("reason"), expected)
+
+
 def test_merging_the_same_contributions_again_changes_nothing(spark, odd_dir, workspace):
     merge = JOBS["merge_contributions_into_corpus"]
     merged = rows(merge(spark, odd_dir, workspace))

@@ -6,20 +6,19 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from textsieve import runtime
 from textsieve.jobs import all_jobs
 from textsieve.operators.classifier import classify_messages
 from textsieve.operators.cleaning import merge_into_corpus
 from textsieve.plans import inputs
+from textsieve.runtime import spread
 from textsieve.sources.tables import read_table
 
 JOBS = all_jobs()
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    """Plan as for tables that are too large to spread or to broadcast."""
-    monkeypatch.setattr(runtime, "ROW_GROUP_BYTES", 0)
+def as_if_large(spark):
+    """Plan as for tables that are too large to broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -32,8 +31,8 @@ def plan_of(df):
 
 
 def shuffled_columns(plan):
-    """For each shuffle, the names of the columns that it carries."""
-    carried = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    """For each shuffle but the one that deals out a small scan, the columns that it carries."""
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (?!RoundRobin)", plan)
     return [set(re.findall(r"(\w+)#", columns)) for columns in carried]
 
 
@@ -45,6 +44,20 @@ def test_cleaning_reads_two_columns_normalises_once_and_shuffles_once(spark, sam
     assert len(shuffled_columns(plan)) == 1 and "partial_max" in plan
 
 
+def test_only_a_small_scan_is_dealt_out_and_filters_still_reach_it(spark, sample_dir):
+    inbox = read_table(spark, sample_dir, "inbox_messages")
+    plan = plan_of(spread(inbox).where("client_id = 1"))
+    assert "RoundRobin" in plan and "EqualTo(client_id,1)" in plan
+    assert "Exchange" not in plan_of(spread(spark.range(100_000_000)))
+
+
+def test_unreported_messages_are_dropped_before_texts_are_shuffled(spark, sample_dir):
+    tree = plan_of(inputs.confirmed_inbox(spark, sample_dir)).partition("\n\n")[0]
+    above, semi_join, below = tree.partition("BroadcastHashJoin LeftSemi")
+    assert semi_join and " Exchange (" in above
+    assert " Exchange (" not in below.partition("Scan parquet")[0]
+
+
 def test_a_small_merge_shuffles_only_the_texts_that_it_touches(spark):
     corpus, incoming = (
         spark.range(size).selectExpr("string(id) AS text", "0 AS label") for size in (1_000, 10)

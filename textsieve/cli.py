@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime, timezone
 from fractions import Fraction
 from pathlib import Path
@@ -12,13 +13,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from textsieve import jobs
+from textsieve.plans.releases import adopt_and_score
 from textsieve.plans.scoring import score_datasets
 from textsieve.plans.training import land_and_train, train_from_sources
+from textsieve.settings import TrainingSettings
 from textsieve.sources.datasets import SourceSpec
 from textsieve.sources.workspace import CORPUS_TABLE, Workspace
 
-# These read the datasets that a JSON file lists, rather than the standard input tables.
-DATASET_JOBS = (land_and_train, train_from_sources, score_datasets)
+# These read the datasets that a JSON file lists or a saved model, not only the standard tables.
+DATASET_JOBS = (land_and_train, train_from_sources, score_datasets, adopt_and_score)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,6 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "workspace" in options:
         catalog_names = options.pop("database"), options.pop("table")
         options["workspace"] = Workspace(spark, options["workspace"], *catalog_names)
+    if "label_patterns" in options:
+        given = {field.name: options.pop(field.name) for field in fields(TrainingSettings)}
+        given["label_patterns"] = dict(given["label_patterns"])
+        options["settings"] = TrainingSettings(**given)
     result = job(spark, **options)
     if output:
         result.write.parquet(output)
@@ -62,6 +69,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True, help="the folder for all that the job stores")
         command.add_argument("--database", help="the catalog database of the published corpus")
         command.add_argument("--table", default=CORPUS_TABLE, help="its name; default: %(default)s")
+    elif parameter.name == "model_path":
+        command.add_argument(flag, required=True, help="the folder of a saved MLlib pipeline")
+    elif isinstance(default, TrainingSettings):
+        _add_settings(command, default)
     elif parameter.name == "interval":
         command.add_argument(flag, help='keep running, with a batch every "1 minute" for instance')
     elif isinstance(default, datetime):
@@ -72,6 +83,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), **tunable)
 
 
+def _add_settings(command: argparse.ArgumentParser, defaults: TrainingSettings) -> None:
+    for name, default in vars(defaults).items():
+        flag = "--" + name.replace("_", "-")
+        if name == "label_patterns":
+            pairs = {"nargs": "*", "metavar": "SOURCE=PATTERN", "type": lambda s: s.split("=", 1)}
+            command.add_argument(flag, default=default, help="what spam labels contain", **pairs)
+        else:
+            tunable = {"default": default, "help": "default: %(default)s"}
+            command.add_argument(flag, type=type(default), **tunable)
+
+
 def _specs(path: str) -> list[SourceSpec]:
     return [SourceSpec(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
 

@@ -22,9 +22,13 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """One self-contained SELECT statement."""
-    return _expand(_files()[name])
+    return expand(_read(_files()[name]))
 
 
-def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8").rstrip()
-    return re.sub(r"\$\{(\w+)\}", lambda match: _expand(SHARED / f"{match[1]}.sql"), text)
+def expand(statement: str) -> str:
+    """A statement with the shared parts that it names written out."""
+    return re.sub(r"\$\{(\w+)\}", lambda part: expand(_read(SHARED / f"{part[1]}.sql")), statement)
+
+
+def _read(path: Path) -> str:
+    return path.read_text(encoding="utf-8").rstrip()

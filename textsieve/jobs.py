@@ -13,6 +13,7 @@ from textsieve.plans import (
     ingest,
     monitoring,
     quality,
+    releases,
     retraining,
     scoring,
     studies,
@@ -33,6 +34,7 @@ SUBJECTS = {
     "Training": [training, studies],
     "Scoring": [scoring],
     "Contributions and retraining": [retraining, feedback],
+    "Versions and releases": [releases],
     "Model quality": [quality],
     "Usage and drift": [monitoring],
     "Threats": [threats],

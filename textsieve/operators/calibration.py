@@ -1,4 +1,4 @@
-"""Turning the classifier's log-odds into probabilities that can be taken at their word.
+"""Turning the classifier's log-odds into probabilities that match how often it is right.
 
 Naive Bayes counts related words as separate evidence, so nearly all its probabilities are 0 or
 1. Platt scaling refits them on texts that the model has not seen, and keeps their order.

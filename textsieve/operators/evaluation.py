@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions import metrics
-from textsieve.operators.classifier import SpamModel, predict_with_each
+from textsieve.operators.classifier import SpamModel, margins_with_each, predict_with_each, verdict
 from textsieve.operators.curves import roc_auc
+from textsieve.runtime import local_frame, materialize
 
 # Sums that are equal on paper can differ in their last bits; rounded, they tie as they should.
 SCORE_DECIMALS = 9
@@ -111,6 +112,36 @@ def compare_models(models: Mapping[int, SpamModel], labelled: DataFrame, key: st
     return outcomes.select(F.inline("models"))
 
 
+def with_ratios(outcomes: DataFrame) -> DataFrame:
+    """Add to confusion counts their accuracy, weighted F1 and spam precision and recall."""
+    return outcomes.withColumns(
+        {
+            "accuracy": metrics.accuracy(),
+            "weighted_f1": metrics.weighted_f1(),
+            "spam_precision": metrics.spam_precision(),
+            "spam_recall": metrics.spam_recall(),
+        }
+    )
+
+
+def holdout_figures(models: Mapping[int, SpamModel], labelled: DataFrame) -> DataFrame:
+    """Per ``model_version``: ``train_rows`` and its outcomes, ratios and AUC on the same texts."""
+    pairs = ", ".join(f"{version}, margin_{version}" for version in models)
+    scored = margins_with_each(models, labelled).selectExpr(
+        "label", f"stack({len(models)}, {pairs}) AS (model_version, margin)"
+    )
+    ranked = {"prediction": verdict("margin"), "margin": F.round("margin", SCORE_DECIMALS)}
+    scores = materialize(scored.withColumns(ranked))
+    sizes = [(version, model.training_rows) for version, model in models.items()]
+    outcomes = (
+        local_frame(labelled.sparkSession, sizes, "model_version int, train_rows bigint")
+        .join(outcome_counts(scores, ["model_version"]), "model_version", "left")
+        .fillna(0)
+    )
+    areas = roc_auc(scores, "margin", ["model_version"]).select("model_version", "auc")
+    return with_ratios(outcomes).join(areas, "model_version", "left")
+
+
 def paired_comparison(
     old: SpamModel, new: SpamModel, labelled: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:

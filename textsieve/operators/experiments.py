@@ -5,13 +5,13 @@ sum of tallies, and one more pass scores each text with the models that never sa
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions import metrics
-from textsieve.functions.hashing import seeded_draw, unit_draw
+from textsieve.functions.hashing import SEED, seeded_draw, unit_draw
 from textsieve.functions.labels import CLASSES, HAM, SPAM
 from textsieve.operators.classifier import (
     SMOOTHING,
@@ -53,14 +53,18 @@ def out_of_fold_margins(corpus: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def cross_validate(
-    corpus: DataFrame, widths: Sequence[int], smoothings: Sequence[float], folds: int = FOLDS
+    corpus: DataFrame,
+    widths: Sequence[int],
+    smoothings: Sequence[float],
+    folds: int = FOLDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Per number of buckets and smoothing, the texts that the other folds' model gets right.
 
     ``best`` marks the winner; ties go to fewer buckets, then to less smoothing.
     """
     stop_words = Featurizer().stop_words
-    hashed = Featurizer().tokens(corpus).withColumn("fold", seeded_draw("text") % folds)
+    hashed = Featurizer().tokens(corpus).withColumn("fold", seeded_draw("text", seed) % folds)
     for width in widths:
         hashed = hashing_tf(hashed, width, output=f"tf_{width}")
     hashed = materialize(hashed.drop("text", "tokens"))
@@ -195,10 +199,15 @@ class WeeklyReplay:
         self._hashed = materialize(self.featurizer.counts(corpus).select("week", "spam_week", "tf"))
 
     def models(self, weeks: Sequence[date]) -> dict[date, SpamModel]:
-        """For each week, the model of everything known before it."""
+        """For each week, the model of everything known before it.
+
+        All that precedes the first week is one tally, so history does not add to what is collected.
+        """
+        earlier = F.lit(min(weeks) - timedelta(1))
         events = self._hashed.selectExpr(
             "tf", "stack(2, false, week, true, spam_week) AS (turns_spam, happens)"
         ).where(F.col("happens") < max(weeks))
+        events = events.withColumn("happens", F.greatest("happens", earlier))
         width = self.featurizer.num_features
         tallies = tally(events, ["turns_spam", "happens"], width)
         known = {False: Tally.empty(width), True: Tally.empty(width)}

@@ -20,6 +20,7 @@ from textsieve.functions.text import SYMBOLS
 from textsieve.operators.classifier import SpamModel
 from textsieve.operators.features import Featurizer
 from textsieve.runtime import columnar_frame
+from textsieve.sources.folders import exists
 
 STOCK_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, NaiveBayesModel)
 
@@ -32,6 +33,13 @@ NORMALIZING_SQL = rf"""
 """
 
 
+def load_mllib(spark: SparkSession, path: str) -> SpamModel:
+    """:func:`from_mllib` for the pipeline saved at ``path``."""
+    if not exists(spark, f"{path}/metadata") or not exists(spark, f"{path}/stages"):
+        raise ValueError(f"There is no saved MLlib pipeline at {path}")
+    return from_mllib(PipelineModel.load(path))
+
+
 def from_mllib(fitted: PipelineModel) -> SpamModel:
     """Adopt a fitted Tokenizer, StopWordsRemover, HashingTF, IDF and NaiveBayes pipeline."""
     if tuple(map(type, fitted.stages)) != STOCK_STAGES:
@@ -40,6 +48,8 @@ def from_mllib(fitted: PipelineModel) -> SpamModel:
     _, remover, hashing, idf, bayes = fitted.stages
     if hashing.getBinary() or bayes.getModelType() != "multinomial" or bayes.numClasses != 2:
         raise ValueError("Expected two-class multinomial naive Bayes over token counts")
+    if bayes.isSet(bayes.thresholds):
+        raise ValueError("Expected naive Bayes without class thresholds")
     stop_words = remover.getStopWords()
     if not remover.getCaseSensitive():
         stop_words = [word.lower() for word in stop_words]

@@ -5,12 +5,12 @@ Reports that only count texts shuffle their digests, not the texts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from textsieve.functions.labels import binarize_label, class_name, is_recognised
+from textsieve.functions.labels import CLASSES, binarize_label, class_name, is_recognised
 from textsieve.functions.text import is_long_enough, text_digest
-from textsieve.operators.cleaning import clean_rows, normalize
+from textsieve.operators.cleaning import binarize, clean_rows, dedup_text, normalize
 from textsieve.runtime import local_frame
 
 TOTAL = "total"
@@ -32,10 +32,50 @@ def total_of(amount: str) -> Column:
     return F.expr(f"coalesce(sum({amount}), 0)")
 
 
+def content_digest(*columns: str) -> Column:
+    """A short name for exactly a group's rows, whatever their order."""
+    total = F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38, 0)"))
+    return F.substring(F.md5(F.concat_ws(":", F.count("*"), total)), 1, 16)
+
+
+class CountedCorpus:
+    """The ``corpus`` of raw rows, which counts its sources and classes while it is written.
+
+    The counts travel through the shuffle with the texts, those of the dropped rows under a null
+    text. So they are taken in the last stage, where a task that runs twice counts once.
+    """
+
+    def __init__(self, rows: DataFrame, sources: Sequence[str]):
+        self._spark, self._observation = rows.sparkSession, Observation()
+        self._sources = {name: f"rows_{position}" for position, name in enumerate(sources)}
+        usable = normalize(rows).withColumn("text", F.when(is_long_enough("text"), F.col("text")))
+        copies = (F.count_if(F.col("source") == s).alias(n) for s, n in self._sources.items())
+        totals = (total_of(name).alias(name) for name in self._sources.values())
+        classes = (F.expr(f"count_if(text IS NOT NULL AND label = {c}) AS of_{c}") for c in CLASSES)
+        texts = dedup_text(binarize(usable), *copies).observe(self._observation, *totals, *classes)
+        self.corpus = texts.where("text IS NOT NULL").select("text", "label")
+
+    def source_rows(self) -> dict[str, int]:
+        return {source: self._observation.get[name] for source, name in self._sources.items()}
+
+    def source_counts(self) -> DataFrame:
+        """As :func:`count_source_rows`."""
+        counts = self.source_rows().items()
+        return _with_total(local_frame(self._spark, counts, "source string, n_rows bigint"))
+
+    def class_counts(self) -> DataFrame:
+        """As :func:`count_classes`."""
+        counts = [(c, n) for c in CLASSES if (n := self._observation.get[f"of_{c}"])]
+        return _with_class_shares(local_frame(self._spark, counts, "label int, n_texts bigint"))
+
+
 def count_source_rows(rows: DataFrame, sources: Sequence[str]) -> DataFrame:
     """``n_rows`` and its ``share`` for each source and for their "total"."""
     ones = with_every_source(rows.select("source", F.lit(1).alias("one")), sources)
-    counts = ones.groupBy("source").agg(F.count("one").alias("n_rows"))
+    return _with_total(ones.groupBy("source").agg(F.count("one").alias("n_rows")))
+
+
+def _with_total(counts: DataFrame) -> DataFrame:
     with_total = counts.rollup("source").agg(F.sum("n_rows").alias("n_rows"))
     # The window sees one row per source.
     share = F.try_divide("n_rows", F.max("n_rows").over(Window.partitionBy()))
@@ -66,7 +106,10 @@ def corpus_labels(rows: DataFrame) -> DataFrame:
 
 def count_classes(corpus: DataFrame) -> DataFrame:
     """Each class's name, number of texts and share."""
-    counts = corpus.groupBy("label").agg(F.count("*").alias("n_texts"))
+    return _with_class_shares(corpus.groupBy("label").agg(F.count("*").alias("n_texts")))
+
+
+def _with_class_shares(counts: DataFrame) -> DataFrame:
     share = F.col("n_texts") / F.sum("n_texts").over(Window.partitionBy())
     name = class_name(F.col("label"))
     return counts.select("label", name.alias("class_name"), "n_texts", share.alias("share"))

@@ -10,7 +10,7 @@ from textsieve.operators.feedback import each_message_once
 from textsieve.plans import inputs
 from textsieve.runtime import spread
 from textsieve.sources.catalog import CorpusTable
-from textsieve.sources.datasets import load_sources
+from textsieve.sources.datasets import load_all_sources
 from textsieve.sources.tables import read_table
 from textsieve.sources.workspace import Workspace
 
@@ -81,7 +81,7 @@ def admit_unlabelled_source(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = [inputs.landed_spec(data_dir, name) for name in inputs.LABELLED_SOURCES]
     from_archive = F.col("source") == archive.name
     return cleaning.clean_corpus(
-        spread(load_sources(spark, [archive, *labelled]).rows),
+        spread(load_all_sources(spark, [archive, *labelled]).rows),
         F.count_if(from_archive).alias("archive_copies"),
         F.count_if(~from_archive).alias("other_copies"),
     )
@@ -104,7 +104,7 @@ def merge_contributions_into_corpus(
     The sources' corpus is published first if the workspace has none.
     """
     table = CorpusTable(workspace or Workspace(spark))
-    if not table.exists():
+    if not table.open():
         table.publish(inputs.source_corpus(spark, data_dir))
     merged = table.merge(cleaning.clean_rows(inputs.text_table(spark, data_dir, "contributions")))
     return merged.select("text", "label", cleaning.merge_outcome().alias("change"))

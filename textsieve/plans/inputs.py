@@ -11,9 +11,9 @@ from textsieve.operators.classifier import SpamModel, train_before_and_after, tr
 from textsieve.operators.cleaning import clean_corpus, clean_rows, merge_corpora
 from textsieve.operators.feedback import confirmed_messages
 from textsieve.runtime import spread
-from textsieve.sources.datasets import LoadedSources, SourceSpec, load_sources
+from textsieve.sources.datasets import LoadedSources, SourceSpec, load_all_sources, load_sources
 from textsieve.sources.folders import is_finished
-from textsieve.sources.models import load_model, save_model
+from textsieve.sources.models import ModelRegistry, load_model, save_model
 from textsieve.sources.tables import read_table, table_path
 from textsieve.sources.workspace import Workspace
 
@@ -44,7 +44,8 @@ def landed_sources(spark: SparkSession, data_dir: str) -> LoadedSources:
 
 
 def labelled_sources(spark: SparkSession, data_dir: str) -> LoadedSources:
-    return load_sources(spark, [landed_spec(data_dir, name) for name in LABELLED_SOURCES])
+    """The labelled tables. A corpus without one of them is not theirs, so that is an error."""
+    return load_all_sources(spark, [landed_spec(data_dir, name) for name in LABELLED_SOURCES])
 
 
 def source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def sources_and_contributions(spark: SparkSession, data_dir: str) -> LoadedSourc
     specs = [landed_spec(data_dir, name) for name in LABELLED_SOURCES]
     path = table_path(data_dir, "contributions")
     columns = {"text": "text", "label": "label"}
-    return load_sources(spark, [*specs, SourceSpec("contributions", path, columns, "parquet")])
+    return load_all_sources(spark, [*specs, SourceSpec("contributions", path, columns, "parquet")])
 
 
 def merged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +92,20 @@ def old_and_new_model(spark: SparkSession, data_dir: str) -> tuple[SpamModel, Sp
     return train_before_and_after(merged_corpus(spark, data_dir).where(is_training()))
 
 
-def saved_model(data_dir: str, workspace: Workspace) -> SpamModel:
-    """The workspace's model as read from storage. If it has none, the sources' is saved first."""
+def stored_model(workspace: Workspace) -> SpamModel:
+    """The live version, or until one is promoted, the model that the training job saved."""
+    registry = ModelRegistry(workspace)
+    if (live := registry.live_version()) is not None:
+        return registry.load(live)
+    return load_model(workspace.spark, workspace.path(MODEL_FOLDER))
+
+
+def serving_model(data_dir: str, workspace: Workspace) -> SpamModel:
+    """:func:`stored_model`. In a workspace that has none, the sources' model is saved first."""
     spark, path = workspace.spark, workspace.path(MODEL_FOLDER)
-    if not is_finished(spark, path):
+    if not is_finished(spark, path) and ModelRegistry(workspace).live_version() is None:
         save_model(spark, source_model(spark, data_dir), path)
-    return load_model(spark, path)
+    return stored_model(workspace)
 
 
 def since(column: str, start: datetime) -> Column:

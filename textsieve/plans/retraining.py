@@ -1,6 +1,8 @@
 """Keeping the model current: vetting contributions, retraining, versioning and promotion."""
 
+import hashlib
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +10,27 @@ from pyspark.sql import functions as F
 from textsieve.functions.metrics import CELLS
 from textsieve.functions.periods import utc_week
 from textsieve.operators import contributions as vetting
-from textsieve.operators.classifier import (
-    SpamModel,
-    prepare_messages,
-    train_before_and_after,
-    train_classifier,
-)
-from textsieve.operators.cleaning import clean_corpus, clean_rows, dedup_text, merge_corpora
-from textsieve.operators.evaluation import compare_models, paired_comparison
+from textsieve.operators.classifier import SpamModel, prepare_messages, train_before_and_after
+from textsieve.operators.cleaning import clean_corpus, clean_rows, dedup_text
+from textsieve.operators.evaluation import paired_comparison
 from textsieve.operators.experiments import WeeklyReplay
-from textsieve.operators.profiling import corpus_labels
+from textsieve.operators.profiling import content_digest, corpus_labels
 from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
-from textsieve.runtime import local_frame, spread
+from textsieve.plans.versions import (
+    OUTCOME_COLUMNS,
+    challenge,
+    count_correct,
+    record_holdout,
+    train_version,
+)
+from textsieve.runtime import local_frame, side_by_side, spread
 from textsieve.sources.catalog import CorpusTable
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import read_checked_table, read_table
 from textsieve.sources.workspace import Workspace
 
-OUTCOME_COLUMNS = "tn bigint, fp bigint, fn bigint, tp bigint"
-HOLDOUT_FIGURES = f"corpus_rows bigint, train_rows bigint, {OUTCOME_COLUMNS}"
-WEEKLY_FIGURES = f"week_start date, train_rows bigint, {OUTCOME_COLUMNS}"
+WEEKLY_FIGURES = f"week_start date, built_from string, train_rows bigint, {OUTCOME_COLUMNS}"
 
 # A replay tests this many weeks' models in one pass, and records them before it goes on.
 WEEKS_PER_PASS = 26
@@ -84,18 +86,19 @@ def register_old_and_new(
 
 
 def _retrain(merged: DataFrame, added: str, workspace: Workspace) -> DataFrame:
-    """Publish a merged corpus, and store and compare its model and that of its earlier part."""
-    corpus = CorpusTable(workspace).publish(merged)
-    training, held_out = train_test_split(corpus)
-    old, new = train_before_and_after(training)
-
+    """Store and compare the model of a stored, merged corpus and that of its earlier part."""
+    training, held_out = train_test_split(merged)
+    (old, new), (old_size, new_size) = side_by_side(
+        workspace.spark,
+        lambda: train_before_and_after(training),
+        merged.agg(F.count("previous_label"), F.count("label")).first,
+    )
     registry = ModelRegistry(workspace)
-    old_version, new_version = register_old_and_new(registry, old, new, added)
-    old_size, new_size = corpus.agg(F.count("previous_label"), F.count("label")).first()
-    results = compare_models({old_version: old, new_version: new}, held_out, "model_version")
+    old_version = registry.version_of(old) or registry.register_trained(old, "sources")
+    new_version = registry.register_trained(new, added)
     size = F.expr(f"IF(model_version = {old_version}, {old_size}L, {new_size}L)")
-    recorded = registry.metrics("holdout", HOLDOUT_FIGURES)
-    return recorded.upsert(results.withColumn("corpus_rows", size))
+    figures = record_holdout(registry, {old_version: old, new_version: new}, held_out, size)
+    return figures.select("model_version", "corpus_rows", "train_rows", *CELLS)
 
 
 def retrain_with_contributions(
@@ -105,8 +108,9 @@ def retrain_with_contributions(
 
     Both are tested on the merged corpus's held-out texts, which neither has trained on.
     """
-    merged = inputs.merged_corpus(spark, data_dir)
-    return _retrain(merged, "contributions", workspace or Workspace(spark))
+    workspace = workspace or Workspace(spark)
+    merged = CorpusTable(workspace).publish(inputs.merged_corpus(spark, data_dir))
+    return _retrain(merged, "contributions", workspace)
 
 
 def retrain_with_user_feedback(
@@ -114,12 +118,16 @@ def retrain_with_user_feedback(
 ) -> DataFrame:
     """Add the messages that users labelled to the corpus, refit, and compare the two versions.
 
-    This is how a model learns of campaigns that no dataset has yet. As in every merge, a text
-    that anyone calls spam is spam.
+    This is how a model learns of campaigns that no dataset has yet. The published corpus keeps all
+    its texts; if there is none, the sources' is published first. As in every merge, a text that
+    anyone calls spam is spam. If the feedback holds nothing new, there is only one version to list.
     """
-    sources = clean_rows(inputs.source_rows(spark, data_dir))
-    merged = merge_corpora(sources, clean_rows(inputs.confirmed_inbox(spark, data_dir)))
-    return _retrain(merged, "feedback", workspace or Workspace(spark))
+    workspace = workspace or Workspace(spark)
+    table = CorpusTable(workspace)
+    if not table.open():
+        table.publish(inputs.source_corpus(spark, data_dir))
+    merged = table.merge(clean_rows(inputs.confirmed_inbox(spark, data_dir)))
+    return _retrain(merged, "feedback", workspace)
 
 
 def review_and_retrain(
@@ -134,15 +142,7 @@ def review_and_retrain(
     rows = inputs.source_rows(spark, data_dir).select("text", "label")
     table = CorpusTable(workspace)
     table.publish(clean_corpus(rows.unionByName(accepted.select("text", "label"))))
-    training, held_out = train_test_split(table.read())
-    model = train_classifier(training)
-
-    registry = ModelRegistry(workspace)
-    version = registry.register_trained(model, "vetted")
-    results = compare_models({version: model}, held_out, "model_version")
-    recorded = registry.metrics("holdout", HOLDOUT_FIGURES).upsert(
-        results.withColumn("corpus_rows", F.expr("train_rows + tn + fp + fn + tp"))
-    )
+    recorded = train_version(ModelRegistry(workspace), table.read(), "vetted")
     accepted_datasets = report.agg(F.count_if("passed")).scalar()
     return recorded.select(accepted_datasets.alias("accepted_datasets"), "corpus_rows", *CELLS)
 
@@ -152,60 +152,68 @@ def weekly_model_update(
 ) -> DataFrame:
     """Replay the weekly schedule: refit on all known before a week, then test on its new texts.
 
-    A week is finished once its metrics are recorded. A rerun takes up the other weeks only.
+    Version n is that of the n-th week with contributions. Its metrics record what it was built
+    from, and a rerun redoes just the weeks that are unfinished or that new or late rows affect.
     """
     registry = ModelRegistry(workspace or Workspace(spark), "weekly_models")
     recorded = registry.metrics("next_week", WEEKLY_FIGURES)
     contributions = read_table(spark, data_dir, "contributions").select(
         "text", "label", utc_week("submitted_at").alias("week")
     )
-    finished = recorded.read().selectExpr("week_start AS week")
-    weeks = sorted(row.week for row in contributions.select("week").subtract(finished).collect())
-    if weeks:
-        sources = inputs.labelled_sources(spark, data_dir).rows
-        replay = WeeklyReplay(spread(sources.unionByName(contributions, allowMissingColumns=True)))
-        models = replay.models(weeks)
-        for start in range(0, len(weeks), WEEKS_PER_PASS):
-            due = {week: models[week] for week in weeks[start : start + WEEKS_PER_PASS]}
-            versions = _register_weeks(registry, due)
-            results = versions.join(replay.outcomes(due), "week", "left").fillna(0)
-            recorded.upsert(results.withColumnRenamed("week", "week_start"))
-    return recorded.read().select("week_start", "model_version", "train_rows", *CELLS)
-
-
-def _register_weeks(registry: ModelRegistry, models: dict[date, SpamModel]) -> DataFrame:
-    rows = [
-        (week, registry.register(model, f"week-{week}"), model.training_rows)
-        for week, model in models.items()
-    ]
-    return local_frame(registry.spark, rows, "week date, model_version int, train_rows bigint")
+    sources = inputs.labelled_sources(spark, data_dir).rows
+    rows = spread(sources.unionByName(contributions, allowMissingColumns=True))
+    weeks = _scheduled_weeks(rows)
+    built = dict(recorded.read().select("model_version", "built_from").collect())
+    due = [week for week in weeks if built.get(week.version) != week.built_from]
+    replay = WeeklyReplay(rows) if due else None
+    for start in range(0, len(due), WEEKS_PER_PASS):
+        in_pass = due[start : start + WEEKS_PER_PASS]
+        models = replay.models([week.start for week in in_pass])
+        for week in in_pass:
+            registry.register(models[week.start], f"week-{week.version}", revise=True)
+        listed = [(*week, models[week.start].training_rows) for week in in_pass]
+        schema = "week date, model_version int, built_from string, train_rows bigint"
+        results = local_frame(spark, listed, schema).join(replay.outcomes(models), "week", "left")
+        recorded.upsert(results.fillna(0).withColumnRenamed("week", "week_start"))
+    current = recorded.read().where(F.col("model_version") <= len(weeks))
+    return current.select("week_start", "model_version", "train_rows", *CELLS)
+
+
+class _Week(NamedTuple):
+    start: date
+    version: int
+    built_from: str
+
+
+def _scheduled_weeks(rows: DataFrame) -> list[_Week]:
+    """The weeks in order, each with a digest of its own rows and of all that precede them."""
+    digests = rows.groupBy("week").agg(content_digest("text", "label")).collect()
+    weeks, so_far = [], hashlib.sha256()
+    for week, digest in sorted(digests, key=lambda row: row.week or date.min):
+        so_far.update(f"{week}:{digest}".encode())
+        if week:
+            weeks.append(_Week(week, len(weeks) + 1, so_far.hexdigest()))
+    return weeks
 
 
 def promote_candidate_model(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Test the current and the retrained model on user-confirmed messages; the better goes live.
+    """Test the live and the retrained model on user-confirmed messages; the better one is live.
 
-    The current model is live from the moment it is stored, and keeps its place on a tie.
+    If no version is live yet, the sources' model is. The live one keeps its place on a tie. If it
+    is the retrained model already, it stays, and is listed beside the sources'.
     """
     registry = ModelRegistry(workspace or Workspace(spark))
     old, new = inputs.old_and_new_model(spark, data_dir)
-    old_version, new_version = register_old_and_new(registry, old, new)
-    live = registry.live_version()
-    if live is None:
-        registry.promote(live := old_version)
-
+    if registry.live_version() is None:
+        registry.promote(registry.register_trained(old, "sources"))
+    candidate = registry.register_trained(new, "contributions")
     confirmed = prepare_messages(inputs.confirmed_inbox(spark, data_dir))
-    models = {old_version: old, new_version: new}
-    results = compare_models(models, confirmed, "model_version").selectExpr(
-        "model_version", "tn + fp + fn + tp AS messages", "tn + tp AS correct"
-    )
-    recorded = registry.metrics("user_feedback", "messages bigint, correct bigint").upsert(results)
-    correct = dict(recorded.select("model_version", "correct").collect())
-    winner = new_version if correct[new_version] > correct[old_version] else old_version
-    if winner != live:
-        registry.promote(winner)
-    return recorded.withColumn("live", F.col("model_version") == winner)
+    counts = challenge(registry, candidate, confirmed)
+    if counts is None:
+        counts = count_correct(registry, list(register_old_and_new(registry, old, new)), confirmed)
+    return counts.withColumn("live", F.col("model_version") == registry.live_version())
 
 
 def weekly_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from textsieve.sources.datasets import (
     union_sources,
 )
 from textsieve.sources.folders import unused_folder
-from textsieve.sources.models import ModelRegistry, load_model
+from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import read_table
 from textsieve.sources.upserts import UpsertTable
 from textsieve.sources.workspace import Workspace
@@ -36,9 +36,9 @@ from textsieve.sources.workspace import Workspace
 def score_new_messages(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Score the inbox with the saved model, replacing the table ``predictions``."""
+    """Score the inbox with the live or else the saved model, replacing ``predictions``."""
     workspace = workspace or Workspace(spark)
-    model = inputs.saved_model(data_dir, workspace)
+    model = inputs.serving_model(data_dir, workspace)
     scored = classify_messages(model, inputs.text_table(spark, data_dir, "inbox_messages"))
     verdicts = scored.select("message_id", "prediction", "margin", "spam_probability")
     return workspace.write("predictions", each_message_once(verdicts))
@@ -47,12 +47,12 @@ def score_new_messages(
 def score_datasets(
     spark: SparkSession, specs: Sequence[SourceSpec], workspace: Workspace
 ) -> DataFrame:
-    """Score any datasets with the workspace's model, and count each one's flagged messages.
+    """Score any datasets with the live or saved model, and count each one's flagged messages.
 
     A dataset's rows go to ``scored/<name>`` with their own columns and their verdicts.
     """
     require_distinct_names(specs)
-    model = load_model(spark, workspace.path(inputs.MODEL_FOLDER))
+    model = inputs.stored_model(workspace)
     scored = {
         f"scored/{spec.name}": classify_messages(model, read_messages(spark, spec))
         for spec in specs
@@ -67,14 +67,14 @@ def score_datasets(
 def export_mllib_model(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Export the saved model as a stock MLlib pipeline, and score the inbox with the export.
+    """Export the serving model as a stock MLlib pipeline, and score the inbox with the export.
 
     Each export goes to a new folder, ``mllib_models/export=<number>``. Any Spark application can
     load it and apply it to raw ``text``.
     """
     workspace = workspace or Workspace(spark)
     path = unused_folder(spark, workspace.path("mllib_models"), "export=")
-    to_mllib(spark, inputs.saved_model(data_dir, workspace)).save(path)
+    to_mllib(spark, inputs.serving_model(data_dir, workspace)).save(path)
     messages = inputs.text_table(spark, data_dir, "inbox_messages")
     verdicts = PipelineModel.load(path).transform(messages).select(
         "message_id",

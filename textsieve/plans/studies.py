@@ -25,6 +25,9 @@ from textsieve.plans import inputs
 from textsieve.runtime import local_frame, materialize, spread
 from textsieve.sources.workspace import Workspace
 
+# Another seed than that of the training split, so that the two are independent.
+CALIBRATION_SEED = 7
+
 
 def _model_and_held_out(corpus: DataFrame) -> tuple[SpamModel, DataFrame]:
     training, held_out = train_test_split(materialize(corpus))
@@ -67,18 +70,26 @@ def suspect_corpus_labels(spark: SparkSession, data_dir: str, odds: float = 1000
 def calibrate_spam_probability(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Refit the model's overconfident probabilities, and test both kinds on user-confirmed texts.
+    """Refit the model's overconfident probabilities on user-confirmed texts, and test them.
 
-    The fit uses the held-out texts alone, and is written to ``calibration``.
+    Live traffic differs from the corpus, so half of the confirmed texts fit the line that is
+    written to ``calibration``. The other half scores the stated and the calibrated probabilities,
+    and a constant one at the first half's spam rate, which calibration has to beat to be of use.
     """
-    model, held_out = _model_and_held_out(inputs.source_corpus(spark, data_dir))
-    calibration = fit_calibration(predict(model, held_out))
+    confirmed = dedup_text(prepare_messages(inputs.confirmed_inbox(spark, data_dir)))
+    scored = predict(inputs.source_model(spark, data_dir), confirmed)
+    fits = is_training(fraction=0.5, seed=CALIBRATION_SEED).alias("fits")
+    scores = materialize(scored.select("label", "margin", fits))
+    calibration = fit_calibration(scores.where("fits"))
+    constant = fit_calibration(scores.where("fits").withColumn("margin", F.lit(0.0)))
     line = local_frame(spark, [astuple(calibration)], "slope double, intercept double")
     (workspace or Workspace(spark)).write("calibration", line)
-
-    confirmed = dedup_text(prepare_messages(inputs.confirmed_inbox(spark, data_dir)))
-    log_odds = {"stated": F.col("margin"), "calibrated": calibration.apply()}
-    return probability_scores(predict(model, confirmed), log_odds)
+    log_odds = {
+        "stated": F.col("margin"),
+        "calibrated": calibration.apply(),
+        "constant": F.lit(constant.intercept),
+    }
+    return probability_scores(scores.where("NOT fits"), log_odds)
 
 
 def top_spam_terms(

@@ -19,12 +19,20 @@ from textsieve.operators.cleaning import clean_corpus
 from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
 from textsieve.plans.ingest import load_deliveries
-from textsieve.runtime import materialize, spread
-from textsieve.settings import require_job_inputs
+from textsieve.plans.versions import holdout_table
+from textsieve.runtime import materialize, side_by_side, spread
+from textsieve.settings import TrainingSettings, require_job_inputs
 from textsieve.sources import deliveries
 from textsieve.sources.catalog import CorpusTable
-from textsieve.sources.datasets import SourceSpec, land_sources, load_sources, messages_from_values
-from textsieve.sources.models import load_model, save_model
+from textsieve.sources.datasets import (
+    LoadedSources,
+    SourceSpec,
+    land_sources,
+    load_sources,
+    messages_from_values,
+    status_report,
+)
+from textsieve.sources.models import ModelRegistry, load_model, save_model
 from textsieve.sources.tables import read_table
 from textsieve.sources.workspace import Workspace
 
@@ -37,63 +45,87 @@ SAMPLE_MESSAGES = (
 )
 
 
-def _publish_and_train(rows: DataFrame, workspace: Workspace) -> tuple[DataFrame, SpamModel]:
-    """Publish the rows' corpus, train from the catalog table and replace the saved model."""
+def _publish_and_train(
+    corpus: DataFrame, workspace: Workspace, settings: TrainingSettings
+) -> tuple[SpamModel, DataFrame]:
+    """Publish a corpus, train from the catalog table and replace the saved model.
+
+    Returns the model and the texts that it has not seen.
+    """
     table = CorpusTable(workspace)
-    table.publish(clean_corpus(rows))
-    corpus = table.read()
-    model = train_classifier(train_test_split(corpus)[0])
+    table.publish(corpus)
+    training, held_out = settings.split(table.read())
+    model = settings.train(training)
     save_model(workspace.spark, model, workspace.path(inputs.MODEL_FOLDER))
-    return corpus, model
+    return model, held_out
 
 
 def _evaluate(
-    corpus: DataFrame, model: SpamModel, workspace: Workspace, others: Mapping[str, DataFrame]
+    model: SpamModel, held_out: DataFrame, workspace: Workspace, others: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Write the reports on a new model along with ``others``; return its one row of metrics."""
-    scored = predict_with_scores(model, train_test_split(corpus)[1])
+    """Write the reports on a new model along with ``others``; return its one row of metrics.
+
+    The model also becomes a version, which can then challenge the live one.
+    """
+    scored = predict_with_scores(model, held_out)
     scores = materialize(scored.select("label", "prediction", "margin", "spam_score"))
-    outcomes = evaluation.outcome_counts(scores).first()
-    sizes = {"corpus_rows": model.training_rows + sum(outcomes), "train_rows": model.training_rows}
-    counts = (F.lit(n).cast("long").alias(name) for name, n in (sizes | outcomes.asDict()).items())
-    figures = evaluation.holdout_auc(scores).select(*counts, "auc", "auc_raw")
-    ratios = {
-        "accuracy": metrics.accuracy(),
-        "weighted_f1": metrics.weighted_f1(),
-        "spam_precision": metrics.spam_precision(),
-        "spam_recall": metrics.spam_recall(),
-    }
     samples = messages_from_values(workspace.spark, SAMPLE_MESSAGES).coalesce(1)
     reports = {
-        "metrics": figures.withColumns(ratios),
         "confusion_counts": evaluation.confusion_counts(scores),
-        "class_counts": profiling.count_classes(corpus),
         "sample_predictions": classify_messages(model, samples),
         **others,
     }
-    return workspace.write_all(reports)["metrics"]
+    registry = ModelRegistry(workspace)
+
+    def write_metrics() -> DataFrame:
+        outcomes, trained = evaluation.outcome_counts(scores).first(), model.training_rows
+        sizes = {"corpus_rows": trained + sum(outcomes), "train_rows": trained, **outcomes.asDict()}
+        counts = (F.lit(n).cast("long").alias(name) for name, n in sizes.items())
+        figures = evaluation.holdout_auc(scores).select(*counts, "auc", "auc_raw")
+        return workspace.write("metrics", evaluation.with_ratios(figures))
+
+    figures, version, _ = side_by_side(
+        workspace.spark,
+        write_metrics,
+        lambda: registry.register_trained(model, "sources"),
+        lambda: workspace.write_all(reports),
+    )
+    holdout_table(registry).upsert(figures.withColumn("model_version", F.lit(version)))
+    return figures
 
 
 def train_from_sources(
-    spark: SparkSession, specs: Sequence[SourceSpec], workspace: Workspace | None = None
+    spark: SparkSession,
+    specs: Sequence[SourceSpec],
+    workspace: Workspace | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """The training job for any datasets, such as CSV files in a bucket. Returns its metrics.
 
     Writes ``source_status``, ``source_counts``, ``corpus``, ``cleaning``, ``class_counts``,
-    ``model``, ``metrics``, ``confusion_counts`` and ``sample_predictions``.
+    ``model``, ``metrics``, ``confusion_counts`` and ``sample_predictions``, and a model version.
     """
-    workspace = workspace or Workspace(spark)
-    loaded = load_sources(spark, specs)
-    source_counts = profiling.count_source_rows(loaded.rows, loaded.names)
-    stored = workspace.write_all({"source_status": loaded.report(), "source_counts": source_counts})
-    rows_loaded = stored["source_counts"].agg(F.max("n_rows")).first()[0]
-
-    corpus, model = _publish_and_train(spread(loaded.rows), workspace)
-    cleaning = corpus.agg(F.count("*").alias("rows_kept")).selectExpr(
-        f"{rows_loaded}L AS rows_in", "rows_kept", f"{rows_loaded}L - rows_kept AS rows_removed"
+    return _train_from(load_sources(spark, specs), workspace or Workspace(spark), settings)
+
+
+def _train_from(
+    loaded: LoadedSources, workspace: Workspace, settings: TrainingSettings
+) -> DataFrame:
+    counted = profiling.CountedCorpus(settings.relabel(spread(loaded.rows)), loaded.names)
+    (model, held_out), _ = side_by_side(
+        workspace.spark,
+        lambda: _publish_and_train(counted.corpus, workspace, settings),
+        lambda: workspace.write("source_status", loaded.report()),
     )
-    return _evaluate(corpus, model, workspace, {"cleaning": cleaning}).selectExpr(
-        f"{rows_loaded}L AS rows_loaded",
+    rows_in, classes = sum(counted.source_rows().values()), counted.class_counts()
+    cleaning = classes.selectExpr(f"{rows_in}L AS rows_in", "sum(n_texts) AS rows_kept")
+    reports = {
+        "source_counts": counted.source_counts(),
+        "class_counts": classes,
+        "cleaning": cleaning.withColumn("rows_removed", F.expr("rows_in - rows_kept")),
+    }
+    return _evaluate(model, held_out, workspace, reports).selectExpr(
+        f"{rows_in}L AS rows_loaded",
         "corpus_rows",
         *metrics.CELLS,
         "accuracy",
@@ -104,32 +136,46 @@ def train_from_sources(
 
 
 def land_and_train(
-    spark: SparkSession, specs: Sequence[SourceSpec], workspace: Workspace | None = None
+    spark: SparkSession,
+    specs: Sequence[SourceSpec],
+    workspace: Workspace | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Copy datasets to the raw zone as Parquet, and run the training job on the copies.
 
-    Each original is read once. Writes ``raw`` and ``landing_status`` besides the usual tables.
+    Each original is read once. One that cannot be opened is skipped, even if an earlier run left
+    a copy of it. Writes ``raw`` and ``landing_status`` besides the usual tables.
     """
     workspace = workspace or Workspace(spark)
     raw_zone = workspace.path("raw")
-    workspace.write("landing_status", land_sources(spark, specs, raw_zone))
+    statuses = land_sources(spark, specs, raw_zone)
+    workspace.write("landing_status", status_report(spark, statuses))
     landed = [
         replace(spec, path=f"{raw_zone}/{spec.name}", format="parquet", options={})
-        for spec in specs
+        for spec, entry in zip(specs, statuses)
+        if entry.status == "landed"
     ]
-    return train_from_sources(spark, landed, workspace)
+    loaded = load_sources(spark, landed)
+    skipped = (entry for entry in statuses if entry.status != "landed")
+    return _train_from(replace(loaded, statuses=(*loaded.statuses, *skipped)), workspace, settings)
 
 
 def train_from_landed_sources(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Merge the landed tables, publish their corpus, and train, evaluate and save a model."""
     specs = [inputs.landed_spec(data_dir, name) for name in inputs.LANDED_COLUMNS]
-    return train_from_sources(spark, specs, workspace)
+    return train_from_sources(spark, specs, workspace, settings)
 
 
 def stage_and_train_classifier(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """The whole job: stage the delivered CSV files, load, clean and publish them, and train.
 
@@ -141,19 +187,28 @@ def stage_and_train_classifier(
     manifest = read_table(spark, data_dir, "source_manifest")
 
     raw_zone = deliveries.stage_deliveries(files, manifest, workspace)
-    corpus, model = _publish_and_train(load_deliveries(raw_zone, manifest, workspace), workspace)
-    silent = {"silent_sources": deliveries.silent_sources(files, manifest)}
-    return _evaluate(corpus, model, workspace, silent).select(
+    rows = settings.relabel(load_deliveries(raw_zone, manifest, workspace))
+    counted = profiling.CountedCorpus(rows, sources=[])
+    model, held_out = _publish_and_train(counted.corpus, workspace, settings)
+    reports = {
+        "class_counts": counted.class_counts(),
+        "silent_sources": deliveries.silent_sources(files, manifest),
+    }
+    return _evaluate(model, held_out, workspace, reports).select(
         "corpus_rows", "train_rows", *metrics.CELLS, "accuracy", "weighted_f1"
     )
 
 
 def train_and_save_model(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    settings: TrainingSettings = TrainingSettings(),
 ) -> DataFrame:
     """Train on the published corpus, save the model, and list its parameters as reloaded."""
     workspace = workspace or Workspace(spark)
-    _publish_and_train(inputs.source_rows(spark, data_dir), workspace)
+    corpus = clean_corpus(settings.relabel(inputs.source_rows(spark, data_dir)))
+    _publish_and_train(corpus, workspace, settings)
     return load_model(spark, workspace.path(inputs.MODEL_FOLDER)).parameters(spark)
 
 

@@ -1,21 +1,20 @@
 """The few things every job needs from its Spark session."""
 
 import math
-import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Parquet is only split at row groups, so an input below one row group per core leaves cores idle.
+# Parquet is only split at row groups, so an input of this size may well be read by a single task.
 ROW_GROUP_BYTES = 128 << 20
 SMALLEST_USEFUL_TASK_BYTES = 128 << 10
 CONCURRENT_JOBS = 8
@@ -27,14 +26,15 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors are threads of one machine, may go without the setting.
+    A cluster must have the setting. A local session without it uses a folder in its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not runs_on_one_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="textsieve-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        context.setCheckpointDir(configured or in_warehouse)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -48,22 +48,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a small file scan out over the cores ahead of heavy per-row work.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a batch scan of less than one row group out over the cores, ahead of heavy work.
 
-    An input large enough to occupy the cluster by itself is returned as it is, unshuffled.
-    A stream has no size of its own; pass a batch scan of the same files as ``sized_like``.
+    So no more than that is ever shuffled, on any cluster, and filters still reach the scan. A
+    larger input is returned as it is, to be divided by its file splits.
     """
-    scan = df if sized_like is None else sized_like
-    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(size / SMALLEST_USEFUL_TASK_BYTES))
-    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
-        return df
-    if df.isStreaming:
-        return df.repartition(tasks)
-    # A scan numbers its rows alike on every retry, so this needs none of round robin's sorting.
-    return df.repartition(tasks, F.monotonically_increasing_id())
+    return df.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else df
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For a while, fill in those of some settings that the session leaves open."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -86,3 +93,8 @@ def concurrently(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """:func:`concurrently` for steps of different kinds."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -1,14 +1,50 @@
-"""Checking a job's settings before it does any work."""
+"""The settings of training, and checking a job's inputs before it does any work."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from textsieve.functions.hashing import SEED, TRAIN_FRACTION
+from textsieve.functions.labels import binarize_label, class_name
+from textsieve.operators.classifier import SMOOTHING, SpamModel, train_classifier
+from textsieve.operators.features import NUM_FEATURES, Featurizer
+from textsieve.operators.sampling import train_test_split
 from textsieve.runtime import CHECKPOINT_SETTING, runs_on_one_machine
 from textsieve.sources.folders import exists
 from textsieve.sources.tables import table_path
 
 
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How a corpus is labelled, split and learned from.
+
+    ``label_patterns`` gives, for a source that the usual pattern misreads, the regular expression
+    that its spam labels contain.
+    """
+
+    label_patterns: Mapping[str, str] = field(default_factory=dict)
+    train_fraction: float = TRAIN_FRACTION
+    seed: int = SEED
+    num_features: int = NUM_FEATURES
+    smoothing: float = SMOOTHING
+
+    def relabel(self, rows: DataFrame) -> DataFrame:
+        """Spell the raw ``label`` as "spam" or "ham" in each ``source`` with its own pattern."""
+        label = F.col("label")
+        for source, pattern in self.label_patterns.items():
+            own = class_name(binarize_label(F.col("label"), pattern))
+            label = F.when(F.col("source") == source, own).otherwise(label)
+        return rows.withColumn("label", label)
+
+    def split(self, corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return train_test_split(corpus, self.train_fraction, self.seed)
+
+    def train(self, training: DataFrame) -> SpamModel:
+        return train_classifier(training, Featurizer(self.num_features), self.smoothing)
+
+
 class MissingSettingsError(ValueError):
     def __init__(self, names: Sequence[str]):
         super().__init__(f"Missing settings: {', '.join(names)}")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textsieve.functions.quoting import sql_name, sql_string
 from textsieve.operators.cleaning import dedup_text, merge_into_corpus
 from textsieve.runtime import materialize
-from textsieve.sources.folders import finished_numbers
+from textsieve.sources.folders import finished_numbers, last_finished
 from textsieve.sources.workspace import Workspace
 
 CORPUS_COLUMNS = "text STRING, label INT"
@@ -41,30 +41,45 @@ class CorpusTable:
         self.spark = workspace.spark
         self.name = qualified_name(workspace.database, workspace.table)
 
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+    def open(self) -> bool:
+        """Whether a corpus is published. If the catalog has forgotten it, it is registered again.
+
+        A session without a lasting metastore starts with an empty catalog.
+        """
+        if self.spark.catalog.tableExists(self.name):
+            return True
+        patterns = [self.workspace.path(name) for name in ("corpus", "corpus_merges/merge=*")]
+        if folder := last_finished(self.spark, patterns):
+            self._register(folder)
+        return folder is not None
+
+    def _register(self, folder: str) -> None:
+        workspace = self.workspace
+        paths = folder, workspace.path("catalog")
+        register_table(self.spark, workspace.database, workspace.table, CORPUS_COLUMNS, *paths)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def publish(self, corpus: DataFrame) -> DataFrame:
         """Overwrite the corpus folder, register the table over it, and return what was written."""
-        workspace = self.workspace
-        stored = workspace.write("corpus", corpus)
-        paths = workspace.path("corpus"), workspace.path("catalog")
-        register_table(self.spark, workspace.database, workspace.table, CORPUS_COLUMNS, *paths)
+        stored = self.workspace.write("corpus", corpus)
+        self._register(self.workspace.path("corpus"))
         return stored
 
     def merge(self, cleaned_rows: DataFrame) -> DataFrame:
-        """Upsert by text, and return the new corpus with each text's ``previous_label``.
+        """Upsert by text, and return the new corpus with each text's ``previous_label``."""
+        return self.replace(merge_into_corpus(self.read(), materialize(dedup_text(cleaned_rows))))
 
-        The result goes to a new folder and the table is then pointed there in one catalog
-        update, so readers see the old corpus or the new one whenever the job stops.
+    def replace(self, corpus: DataFrame) -> DataFrame:
+        """Put a corpus, which may be derived from the published one, in its place.
+
+        It goes to a new folder and the table is then pointed there in one catalog update, so
+        readers see the old corpus or the new one whenever the job stops.
         """
         earlier = finished_numbers(self.spark, self.workspace.path("corpus_merges"), "merge=")
         folder = f"corpus_merges/merge={max(earlier, default=0) + 1}"
-        incoming = materialize(dedup_text(cleaned_rows))
-        merged = self.workspace.write(folder, merge_into_corpus(self.read(), incoming))
+        stored = self.workspace.write(folder, corpus)
         location = sql_string(self.workspace.path(folder))
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-        return merged
+        return stored

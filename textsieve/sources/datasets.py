@@ -35,6 +35,10 @@ class NoUsableSourceError(RuntimeError):
     """Not one source could be loaded, so there is nothing to build a corpus from."""
 
 
+class MissingSourceError(RuntimeError):
+    """A source that the job cannot do without could not be loaded."""
+
+
 @dataclass(frozen=True)
 class SourceSpec:
     """Where a dataset lies and how its columns map to ``text`` and ``label``.
@@ -177,23 +181,34 @@ def load_sources(spark: SparkSession, specs: Sequence[SourceSpec]) -> LoadedSour
     return LoadedSources(union_sources(frames), statuses)
 
 
-def land_sources(spark: SparkSession, specs: Sequence[SourceSpec], raw_root: str) -> DataFrame:
+def load_all_sources(spark: SparkSession, specs: Sequence[SourceSpec]) -> LoadedSources:
+    """:func:`load_sources` for a job whose result would be wrong without one of them."""
+    loaded = load_sources(spark, specs)
+    if skipped := [entry for entry in loaded.statuses if entry.status != "loaded"]:
+        raise MissingSourceError("; ".join(f"{entry.source}: {entry.reason}" for entry in skipped))
+    return loaded
+
+
+def land_sources(
+    spark: SparkSession, specs: Sequence[SourceSpec], raw_root: str
+) -> list[SourceStatus]:
     """Copy each dataset to ``<raw_root>/<name>`` as Parquet, and report on each.
 
     A CSV file with quoted line breaks cannot be split between tasks, so it is worth reading
-    only once. One dataset's failure does not stop the others, and a dataset that cannot be
-    opened keeps the copy that it has.
+    only once. A dataset that cannot be opened is reported and keeps the copy that it has. A
+    failure to write is not the dataset's fault, and raises.
     """
     require_distinct_names(specs)
 
     def land(spec: SourceSpec) -> SourceStatus:
         try:
-            write_parquet(read_source(spark, spec), f"{raw_root}/{spec.name}")
+            rows = read_source(spark, spec)
         except (PySparkException, Py4JJavaError) as error:
             return _skipped(spec, "unreadable", error)
+        write_parquet(rows, f"{raw_root}/{spec.name}")
         return SourceStatus(spec.name, "landed")
 
-    return status_report(spark, concurrently(spark, land, specs))
+    return concurrently(spark, land, specs)
 
 
 def _skipped(spec: SourceSpec, status: str, error: Exception) -> SourceStatus:

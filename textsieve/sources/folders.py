@@ -42,6 +42,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def last_finished(spark: SparkSession, patterns: Sequence[str]) -> str | None:
+    """Of the folders that match any of the patterns, the one that was finished last."""
+    markers = [marker for p in patterns for marker in _matches(spark, f"{p}/{SUCCESS_MARKER}")]
+    last = max(markers, key=lambda marker: marker.getModificationTime(), default=None)
+    return last.getPath().getParent().toString() if last else None
+
+
 def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
     """What follows ``prefix`` in the names of the finished folders in ``parent``."""
     markers = _matches(spark, f"{parent}/{prefix}*/{SUCCESS_MARKER}")

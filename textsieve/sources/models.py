@@ -1,6 +1,7 @@
 """Saving and loading models, and keeping numbered versions of them."""
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -52,7 +53,7 @@ def load_model(spark: SparkSession, path: str) -> SpamModel:
 
 
 class ModelRegistry:
-    """Model versions numbered from 1, each in a folder ``v<number>-<key>`` that never changes.
+    """Model versions numbered from 1, each in a folder ``v<number>-<key>`` of its own.
 
     The key says which training a version came from. Registering a key again returns its
     version, so a job that is run again after a stop adds nothing.
@@ -63,29 +64,36 @@ class ModelRegistry:
         self.root = workspace.path(f"{name}/versions")
         self._workspace = workspace
         self._name = name
-        self._stages = UpsertTable(workspace, f"{name}/stages", STAGE_SCHEMA, ["stage"])
+        self._stages = self.table("stages", STAGE_SCHEMA, ["stage"])
 
     def versions(self) -> dict[int, str]:
         """Each stored version's key, in ascending order of version."""
         folders = (name.partition("-") for name in finished_folders(self.spark, self.root, "v"))
         return dict(sorted((int(number), key) for number, _, key in folders))
 
-    def register(self, model: SpamModel, key: str) -> int:
-        """Save the model as the next version, unless ``key`` has one, and return the version."""
+    def register(self, model: SpamModel, key: str, revise: bool = False) -> int:
+        """Save the model as the next version, unless ``key`` has one, and return the version.
+
+        That version stays as it is, unless the model is to ``revise`` it.
+        """
         if not re.fullmatch(r"[\w.-]+", key):
             raise ValueError(f"A key is made of letters, digits, '_', '.' and '-', not {key!r}")
         versions = self.versions()
-        for version, stored_key in versions.items():
-            if stored_key == key:
-                return version
-        version = max(versions, default=0) + 1
-        save_model(self.spark, model, self._path(version, key))
+        stored = {stored_key: version for version, stored_key in versions.items()}
+        version = stored.get(key, max(versions, default=0) + 1)
+        if revise or key not in stored:
+            save_model(self.spark, model, self._path(version, key))
         return version
 
     def register_trained(self, model: SpamModel, trained_on: str) -> int:
         """:meth:`register` a model under a key made of its parameters and the kind of its data."""
         return self.register(model, f"{trained_on}-{model.fingerprint()}")
 
+    def version_of(self, model: SpamModel) -> int | None:
+        """The first version that :meth:`register_trained` made of these parameters, if any."""
+        ending = f"-{model.fingerprint()}"
+        return min((n for n, key in self.versions().items() if key.endswith(ending)), default=None)
+
     def resolve(self, version: int | None = None) -> int:
         """The given version if it is stored, or the latest for ``None``."""
         versions = list(self.versions())
@@ -100,11 +108,16 @@ class ModelRegistry:
 
     def metrics(self, evaluation: str, figures: str) -> UpsertTable:
         """The table of one kind of evaluation: ``model_version`` and the columns ``figures``."""
-        name = f"{self._name}/metrics/{evaluation}"
         schema = f"model_version int, {figures}"
-        return UpsertTable(self._workspace, name, schema, ["model_version"])
+        return self.table(f"metrics/{evaluation}", schema, ["model_version"])
+
+    def table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
+        """A table that is kept beside the versions."""
+        return UpsertTable(self._workspace, f"{self._name}/{name}", schema, keys)
 
     def live_version(self) -> int | None:
+        if not self._stages.has_commits():
+            return None
         live = self._stages.read().where("stage = 'live'").collect()
         return live[0].version if live else None
 

@@ -5,14 +5,14 @@ Readers see finished commits only. Writing a number again replaces that commit,
 uses its batch number counts a replayed batch once. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textsieve.runtime import local_frame
-from textsieve.sources.folders import finished_numbers, write_parquet
+from textsieve.sources.folders import exists, finished_numbers, write_parquet
 from textsieve.sources.workspace import Workspace
 
 COMPACT_AFTER_COMMITS = 64
@@ -53,6 +53,33 @@ class AppendTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
+class PartitionedLog:
+    """A stream's rows in the folders ``<name>/<column>=<value>/batch=<number>``.
+
+    Readers name the values that they need, so no other folder is listed or opened, however long
+    the stream has run. A replayed batch replaces its own folders.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, schema: str, column: str):
+        self.spark = workspace.spark
+        self.path = workspace.path(name)
+        self.schema = f"{schema}, batch bigint"
+        self.column = column
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        numbered = rows.withColumn("batch", F.lit(batch)).to(StructType.fromDDL(self.schema))
+        writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=[self.column, "batch"])
+
+    def read(self, values: Iterable[object], before: int) -> DataFrame:
+        """The rows with one of these values from the batches numbered below ``before``."""
+        named = (f"{self.path}/{self.column}={value}" for value in sorted(values))
+        if folders := [folder for folder in named if exists(self.spark, folder)]:
+            reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+            return reader.parquet(*folders).where(F.col("batch") < before).drop("batch")
+        return local_frame(self.spark, [], self.schema).drop("batch")
+
+
 class UpsertTable:
     """One row per key. Changes are appended, and folded together when read or compacted.
 
