@@ -76,7 +76,10 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in table_rows], schema)
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, files / f"part-{len(list(files.iterdir()))}.parquet")
+        # A running stream must never see half a file.
+        target = files / f"part-{len(list(files.iterdir()))}.parquet"
+        pq.write_table(table, files / ".unfinished")
+        (files / ".unfinished").replace(target)
     return str(folder)
 
 

@@ -1,16 +1,22 @@
 """Streams end with the batch result, however their rows are grouped and wherever they stop."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, at, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, rows, write_tables
 from textsieve.jobs import jobs_on
+from textsieve.operators.classifier import classify_messages
 from textsieve.plans.retraining import retrain_with_contributions
+from textsieve.runtime import local_frame
 from textsieve.sources import tables
 from textsieve.sources.models import ModelRegistry
-from textsieve.streaming import corpus, feedback, monitoring, scoring
+from textsieve.sources.upserts import PartitionedLog
+from textsieve.streaming import corpus, feedback, monitoring, runner, scoring
 
 STREAMS = jobs_on("Streams")
 STREAMED_TABLES = (
@@ -123,3 +129,132 @@ def test_a_stream_leaves_the_session_as_it_was(spark, odd_dir):
     settings = spark.conf.getAll
     monitoring.stream_model_metrics(spark, odd_dir)
     assert spark.conf.getAll == settings and not spark.streams.active
+
+
+def test_a_request_may_repeat_a_name(spark, odd_rows, tmp_path):
+    # Made-up bodies.
+    bodies = ['{"text":"a","b":1,"b":2}', '{"text":"a","m":{"k":1,"k":2}}', '{"text":1,"text":""}']
+    requests = [(n, None, at(), body) for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, odd_rows | {"predict_requests": requests})
+    assert_rows(scoring.serve_predict_requests(spark, data_dir).select("valid"), [(True,)] * 3)
+
+
+def eventually(condition, seconds=180):
+    deadline = time.monotonic() + seconds
+    while not (value := condition()):
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+    return value
+
+
+@contextmanager
+def running(spark, job, data_dir, workspace):
+    """Keep a stream going in a session of its own, with a batch whenever files have arrived."""
+    session = spark.newSession()
+    own = type(workspace)(session, workspace.root)
+    with ThreadPoolExecutor(1) as pool:
+        finished = pool.submit(job, session, data_dir, own, "200 milliseconds")
+        try:
+            eventually(lambda: session.streams.active or (finished.done() and finished.result()))
+            yield session.streams.active[0]
+        finally:
+            while not finished.done():
+                for query in session.streams.active:
+                    query.stop()
+                time.sleep(0.1)
+
+
+def batches_done(workspace):
+    return len(list(Path(workspace.path("checkpoints")).glob("*/commits/[0-9]*")))
+
+
+def test_a_stream_that_starts_small_gets_tasks_as_its_input_grows(
+    spark, odd_rows, workspace, tmp_path
+):
+    def message(n):
+        return n, None, at(), os.urandom(2_000).hex()
+
+    first = {"inbox_messages": [message(n) for n in range(100)]}
+    data_dir = write_tables(tmp_path / "data", odd_rows | first)
+    with running(spark, scoring.score_message_stream, data_dir, workspace) as query:
+        eventually(lambda: batches_done(workspace) == 1)
+        for n in range(32):
+            write_tables(tmp_path / "data", {"inbox_messages": [message(100 + n)]})
+        eventually(lambda: sum(batch.numInputRows for batch in query.recentProgress) == 132)
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    # A batch is one scan that scores, and one stage that drops redeliveries and writes.
+    assert all(len(job.stageIds) == 2 for job in jobs)
+    tasks = [tracker.getStageInfo(min(job.stageIds)).numTasks for job in jobs]
+    assert min(tasks) == 1 and max(tasks) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_a_running_stream_answers_with_a_newly_promoted_version(
+    spark, odd_rows, workspace, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "POLL_SECONDS", 0.2)
+    body = '{"text": "free prize"}'
+    data_dir = write_tables(tmp_path, odd_rows | {"predict_requests": [(1, None, at(), body)]})
+    retrain_with_contributions(spark, data_dir, workspace)
+    with running(spark, scoring.serve_predict_requests, data_dir, workspace) as first:
+        eventually(lambda: batches_done(workspace) == 1)
+        ModelRegistry(workspace).promote(2)
+        eventually(lambda: not first.isActive)
+        write_tables(tmp_path, {"predict_requests": [(2, None, at(), body)]})
+        eventually(lambda: batches_done(workspace) == 2)
+    text = local_frame(spark, [("free prize",)], "text string")
+    expected = [
+        (n, classify_messages(ModelRegistry(workspace).load(n), text).first().spam_probability)
+        for n in (1, 2)
+    ]
+    assert expected[0][1] != expected[1][1]
+    assert_rows(workspace.read("responses").select("request_id", "spam_probability"), expected)
+
+
+def test_bursts_are_written_while_the_stream_runs(spark, workspace, tmp_path):
+    messages = [(n, n, at(n), "the same made-up offer") for n in range(3)]
+    data_dir = write_tables(tmp_path, {"inbox_messages": messages})
+    with running(spark, monitoring.stream_mass_mail_bursts, data_dir, workspace):
+        eventually(lambda: batches_done(workspace) == 1)
+        found = rows(monitoring.current_bursts(workspace))
+    assert found == [("the same made up offer", at(0), at(2), 3, 3)]
+
+
+def folders_read(monkeypatch):
+    """Collects the partition folders whose files any :class:`PartitionedLog` goes on to read."""
+    folders, read = set(), PartitionedLog.read
+
+    def noting(log, values, before):
+        stored = read(log, values, before)
+        folders.update(path.split("/")[-3] for path in stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(PartitionedLog, "read", noting)
+    return folders
+
+
+def test_a_very_late_report_reads_only_the_days_that_it_can_match(
+    spark, workspace, tmp_path, monkeypatch
+):
+    messages = [(day, None, at(day), "hi") for day in range(0, 100, 5)]
+    data_dir = write_tables(tmp_path, {"inbox_messages": messages, "label_feedback": []})
+    feedback.stream_feedback_join(spark, data_dir, workspace)
+    folders = folders_read(monkeypatch)
+    write_tables(tmp_path, {"label_feedback": [(1, 10, at(11), "spam"), (2, 95, at(96), "ham")]})
+    examples = feedback.stream_feedback_join(spark, data_dir, workspace)
+    assert_rows(examples.select("feedback_id", "message_id"), [(1, 10), (2, 95)])
+    assert folders == {f"day={at(day).date()}" for day in (5, 10, 90, 95)}
+
+
+def test_a_batch_reads_only_the_activity_around_its_own_bursts(
+    spark, workspace, tmp_path, monkeypatch
+):
+    chain = [(day, 1, at(day), "a long-running made-up offer") for day in range(300, 330, 2)]
+    others = [(day, 1, at(day), f"an unrelated message {day}") for day in range(0, 200, 20)]
+    data_dir = write_tables(tmp_path, {"inbox_messages": chain + others})
+    monitoring.stream_mass_mail_bursts(spark, data_dir, workspace)
+    folders = folders_read(monkeypatch)
+    write_tables(tmp_path, {"inbox_messages": [(999, 2, at(330), chain[0][3])]})
+    found = monitoring.stream_mass_mail_bursts(spark, data_dir, workspace)
+    assert_rows(found.drop("text"), [(at(300), at(330), 16, 2)])
+    assert len(folders) <= 11

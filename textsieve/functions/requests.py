@@ -3,10 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON allows an object to repeat a name, and the last one counts. By default Spark refuses that.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def parse_body(body: Column) -> Column:
     """The body parsed for :func:`request_text`; null if it is not JSON.
 
+    The query must be built and run under :data:`JSON_SETTINGS`.
     Spark's parser stops after one value and ignores whatever follows. So the body is parsed as
     the first element of an array whose second is the body's digest, which no body can forge.
     """

@@ -11,44 +11,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions.periods import time_slot
-from textsieve.functions.text import text_digest
 from textsieve.operators.relational import lookup_join
 from textsieve.runtime import materialize
 
 
 def slot_activity(messages: DataFrame, gap: timedelta) -> DataFrame:
-    """Per normalised text, slot and client: the first and last time and the ``messages``."""
+    """Per ``digest`` of a text, slot and client: the first and last time and the ``messages``."""
     slot = time_slot("received_at", int(gap.total_seconds()))
-    return (
-        messages.groupBy("text", slot.alias("slot"), "client_id")
-        .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("messages"),
-        )
-        .withColumn("digest", text_digest("text"))
+    return messages.groupBy("digest", slot.alias("slot"), "client_id").agg(
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        F.count("*").alias("messages"),
     )
 
 
 def find_bursts(activity: DataFrame, gap: timedelta, min_messages: int) -> DataFrame:
-    """The bursts in stored :func:`slot_activity` rows, in which a key may occur many times."""
-    slots = activity.groupBy("text", "slot").agg(
+    """The bursts in stored :func:`slot_activity` rows, in which a key may occur many times.
+
+    There is a row for each ``digest`` and ``slot`` of a burst, and ``starts`` marks its first.
+    """
+    slots = activity.groupBy("digest", "slot").agg(
         F.min("first_at").alias("opens"),
         F.max("last_at").alias("closes"),
         F.sum("messages").alias("in_slot"),
     )
     # These windows see one row per slot of the calendar.
-    timeline = Window.partitionBy("text").orderBy("slot")
-    burst = Window.partitionBy("text", "first_at")
+    timeline = Window.partitionBy("digest").orderBy("slot")
+    burst = Window.partitionBy("digest", "first_at")
     pause = F.unix_micros("opens") - F.unix_micros(F.lag("closes").over(timeline))
     continues = F.coalesce(pause <= gap // timedelta(microseconds=1), F.lit(False))
     members = materialize(
-        slots.withColumn("start", F.when(~continues, F.col("opens")))
-        .withColumn("first_at", F.max("start").over(timeline))
+        slots.withColumn("starts", ~continues)
+        .withColumn("first_at", F.max(F.when(F.col("starts"), F.col("opens"))).over(timeline))
         .withColumn("last_at", F.max("closes").over(burst))
         .withColumn("messages", F.sum("in_slot").over(burst))
         .where(F.col("messages") >= min_messages)
-        .withColumn("digest", text_digest("text"))
+        .select("digest", "slot", "starts", "first_at", "last_at", "messages")
     )
     clients = (
         lookup_join(
@@ -60,5 +58,4 @@ def find_bursts(activity: DataFrame, gap: timedelta, min_messages: int) -> DataF
         .groupBy("digest", "first_at")
         .agg(F.count_distinct("client_id").alias("clients"))
     )
-    bursts = members.where("start IS NOT NULL").join(clients, ["digest", "first_at"])
-    return bursts.select("text", "first_at", "last_at", "messages", "clients")
+    return members.join(clients, ["digest", "first_at"])

@@ -11,10 +11,10 @@ from textsieve.operators.cleaning import clean_rows, dedup_with_history
 from textsieve.operators.features import Featurizer, bucket_totals, collect_tallies
 from textsieve.sources import deliveries
 from textsieve.sources.models import ModelRegistry
-from textsieve.sources.tables import read_table
+from textsieve.sources.tables import read_table, stream_table
 from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import first_arrivals, run_batches, stream_texts
+from textsieve.streaming.runner import first_arrivals, run_batches
 
 
 def stream_ingest_source_files(
@@ -41,7 +41,7 @@ def stream_ingest_source_files(
         rows.append(deliveries.labelled_records(inspected), batch)
         files.append(deliveries.file_statuses(inspected), batch)
 
-    arrivals = stream_texts(spark, data_dir, "source_files")
+    arrivals = stream_table(spark, data_dir, "source_files")
     run_batches(arrivals, load_batch, workspace, "ingested_rows", interval)
 
     records = rows.read().selectExpr("source", "text IS NULL AS null_text")
@@ -80,7 +80,7 @@ def stream_clean_contributions(
     def merge_batch(cleaned: DataFrame, batch: int) -> None:
         corpus.upsert(dedup_with_history(cleaned, "submitted_at"), batch)
 
-    arrivals = clean_rows(stream_texts(spark, data_dir, "contributions"))
+    arrivals = clean_rows(stream_table(spark, data_dir, "contributions"))
     run_batches(arrivals, merge_batch, workspace, "live_corpus", interval)
     return corpus.read()
 
@@ -117,7 +117,7 @@ def stream_model_update(
         totals.upsert(bucket_totals(featurizer.counts(texts), ["as_spam"]), batch)
         registry.register(current_model(), f"batch-{batch}")
 
-    training = clean_rows(stream_texts(spark, data_dir, "contributions")).where(is_training())
+    training = clean_rows(stream_table(spark, data_dir, "contributions")).where(is_training())
     sightings = training.selectExpr(
         "text", f"explode(IF(label = {SPAM}, array(false, true), array(false))) AS as_spam"
     ).withColumn("sighting", text_digest(F.expr("string(as_spam) || text")))

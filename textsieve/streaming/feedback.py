@@ -9,8 +9,9 @@ from textsieve.functions.labels import reported_class
 from textsieve.functions.periods import utc_day
 from textsieve.operators.feedback import timely_examples
 from textsieve.operators.relational import prefilter
+from textsieve.runtime import materialize
 from textsieve.sources.tables import stream_table
-from textsieve.sources.upserts import AppendTable
+from textsieve.sources.upserts import AppendTable, PartitionedLog
 from textsieve.sources.workspace import Workspace
 from textsieve.streaming.runner import first_arrivals, run_batches
 
@@ -40,12 +41,13 @@ def stream_feedback_join(
     joined with the stored days that it can match.
     """
     workspace = workspace or Workspace(spark)
-    arrivals = AppendTable(workspace, "feedback_arrivals", ARRIVAL_SCHEMA)
+    arrivals = PartitionedLog(workspace, "feedback_arrivals", ARRIVAL_SCHEMA, "day")
     examples = AppendTable(workspace, "labelled_examples", EXAMPLE_SCHEMA)
 
     def match_batch(rows: DataFrame, batch: int) -> None:
-        new = arrivals.append(rows, batch)
-        earlier = _within_reach(arrivals.read(before=batch), new)
+        new = materialize(rows)
+        arrivals.append(new, batch)
+        earlier = within_reach(arrivals, new, batch)
         known = new.unionByName(earlier)
         matches = timely_examples(_reports(new), _messages(known), REPORTING_WINDOW)
         overdue = timely_examples(_reports(earlier), _messages(new), REPORTING_WINDOW)
@@ -61,17 +63,19 @@ def stream_feedback_join(
     return examples.read()
 
 
-def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored rows that may match a new one.
+def within_reach(arrivals: PartitionedLog, new: DataFrame, batch: int) -> DataFrame:
+    """The rows of earlier batches that may match a new one.
 
-    The scan skips the days that are too far off. Unless the batch is very large, it also drops
-    the rows about other messages, which then need no shuffle.
+    Only the week before a new report and the week after a new message are read. Unless the batch
+    is very large, the scan also drops the rows about other messages, which then need no shuffle.
     """
-    first, last = new.agg(F.min("day"), F.max("day")).first()
-    if first is None:
-        return stored.limit(0)
-    near = stored.where(F.col("day").between(first - REPORTING_WINDOW, last + REPORTING_WINDOW))
-    return prefilter(near, new, ["message_id"])
+    direction = F.expr("IF(feedback_id IS NULL, 1, -1)")
+    days = {
+        day + timedelta(step * sign)
+        for day, sign in new.select("day", direction).distinct().collect()
+        for step in range(REPORTING_WINDOW.days + 1)
+    }
+    return prefilter(arrivals.read(days, before=batch), new, ["message_id"])
 
 
 def _messages(arrivals: DataFrame) -> DataFrame:

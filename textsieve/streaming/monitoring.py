@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import metrics
 from textsieve.functions.periods import utc_day
+from textsieve.functions.text import text_digest
 from textsieve.operators import bursts, usage
 from textsieve.operators.cleaning import filter_min_length, normalize
 from textsieve.operators.drift import drift_from_baseline
 from textsieve.operators.evaluation import outcome_counts
 from textsieve.operators.features import TEXTS_BUCKET, Featurizer, bucket_totals
+from textsieve.operators.relational import prefilter
 from textsieve.plans.inputs import source_corpus
+from textsieve.runtime import materialize
 from textsieve.sources.folders import is_finished
 from textsieve.sources.tables import stream_table
-from textsieve.sources.upserts import UpsertTable
+from textsieve.sources.upserts import PartitionedLog, UpsertTable
 from textsieve.sources.workspace import Workspace
 from textsieve.streaming.runner import first_arrivals, run_batches
 
@@ -24,6 +27,11 @@ SLIDE_MINUTES = 15
 
 # A longer pause between two messages with the same text starts a new burst.
 BURST_GAP = timedelta(hours=72)
+BURST_MESSAGES = 3
+ACTIVITY_SCHEMA = (
+    "digest binary, slot bigint, client_id bigint, first_at timestamp, last_at timestamp,"
+    " messages bigint"
+)
 
 
 def stream_usage_windows(
@@ -119,20 +127,37 @@ def stream_feature_drift(
     return daily.read()
 
 
-def _activity_table(workspace: Workspace) -> UpsertTable:
-    return UpsertTable(
-        workspace,
-        "text_activity",
-        "text string, digest binary, slot bigint, client_id bigint, first_at timestamp,"
-        " last_at timestamp, messages bigint",
-        keys=["text", "digest", "slot", "client_id"],
-        combine={"first_at": "min", "last_at": "max", "messages": "sum"},
+def _burst_table(workspace: Workspace) -> UpsertTable:
+    """A burst stands under the slot in which it starts; one that another absorbs is deleted."""
+    schema = (
+        "digest binary, slot bigint, starts boolean, text string, first_at timestamp,"
+        " last_at timestamp, messages bigint, clients bigint"
     )
+    return UpsertTable(workspace, "bursts", schema, ["digest", "slot"], present="starts")
+
+
+def current_bursts(workspace: Workspace) -> DataFrame:
+    """The bursts that :func:`stream_mass_mail_bursts` has found, also while it runs."""
+    found = _burst_table(workspace).read()
+    return found.select("text", "first_at", "last_at", "messages", "clients")
 
 
-def current_bursts(workspace: Workspace, min_messages: int = 3) -> DataFrame:
-    """The bursts in all that :func:`stream_mass_mail_bursts` has seen, also while it runs."""
-    return bursts.find_bursts(_activity_table(workspace).unfolded(), BURST_GAP, min_messages)
+def adjoining_activity(log: PartitionedLog, new: DataFrame, batch: int) -> DataFrame:
+    """The stored ``new`` activity, with all earlier activity that may be in a burst with it.
+
+    Only the slots next to those in which the batch's texts were active are read. Where they were
+    active there too, the search goes on, twice as far each time.
+    """
+    digests = materialize(new.select("digest").distinct())
+    found, searched, reach, latest = new, set(), 1, new
+    while True:
+        active = {row.slot for row in latest.select("slot").distinct().collect()}
+        if {slot + step for slot in active for step in (-1, 0, 1)} <= searched:
+            return found
+        slots = {slot + step for slot in active for step in range(-reach, reach + 1)} - searched
+        near = prefilter(log.read(slots, before=batch), digests, ["digest"])
+        latest = materialize(near.join(digests, "digest", "semi"))
+        found, searched, reach = found.unionByName(latest), searched | slots, 2 * reach
 
 
 def stream_mass_mail_bursts(
@@ -141,15 +166,24 @@ def stream_mass_mail_bursts(
     workspace: Workspace | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Spot campaigns in live traffic as bursts of three or more messages with the same text."""
-    workspace = workspace or Workspace(spark)
-    activity = _activity_table(workspace)
+    """Spot campaigns in live traffic as bursts of three or more messages with the same text.
 
-    def add_batch(messages: DataFrame, batch: int) -> None:
-        long_enough = filter_min_length(normalize(messages))
-        activity.upsert(bursts.slot_activity(long_enough, BURST_GAP), batch)
+    Each batch brings the table ``bursts`` up to date for the texts and times that it touches.
+    """
+    workspace = workspace or Workspace(spark)
+    log = PartitionedLog(workspace, "text_activity", ACTIVITY_SCHEMA, "slot")
+
+    def add_batch(arrivals: DataFrame, batch: int) -> None:
+        long_enough = filter_min_length(normalize(arrivals))
+        messages = materialize(long_enough.withColumn("digest", text_digest("text")))
+        new = materialize(bursts.slot_activity(messages, BURST_GAP))
+        log.append(new, batch)
+        activity = adjoining_activity(log, new, batch)
+        changed = materialize(bursts.find_bursts(activity, BURST_GAP, BURST_MESSAGES))
+        texts = prefilter(messages, changed, ["digest"]).select("digest", "text").distinct()
+        named = changed.join(texts, "digest").withColumn("text", F.expr("IF(starts, text, NULL)"))
+        _burst_table(workspace).upsert(named, batch)
 
     inbox = stream_table(spark, data_dir, "inbox_messages").where("text IS NOT NULL")
-    messages = first_arrivals(inbox, "message_id")
-    run_batches(messages, add_batch, workspace, "text_activity", interval)
+    run_batches(first_arrivals(inbox, "message_id"), add_batch, workspace, "bursts", interval)
     return current_bursts(workspace)

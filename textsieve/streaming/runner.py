@@ -1,15 +1,13 @@
 """Starting a stream, checkpointing it and waiting for it."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from textsieve.runtime import runs_on_one_machine, spread
-from textsieve.sources.tables import read_table, stream_table
+from textsieve.runtime import runs_on_one_machine, session_defaults
 from textsieve.sources.workspace import Workspace
 
 # The ids seen so far outgrow the heap, so they are kept on disk and checkpointed as changes.
@@ -21,10 +19,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# How often a running stream asks whether it should stop.
+POLL_SECONDS = 10
 
-def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, ready for work on its texts."""
-    return spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
+StopCondition = Callable[[], bool] | None
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -48,13 +46,14 @@ def run_batches(
     workspace: Workspace,
     name: str,
     interval: str | None,
+    until: StopCondition = None,
 ) -> None:
     """Hand each micro-batch and its number to ``apply_batch``.
 
     The batch that a stop interrupts comes again with the same number and rows, so
     ``apply_batch`` must replace what it wrote for that number, and must read all of the batch.
     """
-    _run(stream.writeStream.foreachBatch(apply_batch), workspace, name, interval)
+    _run(stream.writeStream.foreachBatch(apply_batch), workspace, name, interval, until)
 
 
 def run_into_table(
@@ -62,37 +61,35 @@ def run_into_table(
     workspace: Workspace,
     name: str,
     interval: str | None,
+    until: StopCondition = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Append each row exactly once to the named Parquet table, and return the table."""
     path = workspace.path(name)
     writer = stream.writeStream.format("parquet").option("path", path)
-    _run(writer.partitionBy(*partition_by) if partition_by else writer, workspace, name, interval)
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
+    _run(writer, workspace, name, interval, until)
     return workspace.spark.read.schema(stream.schema).parquet(path)
 
 
-def _run(writer: DataStreamWriter, workspace: Workspace, name: str, interval: str | None) -> None:
+def _run(
+    writer: DataStreamWriter,
+    workspace: Workspace,
+    name: str,
+    interval: str | None,
+    until: StopCondition,
+) -> None:
+    """Work off what has arrived or, with an ``interval``, go on until stopped or ``until``."""
+    spark, defaults = workspace.spark, dict(STATE_SETTINGS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = workspace.path(f"checkpoints/{name}")
-    with _state_defaults(workspace.spark):
+    with session_defaults(spark, defaults):
         query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(POLL_SECONDS):
+            if interval and until and until():
+                break
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open while a stream starts."""
-    defaults = dict(STATE_SETTINGS)
-    if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

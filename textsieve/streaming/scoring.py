@@ -1,28 +1,50 @@
 """Scoring live traffic.
 
 With a fixed model, rows are scored before redeliveries are dropped, so that verdicts are
-shuffled rather than texts.
+shuffled rather than texts. When another version is promoted, such a stream restarts itself from
+its checkpoint with that one.
 """
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions.periods import utc_day
-from textsieve.functions.requests import is_strict_json, parse_body, request_text
+from textsieve.functions.requests import JSON_SETTINGS, is_strict_json, parse_body, request_text
 from textsieve.operators.classifier import SpamModel, classify_messages
 from textsieve.operators.relational import with_column_once
-from textsieve.plans.inputs import saved_model, source_model
+from textsieve.plans.inputs import serving_model, source_model
 from textsieve.plans.scoring import score_with_version
+from textsieve.runtime import session_defaults
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import stream_table
 from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import first_arrivals, run_batches, run_into_table, stream_texts
+from textsieve.streaming.runner import StopCondition, first_arrivals, run_batches, run_into_table
+
+Result = TypeVar("Result")
 
 
-def _scored_inbox(data_dir: str, workspace: Workspace) -> DataFrame:
-    messages = stream_texts(workspace.spark, data_dir, "inbox_messages")
-    return classify_messages(saved_model(data_dir, workspace), messages)
+def _following_promotions(
+    data_dir: str,
+    workspace: Workspace,
+    run: Callable[[SpamModel, StopCondition], Result],
+) -> Result:
+    """Run a stream with the serving model, and again whenever it ends because of a promotion."""
+    registry = ModelRegistry(workspace)
+    while True:
+        live, outdated = registry.live_version(), False
+
+        def promoted() -> bool:
+            nonlocal outdated
+            outdated = registry.live_version() != live
+            return outdated
+
+        result = run(serving_model(data_dir, workspace), promoted)
+        if not outdated:
+            return result
 
 
 def score_message_stream(
@@ -33,10 +55,14 @@ def score_message_stream(
 ) -> DataFrame:
     """Filter arriving messages, appending each verdict exactly once to ``live_verdicts``."""
     workspace = workspace or Workspace(spark)
-    scored = _scored_inbox(data_dir, workspace)
-    verdicts = scored.select("message_id", "received_at", "prediction", "margin")
-    once = first_arrivals(verdicts, "message_id")
-    return run_into_table(once, workspace, "live_verdicts", interval)
+
+    def run(model: SpamModel, until: StopCondition) -> DataFrame:
+        scored = classify_messages(model, stream_table(spark, data_dir, "inbox_messages"))
+        verdicts = scored.select("message_id", "received_at", "prediction", "margin")
+        once = first_arrivals(verdicts, "message_id")
+        return run_into_table(once, workspace, "live_verdicts", interval, until)
+
+    return _following_promotions(data_dir, workspace, run)
 
 
 def stream_with_live_model(
@@ -90,11 +116,14 @@ def stream_spam_rate_by_client(
         )
         table.upsert(counts, batch)
 
-    scored = _scored_inbox(data_dir, workspace).select(
-        "message_id", utc_day("received_at").alias("day"), "client_id", "prediction"
-    )
-    once = first_arrivals(scored, "message_id")
-    run_batches(once, add_batch, workspace, "client_spam_rate", interval)
+    def run(model: SpamModel, until: StopCondition) -> None:
+        scored = classify_messages(model, stream_table(spark, data_dir, "inbox_messages")).select(
+            "message_id", utc_day("received_at").alias("day"), "client_id", "prediction"
+        )
+        once = first_arrivals(scored, "message_id")
+        run_batches(once, add_batch, workspace, "client_spam_rate", interval, until)
+
+    _following_promotions(data_dir, workspace, run)
     return table.read()
 
 
@@ -135,8 +164,12 @@ def serve_predict_requests(
     ``responses/outcome=quarantined``, in the same commit.
     """
     workspace = workspace or Workspace(spark)
-    requests = stream_texts(spark, data_dir, "predict_requests")
-    answers = answer_requests(saved_model(data_dir, workspace), requests)
-    once = first_arrivals(answers, "request_id")
-    responses = run_into_table(once, workspace, "responses", interval, partition_by=["outcome"])
+
+    def run(model: SpamModel, until: StopCondition) -> DataFrame:
+        answers = answer_requests(model, stream_table(spark, data_dir, "predict_requests"))
+        once = first_arrivals(answers, "request_id")
+        return run_into_table(once, workspace, "responses", interval, until, ["outcome"])
+
+    with session_defaults(spark, JSON_SETTINGS):
+        responses = _following_promotions(data_dir, workspace, run)
     return responses.select("request_id", "valid", "prediction", "spam_probability")
