@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh32_intdigest
 
-from textsieve.llm.batches import Words, offsets_of, split_words
+from textsieve.llm.batches import offsets_of, slices, split_words
 
 WORD_PARTS = (slice(None), slice(4), slice(6), slice(8))
 EVIDENCE_STANDARD_ERRORS = 2.0
@@ -110,15 +110,13 @@ def train(
 ) -> ConvNet:
     """Minimise the log loss by back-propagation. Without both labels, every score is near 0."""
     random = np.random.default_rng(schedule.seed)
-    labels, words = np.asarray(labels, np.float32), split_words(texts)
-    hashes = _hashes(words.distinct)
-    buckets, evidence = _evidence(words, hashes, labels, schedule.min_documents)
+    labels, (documents, hashes) = np.asarray(labels, np.float32), _numbered_words(texts)
+    buckets, evidence = _evidence(documents, hashes, labels, schedule.min_documents)
     net, in_use = _initial(buckets, evidence, architecture, random)
     if len(np.unique(labels)) < 2:
         net.weights[:] = 0
         return net
     rows = net.rows_of(hashes)
-    documents = np.split(words.codes, words.offsets[1:-1])
     dense = [net.kernel, net.kernel_bias, net.weights, net.bias]
     adam = _Adam(dense)
     steps = max(schedule.least_steps, schedule.epochs * len(labels) // schedule.batch_size)
@@ -136,6 +134,15 @@ def train(
     return net
 
 
+def _numbered_words(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text as numbers of rows in a table of words' hashes, built a slice at a time."""
+    documents, tables = [], [np.empty((0, len(WORD_PARTS)), np.uint32)]
+    for words in map(split_words, slices(texts)):
+        documents += np.split(words.codes + sum(map(len, tables)), words.offsets[1:-1])
+        tables.append(_hashes(words.distinct))
+    return documents, np.concatenate(tables)
+
+
 def backpropagate(
     net: ConvNet, rows: np.ndarray, documents: list[np.ndarray], labels: np.ndarray
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -156,13 +163,14 @@ def backpropagate(
 
 
 def _evidence(
-    words: Words, hashes: np.ndarray, labels: np.ndarray, min_documents: int
+    documents: list[np.ndarray], hashes: np.ndarray, labels: np.ndarray, min_documents: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The hashes worth an embedding, and a lower bound on how much each raises the odds of 1."""
-    buckets, bucket_of = np.unique(hashes, return_inverse=True)
-    bucket_of = bucket_of.reshape(hashes.shape)
-    seen = np.zeros((2, len(buckets)))
-    for codes, label in zip(np.split(words.codes, words.offsets[1:-1]), labels):
+    ordered = np.sort(hashes, axis=None)
+    buckets = np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
+    bucket_of = buckets.searchsorted(hashes)
+    seen = np.zeros((2, len(buckets)), np.float32)
+    for codes, label in zip(documents, labels):
         seen[int(label), bucket_of[codes]] += 1
     clean, marked = seen + 0.5
     prior = np.log((seen[1].sum() + 1) / (seen[0].sum() + 1))
