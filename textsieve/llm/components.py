@@ -1,28 +1,45 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textsieve.llm.batches import map_batches
 from textsieve.runtime import materialize
 
+# A contracted graph of this many edges takes a few megabytes, and is finished by one task.
+SMALL_GRAPH_EDGES = 100_000
+
+
+def least_reachable(n_nodes: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Union-find in numpy: for each numbered node, the least that batches of links tie it to."""
+    root = np.arange(n_nodes)
+    for a, b in links:
+        while (apart := root[a] != root[b]).any():
+            a, b = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, jumped := root[root]):
+                root = jumped
+    return root
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Label each ``node`` that a link ``a``, ``b`` ties to another with one of its ``component``.
 
     In each step every node merges into the neighbour, or itself, with the least hash. That leaves
     a constant share of the nodes whatever the graph's shape, so a chain takes logarithmically many
     steps. Neighbourhoods are only ever aggregated, never gathered, and each step is checkpointed.
+    The steps go on until at most ``small_graph`` edges are left.
     """
-    edges = materialize(links.select("a", "b").where("a != b"))
-    labels = edges.selectExpr("a AS node", "a AS component").limit(0)
-    steps = []
-    while not edges.isEmpty():
-        salt = F.lit(len(steps))
+    edges, steps = materialize(links.select("a", "b").where("a != b")), []
+    while not steps or edges.count() > small_graph:
         ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
         neighbours = ends.selectExpr("node", "explode(array(a, b)) AS near")
-        least = F.min_by("near", F.xxhash64("near", salt)).alias("component")
-        merged = materialize(neighbours.groupBy("node").agg(least))
-        steps.append(merged)
+        least = F.min_by("near", F.xxhash64("near", F.lit(len(steps)))).alias("component")
+        steps.append(merged := materialize(neighbours.groupBy("node").agg(least)))
         edges = materialize(
             edges.join(merged.toDF("a", "new_a"), "a")
             .join(merged.toDF("b", "new_b"), "b")
@@ -30,13 +47,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
+    labels = map_batches(edges.coalesce(1), _label_small_graph, "node long, component long")
     for merged in reversed(steps):
-        labels = _follow(merged, labels)
+        labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
+            "node", "coalesce(final, component) AS component"
+        )
     return labels
 
 
-def _follow(merged: DataFrame, later: DataFrame) -> DataFrame:
-    """Relabel one step's nodes by what became of the nodes that they merged into."""
-    return merged.join(later.toDF("component", "final"), "component", "left").selectExpr(
-        "node", "coalesce(final, component) AS component"
-    )
+def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+    if edges := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
+        nodes, numbered = np.unique(np.hstack(edges), return_inverse=True)
+        yield nodes, nodes[least_reachable(len(nodes), [numbered.reshape(2, -1)])]

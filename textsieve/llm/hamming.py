@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from textsieve.llm.components import least_reachable
+
 PAIRS_AT_ONCE = 1 << 18
 
 
@@ -80,13 +82,7 @@ def spanning_links(
 ) -> tuple[np.ndarray, np.ndarray]:
     """At most one link per value, which together connect what all close pairs in the runs would."""
     distinct, node = np.unique(values, return_inverse=True)
-    root = np.arange(len(distinct))
-    for a, b in close_pairs(build_tries(values, starts), budget):
-        a, b = node[a], node[b]
-        while (apart := root[a] != root[b]).any():
-            a, b = root[a[apart]], root[b[apart]]
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
+    pairs = close_pairs(build_tries(values, starts), budget)
+    root = least_reachable(len(distinct), ((node[a], node[b]) for a, b in pairs))
     linked = root != np.arange(len(distinct))
     return distinct[linked], distinct[root[linked]]

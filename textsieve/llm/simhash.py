@@ -66,8 +66,10 @@ def close_links(
     """
     largest = max(cell_rows, 1 << max_distance)
     uncut = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("fixed"))
-    blocks = _blocks(F.lit(-1).cast("long"), max_distance + 1)
-    cells, ready = _cut(uncut.withColumn("blocks", blocks)), []
+    # Catalyst does not fold the constant, and would work the first blocks out for every row.
+    all_bits = fingerprints.sparkSession.range(-1, 0, numPartitions=1)
+    (blocks,) = all_bits.select(_blocks(F.col("id"), max_distance + 1)).first()
+    cells, ready = _cut(uncut.withColumn("blocks", F.lit(np.array(blocks, np.int64)))), []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         crowded = materialize(
