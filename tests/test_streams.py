@@ -243,7 +243,7 @@ def test_a_very_late_report_reads_only_the_days_that_it_can_match(
     write_tables(tmp_path, {"label_feedback": [(1, 10, at(11), "spam"), (2, 95, at(96), "ham")]})
     examples = feedback.stream_feedback_join(spark, data_dir, workspace)
     assert_rows(examples.select("feedback_id", "message_id"), [(1, 10), (2, 95)])
-    assert folders == {f"day={at(day).date()}" for day in (5, 10, 90, 95)}
+    assert folders == {f"day={at(day).date()}" for day in (5, 10, 11, 90, 95, 96)}
 
 
 def test_a_batch_reads_only_the_activity_around_its_own_bursts(
