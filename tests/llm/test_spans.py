@@ -116,6 +116,7 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
         "order 415-555-0134 shipped": "order 415-555-0134 shipped",
         "mail jane [at] example [dot] com.": "mail [EMAIL].",
         "card 4111 1111 1111 1111 12/29": "card [CARD] 12/29",
+        "192.0.2.17 4111111111111111": "[IP] [CARD]",
         "host 192[.]0[.]2[.]7, or 192.0.2.8": "host [IP], or [IP]",
         "+1 (415) 555-0134 and x@example.org": "[PHONE] and [EMAIL]",
         "on 2024-03-15 at 10:30:15, from 1990-2005": "on 2024-03-15 at 10:30:15, from 1990-2005",

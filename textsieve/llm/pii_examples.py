@@ -63,7 +63,9 @@ def _example(draw: random.Random) -> tuple[str, list[dict]]:
     before += announcement + " " * bool(announcement)
     after = _fill(draw.choice(["", ".", " W W.", ", W", "\nW"]), draw)
     if kind == "card" and draw.random() < 0.3:
-        after = _fill(" M/89", draw)
+        after = _fill(draw.choice([" M/89", " 899", " Y"]), draw)
+    if kind == "card" and draw.random() < 0.25:
+        before += _fill(draw.choice(["8.89 ", "899 ", "Y-M-M "]), draw)
     span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
     return before + value + after, [span] if kind else []
 
