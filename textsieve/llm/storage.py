@@ -16,6 +16,9 @@ from textsieve.runtime import shared_folder
 
 BUFFER_BYTES = 1 << 20
 
+# Beyond this many tasks, each takes more files or blocks, one after another.
+MOST_TASKS = 50_000
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused folder under ``spark.checkpoint.dir``."""
@@ -37,7 +40,7 @@ def commit(files: DataFrame, path: str) -> DataFrame:
 
 def spread_over_tasks(work: DataFrame, *order: str, rows_per_task: int = 1) -> DataFrame:
     """Deal out stored rows that are small themselves but each stand for much reading."""
-    tasks = -(-work.count() // rows_per_task)
+    tasks = min(-(-work.count() // rows_per_task), MOST_TASKS)
     return work.repartitionByRange(max(tasks, 1), *order).sortWithinPartitions(*order)
 
 
