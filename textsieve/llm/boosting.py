@@ -38,7 +38,7 @@ class BoostedTrees:
 def fit_boosted_trees(
     features: np.ndarray,
     labels: np.ndarray,
-    rounds: int = 40,
+    n_trees: int = 40,
     depth: int = 4,
     learning_rate: float = 0.35,
     ridge: float = 1.0,
@@ -62,7 +62,7 @@ def fit_boosted_trees(
         sides = (grow(side, gradient, hessian, levels - 1) for side in (rows[left], rows[~left]))
         return Split(*best, *sides)
 
-    for _ in range(rounds):
+    for _ in range(n_trees):
         p = _logistic(margin)
         trees.append(grow(np.arange(len(labels)), p - labels, p * (1 - p), depth))
         margin += _evaluate(trees[-1], features)
