@@ -99,7 +99,8 @@ class ConvNet:
         return sum(shifted, self.kernel_bias[:, None])
 
     def probability(self, pooled: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(0.5 * (pooled @ self.weights + self.bias).astype(np.float64))
+        # In single precision, the sum would depend on a text's place among the others.
+        return 0.5 + 0.5 * np.tanh(0.5 * (pooled.astype(np.float64) @ self.weights + self.bias))
 
 
 def train(
