@@ -54,6 +54,8 @@ def with_computed(
             for part in slices(batch):
                 columns = [_typed(values, f.type) for values, f in zip(compute(part), fields)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+                # A worker lives on beside the executor's heap, and Arrow would keep its peak.
+                pa.default_memory_pool().release_unused()
 
     # Catalyst would copy a deterministic function into each later filter and run it twice.
     function = F.arrow_udf(over_batches, schema).asNondeterministic()
@@ -79,6 +81,7 @@ def map_batches(
         for columns in transform(batches):
             if typed := [_typed(values, field.type) for values, field in zip(columns, fields)]:
                 yield pa.RecordBatch.from_arrays(typed, schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(over_partition, schema)
 
@@ -119,7 +122,9 @@ def slice_bounds(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[in
     return zip(firsts.tolist(), np.diff(firsts, append=len(values)).tolist())
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
+def slices(values: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
+    if isinstance(values, pa.ChunkedArray):
+        return (part for chunk in values.chunks for part in slices(chunk))
     return (values.slice(first, count) for first, count in slice_bounds(values))
 
 

@@ -104,7 +104,7 @@ class ConvNet:
 
 
 def train(
-    texts: pa.Array,
+    texts: pa.Array | pa.ChunkedArray,
     labels: Sequence[int],
     architecture: Architecture = Architecture(),
     schedule: Schedule = Schedule(),
@@ -135,12 +135,13 @@ def train(
     return net
 
 
-def _numbered_words(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def _numbered_words(texts: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
     """Each text as numbers of rows in a table of words' hashes, built a slice at a time."""
     documents, tables = [], [np.empty((0, len(WORD_PARTS)), np.uint32)]
     for words in map(split_words, slices(texts)):
         documents += np.split(words.codes + sum(map(len, tables)), words.offsets[1:-1])
         tables.append(_hashes(words.distinct))
+        pa.default_memory_pool().release_unused()
     return documents, np.concatenate(tables)
 
 

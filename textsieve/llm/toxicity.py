@@ -68,8 +68,8 @@ def fit_classifier(
     draws, lengths = sizes.reshape(-1, 2).T
     if len(beyond := draws[np.cumsum(lengths) > max_bytes]):
         candidates = candidates.where(F.col("draw") < int(beyond[0]))
-    sample = candidates.toArrow().sort_by("draw")
-    model = convnet.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    sample = candidates.orderBy("draw").toArrow()
+    model = convnet.train(sample["text"], sample["label"].to_numpy())
     return Fitted(model, known.join(F.broadcast(candidates.select("doc_id")), "doc_id", "anti"))
 
 
