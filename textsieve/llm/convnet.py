@@ -31,7 +31,7 @@ class Schedule:
     """How to train. A small sample gets more epochs, until it has had ``least_steps``."""
 
     epochs: int = 3
-    least_steps: int = 400
+    least_steps: int = 800
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 1.0
