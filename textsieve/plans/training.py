@@ -67,33 +67,36 @@ def _evaluate(
 
     The model also becomes a version, which can then challenge the live one.
     """
-    scored = predict_with_scores(model, held_out)
-    scores = materialize(scored.select("label", "prediction", "margin", "spam_score"))
-    samples = messages_from_values(workspace.spark, SAMPLE_MESSAGES).coalesce(1)
-    reports = {
-        "confusion_counts": evaluation.confusion_counts(scores),
-        "sample_predictions": classify_messages(model, samples),
-        **others,
-    }
-    registry = ModelRegistry(workspace)
-
-    def write_metrics() -> DataFrame:
-        outcomes, trained = evaluation.outcome_counts(scores).first(), model.training_rows
-        sizes = {"corpus_rows": trained + sum(outcomes), "train_rows": trained, **outcomes.asDict()}
-        counts = (F.lit(n).cast("long").alias(name) for name, n in sizes.items())
-        figures = evaluation.holdout_auc(scores).select(*counts, "auc", "auc_raw")
-        return workspace.write("metrics", evaluation.with_ratios(figures))
-
-    figures, version, _ = side_by_side(
-        workspace.spark,
-        write_metrics,
+    spark, registry = workspace.spark, ModelRegistry(workspace)
+    samples = messages_from_values(spark, SAMPLE_MESSAGES).coalesce(1)
+    figures, version, *_ = side_by_side(
+        spark,
+        lambda: _measure(model, held_out, workspace),
         lambda: registry.register_trained(model, "sources"),
-        lambda: workspace.write_all(reports),
+        lambda: workspace.write("sample_predictions", classify_messages(model, samples)),
+        lambda: workspace.write_all(others),
     )
     holdout_table(registry).upsert(figures.withColumn("model_version", F.lit(version)))
     return figures
 
 
+def _measure(model: SpamModel, held_out: DataFrame, workspace: Workspace) -> DataFrame:
+    """Score the held-out texts once, and write their ``confusion_counts`` and ``metrics``."""
+    scored = predict_with_scores(model, held_out)
+    scores = materialize(scored.select("label", "prediction", "margin", "spam_score"))
+    areas, outcomes, _ = side_by_side(
+        workspace.spark,
+        lambda: evaluation.holdout_auc(scores),
+        evaluation.outcome_counts(scores).first,
+        lambda: workspace.write("confusion_counts", evaluation.confusion_counts(scores)),
+    )
+    trained = model.training_rows
+    sizes = {"corpus_rows": trained + sum(outcomes), "train_rows": trained, **outcomes.asDict()}
+    counts = (F.lit(n).cast("long").alias(name) for name, n in sizes.items())
+    figures = evaluation.with_ratios(areas.select(*counts, "auc", "auc_raw"))
+    return workspace.write("metrics", figures)
+
+
 def train_from_sources(
     spark: SparkSession,
     specs: Sequence[SourceSpec],
