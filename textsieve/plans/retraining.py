@@ -12,7 +12,7 @@ from textsieve.functions.periods import utc_week
 from textsieve.operators import contributions as vetting
 from textsieve.operators.classifier import SpamModel, prepare_messages, train_before_and_after
 from textsieve.operators.cleaning import clean_corpus, clean_rows, dedup_text
-from textsieve.operators.evaluation import paired_comparison
+from textsieve.operators.evaluation import holdout_figures, paired_comparison
 from textsieve.operators.experiments import WeeklyReplay
 from textsieve.operators.profiling import content_digest, corpus_labels
 from textsieve.operators.sampling import train_test_split
@@ -21,7 +21,7 @@ from textsieve.plans.versions import (
     OUTCOME_COLUMNS,
     challenge,
     count_correct,
-    record_holdout,
+    holdout_table,
     train_version,
 )
 from textsieve.runtime import local_frame, side_by_side, spread
@@ -87,18 +87,30 @@ def register_old_and_new(
 
 def _retrain(merged: DataFrame, added: str, workspace: Workspace) -> DataFrame:
     """Store and compare the model of a stored, merged corpus and that of its earlier part."""
+    registry = ModelRegistry(workspace)
     training, held_out = train_test_split(merged)
-    (old, new), (old_size, new_size) = side_by_side(
+    old, new = train_before_and_after(training)
+
+    def register() -> list[int]:
+        old_version = registry.version_of(old) or registry.register_trained(old, "sources")
+        return [old_version, registry.register_trained(new, added)]
+
+    # The models are tested while they are being saved, so by their places and not their versions.
+    figures, versions, sizes = side_by_side(
         workspace.spark,
-        lambda: train_before_and_after(training),
+        lambda: holdout_figures(dict(enumerate([old, new])), held_out),
+        register,
         merged.agg(F.count("previous_label"), F.count("label")).first,
     )
-    registry = ModelRegistry(workspace)
-    old_version = registry.version_of(old) or registry.register_trained(old, "sources")
-    new_version = registry.register_trained(new, added)
-    size = F.expr(f"IF(model_version = {old_version}, {old_size}L, {new_size}L)")
-    figures = record_holdout(registry, {old_version: old, new_version: new}, held_out, size)
-    return figures.select("model_version", "corpus_rows", "train_rows", *CELLS)
+    place = F.col("model_version")
+    numbered = figures.where(place < len(set(versions))).withColumns(
+        {
+            "model_version": F.lit(versions)[place],
+            "corpus_rows": F.lit(list(sizes))[place].cast("long"),
+        }
+    )
+    recorded = holdout_table(registry).upsert(numbered)
+    return recorded.select("model_version", "corpus_rows", "train_rows", *CELLS)
 
 
 def retrain_with_contributions(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.operators.classifier import SpamModel, train_classifier
@@ -28,16 +28,13 @@ def holdout_table(registry: ModelRegistry) -> UpsertTable:
 
 
 def record_holdout(
-    registry: ModelRegistry,
-    models: Mapping[int, SpamModel],
-    held_out: DataFrame,
-    corpus_rows: Column | None = None,
+    registry: ModelRegistry, models: Mapping[int, SpamModel], held_out: DataFrame
 ) -> DataFrame:
     """Test versions on the same texts, and store and return their figures.
 
-    A version's ``corpus_rows`` are by default its training texts and these.
+    A version's ``corpus_rows`` are its training texts and these.
     """
-    size = F.expr("train_rows + tn + fp + fn + tp") if corpus_rows is None else corpus_rows
+    size = F.expr("train_rows + tn + fp + fn + tp")
     figures = holdout_figures(models, held_out).withColumn("corpus_rows", size)
     return holdout_table(registry).upsert(figures)
 
