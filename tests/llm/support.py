@@ -4,6 +4,7 @@ import os
 import random
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.support import rows
 from textsieve.runtime import local_frame
@@ -29,6 +30,7 @@ CLASHING_NAMES = [
     *("ids", "decoded", "fingerprint", "score", "spans", "notices", "n_words", "label", "key"),
     *("id", "text_hash", "stratum", "rejected", "start", "c", "x", "payload", "archive"),
     *("_computed", "_key", "_row", "_spans", "_candidates", "_salt", "a.b"),
+    *("piece", "length", "offset", "sequence_id", "tree", "digest", "position", "leaf", "copy"),
 ]
 
 
@@ -36,6 +38,13 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def library_ids(path):
+    """A function that gives a text's ids straight from the tokenizers library."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def n_chars(text):
     return None if text is None else len(text)
 

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import itertools
+import json
+import shutil
 import zlib
 from pathlib import Path
 
@@ -12,16 +14,24 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_DOCUMENTS, documents, sample_documents, tokenizer_file, write_data
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    documents,
+    library_ids,
+    sample_documents,
+    tokenizer_file,
+    write_data,
+)
 from tests.support import assert_rows, rows
-from textsieve.llm import bpe, queries, rans, token_files
+from textsieve.llm import bpe, encoders, queries, rans, token_files
 from textsieve.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
+WORD_TOKENIZER = tokenizer_file("word_bpe_49k.json")
 AWKWARD = [*" \n\t\r\x0b\x1c\x85  　aAzé日😀1٣'st.,_@[`{", "  ", "'ll", "<|endoftext|>"]
+AWKWARD += [*"\u0301\u0338=İΣJ\u030c"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), max_size=8)
 
 
@@ -39,12 +49,6 @@ def encode_ordinary():
     return library_bpe(read_ranks(RANKS)).encode_ordinary
 
 
-def library_ids(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
 @pytest.fixture(scope="module")
 def tokenise():
     return library_ids(TOKENIZER)
@@ -56,10 +60,32 @@ def test_cutting_into_chunks_changes_no_token(encode_ordinary, tokenise, texts):
     array = pa.array(["not this one", *texts], pa.string())[1:]
     codec = bpe.load_codec(Path(RANKS).read_bytes())
     assert codec.encode(array).to_pylist() == list(map(encode_ordinary, texts))
-    encoder = token_files.load_encoder(Path(TOKENIZER).read_text(encoding="utf-8"))
+    encoder = encoders.load_encoder(Path(TOKENIZER).read_text(encoding="utf-8"))
     assert encoder(array).to_pylist() == list(map(tokenise, texts))
 
 
+@pytest.fixture(scope="module")
+def tokenise_words():
+    return library_ids(WORD_TOKENIZER)
+
+
+@settings(max_examples=200, deadline=None)
+@given(TEXTS)
+def test_encoding_many_words_in_one_call_changes_no_token(tokenise_words, texts):
+    encoder = encoders.load_encoder(Path(WORD_TOKENIZER).read_text(encoding="utf-8"))
+    array = pa.array(["not this one", *texts], pa.string())[1:]
+    assert encoder(array).to_pylist() == list(map(tokenise_words, texts))
+
+
+def test_a_tokenizer_of_an_unknown_kind_gets_whole_texts(tmp_path):
+    definition = json.loads(Path(TOKENIZER).read_text(encoding="utf-8"))
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    (path := tmp_path / "other.json").write_text(json.dumps(definition))
+    texts = ["", "one,two.three", "".join(AWKWARD)]
+    encoded = encoders.load_encoder(path.read_text())(pa.array(texts))
+    assert encoded.to_pylist() == list(map(library_ids(str(path)), texts))
+
+
 @settings(max_examples=100, deadline=None)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=20),
@@ -142,3 +168,21 @@ def test_many_blocks_decode_apart_and_damage_is_noticed(spark, sample_dir, tmp_p
     path.write_bytes(content)
     with pytest.raises(Exception, match="checksum"):
         token_files.read_token_files(spark, folder).collect()
+
+
+def test_different_texts_under_one_id_have_one_order_and_a_copied_folder_reads_itself(
+    spark, tmp_path, tokenise
+):
+    def written(pairs, name):
+        token_files.write_token_files(documents(spark, pairs), str(tmp_path / name), TOKENIZER, 0)
+        return rows(token_files.read_token_files(spark, str(tmp_path / name)))
+
+    pairs = [(6, f"text {n} under one id") for n in range(9)]
+    stored = written(pairs, "first")
+    assert written(pairs[::-1], "second") == stored
+    assert sorted(row[3] for row in stored) == sorted([*tokenise(text), 0] for _, text in pairs)
+
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    for original in (tmp_path / "first").glob("*.rans"):
+        original.write_bytes(b"")
+    assert rows(token_files.read_token_files(spark, str(tmp_path / "copy"))) == stored

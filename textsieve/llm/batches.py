@@ -1,20 +1,18 @@
 """Running numpy and Arrow code over a column, a few megabytes at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from textsieve.llm.rows import unused_name
+from textsieve.llm.storage import ship_package
 
 # What a task works on at once. Temporary arrays come to some tens of times as much.
 SLICE_BYTES = 4 << 20
@@ -27,14 +25,6 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def _share_package(context: SparkContext) -> None:
-    """Let Python workers import a checkout of this package that is not installed."""
-    root = str(Path(__file__).resolve().parents[2])
-    known = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if root not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
-
-
 def with_computed(
     df: DataFrame,
     source: Column,
@@ -46,7 +36,7 @@ def with_computed(
     ``source`` is a string or array column without nulls, and the only one that Python receives.
     ``compute`` returns one sequence per new column. A column of the same name is replaced.
     """
-    _share_package(df.sparkSession.sparkContext)
+    ship_package(df.sparkSession)
     fields = list(arrow_schema(schema))
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -74,7 +64,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` for a ``transform`` that yields one sequence per column of ``schema``."""
-    _share_package(df.sparkSession.sparkContext)
+    ship_package(df.sparkSession)
     fields = arrow_schema(schema)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,11 +5,18 @@ that runs twice therefore does no harm, and the table that Spark commits says wh
 """
 
 import io
+import itertools
+import threading
 import uuid
+import zipfile
 import zlib
+from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.runtime import shared_folder
@@ -18,6 +25,10 @@ BUFFER_BYTES = 1 << 20
 
 # Beyond this many tasks, each takes more files or blocks, one after another.
 MOST_TASKS = 50_000
+PARTITION_SHIFT = 24
+
+PACKAGE = Path(__file__).resolve().parents[1]
+_SHIPPING = threading.Lock()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,6 +55,11 @@ def spread_over_tasks(work: DataFrame, *order: str, rows_per_task: int = 1) -> D
     return work.repartitionByRange(max(tasks, 1), *order).sortWithinPartitions(*order)
 
 
+def task_numbers() -> Iterator[int]:
+    """Numbers for what a task writes, which ascend from each partition to the next."""
+    return itertools.count(TaskContext.get().partitionId() << PARTITION_SHIFT)
+
+
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if uri.startswith(("file:", "/")):
         return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
@@ -80,3 +96,26 @@ class NewFile:
         self._stream.close()
         self._file_system.move(self._hidden, f"{self._parent}/{name}")
         return f"{self.folder}/{name}"
+
+
+def write_parquet_file(table: pa.Table, folder: str, stem: str, **options) -> str:
+    """Write a table of bounded size as one new file, and return its name within ``folder``."""
+    content, file = pa.BufferOutputStream(), NewFile(folder)
+    pq.write_table(table, content, compression="zstd", **options)
+    file.write(content.getvalue())
+    file.publish(name := f"{stem}-{file.checksum:08x}.parquet")
+    return name
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, unless it came in an archive or was sent before."""
+    context, name = spark.sparkContext, f"{PACKAGE.name}.zip"
+    with _SHIPPING:
+        if not PACKAGE.is_dir() or any(sent.endswith(f"/{name}") for sent in context.listFiles):
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w", strict_timestamps=False) as archive:
+            for module in PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(PACKAGE.parent))
+        file = NewFile(qualified(spark, new_folder(spark, "code")))
+        file.write(content.getvalue())
+        context.addPyFile(file.publish(name))

@@ -6,30 +6,24 @@ other is a block of whole documents, which decodes by itself: ``BLOCK_HEAD``, th
 ids, null flags and token counts, the lanes' starting states and the coded words.
 
 The table ``_checkpoints`` beside the files says where each block lies and how many tokens precede
-it in the corpus, so any number of tasks can decode at once, or start anywhere.
+it in the corpus, so any number of tasks can decode at once, or start anywhere. It names the files
+relative to their folder, which can therefore be copied or moved.
 """
 
 import itertools
-import json
-import os
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from textsieve.llm import rans, storage
-from textsieve.llm.batches import as_lists, from_raw_bytes, map_batches, offsets_of, slice_bounds
-from textsieve.llm.chunks import ChunkEncoder
+from textsieve.llm.batches import as_lists, from_raw_bytes, map_batches, offsets_of
+from textsieve.llm.encoders import Documents, gather, load_encoder, packed_ids, tokenise
 from textsieve.llm.rows import text_or_empty
 from textsieve.operators.ordered import running_totals
 
@@ -41,63 +35,8 @@ BLOCK_HEAD = struct.Struct("<IIQI")
 FILE_TOKENS = 1 << 24
 BLOCK_TOKENS = 1 << 20
 BLOCKS_PER_TASK = 16
-PARTITION_SHIFT = 24
-CHUNKS_PER_CALL = 256
 
-WRITTEN_SCHEMA = "block_no long, path string, offset long, n_documents long, n_tokens long"
-
-Encoder = Callable[[pa.Array], pa.ListArray]
-
-
-class Documents(NamedTuple):
-    """Consecutive documents: their nullable ids, their token counts and all their tokens."""
-
-    doc_ids: pa.Array
-    lengths: np.ndarray
-    ids: np.ndarray
-
-
-@lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Encoder:
-    """A function from texts to ids, built once in each Python worker from a tokenizer's JSON."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    if not _splits_like_gpt2(json.loads(definition)):
-        return lambda texts: pa.array(
-            [encode([text])[0].ids for text in texts.to_pylist()], pa.list_(pa.int32())
-        )
-
-    # Such a tokenizer writes one character for each byte, so lengths tell where a chunk ends.
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode_chunks(chunks: list[str]) -> pa.ListArray:
-        calls = (chunks[i : i + CHUNKS_PER_CALL] for i in range(0, len(chunks), CHUNKS_PER_CALL))
-        encodings = (encode([call], is_pretokenized=True)[0] for call in calls)
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in encodings])
-        chunk_ends = offsets_of([len(chunk.encode()) for chunk in chunks])
-        return as_lists(ids, offsets_of(token_bytes[ids]).searchsorted(chunk_ends))
-
-    return ChunkEncoder(encode_chunks)
-
-
-def _splits_like_gpt2(definition: dict) -> bool:
-    split, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    return (
-        split.get("type") == "ByteLevel"
-        and split.get("use_regex", True)
-        and not split.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
-        and all(token["special"] for token in definition.get("added_tokens", []))
-        and all(character in model["vocab"] for character in ByteLevel.alphabet())
-    )
+WRITTEN_SCHEMA = "block_no long, file string, offset long, n_documents long, n_tokens long"
 
 
 def write_token_files(
@@ -127,39 +66,18 @@ def write_token_files(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
-        tokenised = _tokenise(batches, load_encoder(definition), end_id)
-        numbers = itertools.count(TaskContext.get().partitionId() << PARTITION_SHIFT)
-        for documents in _gather(tokenised, file_tokens):
+        tokenised = tokenise(batches, load_encoder(definition), end_id)
+        numbers = storage.task_numbers()
+        for documents in gather(tokenised, file_tokens):
             yield zip(*_write_file(folder, documents, block_tokens, numbers))
 
     blocks = map_batches(in_order, write, WRITTEN_SCHEMA)
     checkpoints = running_totals(blocks, [], "block_no", ["n_tokens"]).selectExpr(
-        "n_tokens_through - n_tokens AS start", "n_tokens", "n_documents", "path", "offset"
+        "n_tokens_through - n_tokens AS start", "n_tokens", "n_documents", "file", "offset"
     )
     return storage.commit(checkpoints, f"{folder}/_checkpoints")
 
 
-def _tokenise(
-    batches: Iterator[pa.RecordBatch], encode: Encoder, end_id: int
-) -> Iterator[Documents]:
-    for batch in batches:
-        for first, count in slice_bounds(batch["text"]):
-            lists = encode(batch["text"].slice(first, count))
-            lengths = lists.value_lengths().to_numpy()
-            ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), end_id)
-            yield Documents(batch["doc_id"].slice(first, count), lengths + 1, ids)
-
-
-def _gather(parts: Iterator[Documents], tokens: int) -> Iterator[Documents]:
-    for first in parts:
-        held, size = [first], len(first.ids)
-        while size < tokens and (part := next(parts, None)):
-            held.append(part)
-            size += len(part.ids)
-        doc_ids, lengths, ids = zip(*held)
-        yield Documents(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids))
-
-
 def _write_file(
     folder: str, documents: Documents, block_tokens: int, numbers: Iterator[int]
 ) -> list[tuple]:
@@ -179,8 +97,8 @@ def _write_file(
     for block in blocks:
         entries.append((next(numbers), file.size, len(block.lengths), len(block.ids)))
         file.write(_frame(pack_block(block, table)))
-    path = file.publish(f"tokens-{entries[0][0]:014x}-{file.checksum:08x}.rans")
-    return [(number, path, *rest) for number, *rest in entries]
+    file.publish(name := f"tokens-{entries[0][0]:014x}-{file.checksum:08x}.rans")
+    return [(number, name, *rest) for number, *rest in entries]
 
 
 def _frame(content: bytes) -> bytes:
@@ -195,13 +113,9 @@ def _read_frame(file: pa.NativeFile, offset: int) -> bytes:
     return content
 
 
-def _packed_ids(ids: np.ndarray) -> np.ndarray:
-    return ids.astype("<i4", copy=False).view(np.uint8)
-
-
 def pack_block(block: Documents, table: rans.FrequencyTable) -> bytes:
     states, words = rans.encode(block.ids, table)
-    checksum = zlib.crc32(_packed_ids(block.ids))
+    checksum = zlib.crc32(packed_ids(block.ids))
     arrays = (
         block.doc_ids.fill_null(0).to_numpy().astype("<i8"),
         block.doc_ids.is_null().to_numpy(zero_copy_only=False),
@@ -221,7 +135,7 @@ def unpack_block(content: bytes, table: rans.FrequencyTable) -> Documents:
         offset += arrays[-1].nbytes
     doc_ids, is_null, lengths, states, words = arrays
     ids = rans.decode(states, words, int(lengths.sum()), table)
-    if zlib.crc32(_packed_ids(ids)) != checksum:
+    if zlib.crc32(packed_ids(ids)) != checksum:
         raise ValueError("The decoded ids of a block fail their checksum")
     return Documents(pa.array(doc_ids, mask=is_null), lengths, ids)
 
@@ -232,19 +146,20 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     With ``packed``, the ids are little-endian 32-bit integers in a binary column, as a data loader
     wants them. A damaged file fails the job.
     """
+    folder = storage.qualified(spark, folder)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         checkpoints = (row for batch in batches for row in batch.to_pylist())
-        for path, blocks in itertools.groupby(checkpoints, lambda row: row["path"]):
-            for start, block in _read_blocks(path, blocks):
+        for name, blocks in itertools.groupby(checkpoints, lambda row: row["file"]):
+            for start, block in _read_blocks(f"{folder}/{name}", blocks):
                 offsets = offsets_of(block.lengths)
                 if packed:
-                    ids = from_raw_bytes(_packed_ids(block.ids), offsets * 4)
+                    ids = from_raw_bytes(packed_ids(block.ids), offsets * 4)
                 else:
                     ids = as_lists(block.ids, offsets)
                 yield block.doc_ids, start + offsets[:-1], block.lengths, ids
 
-    checkpoints = spark.read.parquet(f"{folder}/_checkpoints").select("path", "offset", "start")
+    checkpoints = spark.read.parquet(f"{folder}/_checkpoints").select("file", "offset", "start")
     tasks = storage.spread_over_tasks(checkpoints, "start", rows_per_task=BLOCKS_PER_TASK)
     ids_type = "binary" if packed else "array<int>"
     return map_batches(tasks, decode, f"doc_id long, start long, n_tokens long, ids {ids_type}")
