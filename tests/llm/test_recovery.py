@@ -44,6 +44,7 @@ def dying_once(map_in_arrow, deaths):
     [
         queries.archive_pages,
         queries.pack_token_ids,
+        queries.pack_sequences,
         queries.group_near_duplicates,
         queries.flag_benchmark_leaks,
     ],

@@ -1,7 +1,7 @@
 """Each operator applied to its whole table in ``data_dir``, with production settings.
 
 The results are compact reports: counts and digests stand for the texts, spans and files that the
-operators produce. Every input row has one output row, also if it is repeated or holds nulls.
+operators produce. Every input row is reported on, also if it is repeated or holds nulls.
 """
 
 import os
@@ -13,6 +13,7 @@ from textsieve.llm import (
     bpe,
     decontamination,
     licenses,
+    packing,
     pii,
     quality,
     secret_scan,
@@ -28,6 +29,7 @@ from textsieve.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 
 
@@ -155,3 +157,16 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the passwords, keys and tokens in every document."""
     found = secret_scan.with_secrets(read(spark, data_dir, "documents"))
     return _span_report(found, [rule.kind for rule in secret_scan.RULES if rule.base])
+
+
+def pack_sequences(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into training sequences, and list the pieces that those hold."""
+    folder = folder or storage.new_folder(spark, "pieces")
+    tokenizer = tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir)
+    docs = read(spark, data_dir, "documents")
+    sequences = packing.pack_documents(docs, folder, tokenizer, END_OF_DOCUMENT)
+    return packing.unpack_sequences(sequences).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
+    )
