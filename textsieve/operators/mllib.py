@@ -1,7 +1,13 @@
 """Exchanging models with stock MLlib pipelines."""
 
+import itertools
+import string
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml import PipelineModel
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import (
     ElementwiseProduct,
@@ -17,9 +23,9 @@ from pyspark.sql import SparkSession
 
 from textsieve.functions.labels import CLASSES
 from textsieve.functions.text import SYMBOLS
-from textsieve.operators.classifier import SpamModel
+from textsieve.operators.classifier import SpamModel, predict, prepare_messages
 from textsieve.operators.features import Featurizer
-from textsieve.runtime import columnar_frame
+from textsieve.runtime import columnar_frame, local_frame
 from textsieve.sources.folders import exists
 
 STOCK_STAGES = (Tokenizer, StopWordsRemover, HashingTF, IDFModel, NaiveBayesModel)
@@ -33,23 +39,88 @@ NORMALIZING_SQL = rf"""
 """
 
 
+class UnsupportedPipelineError(ValueError):
+    """A pipeline is missing, or would not score as it does if it were adopted."""
+
+
 def load_mllib(spark: SparkSession, path: str) -> SpamModel:
-    """:func:`from_mllib` for the pipeline saved at ``path``."""
+    """:func:`from_mllib` for the pipeline saved at ``path``, tried against it on a few texts.
+
+    The trial catches what no parameter shows, such as the hash function of an old Spark version.
+    """
     if not exists(spark, f"{path}/metadata") or not exists(spark, f"{path}/stages"):
-        raise ValueError(f"There is no saved MLlib pipeline at {path}")
-    return from_mllib(PipelineModel.load(path))
+        raise UnsupportedPipelineError(f"There is no saved MLlib pipeline at {path}")
+    try:
+        fitted = PipelineModel.load(path)
+    except (Py4JJavaError, PySparkException) as error:
+        raise UnsupportedPipelineError(f"{path} is not a whole, fitted MLlib pipeline") from error
+    model = from_mllib(fitted)
+    require_same_scores(spark, fitted, model)
+    return model
+
+
+def require_same_scores(spark: SparkSession, fitted: PipelineModel, model: SpamModel) -> None:
+    """Compare log-odds on words of every length, on the stop words and on odd spacing."""
+    prefixes = itertools.accumulate(string.ascii_lowercase + string.digits)
+    trials = [" ".join(prefixes), " ".join(model.featurizer.stop_words), "", "\ta a\n"]
+    texts = prepare_messages(local_frame(spark, [(text,) for text in trials], "text string"))
+    *featurizers, bayes = fitted.stages
+    scored = predict(model, texts).select("text", "margin")
+    scored = scored.toDF(_read_column(featurizers[0]), "_adopted_margin")
+    featurized = PipelineModel(featurizers).transform(scored)
+    for features, margin in featurized.select(_read_column(bayes), "_adopted_margin").collect():
+        ham, spam = bayes.predictRaw(features)
+        if not np.isclose(margin, spam - ham):
+            raise UnsupportedPipelineError("The pipeline splits or hashes texts in another way")
+
+
+def _read_column(stage: Transformer) -> str | None:
+    """The one column that a stage reads; None if it is set to read none or several."""
+    name = "featuresCol" if stage.hasParam("featuresCol") else "inputCol"
+    return stage.getOrDefault(name) if stage.isDefined(name) else None
+
+
+def _wiring_faults(stages: list[Transformer]) -> Iterator[str]:
+    """The columns must form one chain, from any single text column to the classifier."""
+    if _read_column(stages[0]) is None:
+        yield "Tokenizer reads no column"
+    columns = [_read_column(stages[0])]
+    for writer, reader in itertools.pairwise(stages):
+        written, read = writer.getOutputCol(), _read_column(reader)
+        if written in columns:
+            yield f"{type(writer).__name__} overwrites the column {written!r}"
+        if read != written:
+            names = type(reader).__name__, read, written, type(writer).__name__
+            yield "{} reads {!r} instead of {!r}, which {} writes".format(*names)
+        columns.append(written)
+
+
+def _model_faults(hashing: HashingTF, idf: IDFModel, bayes: NaiveBayesModel) -> Iterator[str]:
+    if hashing.getBinary():
+        yield "HashingTF marks tokens instead of counting them"
+    if (bayes.getModelType(), bayes.numClasses) != ("multinomial", len(CLASSES)):
+        kind = f"{bayes.numClasses}-class {bayes.getModelType()}"
+        yield f"naive Bayes is {kind} instead of two-class multinomial"
+    if bayes.isSet(bayes.thresholds):
+        yield "naive Bayes has class thresholds"
+    if len(set(widths := (hashing.getNumFeatures(), len(idf.idf), bayes.numFeatures))) > 1:
+        yield "HashingTF has {} buckets, IDF {} and naive Bayes {}".format(*widths)
+    if not np.isfinite(bayes.theta.toArray()).all():
+        yield "naive Bayes has infinite weights, as it gets without smoothing"
 
 
 def from_mllib(fitted: PipelineModel) -> SpamModel:
-    """Adopt a fitted Tokenizer, StopWordsRemover, HashingTF, IDF and NaiveBayes pipeline."""
+    """Adopt a fitted Tokenizer, StopWordsRemover, HashingTF, IDF and NaiveBayes pipeline.
+
+    Each stage must read what the one before it writes. A refusal gives all its reasons.
+    """
     if tuple(map(type, fitted.stages)) != STOCK_STAGES:
         expected = ", ".join(stage.__name__ for stage in STOCK_STAGES)
-        raise ValueError(f"Expected exactly the stages {expected}")
+        found = ", ".join(type(stage).__name__ for stage in fitted.stages)
+        raise UnsupportedPipelineError(f"Expected exactly the stages {expected}, not {found}")
     _, remover, hashing, idf, bayes = fitted.stages
-    if hashing.getBinary() or bayes.getModelType() != "multinomial" or bayes.numClasses != 2:
-        raise ValueError("Expected two-class multinomial naive Bayes over token counts")
-    if bayes.isSet(bayes.thresholds):
-        raise ValueError("Expected naive Bayes without class thresholds")
+    if faults := [*_wiring_faults(fitted.stages), *_model_faults(hashing, idf, bayes)]:
+        raise UnsupportedPipelineError(f"The pipeline is built differently: {'; '.join(faults)}")
     stop_words = remover.getStopWords()
     if not remover.getCaseSensitive():
         stop_words = [word.lower() for word in stop_words]
