@@ -3,13 +3,16 @@
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from textsieve import expected_sql
 from textsieve.functions.text import english_stop_words
@@ -83,6 +86,24 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    pass
+
+
+@contextmanager
+def stopped_at(folder: str):
+    """Stop the job when it comes to write a path that contains ``folder``."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer, path, *arguments, **options):
+        if folder in path:
+            raise Stopped
+        write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", write_or_stop), pytest.raises(Stopped):
+        yield
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples in a fixed order, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

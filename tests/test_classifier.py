@@ -124,7 +124,7 @@ def test_metrics_are_those_of_the_stock_evaluators(model, stock, sides):
         evaluator = MulticlassClassificationEvaluator(metricName=name)
         assert value == pytest.approx(evaluator.evaluate(theirs))
     area = BinaryClassificationEvaluator(numBins=0).evaluate(theirs)
-    assert evaluation.holdout_auc(ours).first().auc_raw == pytest.approx(area)
+    assert evaluation.figures_with_raw_auc(model, sides[1])[1] == pytest.approx(area)
 
 
 def test_an_exported_pipeline_scores_raw_texts_alike(spark, model, tmp_path):

@@ -1,13 +1,10 @@
 """What the batch jobs store besides their results, and what a stop and a rerun do to it."""
 
-from contextlib import contextmanager
 from pathlib import Path
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_matches_sql, assert_rows, at, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, rows, stopped_at, write_tables
 from textsieve.jobs import all_jobs
 from textsieve.plans import feedback, ingest, monitoring, retraining, scoring, training
 from textsieve.plans.inputs import LABELLED_SOURCES
@@ -20,24 +17,6 @@ from textsieve.sources.tables import read_table
 JOBS = all_jobs()
 
 
-class Stopped(Exception):
-    pass
-
-
-@contextmanager
-def stopped_at(folder):
-    """Stop the job when it comes to write a path that contains ``folder``."""
-    write = DataFrameWriter.parquet
-
-    def write_or_stop(writer, path, *arguments, **options):
-        if folder in path:
-            raise Stopped
-        write(writer, path, *arguments, **options)
-
-    with patch.object(DataFrameWriter, "parquet", write_or_stop), pytest.raises(Stopped):
-        yield
-
-
 @pytest.mark.parametrize(
     "name, folder, registry, versions",
     [
@@ -55,6 +34,8 @@ def stopped_at(folder):
         ("track_model_versions", "versions/v2", "models", 3),
         ("release_models_and_score", "decisions", "models", 3),
         ("withdraw_contributed_datasets", "versions/v1", "models", 1),
+        ("keep_corpus_provenance", "change=4/corpus", "models", 1),
+        ("evaluate_stored_versions", "versions/v3", "models", 3),
         ("weekly_model_update", "versions/v4", "weekly_models", 7),
     ],
 )

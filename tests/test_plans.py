@@ -9,8 +9,10 @@ import pytest
 from textsieve.jobs import all_jobs
 from textsieve.operators.classifier import classify_messages
 from textsieve.operators.cleaning import merge_into_corpus
+from textsieve.operators.provenance import without_datasets
 from textsieve.plans import inputs
 from textsieve.runtime import spread
+from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -124,3 +126,11 @@ def test_exact_ranks_are_found_range_by_range(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))
     sorted_by_value = re.findall(r"windowspecdefinition\(([^(]*(?:threshold|latency_ms)#)", plan)
     assert sorted_by_value and all("_range#" in window for window in sorted_by_value)
+
+
+def test_a_withdrawal_shuffles_no_text(spark, sample_dir, workspace):
+    contributions = inputs.from_contributions(read_table(spark, sample_dir, "contributions"))
+    corpus = CorpusLedger(workspace).admit("all", contributions)
+    leaving = spark.range(1, 2).toDF("dataset_id")
+    recorded = workspace.read("provenance/change=1/origins")
+    assert shuffled_columns(plan_of(without_datasets(corpus, recorded, leaving, leaving))) == []

@@ -3,12 +3,20 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from textsieve.operators.classifier import train_classifier
 from textsieve.runtime import local_frame, materialize
 from textsieve.sources.catalog import CorpusTable
-from textsieve.sources.models import ModelRegistry, UnknownModelError
+from textsieve.sources.ledger import CorpusLedger
+from textsieve.sources.models import (
+    DamagedModelError,
+    ModelRegistry,
+    UnknownModelError,
+    load_model,
+    save_model,
+)
 from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
 
@@ -96,14 +104,27 @@ def test_publishing_never_drops_a_managed_table(spark, workspace, frame):
 
 
 def test_a_merge_that_fails_leaves_the_corpus_whole(spark, workspace, frame):
-    table = CorpusTable(workspace)
-    table.publish(frame(("a", 0), ("b", 1), schema="text string, label int"))
-    failing = spark.range(9).selectExpr("'a' AS text", "int(raise_error('stop')) AS label")
+    a, b, c = (letter * 11 for letter in "abc")
+    ledger, named = CorpusLedger(workspace), ["'mine' AS origin", "bigint(NULL) AS dataset_id"]
+    ledger.table.publish(frame((a, 0), (b, 1), schema="text string, label int"))
+    failing = spark.range(9).selectExpr(f"'{a}' AS text", "int(raise_error('stop')) AS label")
     with pytest.raises(Exception, match="stop"):
-        table.merge(failing)
-    assert_rows(table.read(), [("a", 0), ("b", 1)])
-    table.merge(frame(("a", 1), ("b", 0), ("c", 0), ("c", 0), schema="text string, label int"))
-    assert_rows(table.read(), [("a", 1), ("b", 1), ("c", 0)])
+        ledger.admit("failing", failing.selectExpr("*", *named))
+    assert_rows(ledger.table.read(), [(a, 0), (b, 1)])
+    merged = frame((a, 1), (b, 0), (c, 0), (c, 0), schema="text string, label int")
+    ledger.admit("working", merged.selectExpr("*", *named))
+    assert_rows(ledger.table.read(), [(a, 1), (b, 1), (c, 0)])
+
+
+def test_a_changed_or_foreign_table_is_not_loaded_as_a_model(spark, workspace, frame):
+    model = train_classifier(frame(("win", 1), ("agenda", 0), schema="text string, label int"))
+    save_model(spark, model, workspace.path("saved"))
+    # Corrupted on purpose.
+    workspace.write("changed", workspace.read("saved").withColumn("idf", F.reverse("idf")))
+    workspace.write("foreign", frame(("a", 1)))
+    for name, reason in [("changed", "changed after"), ("foreign", "not a saved model")]:
+        with pytest.raises(DamagedModelError, match=reason):
+            load_model(spark, workspace.path(name))
 
 
 def test_versions_are_numbered_kept_apart_and_promoted(workspace, frame):

@@ -3,24 +3,30 @@
 from pathlib import Path
 
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 
 from tests.support import assert_matches_sql, assert_rows, at, rows, write_tables
-from textsieve.operators.classifier import prepare_messages
-from textsieve.plans import feedback, inputs, releases, retraining, scoring, studies, versions
+from textsieve.plans import (
+    feedback,
+    inputs,
+    provenance,
+    releases,
+    retraining,
+    scoring,
+    studies,
+    training,
+    versions,
+)
+from textsieve.settings import TrainingSettings
 from textsieve.sources.catalog import CorpusTable
+from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.models import ModelRegistry
-from textsieve.sources.tables import read_table
 
 # Made-up messages. The sources know prizes for spam and meetings for ham, and nothing of coins.
-SOURCES = dict.fromkeys(inputs.LABELLED_SOURCES, []) | {
-    "sms_messages": [
-        *(("spam", f"win free prize cash s{n}") for n in range(30)),
-        *(("ham", f"meeting agenda notes h{n}") for n in range(40)),
-    ]
-}
+SMS = [
+    *(("spam", f"win free prize cash s{n}") for n in range(30)),
+    *(("ham", f"meeting agenda notes h{n}") for n in range(40)),
+]
+SOURCES = dict.fromkeys(inputs.LABELLED_SOURCES, []) | {"sms_messages": SMS}
 
 
 def coins(n):
@@ -48,10 +54,11 @@ def test_a_better_live_version_keeps_its_place_and_does_the_scoring(spark, works
     registry = ModelRegistry(workspace)
     registry.promote(2)
 
+    # Without contributions, the candidate is the sources' model, which is version 1 already.
     gate = retraining.promote_candidate_model(spark, data_dir, workspace)
-    assert_rows(gate, [(2, 40, 40, True), (3, 40, 0, False)])
+    assert_rows(gate, [(2, 40, 40, True), (1, 40, 0, False)])
     assert registry.live_version() == 2
-    assert_rows(versions.decisions(registry).read(), [(3, 2, 40, 0, 40, False)])
+    assert_rows(versions.decisions(registry).read(), [(1, 2, 40, 0, 40, False)])
     assert flagged() == 40
 
 
@@ -111,7 +118,7 @@ def test_a_withdrawal_undoes_only_what_no_one_else_brought(spark, workspace, tmp
     ]
     contributions = [(n, row[0], "ann", at(), *row[1:]) for n, row in enumerate(submitted)]
     data_dir = write_tables(tmp_path, SOURCES | {"contributions": contributions})
-    changes = releases.withdraw_contributed_datasets(spark, data_dir, workspace)
+    changes = provenance.withdraw_contributed_datasets(spark, data_dir, workspace)
     assert_rows(
         changes,
         [
@@ -122,37 +129,67 @@ def test_a_withdrawal_undoes_only_what_no_one_else_brought(spark, workspace, tmp
     )
     kept = [*rows(inputs.source_corpus(spark, data_dir)), ("a text of both datasets", 0)]
     assert_rows(CorpusTable(workspace).read(), kept)
-    reasons = workspace.read("withdrawn_datasets/changes").drop("commit")
+    reasons = CorpusLedger(workspace).withdrawn_datasets()
     assert_rows(reasons, [(2, "only 3 of 5 rows are usable")])
 
 
-def test_a_saved_pipeline_is_adopted_once_and_others_are_refused(spark, workspace, tmp_path):
-    data_dir = planted(tmp_path, inbox=[("FREE prize!!", None), (None, None)])
-    corpus = inputs.source_corpus(spark, data_dir)
-    stages = [
-        Tokenizer(inputCol="text", outputCol="words"),
-        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=["free"]),
-        HashingTF(inputCol="kept", outputCol="counts", numFeatures=512),
-        IDF(inputCol="counts", outputCol="features"),
-        NaiveBayes(),
-    ]
-    fitted = Pipeline(stages=stages).fit(corpus)
-    fitted.save(str(tmp_path / "whole"))
-    Pipeline(stages=stages[:2]).fit(corpus).save(str(tmp_path / "other"))
-    for name, reason in [("absent", "no saved MLlib pipeline"), ("other", "exactly the stages")]:
-        with pytest.raises(ValueError, match=reason):
-            releases.adopt_and_score(spark, str(tmp_path / name), data_dir, workspace)
-    assert not Path(workspace.root).exists()
-
-    scored = fitted.transform(prepare_messages(read_table(spark, data_dir, "inbox_messages")))
-    expected = [
-        (row.message_id, int(row.prediction), row.rawPrediction[1] - row.rawPrediction[0])
-        for row in scored.collect()
+def test_releasing_and_then_tracking_gives_four_versions_with_their_own_figures(
+    spark, odd_dir, workspace
+):
+    releases.release_models_and_score(spark, odd_dir, workspace)
+    tracked = releases.track_model_versions(spark, odd_dir, workspace)
+    assert [row[0] for row in rows(tracked)] == [1, 2, 3, 4]
+    as_if_alone = tracked.where("model_version <> 3").replace(4, 3, "model_version")
+    assert_matches_sql(as_if_alone, "track_model_versions", odd_dir)
+
+
+def test_figures_on_other_test_sets_never_replace_a_versions_own(spark, odd_dir, workspace):
+    registry = ModelRegistry(workspace)
+    first = training.train_from_landed_sources(spark, odd_dir, workspace)
+    own = rows(first.selectExpr("1", "corpus_rows", *releases.QUALITY))
+    retraining.retrain_with_contributions(spark, odd_dir, workspace)
+    compared = releases.evaluate_stored_versions(spark, odd_dir, workspace)
+    assert_matches_sql(compared, "evaluate_stored_versions", odd_dir)
+    listed = versions.own_figures(registry).where("model_version = 1")
+    assert_rows(listed.select("model_version", "corpus_rows", *releases.QUALITY), own)
+    assert versions.holdout_table(registry).read().count() == 9
+
+    runs = registry.runs().orderBy("commit", "step").select("job", "model_version", "is_new")
+    assert runs.collect() == [
+        ("training", 1, True),
+        *(("retrain_with_contributions", n, n == 2) for n in (1, 2)),
+        *(("evaluate_stored_versions", n, n == 3) for n in (1, 2, 1, 3)),
     ]
-    for _ in range(2):
-        verdicts = releases.adopt_and_score(spark, str(tmp_path / "whole"), data_dir, workspace)
-        assert_rows(verdicts, expected)
-    assert list(ModelRegistry(workspace).versions()) == [1]
+
+
+def test_a_corpus_that_differs_only_in_test_texts_finds_the_first_ones_version(
+    spark, workspace, tmp_path
+):
+    # The first is a held-out text, and the sources have all the others.
+    contributions = [("ann", coins(11), "spam"), *(("ann", t, y) for y, t in SMS[27:34])]
+    data_dir = planted(tmp_path, contributions)
+    compared = releases.evaluate_stored_versions(spark, data_dir, workspace)
+    assert_matches_sql(compared, "evaluate_stored_versions", data_dir)
+    assert_rows(compared.select("model_version", "corpus_rows").distinct(), [(1, 70), (2, 8)])
+    with pytest.raises(ValueError, match="feedback"):
+        releases.evaluate_stored_versions(spark, data_dir, workspace, ["feedback"])
+
+
+def test_versions_keep_their_settings_and_are_retested_in_passes(
+    spark, workspace, tmp_path, monkeypatch
+):
+    data_dir, patterns = planted(tmp_path), {"sms_messages": "^s"}
+    for settings in [TrainingSettings(), TrainingSettings(patterns, 0.5, 7, 64, 0.1)]:
+        training.train_from_landed_sources(spark, data_dir, workspace, settings)
+    cards = ModelRegistry(workspace).cards().orderBy("model_version")
+    stored = cards.select("label_patterns", "train_fraction", "seed", "num_features", "smoothing")
+    assert stored.collect() == [({}, 0.8, 42, 10_000, 1.0), (patterns, 0.5, 7, 64, 0.1)]
+
+    monkeypatch.setattr(versions, "VERSIONS_PER_PASS", 1)
+    compared = releases.evaluate_stored_versions(spark, data_dir, workspace, train_on=())
+    accuracies = {"sources": 1.0, "merged": 1.0, "contributions": None}
+    expected = [(version, *own) for version in (1, 2) for own in accuracies.items()]
+    assert_rows(compared.select("model_version", "test_set", "accuracy"), expected)
 
 
 def test_a_contributors_record_counts_usable_rows_and_contradictions(spark, tmp_path):

@@ -12,6 +12,7 @@ from textsieve.plans import (
     feedback,
     ingest,
     monitoring,
+    provenance,
     quality,
     releases,
     retraining,
@@ -33,7 +34,7 @@ SUBJECTS = {
     "Features": [features],
     "Training": [training, studies],
     "Scoring": [scoring],
-    "Contributions and retraining": [retraining, feedback],
+    "Contributions and retraining": [retraining, provenance, feedback],
     "Versions and releases": [releases],
     "Model quality": [quality],
     "Usage and drift": [monitoring],

@@ -6,7 +6,7 @@ fits both, and many models can share that pass by adding up its tallies in diffe
 """
 
 import hashlib
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,7 +50,7 @@ class SpamModel:
 
     def fingerprint(self) -> str:
         """A short name for exactly these parameters. The same training data gives the same."""
-        digest = hashlib.sha256(repr(self.featurizer).encode())
+        digest = hashlib.sha256(repr((self.featurizer, self.training_rows)).encode())
         for values in (self.idf, self.log_prior, self.log_likelihood):
             digest.update(values.astype(np.float32).tobytes())
         return digest.hexdigest()[:16]
@@ -97,27 +97,27 @@ def train_classifier(
     training: DataFrame, featurizer: Featurizer | None = None, smoothing: float = SMOOTHING
 ) -> SpamModel:
     """Fit a model to cleaned ``text`` and ``label`` rows, which must hold both classes."""
+    return train_each(training, ["label"], featurizer, smoothing)[0]
+
+
+def train_each(
+    training: DataFrame,
+    labels: Sequence[str],
+    featurizer: Featurizer | None = None,
+    smoothing: float = SMOOTHING,
+) -> list[SpamModel]:
+    """From one pass, a model for each column of ``labels``, fitted to the rows that have one."""
     featurizer = featurizer or Featurizer()
-    tallies = tally(featurizer.counts(training), ["label"], featurizer.num_features)
-    ham, spam = tallies[(HAM,)], tallies[(SPAM,)]
-    require_both_classes(ham, spam)
-    return fit_naive_bayes(ham, spam, featurizer, smoothing)
-
-
-def train_before_and_after(training: DataFrame) -> tuple[SpamModel, SpamModel]:
-    """From one pass over a merged corpus, the models of the stored and of the whole corpus."""
-    featurizer = Featurizer()
-    by = ["previous_label", "label"]
-    tallies = tally(featurizer.counts(training), by, featurizer.num_features)
-    turned_spam = tallies[HAM, SPAM]
-    before = (tallies[HAM, HAM] + turned_spam, tallies[SPAM, SPAM])
-    after = (
-        tallies[HAM, HAM] + tallies[None, HAM],
-        tallies[SPAM, SPAM] + turned_spam + tallies[None, SPAM],
-    )
-    require_both_classes(*before)
-    require_both_classes(*after)
-    return fit_naive_bayes(*before, featurizer), fit_naive_bayes(*after, featurizer)
+    tallies = tally(featurizer.counts(training), labels, featurizer.num_features)
+    nothing, models = Tally.empty(featurizer.num_features), []
+    for column in range(len(labels)):
+        ham, spam = (
+            sum((own for key, own in tallies.items() if key[column] == label), nothing)
+            for label in CLASSES
+        )
+        require_both_classes(ham, spam)
+        models.append(fit_naive_bayes(ham, spam, featurizer, smoothing))
+    return models
 
 
 def verdict(margin: Column | str) -> Column:

@@ -58,19 +58,22 @@ def clean_corpus(df: DataFrame, *aggregates: Column, pattern: str = SPAM_PATTERN
     return dedup_text(clean_rows(df, pattern), *aggregates)
 
 
-def merge_corpora(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_corpora(stored: DataFrame, incoming: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """One corpus from two sets of cleaned rows, either of which may still hold copies.
 
-    ``previous_label`` is the text's label in ``stored`` alone, and null for a new text.
+    ``previous_label`` is the text's label in ``stored`` alone, and null for a new text. Spam also
+    wins in the further columns of ``labels``, which either side may lack.
     """
-    rows = stored.select("text", "label", F.col("label").alias("previous_label")).unionByName(
-        incoming.select("text", "label"), allowMissingColumns=True
-    )
-    return dedup_text(rows, F.max("previous_label").alias("previous_label"))
+    earlier = stored.withColumn("previous_label", F.col("label"))
+    rows = earlier.unionByName(incoming.drop("previous_label"), allowMissingColumns=True)
+    return dedup_text(rows, *(F.max(name).alias(name) for name in ("previous_label", *labels)))
 
 
 def merge_into_corpus(
-    corpus: DataFrame, incoming: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT
+    corpus: DataFrame,
+    incoming: DataFrame,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`merge_corpora` for a ``corpus`` without copies. Both sides should be stored.
 
@@ -78,11 +81,12 @@ def merge_into_corpus(
     that match none pass through without a shuffle. A chance match is merged by text like the rest.
     """
     if incoming.count() > broadcast_limit:
-        return merge_corpora(corpus, incoming)
+        return merge_corpora(corpus, incoming, labels)
     hashes = F.broadcast(incoming.select(F.xxhash64("text").alias("incoming_hash")))
     matches = F.xxhash64("text") == F.col("incoming_hash")
     untouched = corpus.join(hashes, matches, "anti").withColumn("previous_label", F.col("label"))
-    return merge_corpora(corpus.join(hashes, matches, "semi"), incoming).unionByName(untouched)
+    touched = corpus.join(hashes, matches, "semi")
+    return merge_corpora(touched, incoming, labels).unionByName(untouched)
 
 
 def merge_outcome() -> Column:

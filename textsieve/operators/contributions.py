@@ -9,7 +9,7 @@ from textsieve.functions.labels import binarize_label, is_recognised
 from textsieve.functions.metrics import accuracy
 from textsieve.functions.text import is_long_enough, text_digest
 from textsieve.operators.classifier import SpamModel, predict
-from textsieve.operators.cleaning import binarize, clean_rows, dedup_text, normalize
+from textsieve.operators.cleaning import binarize, dedup_text, normalize
 from textsieve.operators.evaluation import outcome_counts
 from textsieve.operators.profiling import total_of, usable_digest
 from textsieve.operators.relational import lookup_join
@@ -59,28 +59,10 @@ def dataset_report(contributions: DataFrame, usable_share: Fraction = USABLE_SHA
     )
 
 
-def with_and_without(
-    sources: DataFrame, contributions: DataFrame, withdrawn: DataFrame
-) -> DataFrame:
-    """Each corpus text's ``old_label``, and its ``new_label`` without some contributed datasets.
-
-    ``withdrawn`` is stored and names them by ``dataset_id``. ``new_label`` is null for a text that
-    only they hold, and ``withdrawn_copies`` counts its rows in them.
-    """
-    marks = withdrawn.select("dataset_id", F.lit(True).alias("withdrawn"))
-    marked = lookup_join(contributions, marks, ["dataset_id"], "contribution_id", "left")
-    rows = marked.select("text", "label", "withdrawn").unionByName(
-        sources.select("text", "label"), allowMissingColumns=True
-    )
-    return (
-        clean_rows(rows)
-        .groupBy("text")
-        .agg(
-            F.max("label").alias("old_label"),
-            F.expr("max(IF(withdrawn, NULL, label)) AS new_label"),
-            F.count("withdrawn").alias("withdrawn_copies"),
-        )
-    )
+def failed_datasets(report: DataFrame) -> DataFrame:
+    """Each ``dataset_id`` that a :func:`dataset_report` does not pass, with the ``reason``."""
+    reason = F.format_string("only %d of %d rows are usable", "usable_rows", "n_rows")
+    return report.where("NOT passed").select("dataset_id", reason.alias("reason"))
 
 
 def triage(contributions: DataFrame, report: DataFrame) -> DataFrame:

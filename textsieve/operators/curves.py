@@ -3,32 +3,37 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions.metrics import Z_95, probability_bin
 from textsieve.operators.ordered import running_totals
 
 
-def _sweep(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+def _sweep(scored: DataFrame, score: str, by: Sequence[str], *others: Column) -> DataFrame:
     """Per group and distinct score, the ``spam`` and ``ham`` at it, at or above it and in all."""
     tied = scored.groupBy(*by, F.col(score).alias("threshold")).agg(
-        F.expr("count_if(label = 1) AS spam"), F.expr("count_if(label = 0) AS ham")
+        F.expr("count_if(label = 1) AS spam"), F.expr("count_if(label = 0) AS ham"), *others
     )
     return running_totals(tied, by, "threshold", ["spam", "ham"], descending=True)
 
 
-def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The exact share of (spam, ham) pairs in which spam scores higher, ties counting half."""
+def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = (), *totals: Column) -> DataFrame:
+    """The exact share of (spam, ham) pairs in which spam scores higher, ties counting half.
+
+    ``totals`` come from the same pass. They must be aggregates that can be applied to their own
+    results, as ``sum(n) AS n`` can.
+    """
     # Pair counts outgrow 64-bit integers at a few billion rows, so they are doubles.
     pairs_won = F.expr("sum(ham * (spam_through - spam / 2))")
     return (
-        _sweep(scored, score, by)
+        _sweep(scored, score, by, *totals)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(sum(spam), 0) AS n_spam"),
             F.expr("coalesce(sum(ham), 0) AS n_ham"),
             F.try_divide(pairs_won, F.expr("double(sum(spam)) * sum(ham)")).alias("auc"),
+            *totals,
         )
     )
 

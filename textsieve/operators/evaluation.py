@@ -1,14 +1,20 @@
 """Quality reports over rows with a true ``label`` and a ``prediction``, both 0 or 1."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textsieve.functions import metrics
-from textsieve.operators.classifier import SpamModel, margins_with_each, predict_with_each, verdict
+from textsieve.operators.classifier import (
+    SpamModel,
+    margins_with_each,
+    predict_with_each,
+    predict_with_scores,
+    verdict,
+)
 from textsieve.operators.curves import roc_auc
-from textsieve.runtime import local_frame, materialize
 
 # Sums that are equal on paper can differ in their last bits; rounded, they tie as they should.
 SCORE_DECIMALS = 9
@@ -124,22 +130,63 @@ def with_ratios(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def holdout_figures(models: Mapping[int, SpamModel], labelled: DataFrame) -> DataFrame:
-    """Per ``model_version``: ``train_rows`` and its outcomes, ratios and AUC on the same texts."""
-    pairs = ", ".join(f"{version}, margin_{version}" for version in models)
-    scored = margins_with_each(models, labelled).selectExpr(
-        "label", f"stack({len(models)}, {pairs}) AS (model_version, margin)"
+class Figures(NamedTuple):
+    """How a model does on one test set, which the ``digest`` of its texts and labels names."""
+
+    digest: int = 0
+    tn: int = 0
+    fp: int = 0
+    fn: int = 0
+    tp: int = 0
+    auc: float | None = None
+
+    @property
+    def cells(self) -> tuple[int, ...]:
+        return self.tn, self.fp, self.fn, self.tp
+
+
+def holdout_figures(trials: Sequence[tuple[SpamModel, str]], texts: DataFrame) -> list[Figures]:
+    """From one pass over distinct texts, each model's figures against a column of labels.
+
+    A text takes no part in a trial in whose column it has no label.
+    """
+    numbers = {model: n for n, model in enumerate(dict.fromkeys(model for model, _ in trials))}
+    scored = margins_with_each({n: model for model, n in numbers.items()}, texts)
+    margins = (f"margin_{numbers[model]}" for model, _ in trials)
+    return _figures(scored, [(label, own, own) for (_, label), own in zip(trials, margins)])
+
+
+def figures_with_raw_auc(model: SpamModel, texts: DataFrame) -> tuple[Figures, float | None]:
+    """A model's figures against ``label``, and its AUC if texts are ranked by ``spam_score``.
+
+    That is what MLlib's evaluator gives for naive Bayes by default. A joint likelihood falls with
+    a text's length, so it says little about the classifier.
+    """
+    rankings = [("label", "margin", "margin"), ("label", "margin", "spam_score")]
+    figures, raw = _figures(predict_with_scores(model, texts), rankings)
+    return figures, raw.auc
+
+
+def _figures(scored: DataFrame, trials: Sequence[tuple[str, str, str]]) -> list[Figures]:
+    """A trial names the columns of its labels, of its log-odds and of the scores that rank."""
+    stacked = ", ".join(f"{n}, {', '.join(columns)}" for n, columns in enumerate(trials))
+    rows = scored.withColumn("text", F.xxhash64("text")).selectExpr(
+        "text", f"stack({len(trials)}, {stacked}) AS (trial, label, margin, score)"
     )
-    ranked = {"prediction": verdict("margin"), "margin": F.round("margin", SCORE_DECIMALS)}
-    scores = materialize(scored.withColumns(ranked))
-    sizes = [(version, model.training_rows) for version, model in models.items()]
-    outcomes = (
-        local_frame(labelled.sparkSession, sizes, "model_version int, train_rows bigint")
-        .join(outcome_counts(scores, ["model_version"]), "model_version", "left")
-        .fillna(0)
+    judged = rows.where("label IS NOT NULL").withColumns(
+        {
+            "score": F.round("score", SCORE_DECIMALS),
+            "digest": F.xxhash64("text", "label"),
+            "tp": verdict("margin") * F.col("label"),
+            "fp": verdict("margin") * (1 - F.col("label")),
+        }
     )
-    areas = roc_auc(scores, "margin", ["model_version"]).select("model_version", "auc")
-    return with_ratios(outcomes).join(areas, "model_version", "left")
+    totals = map(F.expr, ["bit_xor(digest) AS digest", "sum(tp) AS tp", "sum(fp) AS fp"])
+    found = {
+        r.trial: Figures(r.digest, r.n_ham - r.fp, r.fp, r.n_spam - r.tp, r.tp, r.auc)
+        for r in roc_auc(judged, "score", ["trial"], *totals).collect()
+    }
+    return [found.get(n, Figures()) for n in range(len(trials))]
 
 
 def paired_comparison(
@@ -166,21 +213,3 @@ def paired_comparison(
     )
     better = F.when(z_score > metrics.Z_95, "new").when(z_score < -metrics.Z_95, "old")
     return counts.withColumns({"z_score": z_score, "better": better})
-
-
-def holdout_auc(scores: DataFrame) -> DataFrame:
-    """One row: the exact ROC AUC ranked by ``margin`` (``auc``) and ``spam_score`` (``auc_raw``).
-
-    ``auc_raw`` is what MLlib's evaluator gives for naive Bayes by default. A joint likelihood
-    falls with a text's length, so that figure says little about the classifier.
-    """
-    ranked = scores.selectExpr(
-        "label",
-        f"stack(2, 'auc', round(margin, {SCORE_DECIMALS}),"
-        f" 'auc_raw', round(spam_score, {SCORE_DECIMALS})) AS (ranking, score)",
-    )
-    areas = roc_auc(ranked, "score", ["ranking"])
-    return areas.selectExpr(
-        "max(IF(ranking = 'auc', auc, NULL)) AS auc",
-        "max(IF(ranking = 'auc_raw', auc, NULL)) AS auc_raw",
-    )

@@ -101,10 +101,9 @@ def merge_contributions_into_corpus(
 ) -> DataFrame:
     """Upsert the contributions into the published corpus, and say what changed for each text.
 
-    The sources' corpus is published first if the workspace has none.
+    The sources' corpus is published first if the workspace has none. Withdrawn datasets stay out.
     """
-    table = CorpusTable(workspace or Workspace(spark))
-    if not table.open():
-        table.publish(inputs.source_corpus(spark, data_dir))
-    merged = table.merge(cleaning.clean_rows(inputs.text_table(spark, data_dir, "contributions")))
+    ledger = inputs.published_ledger(data_dir, workspace or Workspace(spark))
+    contributions = inputs.text_table(spark, data_dir, "contributions")
+    merged = ledger.admit("contributions", inputs.from_contributions(contributions))
     return merged.select("text", "label", cleaning.merge_outcome().alias("change"))

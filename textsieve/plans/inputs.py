@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions.hashing import is_training
-from textsieve.operators.classifier import SpamModel, train_before_and_after, train_classifier
+from textsieve.operators.classifier import SpamModel, train_classifier, train_each
 from textsieve.operators.cleaning import clean_corpus, clean_rows, merge_corpora
 from textsieve.operators.feedback import confirmed_messages
+from textsieve.operators.provenance import CONTRIBUTED_LABEL, CONTRIBUTIONS, FEEDBACK
 from textsieve.runtime import spread
 from textsieve.sources.datasets import LoadedSources, SourceSpec, load_all_sources, load_sources
 from textsieve.sources.folders import is_finished
+from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.models import ModelRegistry, load_model, save_model
 from textsieve.sources.tables import read_table, table_path
 from textsieve.sources.workspace import Workspace
@@ -32,6 +34,10 @@ CURRENT_PERIOD_START = datetime(2025, 2, 3, tzinfo=timezone.utc)
 
 MODEL_FOLDER = "model"
 
+# The corpora within a merged corpus, and the columns that hold their labels.
+OLD_AND_NEW = {"sources": "previous_label", "merged": "label"}
+ALL_CORPORA = {**OLD_AND_NEW, "contributions": CONTRIBUTED_LABEL}
+
 
 def landed_spec(data_dir: str, name: str, **settings) -> SourceSpec:
     spec = SourceSpec(name, table_path(data_dir, name), LANDED_COLUMNS[name], format="parquet")
@@ -70,10 +76,21 @@ def sources_and_contributions(spark: SparkSession, data_dir: str) -> LoadedSourc
     return load_all_sources(spark, [*specs, SourceSpec("contributions", path, columns, "parquet")])
 
 
-def merged_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of sources and contributions, with the sources' own as ``previous_label``."""
-    contributions = text_table(spark, data_dir, "contributions")
-    return merge_corpora(clean_rows(source_rows(spark, data_dir)), clean_rows(contributions))
+def unwithdrawn(contributions: DataFrame, workspace: Workspace | None) -> DataFrame:
+    """The contributions, less the datasets that were withdrawn in the workspace."""
+    if workspace is None:
+        return contributions
+    return CorpusLedger(workspace).unwithdrawn(contributions, "contribution_id")
+
+
+def merged_corpus(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """The corpus of the sources and the :func:`unwithdrawn` contributions; see ``ALL_CORPORA``."""
+    rows = clean_rows(unwithdrawn(text_table(spark, data_dir, "contributions"), workspace))
+    contributed = rows.withColumn(CONTRIBUTED_LABEL, F.col("label"))
+    sources = clean_rows(source_rows(spark, data_dir))
+    return merge_corpora(sources, contributed, [CONTRIBUTED_LABEL])
 
 
 def confirmed_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +99,43 @@ def confirmed_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return confirmed_messages(messages, read_table(spark, data_dir, "label_feedback"))
 
 
+def from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sources' rows as a corpus ledger takes them."""
+    return _offered(source_rows(spark, data_dir), F.col("source"), F.lit(None))
+
+
+def from_contributions(contributions: DataFrame) -> DataFrame:
+    return _offered(contributions, F.lit(CONTRIBUTIONS), F.col("dataset_id"))
+
+
+def from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _offered(confirmed_inbox(spark, data_dir), F.lit(FEEDBACK), F.lit(None))
+
+
+def _offered(rows: DataFrame, origin: Column, dataset_id: Column) -> DataFrame:
+    named = origin.alias("origin"), dataset_id.cast("long").alias("dataset_id")
+    return rows.select(*named, "text", F.col("label").cast("string"))
+
+
+def published_ledger(data_dir: str, workspace: Workspace) -> CorpusLedger:
+    """The workspace's ledger. If no corpus is published yet, the sources are admitted first."""
+    ledger = CorpusLedger(workspace)
+    if ledger.folder is None:
+        ledger.admit("sources", from_sources(workspace.spark, data_dir))
+    return ledger
+
+
 def source_model(spark: SparkSession, data_dir: str) -> SpamModel:
     """The model of the sources' training texts."""
     return train_classifier(source_corpus(spark, data_dir).where(is_training()))
 
 
-def old_and_new_model(spark: SparkSession, data_dir: str) -> tuple[SpamModel, SpamModel]:
+def old_and_new_model(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> list[SpamModel]:
     """The sources' model, and the one that also learns from the contributions."""
-    return train_before_and_after(merged_corpus(spark, data_dir).where(is_training()))
+    training = merged_corpus(spark, data_dir, workspace).where(is_training())
+    return train_each(training, list(OLD_AND_NEW.values()))
 
 
 def stored_model(workspace: Workspace) -> SpamModel:

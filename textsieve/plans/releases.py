@@ -1,4 +1,4 @@
-"""The life of model versions: tuning, retraining, adopting, releasing and withdrawing data."""
+"""The life of model versions: tuning, tracking, comparing, releasing and adopting them."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,37 +6,33 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textsieve.functions.hashing import is_training
 from textsieve.functions.metrics import CELLS
-from textsieve.operators import contributions as vetting
-from textsieve.operators.classifier import (
-    prepare_messages,
-    train_before_and_after,
-    train_classifier,
-)
-from textsieve.operators.cleaning import clean_corpus, clean_rows, dedup_text, merge_corpora
+from textsieve.operators.classifier import prepare_messages
+from textsieve.operators.cleaning import clean_corpus
 from textsieve.operators.experiments import cross_validate
 from textsieve.operators.feedback import each_message_once
 from textsieve.operators.mllib import load_mllib
-from textsieve.operators.profiling import content_digest
-from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
 from textsieve.plans.scoring import score_with_version
-from textsieve.plans.versions import challenge, holdout_table, record_holdout, train_version
-from textsieve.runtime import local_frame, materialize
+from textsieve.plans.versions import (
+    challenge,
+    own_figures,
+    retest_versions,
+    store_versions,
+    train_and_test,
+    train_version,
+)
+from textsieve.runtime import materialize
 from textsieve.settings import TrainingSettings
 from textsieve.sources.catalog import CorpusTable
-from textsieve.sources.models import ModelRegistry
-from textsieve.sources.upserts import UpsertTable
+from textsieve.sources.ledger import CorpusLedger
+from textsieve.sources.models import ModelCard, ModelRegistry
 from textsieve.sources.workspace import Workspace
 
 # The reviews are labelled "deceptive" or "truthful", and the usual pattern takes both for ham.
 REVIEWS_AS_LABELLED = TrainingSettings(label_patterns={"opinion_reviews": "deceptive"})
 
-SETTINGS_COLUMNS = (
-    "num_features int, smoothing double, train_fraction double, seed int,"
-    " label_patterns map<string, string>"
-)
+QUALITY = ("accuracy", "weighted_f1", "auc")
 
 
 def tune_and_train_classifier(
@@ -60,12 +56,8 @@ def tune_and_train_classifier(
     best = workspace.write("cross_validation", tried).where("best").first()
     settings = replace(settings, num_features=best.num_features, smoothing=best.smoothing)
 
-    version = registry.register_trained(settings.train(training), "tuned")
-    chosen = (best.num_features, best.smoothing, settings.train_fraction, settings.seed)
-    row = (version, *chosen, list(settings.label_patterns.items()))
-    recorded = registry.metrics("settings", SETTINGS_COLUMNS)
-    recorded.upsert(local_frame(spark, [row], f"model_version int, {SETTINGS_COLUMNS}"))
-    return record_holdout(registry, {version: registry.load(version)}, held_out).select(
+    version, _ = train_version(registry, "tune_and_train_classifier", table.read(), settings)
+    return retest_versions(registry, [version], held_out).select(
         F.lit(best.num_features).alias("num_features"),
         F.lit(best.smoothing).alias("smoothing"),
         F.lit(best.correct).cast("long").alias("cv_correct"),
@@ -78,29 +70,51 @@ def track_model_versions(
 ) -> DataFrame:
     """Train on the sources, retrain with contributions and then with feedback; list all versions.
 
-    Each step adds to the published corpus. A version is known by its step and by the content of
-    that step's rows, so a rerun repeats only the steps whose rows have changed.
+    Each step adds to the published corpus and trains on all of it, unless it adds nothing to what
+    the step before trained on. A version's figures are those on its own corpus's held-out texts,
+    and null for an adopted one, whose corpus is unknown.
     """
     workspace = workspace or Workspace(spark)
-    table, registry = CorpusTable(workspace), ModelRegistry(workspace)
+    ledger, registry = CorpusLedger(workspace), ModelRegistry(workspace)
+    contributions = inputs.text_table(spark, data_dir, "contributions")
     steps = {
-        "sources": inputs.source_rows(spark, data_dir),
-        "contributions": inputs.text_table(spark, data_dir, "contributions"),
-        "feedback": inputs.confirmed_inbox(spark, data_dir),
+        "sources": inputs.from_sources(spark, data_dir),
+        "contributions": inputs.from_contributions(contributions),
+        "feedback": inputs.from_feedback(spark, data_dir),
     }
-    keys = registry.versions()
-    finished = {keys.get(row.model_version) for row in holdout_table(registry).read().collect()}
+    trained_on = None
     for step, rows in steps.items():
-        added = materialize(dedup_text(clean_rows(rows)))
-        key = f"{step}-{added.agg(content_digest('text', 'label')).first()[0]}"
-        if key not in finished:
-            store = table.merge if table.open() else table.publish
-            store(added)
-            training, held_out = train_test_split(table.read())
-            model = train_classifier(training)
-            record_holdout(registry, {registry.register(model, key): model}, held_out)
-    listed = holdout_table(registry).read()
-    return listed.select("model_version", "corpus_rows", "accuracy", "weighted_f1", "auc")
+        ledger.admit(step, rows)
+        if (folder := ledger.folder) != trained_on:
+            train_version(registry, "track_model_versions", ledger.table.read())
+        trained_on = folder
+    return own_figures(registry).select("model_version", "corpus_rows", *QUALITY)
+
+
+def evaluate_stored_versions(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    train_on: Sequence[str] = ("sources", "merged", "sources", "contributions"),
+) -> DataFrame:
+    """Test every stored version on every corpus's held-out texts, so that all can be compared.
+
+    The corpora are "sources", "contributions" and "merged". First those in ``train_on`` are trained
+    on in turn; a model that is stored already keeps its version. A version that was adopted, or
+    trained with another split, may have seen test texts, and its figures then flatter it.
+    """
+    if unknown := set(train_on) - set(inputs.ALL_CORPORA):
+        raise ValueError(f"The corpora are {list(inputs.ALL_CORPORA)}, not {sorted(unknown)}")
+    workspace = workspace or Workspace(spark)
+    registry = ModelRegistry(workspace)
+    corpus = materialize(inputs.merged_corpus(spark, data_dir, workspace))
+    if train_on:
+        trainings = train_and_test(corpus, {name: inputs.ALL_CORPORA[name] for name in train_on})
+        store_versions(registry, "evaluate_stored_versions", map(trainings.get, train_on))
+    _, held_out = TrainingSettings().split(corpus)
+    figures = retest_versions(registry, list(registry.versions()), held_out, inputs.ALL_CORPORA)
+    sized = figures.join(registry.cards().select("model_version", "corpus_rows"), "model_version")
+    return sized.select("model_version", "test_set", "corpus_rows", *QUALITY)
 
 
 def release_models_and_score(
@@ -113,12 +127,9 @@ def release_models_and_score(
     """
     workspace = workspace or Workspace(spark)
     registry = ModelRegistry(workspace)
-    training, held_out = train_test_split(materialize(inputs.merged_corpus(spark, data_dir)))
-    contributed = clean_corpus(inputs.text_table(spark, data_dir, "contributions"))
-    models = *train_before_and_after(training), train_classifier(contributed.where(is_training()))
-    names = "sources", "contributions", "contributions_only"
-    versions = [registry.register_trained(model, name) for model, name in zip(models, names)]
-    record_holdout(registry, dict(zip(versions, models)), held_out)
+    corpus = materialize(inputs.merged_corpus(spark, data_dir, workspace))
+    trainings = train_and_test(corpus, inputs.ALL_CORPORA)
+    versions = store_versions(registry, "release_models_and_score", trainings.values())
 
     confirmed = prepare_messages(inputs.confirmed_inbox(spark, data_dir))
     confirmed = materialize(confirmed.select("text", "label"))
@@ -147,37 +158,7 @@ def adopt_and_score(
     model = load_mllib(spark, model_path)
     workspace = workspace or Workspace(spark)
     registry = ModelRegistry(workspace)
-    version = registry.register_trained(model, "adopted")
-    origin = local_frame(spark, [(version, model_path)], "model_version int, path string")
-    registry.metrics("origin", "path string").upsert(origin)
-    return _filter_inbox(data_dir, workspace, "adopted_verdicts", version).drop("model_version")
-
-
-def withdraw_contributed_datasets(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
-    """Take datasets that fail review back out of the corpus, retrain, and list the changed texts.
-
-    A workspace without a corpus first publishes one with all contributions. A text or spam label
-    stays if a source or another dataset also has it. The reasons go to ``withdrawn_datasets``.
-    """
-    workspace = workspace or Workspace(spark)
-    contributions = inputs.text_table(spark, data_dir, "contributions")
-    failed = vetting.dataset_report(contributions).where("NOT passed")
-    reason = F.format_string("only %d of %d rows are usable", "usable_rows", "n_rows")
-    record = UpsertTable(
-        workspace, "withdrawn_datasets", "dataset_id bigint, reason string", ["dataset_id"]
-    )
-    withdrawn = record.upsert(failed.select("dataset_id", reason.alias("reason")))
-    sources = inputs.source_rows(spark, data_dir)
-    texts = materialize(vetting.with_and_without(sources, contributions, withdrawn))
-    changed = texts.where("NOT old_label <=> new_label")
-
-    table = CorpusTable(workspace)
-    if not table.open():
-        table.publish(texts.selectExpr("text", "old_label AS label"))
-    remaining = texts.where("new_label IS NOT NULL").selectExpr("text", "new_label AS label")
-    table.replace(merge_corpora(table.read().join(changed, "text", "anti"), remaining))
-    train_version(ModelRegistry(workspace), table.read(), "withdrawal")
-    change = "IF(new_label IS NULL, 'deleted', 'relabelled') AS change"
-    return changed.selectExpr("text", change, "old_label", "new_label", "withdrawn_copies")
+    run = registry.store(model, ModelCard(origin=model_path))
+    registry.log_runs("adopt_and_score", [run])
+    verdicts = _filter_inbox(data_dir, workspace, "adopted_verdicts", run.model_version)
+    return verdicts.drop("model_version")

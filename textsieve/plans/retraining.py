@@ -10,22 +10,24 @@ from pyspark.sql import functions as F
 from textsieve.functions.metrics import CELLS
 from textsieve.functions.periods import utc_week
 from textsieve.operators import contributions as vetting
-from textsieve.operators.classifier import SpamModel, prepare_messages, train_before_and_after
-from textsieve.operators.cleaning import clean_corpus, clean_rows, dedup_text
-from textsieve.operators.evaluation import holdout_figures, paired_comparison
+from textsieve.operators import provenance
+from textsieve.operators.classifier import prepare_messages
+from textsieve.operators.cleaning import dedup_text
+from textsieve.operators.evaluation import paired_comparison
 from textsieve.operators.experiments import WeeklyReplay
 from textsieve.operators.profiling import content_digest, corpus_labels
-from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
 from textsieve.plans.versions import (
     OUTCOME_COLUMNS,
+    PUBLISHED,
     challenge,
     count_correct,
-    holdout_table,
+    store_versions,
+    train_and_test,
     train_version,
 )
-from textsieve.runtime import local_frame, side_by_side, spread
-from textsieve.sources.catalog import CorpusTable
+from textsieve.runtime import local_frame, materialize, spread
+from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import read_checked_table, read_table
 from textsieve.sources.workspace import Workspace
@@ -78,51 +80,41 @@ def contributor_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return vetting.track_records(inputs.text_table(spark, data_dir, "contributions"), corpus)
 
 
-def register_old_and_new(
-    registry: ModelRegistry, old: SpamModel, new: SpamModel, added: str = "contributions"
-) -> tuple[int, int]:
-    """The versions of the sources' model and of the one retrained with the ``added`` data."""
-    return registry.register_trained(old, "sources"), registry.register_trained(new, added)
+def store_old_and_new(job: str, data_dir: str, workspace: Workspace) -> list[int]:
+    """The versions of the sources' model and of the one that also learns from contributions."""
+    corpus = materialize(inputs.merged_corpus(workspace.spark, data_dir, workspace))
+    trainings = train_and_test(corpus, inputs.OLD_AND_NEW)
+    return store_versions(ModelRegistry(workspace), job, trainings.values())
 
 
-def _retrain(merged: DataFrame, added: str, workspace: Workspace) -> DataFrame:
-    """Store and compare the model of a stored, merged corpus and that of its earlier part."""
-    registry = ModelRegistry(workspace)
-    training, held_out = train_test_split(merged)
-    old, new = train_before_and_after(training)
-
-    def register() -> list[int]:
-        old_version = registry.version_of(old) or registry.register_trained(old, "sources")
-        return [old_version, registry.register_trained(new, added)]
-
-    # The models are tested while they are being saved, so by their places and not their versions.
-    figures, versions, sizes = side_by_side(
-        workspace.spark,
-        lambda: holdout_figures(dict(enumerate([old, new])), held_out),
-        register,
-        merged.agg(F.count("previous_label"), F.count("label")).first,
-    )
-    place = F.col("model_version")
-    numbered = figures.where(place < len(set(versions))).withColumns(
-        {
-            "model_version": F.lit(versions)[place],
-            "corpus_rows": F.lit(list(sizes))[place].cast("long"),
-        }
-    )
-    recorded = holdout_table(registry).upsert(numbered)
-    return recorded.select("model_version", "corpus_rows", "train_rows", *CELLS)
+def _retrain(job: str, corpus: DataFrame, kind_label: str, workspace: Workspace) -> DataFrame:
+    """Store and compare the models of a ledger's corpus without and with one kind of origin."""
+    both = corpus.withColumn("earlier_label", provenance.label_without(kind_label))
+    labels = {f"published before {job}": "earlier_label", **PUBLISHED}
+    old, new = train_and_test(both, labels, common_test="published").values()
+    versions = store_versions(ModelRegistry(workspace), job, [old, new])
+    compared = [
+        (version, own.corpus_rows, own.model.training_rows, *own.figures[new.corpus].cells)
+        for version, own in dict(zip(versions, [old, new])).items()
+    ]
+    schema = f"model_version int, corpus_rows bigint, train_rows bigint, {OUTCOME_COLUMNS}"
+    return local_frame(workspace.spark, compared, schema)
 
 
 def retrain_with_contributions(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish the corpus with all contributions, refit, and compare the new version with the old.
+    """Add all contributions to the corpus, refit, and compare the new version with the old.
 
-    Both are tested on the merged corpus's held-out texts, which neither has trained on.
+    The published corpus keeps all its texts, and withdrawn datasets stay out. The old version is
+    that of the corpus without contributions. Both are tested on the whole corpus's held-out texts,
+    which neither has trained on. If the contributions teach nothing new, they are one version.
     """
     workspace = workspace or Workspace(spark)
-    merged = CorpusTable(workspace).publish(inputs.merged_corpus(spark, data_dir))
-    return _retrain(merged, "contributions", workspace)
+    contributed = inputs.from_contributions(inputs.text_table(spark, data_dir, "contributions"))
+    rows = inputs.from_sources(spark, data_dir).unionByName(contributed)
+    corpus = CorpusLedger(workspace).admit("sources and contributions", rows)
+    return _retrain("retrain_with_contributions", corpus, provenance.CONTRIBUTED_LABEL, workspace)
 
 
 def retrain_with_user_feedback(
@@ -135,28 +127,27 @@ def retrain_with_user_feedback(
     anyone calls spam is spam. If the feedback holds nothing new, there is only one version to list.
     """
     workspace = workspace or Workspace(spark)
-    table = CorpusTable(workspace)
-    if not table.open():
-        table.publish(inputs.source_corpus(spark, data_dir))
-    merged = table.merge(clean_rows(inputs.confirmed_inbox(spark, data_dir)))
-    return _retrain(merged, "feedback", workspace)
+    ledger = inputs.published_ledger(data_dir, workspace)
+    corpus = ledger.admit("feedback", inputs.from_feedback(spark, data_dir))
+    return _retrain("retrain_with_user_feedback", corpus, provenance.REPORTED_LABEL, workspace)
 
 
 def review_and_retrain(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Vet the contributions, publish the corpus with the accepted ones and store a new version.
+    """Vet the contributions, add the accepted ones to the corpus and store a new version.
 
-    A version is known by its parameters, so a rerun on the same data adds no second one.
+    The published corpus keeps all its texts, and withdrawn datasets stay out. A version is known
+    by its parameters, so a rerun on the same data adds no second one.
     """
     workspace = workspace or Workspace(spark)
     report, accepted = vet_contributions(spark, data_dir, workspace)
-    rows = inputs.source_rows(spark, data_dir).select("text", "label")
-    table = CorpusTable(workspace)
-    table.publish(clean_corpus(rows.unionByName(accepted.select("text", "label"))))
-    recorded = train_version(ModelRegistry(workspace), table.read(), "vetted")
-    accepted_datasets = report.agg(F.count_if("passed")).scalar()
-    return recorded.select(accepted_datasets.alias("accepted_datasets"), "corpus_rows", *CELLS)
+    rows = inputs.from_sources(spark, data_dir).unionByName(inputs.from_contributions(accepted))
+    corpus = CorpusLedger(workspace).admit("sources and accepted contributions", rows)
+    _, training = train_version(ModelRegistry(workspace), "review_and_retrain", corpus)
+    row = (report.where("passed").count(), training.corpus_rows, *training.own.cells)
+    schema = f"accepted_datasets bigint, corpus_rows bigint, {OUTCOME_COLUMNS}"
+    return local_frame(spark, [row], schema)
 
 
 def weekly_model_update(
@@ -165,13 +156,13 @@ def weekly_model_update(
     """Replay the weekly schedule: refit on all known before a week, then test on its new texts.
 
     Version n is that of the n-th week with contributions. Its metrics record what it was built
-    from, and a rerun redoes just the weeks that are unfinished or that new or late rows affect.
+    from, and a rerun redoes just the weeks that are unfinished or that new, late or withdrawn rows
+    affect.
     """
     registry = ModelRegistry(workspace or Workspace(spark), "weekly_models")
     recorded = registry.metrics("next_week", WEEKLY_FIGURES)
-    contributions = read_table(spark, data_dir, "contributions").select(
-        "text", "label", utc_week("submitted_at").alias("week")
-    )
+    submitted = inputs.unwithdrawn(read_table(spark, data_dir, "contributions"), workspace)
+    contributions = submitted.select("text", "label", utc_week("submitted_at").alias("week"))
     sources = inputs.labelled_sources(spark, data_dir).rows
     rows = spread(sources.unionByName(contributions, allowMissingColumns=True))
     weeks = _scheduled_weeks(rows)
@@ -216,15 +207,15 @@ def promote_candidate_model(
     If no version is live yet, the sources' model is. The live one keeps its place on a tie. If it
     is the retrained model already, it stays, and is listed beside the sources'.
     """
-    registry = ModelRegistry(workspace or Workspace(spark))
-    old, new = inputs.old_and_new_model(spark, data_dir)
+    workspace = workspace or Workspace(spark)
+    registry = ModelRegistry(workspace)
+    old, candidate = store_old_and_new("promote_candidate_model", data_dir, workspace)
     if registry.live_version() is None:
-        registry.promote(registry.register_trained(old, "sources"))
-    candidate = registry.register_trained(new, "contributions")
+        registry.promote(old)
     confirmed = prepare_messages(inputs.confirmed_inbox(spark, data_dir))
     counts = challenge(registry, candidate, confirmed)
     if counts is None:
-        counts = count_correct(registry, list(register_old_and_new(registry, old, new)), confirmed)
+        counts = count_correct(registry, [old, candidate], confirmed)
     return counts.withColumn("live", F.col("model_version") == registry.live_version())
 
 

@@ -18,7 +18,7 @@ from textsieve.operators.explanations import spam_evidence
 from textsieve.operators.feedback import each_message_once
 from textsieve.operators.mllib import to_mllib
 from textsieve.plans import inputs
-from textsieve.plans.retraining import register_old_and_new
+from textsieve.plans.retraining import store_old_and_new
 from textsieve.runtime import materialize, spread
 from textsieve.sources.datasets import (
     SourceSpec,
@@ -113,8 +113,9 @@ def score_with_model_version(
     rollout: datetime = inputs.CURRENT_PERIOD_START,
 ) -> DataFrame:
     """Score messages from before a rollout with the first model, later ones with the latest."""
-    registry = ModelRegistry(workspace or Workspace(spark))
-    pinned, _ = register_old_and_new(registry, *inputs.old_and_new_model(spark, data_dir))
+    workspace = workspace or Workspace(spark)
+    registry = ModelRegistry(workspace)
+    pinned, _ = store_old_and_new("score_with_model_version", data_dir, workspace)
     messages = read_table(spark, data_dir, "inbox_messages")
     after_rollout = inputs.since("received_at", rollout)
     earlier, later = spread(messages.where(~after_rollout)), spread(messages.where(after_rollout))
@@ -137,7 +138,7 @@ def rescore_after_retraining(
     The table ``verdicts`` first gets the old model's verdicts on messages that it lacks, and
     then the changed ones. Both models score in the same pass.
     """
-    old, new = inputs.old_and_new_model(spark, data_dir)
+    old, new = inputs.old_and_new_model(spark, data_dir, workspace)
     messages = prepare_messages(inputs.text_table(spark, data_dir, "inbox_messages"))
     scored = predict_with_each({1: old, 2: new}, messages).selectExpr(
         "message_id",

@@ -1,15 +1,8 @@
 WITH ${sources},
-${contributions},
-verdicts AS (
-    SELECT
-        dataset_id,
-        5 * count(*) FILTER (recognised AND length(text) > 10) < 4 * count(*) AS withdrawn
-    FROM normalized_contributions
-    GROUP BY dataset_id
-),
+${reviewed_contributions},
 copies AS (
     SELECT text, label, false AS withdrawn FROM source_corpus
-    UNION ALL SELECT text, label, withdrawn FROM clean_contributions JOIN verdicts USING (dataset_id)
+    UNION ALL SELECT text, label, withdrawn FROM reviewed_contributions
 ),
 texts AS (
     SELECT

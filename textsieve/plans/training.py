@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 
 from textsieve.functions import metrics
 from textsieve.operators import evaluation, profiling
-from textsieve.operators.classifier import (
-    SpamModel,
-    classify_messages,
-    predict,
-    predict_with_scores,
-    train_classifier,
-)
+from textsieve.operators.classifier import SpamModel, classify_messages, predict, train_classifier
 from textsieve.operators.cleaning import clean_corpus
 from textsieve.operators.sampling import train_test_split
 from textsieve.plans import inputs
 from textsieve.plans.ingest import load_deliveries
-from textsieve.plans.versions import holdout_table
-from textsieve.runtime import materialize, side_by_side, spread
+from textsieve.plans.versions import OUTCOME_COLUMNS, Training, store_versions
+from textsieve.runtime import local_frame, materialize, side_by_side, spread
 from textsieve.settings import TrainingSettings, require_job_inputs
 from textsieve.sources import deliveries
 from textsieve.sources.catalog import CorpusTable
@@ -48,53 +42,54 @@ SAMPLE_MESSAGES = (
 def _publish_and_train(
     corpus: DataFrame, workspace: Workspace, settings: TrainingSettings
 ) -> tuple[SpamModel, DataFrame]:
-    """Publish a corpus, train from the catalog table and replace the saved model.
+    """Publish a corpus, and train from the catalog table.
 
     Returns the model and the texts that it has not seen.
     """
     table = CorpusTable(workspace)
     table.publish(corpus)
     training, held_out = settings.split(table.read())
-    model = settings.train(training)
-    save_model(workspace.spark, model, workspace.path(inputs.MODEL_FOLDER))
-    return model, held_out
+    return settings.train(training), held_out
 
 
-def _evaluate(
-    model: SpamModel, held_out: DataFrame, workspace: Workspace, others: Mapping[str, DataFrame]
+def _save_and_evaluate(
+    model: SpamModel,
+    held_out: DataFrame,
+    workspace: Workspace,
+    settings: TrainingSettings,
+    others: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """Write the reports on a new model along with ``others``; return its one row of metrics.
+    """Replace the saved model, write its reports along with ``others``, and return its metrics.
 
     The model also becomes a version, which can then challenge the live one.
     """
     spark, registry = workspace.spark, ModelRegistry(workspace)
     samples = messages_from_values(spark, SAMPLE_MESSAGES).coalesce(1)
-    figures, version, *_ = side_by_side(
+    (figures, auc_raw), *_ = side_by_side(
         spark,
-        lambda: _measure(model, held_out, workspace),
-        lambda: registry.register_trained(model, "sources"),
+        lambda: evaluation.figures_with_raw_auc(model, held_out),
+        lambda: save_model(spark, model, workspace.path(inputs.MODEL_FOLDER)),
         lambda: workspace.write("sample_predictions", classify_messages(model, samples)),
         lambda: workspace.write_all(others),
     )
-    holdout_table(registry).upsert(figures.withColumn("model_version", F.lit(version)))
-    return figures
+    training = Training("sources", model, {"sources": figures})
+    written, _ = side_by_side(
+        spark,
+        lambda: workspace.write_all(_quality_reports(spark, training, auc_raw)),
+        lambda: store_versions(registry, "training", [training], settings),
+    )
+    return written["metrics"]
 
 
-def _measure(model: SpamModel, held_out: DataFrame, workspace: Workspace) -> DataFrame:
-    """Score the held-out texts once, and write their ``confusion_counts`` and ``metrics``."""
-    scored = predict_with_scores(model, held_out)
-    scores = materialize(scored.select("label", "prediction", "margin", "spam_score"))
-    areas, outcomes, _ = side_by_side(
-        workspace.spark,
-        lambda: evaluation.holdout_auc(scores),
-        evaluation.outcome_counts(scores).first,
-        lambda: workspace.write("confusion_counts", evaluation.confusion_counts(scores)),
-    )
-    trained = model.training_rows
-    sizes = {"corpus_rows": trained + sum(outcomes), "train_rows": trained, **outcomes.asDict()}
-    counts = (F.lit(n).cast("long").alias(name) for name, n in sizes.items())
-    figures = evaluation.with_ratios(areas.select(*counts, "auc", "auc_raw"))
-    return workspace.write("metrics", figures)
+def _quality_reports(
+    spark: SparkSession, training: Training, auc_raw: float | None
+) -> dict[str, DataFrame]:
+    cells, sizes = training.own.cells, (training.corpus_rows, training.model.training_rows)
+    schema = f"corpus_rows bigint, train_rows bigint, {OUTCOME_COLUMNS}, auc double, auc_raw double"
+    outcomes = local_frame(spark, [(*sizes, *cells, training.own.auc, auc_raw)], schema)
+    pairs = [(*pair, n) for pair, n in zip(metrics.CELLS.values(), cells) if n]
+    counts = local_frame(spark, pairs, "label int, prediction int, n bigint")
+    return {"metrics": evaluation.with_ratios(outcomes), "confusion_counts": counts.coalesce(1)}
 
 
 def train_from_sources(
@@ -127,7 +122,7 @@ def _train_from(
         "class_counts": classes,
         "cleaning": cleaning.withColumn("rows_removed", F.expr("rows_in - rows_kept")),
     }
-    return _evaluate(model, held_out, workspace, reports).selectExpr(
+    return _save_and_evaluate(model, held_out, workspace, settings, reports).selectExpr(
         f"{rows_in}L AS rows_loaded",
         "corpus_rows",
         *metrics.CELLS,
@@ -197,7 +192,7 @@ def stage_and_train_classifier(
         "class_counts": counted.class_counts(),
         "silent_sources": deliveries.silent_sources(files, manifest),
     }
-    return _evaluate(model, held_out, workspace, reports).select(
+    return _save_and_evaluate(model, held_out, workspace, settings, reports).select(
         "corpus_rows", "train_rows", *metrics.CELLS, "accuracy", "weighted_f1"
     )
 
@@ -211,8 +206,9 @@ def train_and_save_model(
     """Train on the published corpus, save the model, and list its parameters as reloaded."""
     workspace = workspace or Workspace(spark)
     corpus = clean_corpus(settings.relabel(inputs.source_rows(spark, data_dir)))
-    _publish_and_train(corpus, workspace, settings)
-    return load_model(spark, workspace.path(inputs.MODEL_FOLDER)).parameters(spark)
+    model, _ = _publish_and_train(corpus, workspace, settings)
+    save_model(spark, model, path := workspace.path(inputs.MODEL_FOLDER))
+    return load_model(spark, path).parameters(spark)
 
 
 def classify_labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

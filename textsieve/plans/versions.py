@@ -1,49 +1,144 @@
-"""The steps that every job with model versions shares: recording figures and the release gate."""
+"""The steps that every job with model versions shares: training, testing and the release gate.
 
-from collections.abc import Mapping
+Figures are kept for each version and test set. A test set is known by a digest of its texts and
+labels, so figures on one never replace those on another, even under the same name.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from textsieve.operators.classifier import SpamModel, train_classifier
-from textsieve.operators.evaluation import compare_models, holdout_figures
-from textsieve.operators.sampling import train_test_split
-from textsieve.runtime import local_frame
-from textsieve.sources.models import ModelRegistry
+from textsieve.operators.classifier import SpamModel
+from textsieve.operators.evaluation import Figures, compare_models, holdout_figures, with_ratios
+from textsieve.runtime import local_frame, side_by_side
+from textsieve.settings import TrainingSettings
+from textsieve.sources.models import ModelCard, ModelRegistry
 from textsieve.sources.upserts import UpsertTable
 
 OUTCOME_COLUMNS = "tn bigint, fp bigint, fn bigint, tp bigint"
-HOLDOUT_FIGURES = (
-    f"corpus_rows bigint, train_rows bigint, {OUTCOME_COLUMNS}, accuracy double,"
-    " weighted_f1 double, spam_precision double, spam_recall double, auc double"
-)
+MEASURED = f"model_version int, test_set string, test_digest bigint, {OUTCOME_COLUMNS}, auc double"
+RATIOS = "accuracy double, weighted_f1 double, spam_precision double, spam_recall double"
 DECISION_SCHEMA = (
     "candidate int, incumbent int, messages bigint, candidate_correct bigint,"
     " incumbent_correct bigint, promoted boolean"
 )
 
+# The name of the whole published corpus, and the column that holds its labels.
+PUBLISHED = {"published": "label"}
 
-def holdout_table(registry: ModelRegistry) -> UpsertTable:
-    return registry.metrics("holdout", HOLDOUT_FIGURES)
+# Stored versions are tested this many to a pass, and each pass is recorded before the next.
+VERSIONS_PER_PASS = 16
 
 
-def record_holdout(
-    registry: ModelRegistry, models: Mapping[int, SpamModel], held_out: DataFrame
-) -> DataFrame:
-    """Test versions on the same texts, and store and return their figures.
+class Training(NamedTuple):
+    """A model, the name of its corpus, and its ``figures`` by test set, its own among them."""
+
+    corpus: str
+    model: SpamModel
+    figures: Mapping[str, Figures]
+
+    @property
+    def own(self) -> Figures:
+        return self.figures[self.corpus]
+
+    @property
+    def corpus_rows(self) -> int:
+        return self.model.training_rows + sum(self.own.cells)
+
+
+def train_and_test(
+    corpus: DataFrame,
+    labels: Mapping[str, str] = PUBLISHED,
+    settings: TrainingSettings = TrainingSettings(),
+    common_test: str | None = None,
+) -> dict[str, Training]:
+    """Train on several corpora in one pass, and test each model on its own in another.
 
-    A version's ``corpus_rows`` are its training texts and these.
+    ``corpus`` is stored and holds them all. ``labels`` gives for each one's name the column of its
+    labels, null for a text that it lacks. All models are also tested on ``common_test``.
     """
-    size = F.expr("train_rows + tn + fp + fn + tp")
-    figures = holdout_figures(models, held_out).withColumn("corpus_rows", size)
-    return holdout_table(registry).upsert(figures)
+    training, held_out = settings.split(corpus)
+    models = dict(zip(labels, settings.train_each(training, list(labels.values()))))
+    tests = {name: dict.fromkeys([name, common_test or name]) for name in labels}
+    trials = [(models[name], labels[test]) for name in labels for test in tests[name]]
+    figures = iter(holdout_figures(trials, held_out))
+    return {
+        name: Training(name, models[name], {test: next(figures) for test in tests[name]})
+        for name in labels
+    }
+
+
+def store_versions(
+    registry: ModelRegistry,
+    job: str,
+    trainings: Iterable[Training],
+    settings: TrainingSettings = TrainingSettings(),
+) -> list[int]:
+    """The version that each training makes or finds. The runs and the figures are recorded."""
+    trainings = list(trainings)
+    chosen = settings.label_patterns, settings.train_fraction, settings.seed, settings.smoothing
+    runs = [
+        registry.store(t.model, ModelCard(t.corpus, t.corpus_rows, t.own.digest, *chosen))
+        for t in trainings
+    ]
+    measured = [
+        (run.model_version, test_set, figures)
+        for run, training in zip(runs, trainings)
+        for test_set, figures in training.figures.items()
+    ]
+    side_by_side(
+        registry.spark, lambda: registry.log_runs(job, runs), lambda: _record(registry, measured)
+    )
+    return [run.model_version for run in runs]
+
+
+def train_version(
+    registry: ModelRegistry,
+    job: str,
+    corpus: DataFrame,
+    settings: TrainingSettings = TrainingSettings(),
+) -> tuple[int, Training]:
+    """Train on a whole stored corpus, and keep the model as a version with its figures."""
+    (training,) = train_and_test(corpus, PUBLISHED, settings).values()
+    return store_versions(registry, job, [training], settings)[0], training
+
+
+def retest_versions(
+    registry: ModelRegistry,
+    versions: Sequence[int],
+    held_out: DataFrame,
+    labels: Mapping[str, str] = PUBLISHED,
+) -> DataFrame:
+    """Test versions as they are stored on each test set, and return those figures as recorded."""
+    tested = []
+    for start in range(0, len(versions), VERSIONS_PER_PASS):
+        models = {n: registry.load(n) for n in versions[start : start + VERSIONS_PER_PASS]}
+        pairs = [(version, name) for version in models for name in labels]
+        figures = holdout_figures([(models[n], labels[name]) for n, name in pairs], held_out)
+        _record(registry, [(*pair, own) for pair, own in zip(pairs, figures)])
+        tested += [(*pair, own.digest) for pair, own in zip(pairs, figures)]
+    table = holdout_table(registry)
+    schema = "model_version int, test_set string, test_digest bigint"
+    recorded = table.read().drop("test_set")
+    return local_frame(registry.spark, tested, schema).join(recorded, table.keys)
+
+
+def _record(registry: ModelRegistry, measured: Iterable[tuple[int, str, Figures]]) -> None:
+    rows = {(version, own.digest): (version, name, *own) for version, name, own in measured}
+    figures = local_frame(registry.spark, rows.values(), MEASURED)
+    holdout_table(registry).upsert(with_ratios(figures).coalesce(1))
+
+
+def holdout_table(registry: ModelRegistry) -> UpsertTable:
+    keys = ["model_version", "test_digest"]
+    return registry.table("metrics/holdout", f"{MEASURED}, {RATIOS}", keys)
 
 
-def train_version(registry: ModelRegistry, corpus: DataFrame, trained_on: str) -> DataFrame:
-    """Train on a stored corpus, register the model, and record and return its figures."""
-    training, held_out = train_test_split(corpus)
-    model = train_classifier(training)
-    return record_holdout(registry, {registry.register_trained(model, trained_on): model}, held_out)
+def own_figures(registry: ModelRegistry) -> DataFrame:
+    """Every version's card, with its figures on the held-out texts of its own corpus."""
+    table = holdout_table(registry)
+    return registry.cards().join(table.read(), table.keys, "left")
 
 
 def count_correct(registry: ModelRegistry, versions: list[int], confirmed: DataFrame) -> DataFrame:

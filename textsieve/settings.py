@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.hashing import SEED, TRAIN_FRACTION
 from textsieve.functions.labels import binarize_label, class_name
-from textsieve.operators.classifier import SMOOTHING, SpamModel, train_classifier
+from textsieve.operators.classifier import SMOOTHING, SpamModel, train_each
 from textsieve.operators.features import NUM_FEATURES, Featurizer
 from textsieve.operators.sampling import train_test_split
 from textsieve.runtime import CHECKPOINT_SETTING, runs_on_one_machine
@@ -42,7 +42,10 @@ class TrainingSettings:
         return train_test_split(corpus, self.train_fraction, self.seed)
 
     def train(self, training: DataFrame) -> SpamModel:
-        return train_classifier(training, Featurizer(self.num_features), self.smoothing)
+        return self.train_each(training, ["label"])[0]
+
+    def train_each(self, training: DataFrame, labels: Sequence[str]) -> list[SpamModel]:
+        return train_each(training, labels, Featurizer(self.num_features), self.smoothing)
 
 
 class MissingSettingsError(ValueError):

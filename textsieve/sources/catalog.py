@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.functions.quoting import sql_name, sql_string
-from textsieve.operators.cleaning import dedup_text, merge_into_corpus
-from textsieve.runtime import materialize
-from textsieve.sources.folders import finished_numbers, last_finished
 from textsieve.sources.workspace import Workspace
 
+CORPUS_FOLDER = "corpus"
 CORPUS_COLUMNS = "text STRING, label INT"
 
 
@@ -26,13 +24,19 @@ def register_table(
     name = qualified_name(database, table)
     location = sql_string(database_path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {location}")
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if _is_registered(spark, name):
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({columns}) USING PARQUET LOCATION {sql_string(path)}")
     return name
 
 
+def _is_registered(spark: SparkSession, name: str) -> bool:
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+    return exists
+
+
 class CorpusTable:
     """A workspace's corpus. The files may have more columns than the table shows."""
 
@@ -41,45 +45,27 @@ class CorpusTable:
         self.spark = workspace.spark
         self.name = qualified_name(workspace.database, workspace.table)
 
-    def open(self) -> bool:
-        """Whether a corpus is published. If the catalog has forgotten it, it is registered again.
-
-        A session without a lasting metastore starts with an empty catalog.
-        """
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        patterns = [self.workspace.path(name) for name in ("corpus", "corpus_merges/merge=*")]
-        if folder := last_finished(self.spark, patterns):
-            self._register(folder)
-        return folder is not None
-
-    def _register(self, folder: str) -> None:
-        workspace = self.workspace
-        paths = folder, workspace.path("catalog")
-        register_table(self.spark, workspace.database, workspace.table, CORPUS_COLUMNS, *paths)
-
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def publish(self, corpus: DataFrame) -> DataFrame:
         """Overwrite the corpus folder, register the table over it, and return what was written."""
-        stored = self.workspace.write("corpus", corpus)
-        self._register(self.workspace.path("corpus"))
+        stored = self.workspace.write(CORPUS_FOLDER, corpus)
+        self._register(CORPUS_FOLDER)
         return stored
 
-    def merge(self, cleaned_rows: DataFrame) -> DataFrame:
-        """Upsert by text, and return the new corpus with each text's ``previous_label``."""
-        return self.replace(merge_into_corpus(self.read(), materialize(dedup_text(cleaned_rows))))
-
-    def replace(self, corpus: DataFrame) -> DataFrame:
-        """Put a corpus, which may be derived from the published one, in its place.
+    def point_at(self, folder: str) -> None:
+        """Show another finished folder of the workspace. Readers see the old corpus or the new.
 
-        It goes to a new folder and the table is then pointed there in one catalog update, so
-        readers see the old corpus or the new one whenever the job stops.
+        A session without a lasting metastore starts with an empty catalog, and gets the table anew.
         """
-        earlier = finished_numbers(self.spark, self.workspace.path("corpus_merges"), "merge=")
-        folder = f"corpus_merges/merge={max(earlier, default=0) + 1}"
-        stored = self.workspace.write(folder, corpus)
-        location = sql_string(self.workspace.path(folder))
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-        return stored
+        if _is_registered(self.spark, self.name):
+            location = sql_string(self.workspace.path(folder))
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+        else:
+            self._register(folder)
+
+    def _register(self, folder: str) -> None:
+        workspace = self.workspace
+        paths = workspace.path(folder), workspace.path("catalog")
+        register_table(self.spark, workspace.database, workspace.table, CORPUS_COLUMNS, *paths)

@@ -42,22 +42,25 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def last_finished(spark: SparkSession, patterns: Sequence[str]) -> str | None:
-    """Of the folders that match any of the patterns, the one that was finished last."""
-    markers = [marker for p in patterns for marker in _matches(spark, f"{p}/{SUCCESS_MARKER}")]
-    last = max(markers, key=lambda marker: marker.getModificationTime(), default=None)
-    return last.getPath().getParent().toString() if last else None
+def finished_at(spark: SparkSession, path: str) -> int | None:
+    """When a folder was finished, in milliseconds, which tells one writing of it from another."""
+    markers = _matches(spark, f"{path}/{SUCCESS_MARKER}")
+    return markers[0].getModificationTime() if markers else None
 
 
-def finished_folders(spark: SparkSession, parent: str, prefix: str) -> list[str]:
-    """What follows ``prefix`` in the names of the finished folders in ``parent``."""
-    markers = _matches(spark, f"{parent}/{prefix}*/{SUCCESS_MARKER}")
-    return [marker.getPath().toString().split("/")[-2].removeprefix(prefix) for marker in markers]
+def finished_folders(spark: SparkSession, parent: str, prefix: str, *inner: str) -> list[str]:
+    """What follows ``prefix`` in the names of the finished folders in ``parent``.
 
+    With ``inner``, it is the folder of that name within each that must be finished.
+    """
+    markers = _matches(spark, "/".join([parent, f"{prefix}*", *inner, SUCCESS_MARKER]))
+    names = (marker.getPath().toString().split("/")[-2 - len(inner)] for marker in markers)
+    return [name.removeprefix(prefix) for name in names]
 
-def finished_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
-    """The numbers of the finished folders ``<prefix><number>``, in ascending order."""
-    return sorted(map(int, finished_folders(spark, parent, prefix)))
+
+def finished_numbers(spark: SparkSession, parent: str, prefix: str, *inner: str) -> list[int]:
+    """The numbers of the :func:`finished_folders` ``<prefix><number>``, in ascending order."""
+    return sorted(map(int, finished_folders(spark, parent, prefix, *inner)))
 
 
 def unused_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -1,23 +1,31 @@
 """Saving and loading models, and keeping numbered versions of them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.functions.labels import CLASSES
 from textsieve.operators.classifier import SpamModel
 from textsieve.operators.features import Featurizer
 from textsieve.runtime import local_frame
 from textsieve.sources.folders import finished_folders, is_finished, write_parquet
-from textsieve.sources.upserts import UpsertTable
+from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
 
-# A saved model is one row of Parquet.
+# A saved model is one row of Parquet. That of a version also has its number and its card.
 MODEL_SCHEMA = (
     "num_features int, stop_words array<string>, training_rows bigint, idf array<double>,"
-    " log_prior array<double>, log_likelihood array<double>"
+    " log_prior array<double>, log_likelihood array<double>, fingerprint string"
+)
+CARD_SCHEMA = (
+    "model_version int, origin string, corpus_rows bigint, test_digest bigint,"
+    " label_patterns map<string, string>, train_fraction double, seed int, smoothing double"
+)
+RUN_SCHEMA = (
+    "job string, step int, model_version int, is_new boolean, origin string, corpus_rows bigint"
 )
 STAGE_SCHEMA = "stage string, version int"
 
@@ -26,37 +34,77 @@ class UnknownModelError(LookupError):
     """The model or model version asked for is not in storage."""
 
 
+class DamagedModelError(ValueError):
+    """What is stored is not the model that was saved."""
+
+
+class ModelCard(NamedTuple):
+    """Where a model comes from: the name of its corpus, or the path that it was adopted from.
+
+    ``test_digest`` names that corpus's held-out texts. What is not known is None.
+    """
+
+    origin: str | None = None
+    corpus_rows: int | None = None
+    test_digest: int | None = None
+    label_patterns: Mapping[str, str] | None = None
+    train_fraction: float | None = None
+    seed: int | None = None
+    smoothing: float | None = None
+
+
+class Run(NamedTuple):
+    """A training or an adoption, and the version that it made or found."""
+
+    model_version: int
+    is_new: bool
+    origin: str | None
+    corpus_rows: int | None
+
+
 def save_model(spark: SparkSession, model: SpamModel, path: str) -> None:
     """Store the whole model, replacing the one at ``path``."""
-    row = (
+    write_parquet(local_frame(spark, [_as_row(model)], MODEL_SCHEMA), path)
+
+
+def _as_row(model: SpamModel) -> tuple:
+    return (
         model.featurizer.num_features,
         list(model.featurizer.stop_words),
         model.training_rows,
         model.idf,
         model.log_prior,
         model.log_likelihood.ravel(),
+        model.fingerprint(),
     )
-    write_parquet(local_frame(spark, [row], MODEL_SCHEMA), path)
 
 
 def load_model(spark: SparkSession, path: str) -> SpamModel:
+    """The model at ``path``, provided that its parameters still have their saved fingerprint."""
     if not is_finished(spark, path):
         raise UnknownModelError(f"There is no saved model at {path}")
-    row = spark.read.schema(MODEL_SCHEMA).parquet(path).collect()[0]
-    return SpamModel(
+    rows = spark.read.schema(MODEL_SCHEMA).parquet(path).take(2)
+    if len(rows) != 1 or rows[0].log_likelihood is None:
+        raise DamagedModelError(f"The table at {path} is not a saved model")
+    (row,) = rows
+    model = SpamModel(
         featurizer=Featurizer(row.num_features, tuple(row.stop_words)),
         idf=np.array(row.idf),
         log_prior=np.array(row.log_prior),
         log_likelihood=np.array(row.log_likelihood).reshape(len(CLASSES), -1),
         training_rows=row.training_rows,
     )
+    if row.fingerprint not in (None, model.fingerprint()):
+        raise DamagedModelError(f"The model at {path} was changed after it was saved")
+    return model
 
 
 class ModelRegistry:
     """Model versions numbered from 1, each in a folder ``v<number>-<key>`` of its own.
 
-    The key says which training a version came from. Registering a key again returns its
-    version, so a job that is run again after a stop adds nothing.
+    Registering a key again returns its version, so a job that is run again after a stop adds
+    nothing. :meth:`store` takes the model's fingerprint for the key, so that one model has one
+    version, whichever jobs train it.
     """
 
     def __init__(self, workspace: Workspace, name: str = "models"):
@@ -65,16 +113,19 @@ class ModelRegistry:
         self._workspace = workspace
         self._name = name
         self._stages = self.table("stages", STAGE_SCHEMA, ["stage"])
+        self._runs = AppendTable(workspace, f"{name}/runs", RUN_SCHEMA)
 
     def versions(self) -> dict[int, str]:
         """Each stored version's key, in ascending order of version."""
         folders = (name.partition("-") for name in finished_folders(self.spark, self.root, "v"))
         return dict(sorted((int(number), key) for number, _, key in folders))
 
-    def register(self, model: SpamModel, key: str, revise: bool = False) -> int:
+    def register(
+        self, model: SpamModel, key: str, card: ModelCard = ModelCard(), revise: bool = False
+    ) -> int:
         """Save the model as the next version, unless ``key`` has one, and return the version.
 
-        That version stays as it is, unless the model is to ``revise`` it.
+        That version stays as it is, with its card, unless the model is to ``revise`` it.
         """
         if not re.fullmatch(r"[\w.-]+", key):
             raise ValueError(f"A key is made of letters, digits, '_', '.' and '-', not {key!r}")
@@ -82,17 +133,29 @@ class ModelRegistry:
         stored = {stored_key: version for version, stored_key in versions.items()}
         version = stored.get(key, max(versions, default=0) + 1)
         if revise or key not in stored:
-            save_model(self.spark, model, self._path(version, key))
+            row, schema = (*_as_row(model), version, *card), f"{MODEL_SCHEMA}, {CARD_SCHEMA}"
+            write_parquet(local_frame(self.spark, [row], schema), self._path(version, key))
         return version
 
-    def register_trained(self, model: SpamModel, trained_on: str) -> int:
-        """:meth:`register` a model under a key made of its parameters and the kind of its data."""
-        return self.register(model, f"{trained_on}-{model.fingerprint()}")
-
-    def version_of(self, model: SpamModel) -> int | None:
-        """The first version that :meth:`register_trained` made of these parameters, if any."""
-        ending = f"-{model.fingerprint()}"
-        return min((n for n, key in self.versions().items() if key.endswith(ending)), default=None)
+    def store(self, model: SpamModel, card: ModelCard) -> Run:
+        key = model.fingerprint()
+        is_new = key not in self.versions().values()
+        return Run(self.register(model, key, card), is_new, card.origin, card.corpus_rows)
+
+    def log_runs(self, job: str, runs: Sequence[Run]) -> None:
+        rows = [(job, step, *run) for step, run in enumerate(runs)]
+        self._runs.append(local_frame(self.spark, rows, RUN_SCHEMA).coalesce(1))
+
+    def runs(self) -> DataFrame:
+        """Every logged :class:`Run` with its ``job``. They sort by ``commit`` and ``step``."""
+        return self._runs.rows_of(self._runs.commits())
+
+    def cards(self) -> DataFrame:
+        """Every version's card, with its ``num_features`` and its ``training_rows``."""
+        schema = f"{CARD_SCHEMA}, num_features int, training_rows bigint"
+        if paths := [self._path(*version) for version in self.versions().items()]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        return local_frame(self.spark, [], schema)
 
     def resolve(self, version: int | None = None) -> int:
         """The given version if it is stored, or the latest for ``None``."""

@@ -15,9 +15,10 @@ from textsieve.functions.periods import utc_day
 from textsieve.functions.requests import JSON_SETTINGS, is_strict_json, parse_body, request_text
 from textsieve.operators.classifier import SpamModel, classify_messages
 from textsieve.operators.relational import with_column_once
-from textsieve.plans.inputs import serving_model, source_model
+from textsieve.plans.inputs import serving_model, source_corpus
 from textsieve.plans.scoring import score_with_version
-from textsieve.runtime import session_defaults
+from textsieve.plans.versions import store_versions, train_and_test
+from textsieve.runtime import materialize, session_defaults
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import stream_table
 from textsieve.sources.upserts import AppendTable, UpsertTable
@@ -78,7 +79,9 @@ def stream_with_live_model(
     workspace = workspace or Workspace(spark)
     registry = ModelRegistry(workspace)
     if registry.live_version() is None:
-        registry.promote(registry.register_trained(source_model(spark, data_dir), "sources"))
+        corpus = materialize(source_corpus(spark, data_dir))
+        trainings = train_and_test(corpus, {"sources": "label"}).values()
+        registry.promote(*store_versions(registry, "stream_with_live_model", trainings))
     verdicts = AppendTable(
         workspace,
         "versioned_verdicts",
