@@ -1,6 +1,9 @@
 """Planted leaks, re-parameterised questions and look-alikes. The questions are made up."""
 
+import itertools
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -24,6 +27,10 @@ BENCHMARK = [
     (5, None),
     (6, ""),
     (None, prose(2, 20)),
+    (8, "Who painted Guernica?"),
+    (9, "How many feet are in 12 miles?"),
+    (10, "What is the sum of the first 7 odd numbers?"),
+    (11, "Zugzwang"),
 ]
 
 
@@ -49,12 +56,20 @@ def test_what_counts_as_a_leak(spark):
         (" ".join([*words[:10], "inserted", *words[10:20]]), (2, False)),
         ("which river flows through old prague", (3, False)),
         (prose(2, 20), (None, False)),
+        # Short items, and slots of several words, one of which takes in the name before it.
+        ("Which river flows through old Vienna?", (3, True)),
+        ("too short", (4, False)),
+        ("who painted Guernica", (8, False)),
+        ("How many feet are in 15 miles?", (9, True)),
+        ("What is the sum of the first twenty five odd numbers?", (10, True)),
+        ("zugzwang!", (11, False)),
+        (f"Question: {question(a='Li', c='Li', b='Mary Ann', d='Mary Ann', n='9')}", (1, True)),
         # Slots that do not agree with each other, a unit of another kind, and too little overlap.
         (question(a="Al", b="Bo", c="Cy", d="Di", n="7", m="8", unit="feet"), None),
         (question(a="Al", b="Al", c="Al", d="Al", n="7", m="8", unit="feet"), None),
         (question(a="Al", b="Bo", c="Al", d="Bo", unit="kg").partition("How")[0], None),
         (" ".join(words[5:17]), None),
-        ("Which river flows through old Vienna? too short", None),
+        ("Which river flows through old towns? Who painted Picasso? too", None),
     ]
     pairs = enumerate(f"{prose(10, 9)} {text} {prose(11, 9)}" for text, _ in cases)
     leaks = decontamination.find_leaks(documents(spark, pairs), benchmark(spark))
@@ -95,3 +110,125 @@ def test_the_flagged_documents_are_those_that_share_13_words(
     assert any(flag for _, flag in expected)
     result = queries.flag_benchmark_leaks(spark, sample_dir)
     assert_rows(result.select("doc_id", "contaminated"), expected)
+
+
+def test_a_shared_prompt_is_one_passage_and_joins_no_pairs(spark, monkeypatch):
+    def counting(many, one, on, *arguments, **options):
+        joined = lookup_join(many, one, on, *arguments, **options)
+        join_rows.append(joined.count())
+        return joined
+
+    lookup_join, join_rows = decontamination.lookup_join, []
+    monkeypatch.setattr(decontamination, "lookup_join", counting)
+    prompt, closing, zeros = f"Read {prose(5, 19)}", f"Answer {prose(6, 9)}", "0 " * 200
+    items = [(n, f"{prompt} q{n} {prose(n, 20 + n % 30)} r{n} {closing}") for n in range(90, 590)]
+    table = local_frame(spark, [*items, (1, zeros)], "item_id bigint, text string")
+    pairs = [(n, f"{prose(n, 30)} {prompt}") for n in range(1_000, 1_200)]
+    pairs += [(1, "0 " * 500_000), (2, "0 " * 12), (3, items[7][1])]
+    index = decontamination.BenchmarkIndex(table)
+    leaks = index.leaks(index.scan(documents(spark, pairs)))
+    assert join_rows[-1] < 20 * len(pairs)
+    expected = [(n, 90, 500, 20) for n in range(1_000, 1_200)]
+    expected += [(1, 1, 1, 200), (3, 97, 1, 59), (3, 90, 500, 30)]
+    assert_rows(leaks.select("key.doc_id", "item_id", "n_items", "matched_words"), expected)
+
+
+def test_a_tie_goes_to_the_literal_match_and_then_to_the_least_id(spark):
+    items = [(1, "How many feet are in 12 miles?"), (3, prose(1, 20)), (2, prose(2, 20))]
+    text = f"How many feet are in 15 miles? {prose(1, 20)} {prose(2, 20)}"
+    table = local_frame(spark, items, "item_id bigint, text string")
+    assessed = decontamination.assess_contamination(documents(spark, [(0, text)]), table)
+    assert_rows(assessed, [(0, True, 3, 2, 1.0, False)])
+
+
+SLOTS = {"number": ["3", "7", "two"], "name": ["Al", "Bo", "Cy"], "length": ["km", "feet"]}
+KINDS = {word: kind for kind, words in SLOTS.items() for word in words}
+SHORT_WINDOWS = decontamination.Settings(window_words=4, min_literal_words=2, min_words=7)
+
+
+def plain_template(words):
+    """Each token's symbol, its words, and the range of their numbers."""
+    tokens = []
+    for at, word in enumerate(words):
+        kind = KINDS.get(word, word)
+        continues = tokens and kind in ("number", "name") and kind == tokens[-1][0]
+        first = tokens.pop()[2][0] if continues else at
+        tokens.append((kind, tuple(sorted(words[first : at + 1])), range(first, at + 1)))
+    return tokens
+
+
+def runs(sequence, width):
+    return [tuple(sequence[i : i + width]) for i in range(len(sequence) - width + 1)]
+
+
+def plain_windows(item):
+    """Each window's symbols, the range of its words, and its place if it is a template."""
+    tokens = plain_template(item)
+    for i, words in enumerate(runs(item, min(4, len(item)))):
+        yield words, range(i, i + len(words)), None
+    for i, own in enumerate(runs(tokens, min(4, len(tokens)))):
+        symbols, _, words = zip(*own)
+        if 1 <= sum(symbol in SLOTS for symbol in symbols) <= len(own) - 2:
+            yield symbols, range(words[0].start, words[-1].stop), i
+
+
+def plain_is_leak(item, windows, doc):
+    def words_of(found):
+        symbols = [token[0] for token in theirs]
+        covered, used = set(), Counter()
+        for window, words, place in (window for window in windows if window in found):
+            used[window] += 1
+            if used[window] <= runs(doc if place is None else symbols, len(window)).count(window):
+                covered |= set(words)
+        return len(covered)
+
+    ours, theirs, alignments = plain_template(item), plain_template(doc), defaultdict(list)
+    found = literal = {window for window in windows if window[2] is None}
+    gaps = set(range(len(item))).difference(*(words for _, words, _ in windows))
+    for window in set(windows) - literal:
+        symbols, words, place = window
+        for at, present in enumerate(runs([token[0] for token in theirs], len(symbols))):
+            if present == symbols:
+                alignments[at - place, sum(gap < words.start for gap in gaps)].append(window)
+    for (shift, _), aligned in alignments.items():
+        places = {place + k for symbols, _, place in aligned for k in range(len(symbols))}
+        ends = min(places), max(places)
+        sure = (p for p in places if p not in ends or len(theirs[p + shift][1]) == 1)
+        fills = itertools.combinations({(*ours[p][:2], theirs[p + shift][1]) for p in sure}, 2)
+        if not any(a[1] == b[1] or (a[2] == b[2] and a[0] == "name") for a, b in fills):
+            found = found | set(aligned)
+    needed = min(7, len(item)), len(item) / 2
+    return words_of(literal) >= min(needed) or words_of(found) >= max(needed)
+
+
+def test_random_cases_agree_with_matching_every_pair(spark):
+    def altered(words):
+        other = {word: draw.choice(SLOTS[kind]) for word, kind in KINDS.items()}
+        rate = draw.choice([0, 0, 0.1, 0.3])
+        return [draw.choice(vocabulary) if draw.random() < rate else other.get(w, w) for w in words]
+
+    draw, vocabulary = random.Random(6), [*KINDS, *prose(7, 12).split()]
+    prompts = [[], [], *(draw.choices(vocabulary, k=k) for k in (5, 9))]
+    items = [draw.choice(prompts) + draw.choices(vocabulary, k=3 + n % 16) for n in range(60)]
+    docs = [altered(draw.choice(items))[draw.randrange(3) :] for _ in range(400)]
+    docs = [[*draw.choices(vocabulary, k=2), *words[: draw.randint(3, 30)]] for words in docs]
+    windows = [list(plain_windows(item)) for item in items]
+    holders = Counter(symbols for own in windows for symbols in {window[0] for window in own})
+    passages = [
+        (i, [window for window in own if holders[window[0]] >= level])
+        for i, own in enumerate(windows)
+        for level in {holders[window[0]] for window in own}
+    ]
+    links = {
+        (d, i)
+        for (d, doc), (i, passage) in itertools.product(enumerate(docs), passages)
+        if plain_is_leak(items[i], passage, doc)
+    }
+    table = local_frame(spark, enumerate(map(" ".join, items)), "item_id bigint, text string")
+    index = decontamination.BenchmarkIndex(table, SHORT_WINDOWS)
+    leaks = index.leaks(index.scan(documents(spark, enumerate(map(" ".join, docs))))).collect()
+    members = rows(index.members())
+    reached = {(r.key.doc_id, item) for r in leaks for passage, item in members if passage == r[2]}
+    assert sum(leak.altered for leak in leaks) > 50 and any(leak.n_items > 1 for leak in leaks)
+    assert {(leak.key.doc_id, leak.item_id) for leak in leaks} <= links <= reached
+    assert 100 < len({d for d, _ in links}) < 350

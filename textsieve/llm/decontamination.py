@@ -1,13 +1,20 @@
 """Finding benchmark items in documents, also with other numbers, names and units filled in.
 
 Both sides are cut into windows of words, once literally and once as templates with typed
-placeholders, and the windows' hashes are joined. The matches that line up at one place must fill
-their slots consistently: what the item repeats, the document repeats, and names stay distinct.
+placeholders, and the windows' hashes are joined. :mod:`textsieve.llm.alignment` then checks the
+slots and counts the words of each candidate.
+
+Benchmarks repeat their prompts, so the join is not to items but to passages. Dropping an item's
+rarest windows, again and again, leaves ever more common passages of it, and equal passages of any
+number of items are stored once. A passage is a candidate only through its own rarest windows. No
+leak is lost, because the rarest window that a document shares with an item leads to a passage that
+has all the others. A prompt costs one row for each of its windows, however many items hold it.
 
 A Bloom filter of bounded size spares the join nearly all windows of the corpus. It only lets too
 many through when the benchmark outgrows it, so the result is the same at any size.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,20 +25,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.llm import templates
-from textsieve.llm.batches import as_lists, map_batches, offsets_of, slice_bounds
-from textsieve.llm.rows import join_keys, row_key, text_or_empty
-from textsieve.operators.relational import lookup_join
+from textsieve.llm.alignment import Document, Item, Overlap
+from textsieve.llm.batches import map_batches, map_rows, slice_bounds
+from textsieve.llm.rows import join_keys, text_or_empty
+from textsieve.llm.templates import SIGHTINGS_TYPE, Sightings
+from textsieve.operators.relational import lookup_join, salted_join
 from textsieve.runtime import materialize
 
 FILTER_BITS_PER_WINDOW = 256
 # A filter of 2 ** 28 bits takes 32 MB.
 FILTER_ADDRESS_BITS = range(12, 29)
-# A window's row takes about 200 bytes.
-BROADCAST_WINDOWS = 250_000
-
-WINDOWS_SCHEMA = (
-    "id long, text_hash long, n_words int, position int, width int, window long,"
-    " slot_types array<tinyint>, slot_values array<long>"
+# A window's row takes about 100 bytes.
+BROADCAST_WINDOWS = 500_000
+
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+TEXTS_SCHEMA = f"key {KEY_TYPE}, n_words int, n_tokens int, sightings {SIGHTINGS_TYPE}"
+PASSAGES_SCHEMA = f"passage binary, n_words int, item {KEY_TYPE}, level long, rarest array<long>"
+LEAKS_SCHEMA = (
+    f"key {KEY_TYPE}, item_id long, passage binary, n_items long, start_word int,"
+    " matched_words int, share double, altered boolean"
 )
 
 
@@ -39,18 +51,21 @@ WINDOWS_SCHEMA = (
 class Settings:
     """What counts as a match.
 
-    A template window needs ``min_literal_words`` words that are no slots. Items shorter than a
-    window are matched whole and literally, unless they have fewer than ``min_item_words``.
-    An item has leaked if ``min_words`` of its words, or ``min_share`` of them, are found
-    literally. With the help of templates, it takes both.
+    An item that is shorter than a window is one window, so every item with a word is searched for.
+    A template window needs a slot and ``min_literal_words`` words that are none. An item has leaked
+    if ``min_words`` of its words, or ``min_share`` of them, are found literally. With the help of
+    templates, it takes both.
     """
 
     window_words: int = 8
     min_literal_words: int = 3
-    min_item_words: int = 5
     min_words: int = 13
     min_share: float = 0.5
 
+    def is_leak(self, overlap: Overlap, n_words: int) -> bool:
+        either, both = sorted([min(self.min_words, n_words), self.min_share * n_words])
+        return overlap.literal_words >= either or overlap.matched_words >= both
+
 
 class WindowFilter:
     """A Bloom filter with two probes, at addresses from the high and the middle bits of a hash."""
@@ -80,147 +95,145 @@ class WindowFilter:
         return (self._bytes.take(bit >> 3) >> (bit & 7).astype(np.uint8) & 1).view(bool)
 
 
-def _windows(
-    settings: Settings,
-    widths: set[int],
-    wanted: WindowFilter | None,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[Iterable]:
-    """The windows that pass the filter. Without one, the windows that stand for items."""
-    full = settings.window_words
-    for batch in batches:
-        for first, count in slice_bounds(batch["text"]):
-            part = batch.slice(first, count)
-            tokens = templates.tokenise(part["text"])
-            lengths, slots = np.diff(tokens.offsets), tokens.slot_counts(full)
-            views = [(False, tokens.literal, widths), (True, tokens.template(), widths & {full})]
-            for is_template, words, own_widths in views:
-                for width, hashes in templates.window_hashes(words, own_widths):
-                    at = wanted.passing(hashes) if wanted else np.arange(len(hashes))
-                    row = tokens.offsets.searchsorted(at, "right") - 1
-                    keep = at + width <= tokens.offsets[row + 1]
-                    if is_template:
-                        keep &= (slots[at] > 0) & (width - slots[at] >= settings.min_literal_words)
-                    elif not wanted and width < full:
-                        keep &= lengths[row] == width
-                    at, row = at[keep], row[keep]
-                    yield (
-                        part["id"].take(row),
-                        part["text_hash"].take(row),
-                        lengths[row],
-                        at - tokens.offsets[row],
-                        np.full(len(at), width),
-                        hashes[at].view(np.int64),
-                        *_slots(tokens, at, width if is_template else 0),
-                    )
-
-
-def _slots(tokens: templates.Tokens, starts: np.ndarray, width: int) -> list[pa.ListArray]:
-    """The types and the words of the slots in some windows."""
-    places = starts[:, None] + np.arange(width)
-    is_slot = tokens.slot_type[places] != templates.LITERAL
-    places, offsets = places[is_slot], offsets_of(is_slot.sum(axis=1))
-    return [as_lists(a[places], offsets) for a in (tokens.slot_type, tokens.literal.view(np.int64))]
-
-
-def _texts(table: DataFrame, id_column: str) -> DataFrame:
+def _cut(table: DataFrame, cutter: templates.Cutter) -> DataFrame:
+    """One row for each ``key`` and ``text``, with the windows that the ``cutter`` keeps."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+        for batch in batches:
+            for part in itertools.starmap(batch.slice, slice_bounds(batch["text"])):
+                yield part["key"], *cutter.cut(part["text"])
+
+    return materialize(map_batches(table, over_slices, TEXTS_SCHEMA))
+
+
+def _keyed(table: DataFrame, id_column: str) -> DataFrame:
     text = text_or_empty()
-    identity = F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("text_hash")
-    return table.select(*identity, text.alias("text"))
-
-
-def _leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
-    copies = _texts(benchmark, "item_id").groupBy("text_hash", "text")
-    widths = {*range(settings.min_item_words, settings.window_words), settings.window_words}
-    cut = partial(_windows, settings, widths, None)
-    items = materialize(map_batches(copies.agg(F.min("id").alias("id")), cut, WINDOWS_SCHEMA))
-    widths = {row.width for row in items.select("width").distinct().collect()}
-    search = partial(_windows, settings, widths, WindowFilter(items))
-    found = materialize(
-        map_batches(_texts(docs, "doc_id"), search, WINDOWS_SCHEMA).selectExpr(
-            "struct(id AS doc_id, text_hash) AS key",
-            "position AS doc_position",
-            "window",
-            "slot_values AS doc_values",
-        )
-    )
-    matches = lookup_join(found, items, ["window"], "key", broadcast_limit=BROADCAST_WINDOWS)
-    item = ["key", "id", "text_hash", "n_words"]
-    return (
-        _alignments(matches, item)
-        .groupBy(*item)
-        .agg(
-            F.expr("size(array_distinct(flatten(collect_set(literal)))) AS literal_words"),
-            F.expr("size(array_distinct(flatten(collect_set(matched)))) AS matched_words"),
-            F.min("start").alias("start_word"),
-        )
-        .withColumn("share", F.col("matched_words") / F.col("n_words"))
-        .withColumn("enough", F.least(F.lit(settings.min_words), "n_words"))
-        .where(
-            f"literal_words >= least(enough, {settings.min_share} * n_words)"
-            f" OR (matched_words >= enough AND share >= {settings.min_share})"
-        )
-        .selectExpr(
-            "key",
-            "id AS item_id",
-            "start_word",
-            "matched_words",
-            "share",
-            "matched_words > literal_words AS altered",
-        )
-    )
+    key = F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash")
+    return table.select(F.struct(*key).alias("key"), text.alias("text"))
+
 
+def _distinct_windows(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("key", "explode(array_distinct(sightings.windows)) AS window")
 
-def _alignments(matches: DataFrame, item: list[str]) -> DataFrame:
-    """For each place where an item lines up with a document, the item's words found there."""
-    words = "sequence(position, position + width - 1)"
 
-    def union(of: str) -> str:
-        return f"sort_array(array_distinct(flatten(collect_set({of}))))"
+def _as_item(row: dict) -> Item:
+    return Item(row["n_words"], Sightings.of(row["sightings"]), dict(row["shared"] or ()))
 
-    def one_to_one(fills: str, side: str) -> str:
-        return f"size(array_distinct({fills}.{side})) = size({fills})"
 
-    names = f"filter(fills, fill -> fill.slot_types = {templates.NAME})"
-    consistent = f"{one_to_one('fills', 'slot_values')} AND {one_to_one(names, 'doc_values')}"
-    return (
-        matches.groupBy(*item, F.expr("doc_position - position AS shift"))
-        .agg(
-            F.expr(f"{union(f'IF(size(slot_types) = 0, {words}, NULL)')} AS literal"),
-            F.expr(f"{union(words)} AS aligned"),
-            F.expr(f"{union('arrays_zip(slot_types, slot_values, doc_values)')} AS fills"),
-            F.min("doc_position").alias("start"),
+class BenchmarkIndex:
+    """The ``item_id`` and ``text`` rows of a benchmark, prepared for searching any documents.
+
+    Items with equal texts count as the one with the least id. Null and empty texts match nothing.
+    """
+
+    def __init__(self, benchmark: DataFrame, settings: Settings = Settings()):
+        self._settings = settings
+        shape = settings.window_words, settings.min_literal_words
+        copies = benchmark.groupBy(text_or_empty().alias("text"))
+        texts = _keyed(copies.agg(F.min("item_id").alias("item_id")), "item_id")
+        items = _cut(texts, templates.Cutter(*shape))
+        windows = _distinct_windows(items)
+        holders = materialize(windows.groupBy("window").count())
+        shared = lookup_join(windows, holders.where("count > 1"), ["window"], "key").groupBy("key")
+        counts = F.map_from_entries(F.collect_list(F.struct("window", "count"))).alias("shared")
+        self._items = materialize(
+            items.join(shared.agg(counts), "key", "left").withColumnRenamed("key", "item")
         )
-        .withColumn("matched", F.expr(f"IF({consistent}, aligned, literal)"))
-        .where("size(matched) > 0")
-    )
+        self._passages = materialize(
+            map_rows(self._items, partial(_passages, settings), PASSAGES_SCHEMA)
+        )
+        widths = (f"collect_set(least({n}, {shape[0]}))" for n in ("n_words", "n_tokens"))
+        wanted = WindowFilter(holders).passing, *map(frozenset, items.selectExpr(*widths).first())
+        self._cutter = templates.Cutter(*shape, *wanted)
+
+    def members(self) -> DataFrame:
+        """Each ``passage`` with every ``item_id`` that holds it."""
+        return self._passages.selectExpr("passage", "item.doc_id AS item_id")
+
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """The one pass over the texts. Every row keeps its ``key``, and few keep any windows."""
+        return _cut(_keyed(docs, "doc_id"), self._cutter)
+
+    def leaks(self, scanned: DataFrame) -> DataFrame:
+        """A task gets each document's windows once, followed by its candidates one at a time."""
+        suspects = scanned.where("size(sightings.windows) > 0").select("key", "sightings")
+        shortest = F.min(F.struct("n_words", "item", "level", "rarest")).alias("shortest")
+        classes = self._passages.groupBy("passage").agg(shortest, F.count("*").alias("n_items"))
+        entrances = classes.selectExpr(
+            "explode(shortest.rarest) AS window",
+            "shortest.item",
+            "struct(passage, shortest.level, n_items) AS candidate",
+        )
+        matches = lookup_join(
+            _distinct_windows(suspects),
+            materialize(entrances),
+            ["window"],
+            "key",
+            broadcast_limit=BROADCAST_WINDOWS,
+        )
+        pairs = matches.groupBy("key", "item").agg(F.collect_set("candidate").alias("candidates"))
+        candidates = salted_join(materialize(pairs), self._items, ["item"], "key")
+        both = candidates.unionByName(suspects.dropDuplicates(["key"]), allowMissingColumns=True)
+        in_order = both.repartition("key").sortWithinPartitions("key", F.isnotnull("item"))
+        return map_rows(in_order, partial(_verify, self._settings), LEAKS_SCHEMA)
+
+
+def _passages(settings: Settings, rows: Iterator[dict]) -> Iterator[tuple]:
+    """Each item's passages, as far as they are long enough to leak it."""
+    for row in rows:
+        item = _as_item(row)
+        for level in np.unique(item.holders).tolist():
+            words = int(item.words_in(item.holders >= level).sum())
+            if settings.is_leak(Overlap(words, words, 0), item.n_words):
+                rarest = np.unique(item.own.windows[item.holders == level])
+                yield item.passage_digest(level), item.n_words, row["item"], level, rarest
+
+
+def _verify(settings: Settings, rows: Iterator[dict]) -> Iterator[tuple]:
+    for key, own_rows in itertools.groupby(rows, lambda row: row["key"]):
+        document = Document(Sightings.of(next(own_rows)["sightings"]))
+        for row in own_rows:
+            item = _as_item(row)
+            for passage, level, n_items in map(dict.values, row["candidates"]):
+                literal, matched, start = overlap = document.overlap(item, level)
+                if settings.is_leak(overlap, item.n_words):
+                    extent = start, matched, matched / item.n_words, matched > literal
+                    yield key, row["item"]["doc_id"], passage, n_items, *extent
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """A row for each ``doc_id`` and each ``item_id`` that has leaked into it.
+    """A row for each ``doc_id`` and each item, or ``passage`` of ``n_items`` items, that it holds.
 
-    It gives the ``start_word`` in the document, the item's ``matched_words`` and their ``share``,
-    and whether some were ``altered``. Items with equal texts count as the one with the least id,
-    and equal rows of documents as one. Null and empty texts match nothing.
+    ``item_id`` names the shortest of those items, by the least id among equals, and
+    :meth:`BenchmarkIndex.members` lists them all. The row gives the ``start_word`` in the document,
+    that item's ``matched_words`` and their ``share``, and whether some were ``altered``. Slots must
+    agree within an item, or within each unbroken stretch of a passage. Equal rows of documents
+    count as one.
     """
-    return _leaks(docs, benchmark, settings).select("key.doc_id", "*").drop("key")
+    index = BenchmarkIndex(benchmark, settings)
+    return index.leaks(index.scan(docs)).select("key.doc_id", "*").drop("key")
 
 
 def assess_contamination(
     docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, the number of leaked items and the best matched one.
+    """Per row: ``doc_id``, ``contaminated``, its ``n_leaks`` and the best matched item.
 
-    Repeated rows each get a row, other columns are ignored, and an empty benchmark flags nothing.
+    That has the greatest ``share``; a tie goes to a literal match and then to the least id.
+    Repeated rows each get a row, null and empty texts are clean, and other columns are ignored. An
+    empty benchmark flags nothing, and no documents give no rows. A text is searched whole, in some
+    tens of times its size of memory.
     """
-    best = F.max(F.struct("share", (-F.col("item_id")).alias("order"), "item_id", "altered"))
-    leaks = _leaks(docs, benchmark, settings).groupBy("key")
-    summary = materialize(leaks.agg(F.count("*").alias("n_items"), best.alias("best")))
-    rows = docs.select(row_key().alias("key"), F.monotonically_increasing_id().alias("row"))
-    return lookup_join(materialize(rows), summary, ["key"], "row", "left").selectExpr(
+    index = BenchmarkIndex(benchmark, settings)
+    scanned = index.scan(docs)
+    best = F.min(F.struct((-F.col("share")).alias("order"), "altered", "item_id", "share"))
+    leaks = index.leaks(scanned).groupBy("key")
+    summary = materialize(leaks.agg(F.count("*").alias("n_leaks"), best.alias("best")))
+    rows = materialize(scanned.select("key", F.monotonically_increasing_id().alias("row")))
+    return lookup_join(rows, summary, ["key"], "row", "left").selectExpr(
         "key.doc_id",
-        "n_items IS NOT NULL AS contaminated",
-        "coalesce(n_items, 0) AS n_items",
+        "n_leaks IS NOT NULL AS contaminated",
+        "coalesce(n_leaks, 0) AS n_leaks",
         "best.item_id",
         "coalesce(best.share, 0) AS share",
         "coalesce(best.altered, false) AS altered",
@@ -231,4 +244,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """The rows into which no item has leaked, with all their columns."""
-    return join_keys(docs, _leaks(docs, benchmark, settings).select("key"), "anti")
+    index = BenchmarkIndex(benchmark, settings)
+    return join_keys(docs, index.leaks(index.scan(docs)).select("key"), "anti")

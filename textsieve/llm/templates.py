@@ -1,10 +1,11 @@
 """Texts as sequences of hashed words, literally and with typed placeholders for their slots.
 
 A word's type does not depend on where it stands, so a passage has the same template whatever
-surrounds it. Case, punctuation and spacing play no part, except that a capital marks a name.
+surrounds it. Case, punctuation and spacing play no part, except that a capital marks a name. A run
+of numbers or of names, such as "twenty five" or "Mary Ann", fills a single slot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from textsieve.llm.batches import offsets_of, split_words
+from textsieve.llm.batches import as_lists, split_words
 
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
@@ -53,9 +54,17 @@ _TYPES = {
 }
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# A literal window has no position in the template.
+NO_POSITION = -1
+SIGHTINGS_TYPE = (
+    "struct<windows: array<long>, copies: array<int>, positions: array<int>, firsts: array<int>,"
+    " ends: array<int>, slot_types: array<tinyint>, slot_values: array<long>,"
+    " slot_positions: array<int>, slot_firsts: array<int>, slot_ends: array<int>>"
+)
+
 
 class Tokens(NamedTuple):
-    """For each word of some texts: its hash, and the type of its slot if it is one."""
+    """Some texts in a row: for each token its hash, and the type of its slot if it is one."""
 
     literal: np.ndarray
     slot_type: np.ndarray
@@ -65,10 +74,37 @@ class Tokens(NamedTuple):
         placeholders = self.slot_type.astype(np.uint64) * _MULTIPLIER
         return np.where(self.slot_type == LITERAL, self.literal, placeholders)
 
-    def slot_counts(self, width: int) -> np.ndarray:
-        """The number of slots in each window of ``width`` words."""
-        so_far = offsets_of(self.slot_type != LITERAL)
-        return so_far[width:] - so_far[:-width]
+    def merged(self) -> tuple["Tokens", np.ndarray]:
+        """The tokens with each run of numbers or names as one, and the offsets of their words."""
+        kinds = self.slot_type
+        opens = np.ones(len(kinds) + 1, bool)
+        opens[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] != NUMBER) & (kinds[1:] != NAME)
+        opens[self.offsets] = True
+        bounds = np.flatnonzero(opens)
+        sums = np.diff(np.append(np.uint64(0), np.cumsum(self.literal))[bounds])
+        return Tokens(sums, kinds[bounds[:-1]], bounds.searchsorted(self.offsets)), bounds
+
+
+class Sightings(NamedTuple):
+    """Windows of one text in the order of their hashes, and the slots in them from left to right.
+
+    Each has its position in the template, its first word and the word after its last.
+    """
+
+    windows: np.ndarray
+    copies: np.ndarray
+    positions: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    slot_types: np.ndarray
+    slot_values: np.ndarray
+    slot_positions: np.ndarray
+    slot_firsts: np.ndarray
+    slot_ends: np.ndarray
+
+    @classmethod
+    def of(cls, stored: dict[str, list[int]]) -> "Sightings":
+        return cls(*(np.array(stored[name], np.int64) for name in cls._fields))
 
 
 def tokenise(texts: pa.Array) -> Tokens:
@@ -85,10 +121,81 @@ def tokenise(texts: pa.Array) -> Tokens:
     return Tokens(hashes[words.codes], types[words.codes], words.offsets)
 
 
-def window_hashes(words: np.ndarray, widths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+def window_hashes(words: np.ndarray, widths: frozenset[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each width, a hash of the window at every position, also across the ends of texts."""
     hashes = np.zeros(len(words) + 1, np.uint64)
     for width in range(1, max(widths, default=0) + 1):
         hashes = (hashes[:-1] + words[width - 1 :]) * _MULTIPLIER
         if width in widths:
             yield width, hashes
+
+
+def covered_words(firsts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    """Which words lie in any of some ranges."""
+    change = np.bincount(firsts, minlength=n_words + 1) - np.bincount(ends, minlength=n_words + 1)
+    return np.cumsum(change)[:n_words] > 0
+
+
+class Cutter(NamedTuple):
+    """Cuts texts into literal and template windows.
+
+    Without ``passing``, a text gets all its windows of ``window_words``, or one if it is shorter.
+    With it, a text gets those of the given widths that pass, and equal literal ones only once.
+    """
+
+    window_words: int
+    min_literal_words: int
+    passing: Callable[[np.ndarray], np.ndarray] | None = None
+    literal_widths: frozenset[int] = frozenset()
+    template_widths: frozenset[int] = frozenset()
+
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+        """Each text's number of words, its number of tokens and its :class:`Sightings`."""
+        words = tokenise(texts)
+        tokens, bounds = words.merged()
+        row, hashes, at, end = self._windows(words.literal, words.offsets, self.literal_widths)
+        kept = np.arange(len(row))
+        if self.passing:
+            kept = kept[(np.diff(row, prepend=-1) != 0) | (np.diff(hashes, prepend=0) != 0)]
+        copies, nowhere = np.diff(kept, append=len(row)), np.full(len(kept), NO_POSITION)
+        spans = np.stack([at[kept], end[kept]]) - words.offsets[row[kept]]
+        literal = np.stack([row[kept], hashes[kept], copies, nowhere, *spans])
+
+        def places(row: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+            first_word = words.offsets[row]
+            return at - tokens.offsets[row], bounds[at] - first_word, bounds[end] - first_word
+
+        found = self._windows(tokens.template(), tokens.offsets, self.template_widths)
+        slots = np.flatnonzero(tokens.slot_type != LITERAL)
+        first_slot, end_slot = slots.searchsorted(found[2:])
+        n_slots = end_slot - first_slot
+        keep = (n_slots > 0) & (found[3] - found[2] - n_slots >= self.min_literal_words)
+        row, hashes, at, end = found[:, keep]
+        windows = np.hstack([literal, [row, hashes, np.ones_like(row), *places(row, at, end)]])
+        windows = windows[:, np.lexsort((windows[1], windows[0]))]
+
+        slots = slots[covered_words(first_slot[keep], end_slot[keep], len(slots))]
+        row = tokens.offsets.searchsorted(slots, "right") - 1
+        filled = tokens.slot_type[slots], tokens.literal[slots].view(np.int64)
+        lists = [
+            as_lists(column, rows.searchsorted(np.arange(len(texts) + 1)))
+            for rows, *columns in (windows, (row, *filled, *places(row, slots, slots + 1)))
+            for column in columns
+        ]
+        sightings = pa.StructArray.from_arrays(lists, Sightings._fields)
+        return np.diff(words.offsets), np.diff(tokens.offsets), sightings
+
+    def _windows(self, symbols: np.ndarray, offsets: np.ndarray, widths: frozenset) -> np.ndarray:
+        """Four rows, sorted in this order: each window's text, its hash, its start and its end."""
+        found = [np.empty((4, 0), np.int64)]
+        widths = widths if self.passing else frozenset(range(1, self.window_words + 1))
+        for width, hashes in window_hashes(symbols, widths):
+            at = self.passing(hashes) if self.passing else np.arange(len(hashes))
+            row = offsets.searchsorted(at, "right") - 1
+            keep = at + width <= offsets[row + 1]
+            if not self.passing and width < self.window_words:
+                keep &= offsets[row + 1] - offsets[row] == width
+            at = at[keep]
+            found.append(np.stack([row[keep], hashes[at].view(np.int64), at, at + width]))
+        windows = np.hstack(found)
+        return windows[:, np.lexsort((windows[1], windows[0]))]
