@@ -1,11 +1,14 @@
 """The classifier by its gradients and its held-out accuracy, and its thresholds by hand."""
 
 import copy
+import math
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh32_intdigest
 
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, write_data
 from tests.support import assert_rows, plain_auc, rows
@@ -61,13 +64,57 @@ def test_gradients_agree_with_finite_differences(net):
         assert (loss() - before) / 1e-7 == pytest.approx((gradient * direction).sum(), abs=1e-3)
 
 
-def test_each_language_gets_the_threshold_with_fewest_errors(spark):
-    scored = {"shy": (0.05, 0.405), "loud": (0.855, 0.99), "usual": (0.1, 0.9), None: (0.1, 0.2)}
-    examples = [(lang, score, y) for lang in scored for y, score in enumerate(scored[lang])] * 20
-    examples += [("rare", 0.1, 0), ("rare", 0.2, 1)]
+def plain_score(net, text):
+    rows_by_hash, nothing = dict(zip(net.buckets.tolist(), net.embeddings)), net.embeddings[-1]
+
+    def vector(word):
+        parts = enumerate([word, word[:4], word[:6], word[:8]])
+        return sum(rows_by_hash.get(xxh32_intdigest(p.encode(), n), nothing) for n, p in parts)
+
+    padding, log_odds = [nothing] * net.width, net.bias[0]
+    vectors = [*padding, *map(vector, re.findall(r"[^\W_]+", text.casefold())), *padding]
+    for f, weight in enumerate(net.weights):
+        responses = (
+            net.kernel_bias[f] + sum(net.kernel[k, f] @ vectors[at + k] for k in range(net.width))
+            for at in range(len(vectors) - net.width + 1)
+        )
+        log_odds += weight * max(0, *responses)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_scores_are_those_of_a_plain_forward_pass(net):
+    texts = ["", "Grobnik", "né_grobniks, 12 😀", *TEXTS[:9]]
+    reloaded = convnet.ConvNet.from_bytes(net.to_bytes())
+    expected = [plain_score(net, text) for text in texts]
+    assert reloaded.score(pa.array(texts)) == pytest.approx(expected, rel=1e-4)
+
+
+def test_each_language_gets_its_own_threshold_as_far_as_its_examples_carry(spark):
+    scored = {"shy": (0.05, 0.405), "loud": (0.855, 0.99), "usual": (0.1, 0.9), None: (0.1, 0.9)}
+    examples = [(lang, score, y) for lang in scored for y, score in enumerate(scored[lang])] * 200
+    examples += [("rare", 0.001, 0), ("rare", 0.02, 1)]
     table = local_frame(spark, examples, "lang string, score double, label int")
-    expected = [("shy", 0.4), ("loud", 0.86), ("usual", 0.7)]
-    assert_rows(toxicity.calibrate_thresholds(table), expected)
+    by_language, pooled = toxicity.calibrate_thresholds(table)
+    thresholds = dict(rows(by_language.drop("examples")))
+    assert thresholds.pop("rare") == pytest.approx(pooled, abs=0.02) and 0.1 < pooled < 0.9
+    assert list(thresholds) == ["loud", "shy", "usual"]
+    assert all(scored[lang][0] < own < scored[lang][1] for lang, own in thresholds.items())
+    by_language, pooled = toxicity.calibrate_thresholds(table.where("label = 1"))
+    assert by_language.isEmpty() and pooled == toxicity.DEFAULT_THRESHOLD
+
+
+def test_a_sampled_text_is_calibrated_by_a_model_that_never_saw_it_or_its_copies(spark):
+    # Labels that can be memorised but not predicted.
+    texts = [" ".join(f"{k}x{n}" for k in range(3)) for n in range(100)]
+    docs = documents(spark, enumerate(texts * 6))
+    labels = local_frame(spark, [(n, n % 2) for n in range(600)], "doc_id bigint, toxic int")
+    model, cross_scores = toxicity.fit_classifier(docs, labels)
+    scores = model.score(pa.array(texts))
+    assert plain_auc(scores[1::2].tolist(), scores[::2].tolist()) > 0.95
+    classes = docs.selectExpr("xxhash64(text) AS text_hash", "doc_id % 2 AS label").distinct()
+    unseen = rows(cross_scores.join(classes, "text_hash").select("label", "unseen_score"))
+    clean, toxic = ([score for y, score in unseen if y == label] for label in (0, 1))
+    assert len(unseen) == 600 and plain_auc(toxic, clean) < 0.7
 
 
 def test_held_out_documents_are_judged_well_without_their_labels(spark, sample_dir, tmp_path):
@@ -76,7 +123,7 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, sample_d
     held_out = {row[0] for row in result if zlib.crc32(str(row[0]).encode()) % 3 == 1}
     assert all(row[1] == (row[0] in held_out) and row[3] == (row[2] >= 0.7) for row in result)
     clean, toxic = ([row[2] for row in result if row[1] and truth.get(row[0]) == y] for y in (0, 1))
-    assert plain_auc(toxic, clean) > 0.9
+    assert plain_auc(toxic, clean) > 0.9 and all(row[5] for row in result)
     assert np.mean(np.array(toxic) >= 0.7) > 0.7 and np.mean(np.array(clean) >= 0.7) < 0.03
 
     flipped = [(i, None, 1 - y if i in held_out else y) for i, y in truth.items()]
@@ -97,7 +144,7 @@ def test_odd_rows_stay_and_toxic_ones_go_even_without_an_id(spark):
     assert_rows(kept.select("doc_id", "text"), [*ODD_DOCUMENTS, *clean])
 
     for bounds in [{"max_documents": 30}, {"max_bytes": 30_000}]:
-        assert 400 - 150 < toxicity.fit_classifier(docs, table, **bounds).unseen.count() < 400
+        assert 0 < toxicity.fit_classifier(docs, table, **bounds).cross_scores.count() < 150
 
 
 @pytest.mark.parametrize("pairs", [ODD_DOCUMENTS, []])

@@ -5,6 +5,7 @@ that an unseen inflection or compound is still recognised. Filters of several wi
 vectors, each keeps its greatest response in the whole text, and a logistic unit weighs those.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,6 +62,14 @@ class ConvNet:
     weights: np.ndarray
     bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        np.savez(content := io.BytesIO(), **vars(self))
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "ConvNet":
+        return cls(**np.load(io.BytesIO(content)))
+
     @property
     def width(self) -> int:
         """``kernel`` is indexed by offset, filter and dimension; narrow filters end in zeros."""
@@ -135,6 +144,10 @@ def train(
     return net
 
 
+def untrained() -> ConvNet:
+    return train(pa.array([], pa.string()), [])
+
+
 def _numbered_words(texts: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
     """Each text as numbers of rows in a table of words' hashes, built a slice at a time."""
     documents, tables = [], [np.empty((0, len(WORD_PARTS)), np.uint32)]

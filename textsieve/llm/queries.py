@@ -86,6 +86,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
         "threshold",
+        "calibrated",
         "rejected",
     )
 

@@ -1,40 +1,56 @@
 """Scoring documents for toxicity, and rejecting them at a threshold calibrated per language.
 
-The classifier is fitted on a bounded sample of the labelled documents. Every other labelled
-document calibrates the thresholds, and every document is scored, whole and without a shuffle.
+The classifier is fitted on a bounded sample of the labelled documents. Beside it, one task for each
+fold fits a classifier without that fold and scores the fold's texts. So every labelled text has a
+score from a model that never saw it, and all of them calibrate the thresholds. Every document is
+scored, whole and without a shuffle.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.llm import convnet
-from textsieve.llm.batches import with_computed
+from textsieve.llm.batches import map_batches, slice_bounds, with_computed
 from textsieve.llm.rows import join_keys, one_label_each, row_key, text_or_empty
 from textsieve.operators.relational import lookup_join
 from textsieve.runtime import materialize
 
 DEFAULT_THRESHOLD = 0.7
 
-# The bounds of the sample that is brought to one machine to fit the classifier.
+# The bounds of the sample that one task fits a classifier on.
 SAMPLE_DOCUMENTS = 12_000
 SAMPLE_BYTES = 40 << 20
 LONGEST_SAMPLE_SHARE = 0.01
+FOLDS = 4
 
-# One labelled document in this many is never fitted on, so that some are left to calibrate.
-CALIBRATION_FOLDS = 5
 THRESHOLD_STEPS = 100
-MIN_EXAMPLES_PER_CLASS = 20
+BINS_PER_LOGIT = 10
+# An example this near a threshold, in log-odds, partly counts as an error on either side of it.
+BLUR_LOGITS = 0.5
+# All languages together weigh in each one's threshold as much as this many of its own examples.
+POOLED_EXAMPLES = 50
+# Keeping a toxic document counts as this many errors, and losing a clean one as one.
+MISS_COST = 3
 
 
 class Fitted(NamedTuple):
-    """A classifier, and the ``doc_id`` and ``label`` of the documents that it has not seen."""
+    """A classifier, and each sampled ``text_hash`` with its ``unseen_score`` from another."""
 
     model: convnet.ConvNet
-    unseen: DataFrame
+    cross_scores: DataFrame
+
+
+class Thresholds(NamedTuple):
+    """A ``threshold`` and the number of ``examples`` for each ``lang``, and one for all others."""
+
+    by_language: DataFrame
+    pooled: float
 
 
 def fit_classifier(
@@ -47,36 +63,54 @@ def fit_classifier(
 
     The sample is chosen by a hash of the id, up to a third toxic and two thirds clean, among texts
     within a hundredth of ``max_bytes``. Null labels are ignored, toxic wins where a document has
-    two, and of several texts under one id the greatest is taken.
+    two, and of several texts under one id the greatest is taken. Copies share a fold.
     """
-    known = materialize(one_label_each(labels, "toxic"))
-    draw = F.xxhash64("doc_id")
-    fittable = known.where(F.pmod(draw, F.lit(CALIBRATION_FOLDS)) != 0)
+    known = materialize(one_label_each(labels, "toxic")).withColumn("draw", F.xxhash64("doc_id"))
     toxic, clean = (
-        fittable.where(F.col("label") == label).orderBy(draw).limit(max_documents * thirds // 3)
+        known.where(F.col("label") == label).orderBy("draw").limit(max_documents * thirds // 3)
         for label, thirds in [(1, 1), (0, 2)]
     )
-    candidates = materialize(
+    sample = materialize(
         docs.select("doc_id", text_or_empty().alias("text"))
         .where(F.octet_length("text") <= max_bytes * LONGEST_SAMPLE_SHARE)
         .join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("draw", F.xxhash64("doc_id", "label"))
+        .withColumns({"draw": F.xxhash64("doc_id", "label"), "text_hash": F.xxhash64("text")})
     )
-    sizes = np.array(sorted(candidates.select("draw", F.octet_length("text")).collect()), np.int64)
+    sizes = np.array(sorted(sample.select("draw", F.octet_length("text")).collect()), np.int64)
     draws, lengths = sizes.reshape(-1, 2).T
     if len(beyond := draws[np.cumsum(lengths) > max_bytes]):
-        candidates = candidates.where(F.col("draw") < int(beyond[0]))
-    sample = candidates.orderBy("draw").toArrow()
-    model = convnet.train(sample["text"], sample["label"].to_numpy())
-    return Fitted(model, known.join(F.broadcast(candidates.select("doc_id")), "doc_id", "anti"))
+        sample = sample.where(F.col("draw") < int(beyond[0]))
+    runs = (
+        sample.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
+        .withColumn("left_out", F.pmod("text_hash", F.lit(FOLDS)) == F.col("run"))
+        .repartitionById(FOLDS + 1, "run")
+        .sortWithinPartitions("left_out", "draw")
+    )
+    fits = materialize(map_batches(runs, _fit, "text_hash long, unseen_score double, model binary"))
+    stored = fits.where(F.isnotnull("model")).select("model").collect()
+    model = convnet.ConvNet.from_bytes(stored[0].model) if stored else convnet.untrained()
+    return Fitted(model, fits.where(F.isnull("model")).drop("model"))
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+    """One run. The last leaves nothing out and gives its model; the others give scores."""
+    if batches := list(batches):
+        sample = pa.Table.from_batches(batches)
+        fitted_on = sample.slice(0, sample["left_out"].to_pylist().count(False))
+        model = convnet.train(fitted_on["text"], fitted_on["label"].to_numpy())
+        if sample["run"][0].as_py() == FOLDS:
+            yield [None], [None], [model.to_bytes()]
+        for batch in sample.slice(len(fitted_on)).to_batches():
+            for part in (batch.slice(*bounds) for bounds in slice_bounds(batch["text"])):
+                yield part["text_hash"], model.score(part["text"]), pa.nulls(len(part))
 
 
 def with_scores(docs: DataFrame, model: convnet.ConvNet, text: str = "text") -> DataFrame:
     """Add or replace ``score``, from 0 to 1, which depends on nothing but the whole text.
 
-    A null text is scored like an empty one.
+    A null text is scored like an empty one. A long one takes some tens of times its size.
     """
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
@@ -85,42 +119,57 @@ def with_scores(docs: DataFrame, model: convnet.ConvNet, text: str = "text") ->
     return with_computed(docs, text_or_empty(text), compute, "score double")
 
 
-def calibrate_thresholds(
-    examples: DataFrame,
-    default: float = DEFAULT_THRESHOLD,
-    min_examples: int = MIN_EXAMPLES_PER_CLASS,
-) -> DataFrame:
-    """For each ``lang``, the ``threshold`` on ``score`` that gets the fewest ``label`` wrong.
+def _logit(probability: Column) -> Column:
+    return F.log((probability + 1e-6) / (1 + 1e-6 - probability))
 
-    Of equally good ones, that nearest to ``default`` is taken. A language with fewer than
-    ``min_examples`` of either label gets no row. Scores are binned before they are shuffled.
+
+def calibrate_thresholds(examples: DataFrame, pooled_examples: int = POOLED_EXAMPLES) -> Thresholds:
+    """For each ``lang``, the ``threshold`` on ``score`` with the least cost of wrong ``label``.
+
+    The error rate of all languages is mixed in, which draws one with few examples towards their
+    common threshold. Null is no language. Without both labels, nothing is calibrated and the
+    common threshold is the default. Only binned scores are shuffled.
     """
-    bins = (
-        examples.where(F.isnotnull("lang"))
-        .groupBy("lang", F.floor(F.col("score") * THRESHOLD_STEPS).alias("bin"))
-        .agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count("*").alias("rows"))
-    )
-    cutoffs = bins.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
-    errors = cutoffs.groupBy("lang", (F.col("step") / THRESHOLD_STEPS).alias("threshold")).agg(
-        F.expr("sum(IF(bin >= step, rows - toxic, toxic)) AS errors"),
-        F.expr("least(sum(toxic), sum(rows - toxic)) AS examples"),
-    )
-    best = F.struct("errors", F.abs(F.col("threshold") - default), "threshold")
-    return (
-        errors.where(F.col("examples") >= min_examples)
-        .groupBy("lang")
-        .agg(F.min(best)["threshold"].alias("threshold"))
+    binned = F.round(_logit(F.col("score")) * BINS_PER_LOGIT) / BINS_PER_LOGIT
+    bins = examples.groupBy("lang", "label", binned.alias("log_odds")).count()
+    steps = F.explode(F.lit([step / THRESHOLD_STEPS for step in range(1, THRESHOLD_STEPS)]))
+    clearance = (F.col("log_odds") - _logit(F.col("threshold"))) * (2 * F.col("label") - 1)
+    at_stake = F.expr(f"count * IF(label = 1, {MISS_COST}, 1)")
+    curves = materialize(
+        bins.withColumn("threshold", steps)
+        .groupBy("lang", "threshold")
+        .agg(
+            F.sum(at_stake / (1 + F.exp(clearance / BLUR_LOGITS))).alias("errors"),
+            F.sum("count").alias("examples"),
+            F.expr("sum(count * label) AS toxic"),
+        )
     )
+    rate = "IF(sum(toxic) BETWEEN 1 AND sum(examples) - 1, sum(errors) / sum(examples), NULL)"
+    rates = dict(curves.groupBy("threshold").agg(F.expr(f"{rate} AS rate")).dropna().collect())
+    pooled_rate = F.create_map(*map(F.lit, chain(*rates.items()))).cast("map<double, double>")
+    cost = F.round(F.col("errors") + pooled_examples * pooled_rate[F.col("threshold")], 9)
+    best = F.min(F.struct("cost", "threshold"))["threshold"].alias("threshold")
+    costs = curves.withColumn("cost", cost).dropna()
+    pooled = min(sorted(rates), key=lambda step: round(rates[step], 12), default=DEFAULT_THRESHOLD)
+    return Thresholds(costs.groupBy("lang").agg(best, F.max("examples").alias("examples")), pooled)
 
 
 def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    model, unseen = fit_classifier(docs, labels)
+    model, cross_scores = fit_classifier(docs, labels)
     keyed = docs.select("doc_id", row_key().alias("key"), "lang", "text")
     scores = materialize(with_scores(keyed, model).drop("text"))
-    thresholds = materialize(calibrate_thresholds(scores.join(unseen, "doc_id")))
+    examples = (
+        scores.join(one_label_each(labels, "toxic"), "doc_id")
+        .groupBy("lang", "key.text_hash")
+        .agg(F.max("label").alias("label"), F.max("score").alias("score"))
+        .join(F.broadcast(cross_scores.dropDuplicates(["text_hash"])), "text_hash", "left")
+        .withColumn("score", F.coalesce("unseen_score", "score"))
+    )
+    by_language, pooled = calibrate_thresholds(examples)
     return (
-        lookup_join(scores, thresholds, ["lang"], "key", "left")
-        .fillna(DEFAULT_THRESHOLD, ["threshold"])
+        lookup_join(scores, materialize(by_language), ["lang"], "key", "left")
+        .withColumn("calibrated", F.isnotnull("threshold"))
+        .fillna(pooled, ["threshold"])
         .withColumn("rejected", F.col("score") >= F.col("threshold"))
     )
 
@@ -128,10 +177,13 @@ def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def assess_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``score``, the language's ``threshold`` and ``rejected``.
 
-    A null or rare language has the default threshold. Repeated rows each get a row, and other
-    columns are ignored. With no labels, or only one class of them, nothing is rejected.
+    A language is ``calibrated`` if it has a labelled text; others, and null, get the threshold of
+    all together. Repeated rows each get a row, but copies of a text are one example. Other columns
+    are ignored. With no labels, or only one class of them, nothing is rejected, and no documents
+    give no rows.
     """
-    return _verdicts(docs, labels).select("doc_id", "lang", "score", "threshold", "rejected")
+    columns = "doc_id", "lang", "score", "threshold", "calibrated", "rejected"
+    return _verdicts(docs, labels).select(*columns)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
