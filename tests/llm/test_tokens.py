@@ -31,7 +31,7 @@ RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
 WORD_TOKENIZER = tokenizer_file("word_bpe_49k.json")
 AWKWARD = [*" \n\t\r\x0b\x1c\x85  　aAzé日😀1٣'st.,_@[`{", "  ", "'ll", "<|endoftext|>"]
-AWKWARD += [*"\u0301\u0338=İΣJ\u030c"]
+AWKWARD += [*"\u0301\u0338=İΣJ\u030c\u088f"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join), max_size=8)
 
 
@@ -98,6 +98,17 @@ def test_ties_and_unreachable_tokens_go_as_in_tiktoken(tokens, texts):
     assert encoded.to_pylist() == list(map(library_bpe(ranks).encode_ordinary, texts))
 
 
+def test_every_code_point_splits_as_in_tiktoken():
+    """Each neighbour merges with any byte, so the ids show every edge of a piece."""
+    single = [bytes([byte]) for byte in range(256)]
+    pairs = [pair for byte in single for pair in (b"a" + byte, b"1" + byte, byte + b"'")]
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys([*single, *pairs]))}
+    codec, expected = bpe.BytePairCodec(ranks), library_bpe(ranks).encode_ordinary
+    for first in [*range(0, 0xD800, 2048), *range(0xE000, 0x110000, 2048)]:
+        text = "".join(f"a{c}1{c}'s" for c in map(chr, range(first, first + 2048)))
+        assert codec._encode_chunks([text]).to_pylist() == [expected(text)], hex(first)
+
+
 def test_a_full_memory_starts_afresh_without_changing_results():
     def lengths(chunks):
         return pa.array([[len(chunk)] for chunk in chunks], pa.list_(pa.int32()))

@@ -8,27 +8,26 @@ all pieces of similar length advance together as one numpy array.
 
 import base64
 import itertools
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.llm.batches import as_lists, from_raw_bytes, offsets_of, raw_bytes, with_computed
 from textsieve.llm.chunks import SPLIT_PATTERN, ChunkEncoder, concatenate
 from textsieve.llm.rows import text_or_empty
+from textsieve.llm.unicode_classes import with_explicit_classes
 
 # Stands for a missing token as well as for the rank of a pair that cannot merge.
 NONE = (1 << 31) - 1
 POSITION_BITS = 32
 LEAVES_AT_ONCE = 1 << 18
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
-
 
 class BytePairCodec:
     """Encodes and decodes by ``ranks``, which are also the ids and must cover every byte."""
@@ -47,6 +46,7 @@ class BytePairCodec:
         )
         sentinel = (NONE << POSITION_BITS | NONE, NONE)
         self._pairs, self._merged = np.array([*pairs, sentinel]).T.copy()
+        self._split = re.compile(with_explicit_classes(SPLIT_PATTERN)).findall
         self.encode = ChunkEncoder(self._encode_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -59,7 +59,7 @@ class BytePairCodec:
         return from_raw_bytes(data, offsets[bounds - bounds[0]])
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        split = list(map(_SPLIT.findall, chunks))
+        split = list(map(self._split, chunks))
         pieces = pa.array(list(itertools.chain.from_iterable(split)), pa.large_string())
         return concatenate(self._encode_pieces(pieces), offsets_of(list(map(len, split))))
 
@@ -154,7 +154,8 @@ def encode_texts(
 
     With ``round_trip``, ``decoded`` holds the bytes that those ids decode to. A null or empty text
     has no ids. Every row is kept, with its other columns unless they have one of these names.
-    Only the machine that starts the job needs the file at ``ranks_path``.
+    No documents give no rows, and a long text takes some tens of times its size in memory. Only
+    the machine that starts the job needs the file at ``ranks_path``.
     """
     rank_file = Path(ranks_path).read_bytes()
 
