@@ -4,13 +4,15 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sample_documents, write_data
-from tests.support import assert_rows
+from tests.support import assert_rows, rows
 from textsieve.llm import quality, queries
 from textsieve.runtime import local_frame
 
@@ -83,3 +85,52 @@ def test_more_strata_need_more_evidence(spark):
         return quality.calibrate_levels(table).where("stratum = 'a'").first().level
 
     assert (level(0), level(1)) == (5, 0)
+
+
+def test_copies_of_one_text_certify_nothing(spark):
+    pairs = [*((n, prose(1, 60)) for n in range(250)), (250, prose(2, 60).upper())]
+    labels = local_frame(spark, [(n, int(n < 250)) for n, _ in pairs], "doc_id long, quality int")
+    assessed = quality.assess_quality(documents(spark, pairs), labels)
+    assert_rows(assessed.select("level", "kept").distinct(), [(0, True)])
+
+
+def test_what_is_kept_follows_from_the_plain_cutoffs_of_its_level(spark, sample_dir):
+    def plain_kept(text, level):
+        *counts, failed, _ = plain_measures(0, text)[1:]
+        words, lines = text.encode().split(), text.encode().split(b"\n")
+        counts += [sum(bool(line.split()) for line in lines), sum(map(bytes.isupper, words))]
+        counts.append(sum(not re.search(rb"[A-Za-z\x80-\xff]", word) for word in words))
+        measures = dict(zip(quality.MEASURES, counts))
+        for statistic, lenient, strict in quality.RULES * (not failed):
+            part, whole = map(measures.get, statistic.split(" / "))
+            progress = (part / whole - lenient) / (strict - lenient)
+            failed |= progress * (quality.LEVELS - 1) <= level - 1
+        return not failed
+
+    pairs, labels = sample_documents(spark, sample_dir), queries.read(spark, sample_dir, "labels")
+    assessed = quality.assess_quality(documents(spark, pairs), labels)
+    ((level,),) = rows(assessed.select("level").distinct())
+    assert level > 0 and not assessed.where("NOT base_failed AND NOT kept").isEmpty()
+    assert_rows(assessed.select("doc_id", "kept"), [(i, plain_kept(t, level)) for i, t in pairs])
+
+
+def test_repeats_are_the_same_among_too_many_words_to_pack(monkeypatch):
+    texts = [prose(n, 300).replace("a", " ").replace("i", " ") for n in range(20)]
+    monkeypatch.setattr(quality, "PACKABLE_WORDS", 1)
+    monkeypatch.setattr(quality, "WINDOWS_AT_ONCE", 97)
+    repeats = quality.measure(pa.array(texts))[quality.MEASURES.index("n_repeat_words")]
+    assert repeats.any() and repeats.tolist() == [plain_measures(0, text)[5] for text in texts]
+
+
+def test_twenty_megabytes_of_text_need_less_than_ten_times_as_much():
+    texts, usual = pa.array([f"{prose(1, 100_000)}\n" * 30]), pa.default_memory_pool()
+    pa.set_memory_pool(counted := pa.proxy_memory_pool(usual))
+    tracemalloc.start()
+    try:
+        measures = [column.item() for column in quality.measure(texts)]
+        peak = tracemalloc.get_traced_memory()[1] + counted.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+    assert measures == [3_000_000, 18_000_000, 0, 29, 3_000_000, 30, 0, 0]
+    assert peak < 10 * texts.nbytes

@@ -6,21 +6,22 @@ stops at the first that fails ("Learn then Test", Angelopoulos et al., 2021). Th
 probability is split evenly among the strata. So with the stated confidence, in all strata at once,
 the rules reject at most the stated share of the good documents that pass the base checks.
 
-The guarantee takes the labelled documents to be an independent sample of their stratum.
+The guarantee takes the distinct labelled texts to be an independent sample of their stratum.
 """
 
+import itertools
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.llm.batches import map_rows, with_computed
+from textsieve.llm.batches import Words, map_rows, offsets_of, raw_bytes, with_computed
 from textsieve.llm.rows import one_label_each, text_or_empty
 from textsieve.operators.relational import lookup_join
 from textsieve.runtime import materialize
@@ -32,7 +33,12 @@ CONFIDENCE = 0.95
 LEVELS = 40
 
 SYMBOLS = b"#*$%&|<>"
-_NOT_LETTERS = bytes(b for b in range(128) if not (bytes([b]).isalpha() or bytes([b]).isspace()))
+_IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+_LETTER = r"[A-Za-z]|[^\x00-\x7f]"
+
+# Three word numbers below this make one 63-bit number.
+PACKABLE_WORDS = 1 << 21
+WINDOWS_AT_ONCE = 1 << 18
 
 MEASURES = (
     "n_words",
@@ -65,42 +71,69 @@ RULES = (
 )
 
 
-def measure(text: str) -> tuple[int, ...]:
-    """The :data:`MEASURES` of one text. Words end at ASCII white space and lines at ``\\n``."""
-    data = text.encode()
-    words = data.split()
-    lines = list(filter(bytes.strip, data.split(b"\n")))
-    return (
-        len(words),
-        len(text) - len(data) + sum(map(len, words)),
-        len(data) - len(data.translate(None, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        _repeat_words(words),
-        len(lines),
-        sum(map(bytes.isupper, words)),
-        len(words) - len(data.translate(None, _NOT_LETTERS).split()),
-    )
-
-
-def _repeat_words(words: list[bytes]) -> int:
+def measure(texts: pa.Array) -> list[np.ndarray]:
+    """The :data:`MEASURES` of some texts. Words end at ASCII white space and lines at ``\\n``.
+
+    Words and lines are numbered, and all counting is done on those numbers.
+    """
+    words = _numbered(pc.ascii_split_whitespace(texts))
+    lines = _numbered(pc.split_pattern(texts, "\n"))
+    data, bounds = raw_bytes(texts)
+
+    def per_text(of_each_word: pa.Array) -> np.ndarray:
+        values = of_each_word.to_numpy(zero_copy_only=False)
+        return np.array([values[codes].sum() for codes in _each_text(words)], np.int64)
+
+    n_lines = np.diff(lines.offsets)
+    return [
+        np.diff(words.offsets),
+        per_text(pc.utf8_length(words.distinct)),
+        np.diff(np.flatnonzero(_IS_SYMBOL[data]).searchsorted(bounds)),
+        n_lines - [len(np.unique(codes)) for codes in _each_text(lines)],
+        np.array([_repeat_words(codes, len(words.distinct)) for codes in _each_text(words)]),
+        n_lines,
+        per_text(pc.ascii_is_upper(words.distinct)),
+        per_text(pc.invert(pc.match_substring_regex(words.distinct, _LETTER))),
+    ]
+
+
+def _numbered(parts: pa.ListArray) -> Words:
+    """The parts of some texts, less the blank ones."""
+    numbered = parts.flatten().dictionary_encode()
+    distinct, codes = numbered.dictionary, numbered.indices.to_numpy()
+    is_blank = pc.or_(pc.equal(distinct, ""), pc.ascii_is_space(distinct))
+    blanks = np.flatnonzero(is_blank.to_numpy(zero_copy_only=False)[codes])
+    offsets = offsets_of(parts.value_lengths().to_numpy())
+    return Words(distinct, np.delete(codes, blanks), offsets - blanks.searchsorted(offsets))
+
+
+def _each_text(parts: Words) -> list[np.ndarray]:
+    return [parts.codes[first:end] for first, end in itertools.pairwise(parts.offsets.tolist())]
+
+
+def _repeat_words(codes: np.ndarray, n_distinct: int) -> int:
     """The words inside any three-word window that occurs more than once."""
-    windows = list(zip(words, words[1:], words[2:]))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    windows = codes[:-2].astype(np.int64) * n_distinct + codes[1:-1]
+    if n_distinct > PACKABLE_WORDS:
+        windows = np.sort(windows).searchsorted(windows)
+    windows *= n_distinct
+    windows += codes[2:]
+    ordered = np.sort(windows)
+    if not len(twice := ordered[1:][ordered[1:] == ordered[:-1]]):
         return 0
-    repeated = np.fromiter(map(counts.__getitem__, windows), np.int64) > 1
-    return int(np.count_nonzero(np.convolve(repeated, np.ones(3, bool))))
+    parts = np.split(windows, range(WINDOWS_AT_ONCE, len(windows), WINDOWS_AT_ONCE))
+    repeated = [twice.take(twice.searchsorted(part), mode="clip") == part for part in parts]
+    return int(np.count_nonzero(np.convolve(np.concatenate(repeated), np.ones(3, bool))))
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add or replace the :data:`MEASURES` and ``base_failed``. A null text has no words."""
-
-    def compute(texts: pa.Array) -> Iterator[tuple]:
-        return zip(*map(measure, texts.to_pylist()))
+    """Add or replace the :data:`MEASURES` and ``base_failed``. A null text has no words.
 
+    A long text is measured whole, and prose then takes about ten times its size in memory.
+    """
     schema = ", ".join(f"{name} long" for name in MEASURES)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    measured = with_computed(docs, text_or_empty(text), compute, schema)
+    measured = with_computed(docs, text_or_empty(text), measure, schema)
     return measured.withColumn("base_failed", F.expr(failed))
 
 
@@ -174,15 +207,17 @@ def assess_quality(
 
     ``labels.quality`` is 1 for good; null labels are ignored and good wins among several. A null
     stratum is the stratum "". One with too few good examples to prove anything gets level 0, where
-    only the base checks reject. Repeated rows each get a row but are a single example. Null and
-    empty texts fail the base checks, and other columns are ignored.
+    only the base checks reject. Repeated rows each get a row, but the copies of a text are a single
+    example, whatever their ids. Null and empty texts fail the base checks, other columns are
+    ignored, and no documents give no rows.
     """
-    texts = docs.select("doc_id", text_or_empty(stratum).alias("stratum"), "text")
-    measured = materialize(
-        with_measures(texts).drop("text").withColumn("rejected_from", rejection_level(rules))
-    )
-    candidates = measured.where("NOT base_failed").select("doc_id", "stratum", "rejected_from")
-    examples = candidates.distinct().join(one_label_each(labels, "quality"), "doc_id")
+    named = text_or_empty(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash")
+    texts = with_measures(docs.select("doc_id", *named, "text")).drop("text")
+    measured = materialize(texts.withColumn("rejected_from", rejection_level(rules)))
+    example = ["stratum", "text_hash", "rejected_from"]
+    candidates = measured.where("NOT base_failed").select("doc_id", *example).distinct()
+    labelled = candidates.join(one_label_each(labels, "quality"), "doc_id")
+    examples = labelled.groupBy(*example).agg(F.max("label").alias("label"))
     levels = materialize(calibrate_levels(examples, max_false_rejection, confidence))
     judged = lookup_join(measured, levels, ["stratum"], "doc_id", "left").fillna(0, ["level"])
     kept = F.expr("NOT base_failed AND rejected_from > level AS kept")
