@@ -80,3 +80,42 @@ def test_spans_point_into_the_original_text_and_the_closest_notice_wins(spark):
         row.text: [(n.label, row.text[n.start : n.end], n.edits) for n in row.notices]
         for row in found
     }
+
+
+@pytest.fixture(scope="module")
+def labels_of():
+    search = licenses.NoticeSearch(licenses.NOTICES)
+    return lambda text: ",".join(sorted({notice["label"] for notice in search.scan(text)[1]}))
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("under the MPL license", "mpl"),
+        ("under the site license", ""),
+        ("undr the LGPL licence", "lgpl"),
+        ("we offer general public licence", "gpl"),
+        ("a federal public license", ""),
+        ("Creative Commons Attribution 4.0", "cc-by"),
+        ("Creative Commons Attribution-NoDerivatives 4.0", "cc-by-nd"),
+        ("Creative Comons Attribution Non-Commercial Share-Alike", "cc-by-nc-sa"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0", "cc-by-nc-nd"),
+        ("CC BY-NC-ND", "cc-by-nc-nd"),
+        ("Licensed under CC BY-NC-ND 4.0", "cc-by-nc-nd"),
+        ("SPDX-License-Identifier: BSD-3-Clause", "bsd"),
+        ("SPDX-License-Identifier: AGPL-3.0-only", "agpl"),
+        ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", "cc-by-nc-sa"),
+    ],
+)
+def test_a_notice_gets_the_label_of_its_own_name_and_all_its_terms(labels_of, text, labels):
+    assert labels_of(text) == labels
+
+
+def test_no_notice_passes_for_another_and_no_edit_fits_in_a_short_name(labels_of):
+    for label, phrase, _, _ in licenses.NOTICES:
+        text = re.sub(r"[\[\]]", "", phrase)
+        with_base = {label, *(own for base, own in BASE.items() if base in text)}
+        assert labels_of(text) == ",".join(sorted(with_base))
+    for name, at, letter in itertools.product(["mit", "gpl", "bsd"], range(3), "aelpst"):
+        for other in (name[:at] + letter + name[at + skip :] for skip in (0, 1)):
+            assert labels_of(f"under the {other} license") == licenses.SPDX_FAMILIES.get(other, "")

@@ -3,9 +3,11 @@
 A notice that may have k errors is split into k + 1 seeds, of which one must then be intact. One
 automaton finds all seeds in a single pass, and only the few characters around each are verified by
 bounded-error matching. Texts and notices are compared as lower-case words joined by one space.
+
+Licences differ by a letter or two, so the names in a notice have error bounds of their own, too
+tight for one name to pass for another.
 """
 
-import bisect
 import itertools
 import re
 from collections.abc import Iterator, Sequence
@@ -13,14 +15,16 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from textsieve.llm.batches import with_computed
+from textsieve.llm.batches import offsets_of, with_computed
 from textsieve.llm.rows import text_or_empty
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+_NAME = re.compile(r"\[([^]]+)\]")
 _FOLD = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in bytes(range(256)).lower())
 
 SCHEMA = (
@@ -28,9 +32,17 @@ SCHEMA = (
     " end: int, edits: int, score: double>>"
 )
 
+# A name of this many characters may have one edit, and a shorter one none.
+LONG_NAME = 6
+# The digits that a scanner takes some letters for. They spell no other name.
+MISREAD_AS = {"i": "1", "l": "1", "o": "0", "s": "5"}
+
 
 class Notice(NamedTuple):
-    """A phrase that gives a ``label``. Every place of a ``base`` one is reported."""
+    """A phrase that gives a ``label``. Every place of a ``base`` one is reported.
+
+    The parts of the phrase in square brackets are names, which must stand as whole words.
+    """
 
     label: str
     phrase: str
@@ -38,38 +50,61 @@ class Notice(NamedTuple):
     base: bool = False
 
 
+# The families of SPDX identifiers by their first word, and their labels.
+SPDX_FAMILIES = {
+    **{name: name for name in "mit apache gpl lgpl agpl mpl epl bsd isc".split()},
+    **dict.fromkeys(["cc0", "unlicense"], "public-domain"),
+}
+
+# The terms that a Creative Commons licence may add to attribution, and how they are written out.
+COMMONS_TERMS = {
+    "nc": ["noncommercial"],
+    "nd": ["noderivatives", "noderivs", "no derivative works"],
+    "sa": ["sharealike"],
+}
+COMMONS_LICENCES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+
+
+def _commons_notices() -> Iterator[Notice]:
+    """Each way to open a notice goes with all terms, so the longest match never drops a term."""
+    for licence in COMMONS_LICENCES:
+        label, terms = f"cc-{licence}", licence.split("-")[1:]
+        for spelled in itertools.product(*([term, *COMMONS_TERMS[term]] for term in terms)):
+            names = "".join(f" [{name}]" for name in spelled)
+            slack = sum(len(name) >= LONG_NAME for name in spelled)
+            yield Notice(label, f"licensed under [cc by]{names}", 1 + slack)
+            yield Notice(label, f"spdx license identifier [cc by]{names}", slack)
+            yield Notice(label, f"creative commons attribution{names}", 3 + slack)
+            if terms:
+                yield Notice(label, f"[cc by]{names}", slack)
+                yield Notice(label, f"creative commons [by]{names}", 1 + slack)
+
+
 # The names of common licences, and the wording with which they are usually announced.
 NOTICES = (
     Notice("mit", "mit license", base=True),
     Notice("apache", "apache license", base=True),
     Notice("gpl", "general public license", base=True),
-    Notice("mit", "under the mit license", 2),
+    *(
+        Notice(label, wording.format(name), edits)
+        for name, label in SPDX_FAMILIES.items()
+        for wording, edits in [("under the [{}] license", 2), ("spdx license identifier [{}]", 1)]
+    ),
+    *_commons_notices(),
+    Notice("cc-by", "cc by 4 0"),
     Notice("mit", "permission is hereby granted free of charge", 4),
-    Notice("mit", "spdx license identifier mit"),
-    Notice("apache", "apache license", 1),
-    Notice("apache", "apache license version 2 0", 3),
-    Notice("apache", "spdx license identifier apache", 1),
-    Notice("gpl", "general public license", 2),
-    Notice("gpl", "gnu general public license", 3),
-    Notice("gpl", "spdx license identifier gpl"),
-    Notice("lgpl", "lesser general public license", 3),
-    Notice("agpl", "affero general public license", 3),
-    Notice("mpl", "mozilla public license", 2),
-    Notice("epl", "eclipse public license", 2),
+    Notice("apache", "[apache] license", 1),
+    Notice("apache", "[apache] license version 2 0", 3),
+    Notice("gpl", "[general] public license", 2),
+    Notice("gpl", "[gnu] general public license", 3),
+    Notice("lgpl", "[lesser] general public license", 3),
+    Notice("lgpl", "[library] general public license", 3),
+    Notice("agpl", "[affero] general public license", 3),
+    Notice("mpl", "[mozilla] public license", 2),
+    Notice("epl", "[eclipse] public license", 2),
     Notice("bsd", "bsd license"),
     Notice("bsd", "redistribution and use in source and binary forms", 5),
-    Notice("cc-by", "licensed under cc by", 1),
-    Notice("cc-by", "cc by 4 0"),
-    Notice("cc-by", "creative commons attribution", 3),
-    Notice("cc-by-sa", "cc by sa"),
-    Notice("cc-by-sa", "licensed under cc by sa", 1),
-    Notice("cc-by-sa", "creative commons attribution sharealike", 3),
-    Notice("cc-by-nd", "cc by nd"),
-    Notice("cc-by-nd", "licensed under cc by nd", 1),
-    Notice("cc-by-nc", "cc by nc"),
-    Notice("cc-by-nc", "licensed under cc by nc", 1),
-    Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
-    Notice("public-domain", "cc0 1 0 universal", 1),
+    Notice("public-domain", "[cc0] 1 0 universal", 1),
     Notice("public-domain", "released into the public domain", 3),
     Notice("proprietary", "all rights reserved", 2),
     Notice("proprietary", "alle rechte vorbehalten", 2),
@@ -85,21 +120,37 @@ class Match(NamedTuple):
     notice: Notice
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_FOLD).split()
+class _Wanted(NamedTuple):
+    """A notice with its phrase as texts are compared, and the patterns of its names."""
+
+    notice: Notice
+    names: tuple[regex.Pattern, ...]
+
+
+def _folded(text: str) -> str:
+    data = np.frombuffer(b" " + text.encode().translate(_FOLD), np.uint8)
+    in_word = data != ord(" ")
+    return data[1:][in_word[1:] | in_word[:-1]].tobytes().rstrip(b" ").decode()
+
+
+def _name_pattern(name: str) -> regex.Pattern:
+    letters = "".join(f"[{letter}{MISREAD_AS.get(letter, '')}]" for letter in _folded(name))
+    edits = "{e<=1}" if len(name) >= LONG_NAME else ""
+    return regex.compile(f"(?<![^ ])(?:{letters}){edits}(?![^ ])")
 
 
 class NoticeSearch:
     def __init__(self, notices: Sequence[Notice]):
-        seeds: dict[str, list[tuple[Notice, int]]] = {}
+        seeds: dict[str, list[tuple[_Wanted, int]]] = {}
         for given in notices:
-            notice = given._replace(phrase=b" ".join(_words(given.phrase)).decode())
+            notice = given._replace(phrase=_folded(given.phrase))
+            wanted = _Wanted(notice, tuple(map(_name_pattern, _NAME.findall(given.phrase))))
             parts = notice.max_edits + 1
             if len(notice.phrase) < parts:
                 raise ValueError(f"{given.phrase!r} is too short for {given.max_edits} edits")
             cuts = [len(notice.phrase) * i // parts for i in range(parts + 1)]
             for start, end in itertools.pairwise(cuts):
-                seeds.setdefault(notice.phrase[start:end], []).append((notice, end))
+                seeds.setdefault(notice.phrase[start:end], []).append((wanted, end))
         self._seeds = ahocorasick.Automaton()
         for seed, owners in seeds.items():
             self._seeds.add_word(seed, owners)
@@ -107,24 +158,23 @@ class NoticeSearch:
 
     def scan(self, text: str) -> tuple[int, list[dict]]:
         """The number of words, and the notices in the order of their places in ``text``."""
-        words = _words(text)
-        matches = _best(self.matches(b" ".join(words).decode()))
+        folded = _folded(text)
+        n_words, matches = folded.count(" ") + bool(folded), _best(self.matches(folded))
         if not matches:
-            return len(words), []
-        places = [word.span() for word in _WORD.finditer(text)]
-        starts = [0, *itertools.accumulate(end - start + 1 for start, end in places)]
-        found = []
+            return n_words, []
+        places = np.fromiter(map(re.Match.span, _WORD.finditer(text)), (np.int32, 2), n_words)
+        starts, found = offsets_of(places[:, 1] - places[:, 0] + 1), []
         for start, end, edits, notice in matches:
-            first, last = bisect.bisect(starts, start) - 1, bisect.bisect(starts, end - 1) - 1
-            place = {"word": first, "start": places[first][0], "end": places[last][1]}
+            first, last = (starts.searchsorted([start, end - 1], "right") - 1).tolist()
+            place = {"word": first, "start": int(places[first, 0]), "end": int(places[last, 1])}
             fit = {"edits": edits, "score": 1 - edits / len(notice.phrase)}
             found.append({"label": notice.label, "base": notice.base, **place, **fit})
-        return len(words), found
+        return n_words, found
 
     def matches(self, folded: str) -> set[Match]:
         """For each place that a seed points to, the closest match of whole words, if any."""
         hits = self._seeds.iter(folded) if len(self._seeds) else ()
-        guesses = {(notice, last + 1 - end) for last, owners in hits for notice, end in owners}
+        guesses = {(wanted, last + 1 - end) for last, owners in hits for wanted, end in owners}
         return {match for guess in guesses for match in _verify(folded, *guess)}
 
 
@@ -133,8 +183,9 @@ def _pattern(phrase: str, edits: int) -> regex.Pattern:
     return regex.compile(f"(?:{regex.escape(phrase)}){{e<={edits}}}")
 
 
-def _verify(folded: str, notice: Notice, guess: int) -> Iterator[Match]:
+def _verify(folded: str, wanted: _Wanted, guess: int) -> Iterator[Match]:
     """Edits can have moved either end of the notice from where its seed puts it."""
+    notice, names = wanted
     phrase, most = notice.phrase, notice.max_edits
 
     def word_edges(around: int, outside: int) -> list[int]:
@@ -143,7 +194,8 @@ def _verify(folded: str, notice: Notice, guess: int) -> Iterator[Match]:
 
     spans = itertools.product(word_edges(guess, -1), word_edges(guess + len(phrase), 0))
     close = [(a, b) for a, b in spans if a < b and _pattern(phrase, most).fullmatch(folded[a:b])]
-    for edits, (a, b) in itertools.product(range(most + 1), close):
+    named = [(a, b) for a, b in close if all(name.search(folded[a:b]) for name in names)]
+    for edits, (a, b) in itertools.product(range(most + 1), named):
         if _pattern(phrase, edits).fullmatch(folded[a:b]):
             yield Match(a, b, edits, notice)
             return
@@ -176,7 +228,8 @@ def with_notices(
 
     A notice has its ``label``, its first ``word``, its ``start`` and exclusive ``end`` in code
     points of the original text, its ``edits``, and a ``score`` that is 1 without any. A null or
-    empty text has no words and no notices. Every row is kept.
+    empty text has no words and no notices. Every row is kept, and no documents give no rows. A long
+    text is searched whole, in some tens of times its size of memory.
     """
     notices = tuple(notices)
 
