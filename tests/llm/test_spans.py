@@ -1,12 +1,15 @@
 """Personal data and secrets against plain regular expressions. All values here are made up."""
 
+import base64
 import hashlib
 import io
 import itertools
+import json
 import random
 import re
 from contextlib import redirect_stdout
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,6 +20,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, sample_documents, write_
 from tests.support import assert_rows, rows
 from textsieve.llm import pii, queries, secret_scan, spans, trigrams
 from textsieve.llm.pii_examples import starter_examples
+from textsieve.runtime import local_frame
 
 
 def digits(match):
@@ -110,10 +114,27 @@ def test_the_trees_are_accurate_on_unseen_examples(spark, model):
     assert recall > 0.9 and false_alarms < 0.03
 
 
+def test_the_trees_give_the_same_probabilities_in_sql(spark, model):
+    features = np.random.default_rng(1).choice([0.0, 1, 2, 4, 10, 16, 52], (200, len(pii.FEATURES)))
+    table = local_frame(spark, enumerate(features), "n int, x array<double>")
+    in_sql = model.trees.to_sql([f"x[{i}]" for i in range(len(pii.FEATURES))])
+    assert_rows(table.selectExpr("n", in_sql), enumerate(model.trees.probability(features)))
+
+
+def test_a_context_reaches_across_neighbouring_matches(spark):
+    text = "😀 " + " ".join(f"{n}{'x' * (n % 40)}" for n in range(30, 50))
+    (found,) = spark.range(1).select(pii._matches(F.lit(text), 0, "[0-9]{2}")).first()
+    assert len(found) == 20
+    for c in found:
+        assert (c.before, c.after) == (text[: c.start][-32:], text[c.end :][:32])
+
+
 def test_format_and_context_decide_what_is_redacted(spark, model):
     cases = {
         "😀 call 415-555-0134 today": "😀 call [PHONE] today",
         "order 415-555-0134 shipped": "order 415-555-0134 shipped",
+        "orders 415-555-0134, 415-555-0199": "orders 415-555-0134, 415-555-0199",
+        "call 415-555-0134, 415-555-0199": "call [PHONE], [PHONE]",
         "mail jane [at] example [dot] com.": "mail [EMAIL].",
         "card 4111 1111 1111 1111 12/29": "card [CARD] 12/29",
         "192.0.2.17 4111111111111111": "[IP] [CARD]",
@@ -159,6 +180,66 @@ def test_known_credentials_are_redacted_and_other_columns_stay(spark):
     assert secret_scan.redact_secrets(documents(spark, [])).isEmpty()
 
 
+def redacted(text, rules=secret_scan.RULES):
+    (found,) = secret_scan.Scanner(rules).scan(pa.array([text]))
+    for span in reversed(found):
+        text = f"{text[: span['start']]}[{span['kind']}]{text[span['end'] :]}"
+    return text
+
+
+CREDENTIALS = {
+    "session": ("ASIA" + "Z9" * 8, "ASIA" + "Z9" * 7),
+    "github": ("github_pat_" + "Zq" * 11, "ghp_" + "Zq" * 17),
+    "gitlab": ("glpat-" + "Zq" * 10, "glpat-" + "Zq" * 9),
+    "slack": ("xoxp-" + "Zq" * 5, "xoxo-" + "Zq" * 5),
+    "stripe": ("sk_live_" + "Zq" * 8, "sk_test_" + "Zq" * 8),
+    "google": ("AIza" + "Zq_-9" * 7, "AIza" + "Zq" * 17),
+    "npm": ("npm_" + "Zq" * 18, "npm_install"),
+    "jwt": ("eyJZqZqZqZq.eyJZqZqZqZq.ZqZqZqZq", "eyJZqZqZqZq.ZqZqZqZq.ZqZqZqZq"),
+    "bearer": ("Authorization: Bearer " + "Zq" * 6, "Authorization: Bearer <yours>"),
+    "url": ("://jane:ZqZq@", "://example.com:80/@"),
+    "pem": ("-----BEGIN EC PRIVATE KEY-----", "-----BEGIN PUBLIC KEY-----"),
+    "email": ("jane.doe@example.com", "jane@localhost"),
+    "card": ("4111 1111 1111 1111", "4111 1111 1111 1112"),
+}
+
+
+@pytest.mark.parametrize("rule", secret_scan.RULES[3:] + secret_scan.ACCOUNT_RULES, ids=CREDENTIALS)
+def test_each_added_rule_takes_its_format_and_leaves_a_look_alike(rule):
+    real, similar = CREDENTIALS[rule.kind]
+    lead = "ftp" if rule.kind == "url" else "é "
+    assert redacted(lead + real, [rule]) == f"{lead}[{rule.kind}]"
+    assert redacted(lead + similar, [rule]) == lead + similar
+
+
+KEY_LINES = re.findall(".{1,64}", base64.b64encode(random.Random(1).randbytes(199)).decode())
+HEADERS = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]
+QUOTINGS = [
+    "\n".join,
+    "\r\n    ".join,
+    "\n# ".join,
+    "<br>".join,
+    '\\n" +\n  "'.join,
+    lambda lines: json.dumps("\n".join(lines))[1:-1].replace("/", "\\/"),
+    lambda lines: json.dumps(json.dumps("\n".join(lines))[1:-1])[1:-1],
+]
+
+
+@pytest.mark.parametrize("quote", QUOTINGS)
+def test_no_key_body_survives_however_it_is_quoted_or_cut(quote):
+    for title, headers in [("PRIVATE KEY", []), ("PGP PRIVATE KEY BLOCK", HEADERS)]:
+        first, last = f"-----BEGIN {title}-----", f"-----END {title}-----"
+        whole = [first, *headers, *KEY_LINES, last]
+        for lines in (whole, whole[:-1], [*KEY_LINES, last]):
+            assert redacted(f"key: ({quote(lines)}) and so on") == "key: ([pem]) and so on"
+
+
+def test_long_runs_of_key_parts_take_linear_time():
+    opening, closing = "-----BEGIN PRIVATE KEY-----", " . -----END PRIVATE KEY-----"
+    for run in ["Q" * 300_000, f"{'Q' * 50}\n" * 2_000, opening * 10_000, "\\" * 300_000]:
+        assert redacted(f"{opening}! {run}! -----END {closing}").endswith(closing)
+
+
 def candidates(pattern, texts):
     query = trigrams.query_for(pattern)
     index = trigrams.TrigramIndex(pa.array(texts, pa.string()), query.trigrams())

@@ -123,13 +123,23 @@ class SpanModel:
 
 
 def _matches(text: Column, number: int, pattern: str) -> Column:
-    """A pattern's matches. The gaps between them give both their places and their contexts."""
+    """A pattern's matches, with their places and contexts.
+
+    Both are put together from the matches and the gaps between them, because finding a place in
+    the text itself would take time that grows with the place.
+    """
+    size = F.lit(CONTEXT_CHARS)
+
+    def joined(parts: Column, first: Column, end: Column) -> Column:
+        first = F.greatest(first, F.lit(0))
+        return F.array_join(F.slice(parts, first + 1, end - first), "")
 
     def located(found: Column) -> Column:
         values, gaps = found["values"], found["gaps"]
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
 
-        def candidates(ends: Column) -> Column:
+        def candidates(state: Column) -> Column:
+            ends = state["ends"]
             return F.transform(
                 values,
                 lambda value, i: F.struct(
@@ -137,12 +147,20 @@ def _matches(text: Column, number: int, pattern: str) -> Column:
                     ends[i + 1].alias("end"),
                     F.lit(number).alias("generator"),
                     value.alias("value"),
-                    F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-                    F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                    F.right(joined(state["tails"], i + 1 - size, i + 1), size).alias("before"),
+                    F.left(joined(state["heads"], i, i + size), size).alias("after"),
                 ),
             )
 
-        return spans.let(spans.scan(steps, lambda a, b: a + b), candidates)
+        def tail(_: Column, i: Column) -> Column:
+            return F.right(F.concat_ws("", F.get(values, i - 1), gaps[i]), size)
+
+        def head(_: Column, i: Column) -> Column:
+            return F.left(F.concat_ws("", gaps[i + 1], F.get(values, i + 1)), size)
+
+        sides = F.transform(values, tail).alias("tails"), F.transform(values, head).alias("heads")
+        ends = spans.scan(steps, lambda a, b: a + b).alias("ends")
+        return spans.let(F.struct(ends, *sides), candidates)
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, pattern))
@@ -213,7 +231,8 @@ def with_personal_data(docs: DataFrame, model: SpanModel, text: str = "text") ->
     """Add or replace ``spans``: ``kind``, ``start``, ``end``, ``score`` and whether it is ``base``.
 
     They are sorted by start and then by kind, as in :data:`KINDS`. A proposal that lies within
-    what earlier spans cover is left out. A null or empty text has no spans; every row is kept.
+    what earlier spans cover is left out. A null or empty text has no spans. Every row is kept, and
+    no documents give no rows. A long text is searched whole, in memory that grows with its matches.
     """
     rules = (f"WHEN {i} THEN IF({g.rule}, 1D, -1D)" for i, g in enumerate(GENERATORS) if g.rule)
     trees = model.trees.to_sql([f"x[{i}]" for i in range(len(FEATURES))])

@@ -7,7 +7,7 @@ The index never leaves the task, so nothing is shuffled and a frequent trigram i
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,13 +23,37 @@ SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 
 class Rule(NamedTuple):
-    """The leftmost matches of ``pattern``, less those whose ``group`` is under ``min_length``."""
+    """The leftmost matches of ``pattern`` whose ``group`` has ``min_length`` and ``is_valid``."""
 
     kind: str
     pattern: str
     base: bool = False
     group: int = 0
     min_length: int = 1
+    is_valid: Callable[[str], bool] = bool
+
+
+def _key_block() -> str:
+    r"""The pattern of a private key in PEM, OpenSSH, SSH2 or OpenPGP armour.
+
+    Between a first and a last line anything goes, so it does not matter how the key is quoted,
+    escaped or indented. A key that lacks one of them is known by its grammar: headers and lines
+    of Base64, apart by white space, ``\n``, line-break tags, quotes or comment marks.
+    """
+    title = r" [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)? ?-{4,5}"
+    first, last = f"-{{4,5}} ?BEGIN{title}", f"-{{4,5}} ?END{title}"
+    gap = r"""(?:[\s"',#>*]|\\++[rnt\r\n]|<br ?/?>|&#1[03];|%0[AD]|(?<=\s)(?:\+|//)(?=\s))"""
+    base64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+    header = r"[A-Z][A-Za-z-]{2,20}: [^\r\n\\]{0,200}"
+    between = r"(?:(?!-{4,5} ?(?:BEGIN|END) )[\s\S]){0,100000}+"
+    cut_off = rf"(?:{gap}++{header})*+(?:{gap}*+{base64}{{16,}}+)*+(?:{gap}++{base64}++(?! \w))?"
+    headless = rf"(?<![\w+/=])(?:{base64}{{40,}}+{gap}++){{1,200}}+{base64}*+{gap}*+"
+    return f"{first}(?:{between}{last}|{cut_off})|{headless}{last}"
+
+
+def _passes_luhn(number: str) -> bool:
+    digits = [int(digit) for digit in reversed(number) if digit.isdigit()]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
 # Three general rules, then the published formats of common credentials.
@@ -53,11 +77,13 @@ RULES = (
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +[\w.~+/=-]{12,}"),
     Rule("url", r"(?<=\w)://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
-    Rule(
-        "pem",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*"
-        r"(?:[\sA-Za-z0-9+/=]{0,20}-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("pem", _key_block()),
+)
+
+# What identifies an account beside its secret.
+ACCOUNT_RULES = (
+    Rule("email", r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Rule("card", r"\d(?<!\d\d)(?:[ -]?\d){11,18}(?!\d)", is_valid=_passes_luhn),
 )
 
 
@@ -75,7 +101,7 @@ class Scanner:
                 found[row].extend(
                     {"kind": rule.kind, "start": m.start(), "end": m.end(), "base": rule.base}
                     for m in pattern.finditer(strings[row])
-                    if len(m[rule.group] or "") >= rule.min_length
+                    if len(m[rule.group] or "") >= rule.min_length and rule.is_valid(m[rule.group])
                 )
         return [sorted(own, key=lambda span: span["start"]) for own in found]
 
@@ -86,7 +112,8 @@ def with_secrets(
     """Add or replace a column of spans: ``kind``, ``start``, exclusive ``end``, and if ``base``.
 
     Places are code points of the whole text, and spans of different rules may overlap. A null or
-    empty text has none. Every row is kept.
+    empty text has none. Every row is kept, and no documents give no rows. A long text is searched
+    whole, in some tens of times its size of memory.
     """
     scanner = Scanner(rules)
     return with_computed(
