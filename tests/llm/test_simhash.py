@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,8 +11,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, sample_documents, write_data
 from tests.support import assert_rows, rows
-from textsieve.llm import hamming, queries, simhash
-from textsieve.llm.components import connected_components
+from textsieve.llm import components, hamming, queries, simhash
 from textsieve.runtime import local_frame, materialize
 
 
@@ -70,12 +70,16 @@ def test_cutting_crowded_cells_loses_no_link(spark, cell_rows):
     assert partition(values, links) == partition(values, all_close_pairs(values, 4))
 
 
-@pytest.mark.parametrize("small_graph", [0, 1_000])
-def test_components_of_a_long_chain_a_star_and_pairs(spark, small_graph):
+@pytest.mark.parametrize("small_graph, broadcast_limit", [(0, 1_000), (1_000, 1_000), (100, 0)])
+def test_components_of_a_long_chain_a_star_and_pairs(
+    spark, monkeypatch, small_graph, broadcast_limit
+):
+    limited = partial(components.lookup_join, broadcast_limit=broadcast_limit)
+    monkeypatch.setattr(components, "lookup_join", limited)
     links = [(n, n + 1) for n in range(200)] + [(1_000, 1_000 + n) for n in range(1, 300)]
     links += [(-1, -2), (-2, -1), (-3, -4), (-9, -9)]
     table = local_frame(spark, links, "a long, b long")
-    labels = dict(rows(connected_components(table, small_graph)))
+    labels = dict(rows(components.connected_components(table, small_graph)))
     expected = partition({node for link in links for node in link} - {-9}, links[:-1])
     assert {n: frozenset(m for m in labels if labels[m] == labels[n]) for n in labels} == expected
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.llm.batches import map_batches
+from textsieve.operators.relational import lookup_join
 from textsieve.runtime import materialize
 
 # A contracted graph of this many edges takes a few megabytes, and is finished by one task.
@@ -32,7 +33,8 @@ def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     In each step every node merges into the neighbour, or itself, with the least hash. That leaves
     a constant share of the nodes whatever the graph's shape, so a chain takes logarithmically many
     steps. Neighbourhoods are only ever aggregated, never gathered, and each step is checkpointed.
-    The steps go on until at most ``small_graph`` edges are left.
+    The steps go on until at most ``small_graph`` edges are left. The edges of a hub and the nodes
+    of a giant component are never joined in one task.
     """
     edges, steps = materialize(links.select("a", "b").where("a != b")), []
     while not steps or edges.count() > small_graph:
@@ -40,16 +42,17 @@ def connected_components(links: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
         neighbours = ends.selectExpr("node", "explode(array(a, b)) AS near")
         least = F.min_by("near", F.xxhash64("near", F.lit(len(steps)))).alias("component")
         steps.append(merged := materialize(neighbours.groupBy("node").agg(least)))
+        half = lookup_join(edges, merged.toDF("a", "new_a"), ["a"], "b")
         edges = materialize(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
+            lookup_join(half, merged.toDF("b", "new_b"), ["b"], "a")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
     labels = map_batches(edges.coalesce(1), _label_small_graph, "node long, component long")
     for merged in reversed(steps):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
+        final = materialize(labels.toDF("component", "final"))
+        labels = lookup_join(merged, final, ["component"], "node", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels
