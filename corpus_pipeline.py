@@ -3,7 +3,8 @@
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared
 folder and read again, so that losing an executor never repeats an earlier stage. All stages but
 the last return the columns that they were given. Null and empty texts pass through, except that
-they are copies of each other, and an empty table gives an empty result.
+they are copies of each other, and an empty table gives an empty result. A very long text is
+processed whole, and takes some tens of times its size in a task's memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,33 +12,37 @@ from pyspark.sql import functions as F
 
 from textsieve.llm import bpe, decontamination, secret_scan, simhash, storage, toxicity
 from textsieve.llm.queries import RANKS_FILE, is_held_out, read, tokenizer_file
+from textsieve.sources.folders import finished_numbers, unused_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score at or above their language's toxicity threshold."""
+    """Drop the documents, with their repeats, that score at or above their language's threshold."""
     return toxicity.drop_toxic(docs, read(spark, sf_dir, "labels").where(~is_held_out()))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked fingerprints."""
+    """Keep one row, with the least id, of each group of linked fingerprints or repeated rows."""
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents, with their repeats, that hold a benchmark item."""
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mark and keep its document, with ``n_chars`` brought up to date."""
-    redacted = secret_scan.redact_secrets(docs)
+    """Replace each secret, mail address and card number by a mark, and keep every row.
+
+    ``n_chars`` is brought up to date.
+    """
+    redacted = secret_scan.redact_secrets(docs, secret_scan.RULES + secret_scan.ACCOUNT_RULES)
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ids in place of its text."""
+    """Give every row ``ids`` and ``n_tokens`` in place of its text and of any columns so named."""
     encoded = bpe.encode_texts(docs, tokenizer_file(RANKS_FILE)).drop("text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -51,10 +56,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    folder = storage.new_folder(spark, "pipeline")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    Given the ``folder`` of a stopped run over the same tables, it skips the finished stages.
+    """
+    folder = folder or storage.new_folder(spark, "pipeline")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = storage.commit(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        attempts = f"{folder}/{name}"
+        if finished := finished_numbers(spark, attempts, "attempt-"):
+            docs = spark.read.parquet(f"{attempts}/attempt-{finished[-1]}")
+        else:
+            path = unused_folder(spark, attempts, "attempt-")
+            docs = storage.commit(stage(spark, docs, sf_dir), path)
     return docs

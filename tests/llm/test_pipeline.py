@@ -1,17 +1,17 @@
-"""The pipeline on planted cases. The insult, the key and the benchmark item are made up."""
+"""The pipeline on planted cases. The insult, the account and the benchmark item are made up."""
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, n_chars, prose, tokenizer_file, write_data
-from tests.support import assert_rows
-from textsieve.llm import bpe, queries, storage
+from tests.support import assert_rows, stopped_at
+from textsieve.llm import bpe, queries, toxicity
 
 ITEM = prose(1, 30)
 
 
-def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_once_although_the_run_is_stopped(spark, tmp_path, monkeypatch):
     labelled = [(n, f"{prose(n, 30)} {'grobnik' * (n % 4 == 0)}", "en") for n in range(100, 500)]
     labels = [(i, None, int("grobnik" in text)) for i, text, _ in labelled]
-    original, secret = prose(2, 3_000), f"{prose(3, 20)} password=made-up-1 end"
+    original, secret = prose(2, 3_000), f"{prose(3, 20)} jane@example.com password=made-up-1 end"
     planted = [
         (10, f"{prose(4, 2_000)} grobnik"),
         (11, original),
@@ -22,13 +22,16 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     ]
     pairs = [*ODD_DOCUMENTS, *planted, *labelled]
     data_dir = write_data(spark, tmp_path / "data", pairs, labels, [(1, ITEM)])
-    monkeypatch.setattr(storage, "new_folder", lambda *_: str(tmp_path / "stages"))
-    tokens = corpus_pipeline.run(spark, data_dir)
+    folder = str(tmp_path / "stages")
+    with stopped_at("/decontamination/"):
+        corpus_pipeline.run(spark, data_dir, folder)
+    monkeypatch.delattr(toxicity, "drop_toxic")
+    tokens = corpus_pipeline.run(spark, data_dir, folder)
 
     kept = [
         *{row for row in ODD_DOCUMENTS if row[0] not in (2, 3)},
         (11, original),
-        (15, secret.replace("password=made-up-1", "[ASSIGN]")),
+        (15, f"{prose(3, 20)} [EMAIL] [ASSIGN] end"),
         *((i, text) for i, text, _ in labelled if "grobnik" not in text),
     ]
     decoded = bpe.decode_ids(tokens, tokenizer_file(queries.RANKS_FILE))
@@ -36,7 +39,7 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     assert_rows(decoded.select("doc_id", "decoded", "n_chars"), expected)
     schema = queries.read(spark, data_dir, "documents").schema
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        assert spark.read.parquet(str(tmp_path / "stages" / name)).schema == schema
+        assert spark.read.parquet(f"{folder}/{name}/attempt-1").schema == schema
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
