@@ -180,6 +180,12 @@ def test_known_credentials_are_redacted_and_other_columns_stay(spark):
     assert secret_scan.redact_secrets(documents(spark, [])).isEmpty()
 
 
+def test_redacting_keeps_every_other_character_of_a_long_text(spark):
+    gaps = ["é😀\n"[n % 3] * (n * 37 % 1_100) for n in range(4_000)]
+    docs = documents(spark, [(1, f" AKIA{'Z' * 16} ".join(gaps))])
+    assert secret_scan.redact_secrets(docs).first().text == " [ACCESS] ".join(gaps)
+
+
 def redacted(text, rules=secret_scan.RULES):
     (found,) = secret_scan.Scanner(rules).scan(pa.array([text]))
     for span in reversed(found):

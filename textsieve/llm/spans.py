@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCAN_BLOCK = 256
+TEXT_BLOCK = 512
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -55,20 +56,26 @@ def reach(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace each of the sorted spans by ``[KIND]``. Overlapping ones become a single mark."""
+    """Replace each of the sorted spans by ``[KIND]``. Overlapping ones become a single mark.
+
+    Finding a place in a string takes time that grows with the place, so the text is cut in blocks.
+    """
 
     def pieces(state: Column) -> Column:
-        characters, done = state["characters"], state["done"]
+        blocks, done = state["blocks"], state["done"]
 
         def up_to(span: Column, i: Column) -> Column:
-            plain = F.slice(characters, done[i] + 1, span["start"] - done[i])
-            mark = F.concat(F.array_join(plain, ""), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            first, last = ((place / TEXT_BLOCK).cast("int") for place in (done[i], span["start"]))
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            plain = F.substring(around, done[i] % TEXT_BLOCK + 1, span["start"] - done[i])
+            mark = F.concat(plain, F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["start"] >= done[i], mark)
 
         rest = F.substring(text, F.element_at(done, -1) + 1, F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    state = F.struct(F.split(text, "").alias("characters"), reach(spans).alias("done"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{TEXT_BLOCK}}}+"), 0)
+    state = F.struct(blocks.alias("blocks"), reach(spans).alias("done"))
     return F.when(F.size(spans) > 0, let(state, pieces)).otherwise(text)
 
 
