@@ -148,6 +148,14 @@ def test_random_changes_match_the_plain_account(spark, workspace, monkeypatch, b
     assert_rows(ledger.origins(), plain.origins())
 
 
+def test_a_corpus_may_start_and_end_empty(spark, workspace):
+    ledger = CorpusLedger(workspace)
+    assert ledger.origins().isEmpty() and ledger.admit("nothing", offer(spark, [])).isEmpty()
+    ledger.admit("one dataset", offer(spark, ACCEPTED))
+    assert ledger.withdraw("all", datasets(spark, 1)).isEmpty() and ledger.table.read().isEmpty()
+    assert_rows(ledger.log().drop("name"), [(1, 0, 0, 0), (2, 5, 0, 0), (3, 0, 0, 5)])
+
+
 def test_a_stopped_change_counts_wholly_or_not_at_all(spark, workspace):
     ledger, plain = CorpusLedger(workspace), PlainLedger()
     ledger.admit("first", offer(spark, SOURCE_ROWS + CONTRIBUTED))
