@@ -229,7 +229,8 @@ class Manifest:
         """:meth:`proofs`, with the ``folded_root`` of each row as it is in ``docs``.
 
         The row is ``verified`` if that is the root. One that is no longer there as it was is
-        folded from the least leaf that has its id now, and from null if none has.
+        folded from the least leaf that has its id now, and from null if none has. Repeated rows
+        are all verified as long as one copy is left.
         """
         identity = F.struct("doc_id").alias("identity")
         current = _leaves(docs, self._head.fields)
