@@ -112,25 +112,45 @@ def test_the_flagged_documents_are_those_that_share_13_words(
     assert_rows(result.select("doc_id", "contaminated"), expected)
 
 
-def test_a_shared_prompt_is_one_passage_and_joins_no_pairs(spark, monkeypatch):
-    def counting(many, one, on, *arguments, **options):
-        joined = lookup_join(many, one, on, *arguments, **options)
-        join_rows.append(joined.count())
+@pytest.fixture
+def join_rows(monkeypatch):
+    """The number of rows that each join of documents' windows gives."""
+
+    def counting(*arguments):
+        counts.append((joined := join(*arguments)).count())
         return joined
 
-    lookup_join, join_rows = decontamination.lookup_join, []
-    monkeypatch.setattr(decontamination, "lookup_join", counting)
+    join, counts = decontamination._join, []
+    monkeypatch.setattr(decontamination, "_join", counting)
+    return counts
+
+
+def test_a_family_of_one_template_is_one_passage(spark, join_rows):
+    def instance():
+        a, b = draw.sample(["Al", "Bo", "Cy", "Di", "Ed", "Flo"], 2)
+        return question(a=a, c=a, b=b, d=b, n=draw.randrange(20), m=draw.randrange(20, 40))
+
+    draw = random.Random(3)
+    items = sorted({instance() for _ in range(1_500)})
+    texts = sorted({instance() for _ in range(100)} - set(items))
+    table = local_frame(spark, enumerate(items), "item_id bigint, text string")
+    leaks = decontamination.find_leaks(documents(spark, enumerate(texts)), table)
+    shared = leaks.where("n_items > 1").select("doc_id", "n_items", "share")
+    assert_rows(shared, [(n, len(items), 1.0) for n in range(len(texts))])
+    assert sum(join_rows) < 60 * len(texts)
+
+
+def test_a_shared_prompt_is_one_passage_and_joins_no_pairs(spark, join_rows):
     prompt, closing, zeros = f"Read {prose(5, 19)}", f"Answer {prose(6, 9)}", "0 " * 200
     items = [(n, f"{prompt} q{n} {prose(n, 20 + n % 30)} r{n} {closing}") for n in range(90, 590)]
     table = local_frame(spark, [*items, (1, zeros)], "item_id bigint, text string")
     pairs = [(n, f"{prose(n, 30)} {prompt}") for n in range(1_000, 1_200)]
     pairs += [(1, "0 " * 500_000), (2, "0 " * 12), (3, items[7][1])]
-    index = decontamination.BenchmarkIndex(table)
-    leaks = index.leaks(index.scan(documents(spark, pairs)))
-    assert join_rows[-1] < 20 * len(pairs)
+    leaks = decontamination.find_leaks(documents(spark, pairs), table)
+    assert sum(join_rows) < 20 * len(pairs)
     expected = [(n, 90, 500, 20) for n in range(1_000, 1_200)]
     expected += [(1, 1, 1, 200), (3, 97, 1, 59), (3, 90, 500, 30)]
-    assert_rows(leaks.select("key.doc_id", "item_id", "n_items", "matched_words"), expected)
+    assert_rows(leaks.select("doc_id", "item_id", "n_items", "matched_words"), expected)
 
 
 def test_a_tie_goes_to_the_literal_match_and_then_to_the_least_id(spark):

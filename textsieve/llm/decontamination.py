@@ -10,6 +10,10 @@ number of items are stored once. A passage is a candidate only through its own r
 leak is lost, because the rarest window that a document shares with an item leads to a passage that
 has all the others. A prompt costs one row for each of its windows, however many items hold it.
 
+An item's most common passage is its root. Roots and whole items are searched for first, and the
+passages between them only where their root was not found. So a document that fits the template of
+a thousand items is one leak of that template, whichever names and numbers it shares with some.
+
 A Bloom filter of bounded size spares the join nearly all windows of the corpus. It only lets too
 many through when the benchmark outgrows it, so the result is the same at any size.
 """
@@ -40,7 +44,9 @@ BROADCAST_WINDOWS = 500_000
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 TEXTS_SCHEMA = f"key {KEY_TYPE}, n_words int, n_tokens int, sightings {SIGHTINGS_TYPE}"
-PASSAGES_SCHEMA = f"passage binary, n_words int, item {KEY_TYPE}, level long, rarest array<long>"
+PASSAGES_SCHEMA = (
+    f"passage binary, root binary, n_words int, item {KEY_TYPE}, level long, rarest array<long>"
+)
 LEAKS_SCHEMA = (
     f"key {KEY_TYPE}, item_id long, passage binary, n_items long, start_word int,"
     " matched_words int, share double, altered boolean"
@@ -155,38 +161,57 @@ class BenchmarkIndex:
         return _cut(_keyed(docs, "doc_id"), self._cutter)
 
     def leaks(self, scanned: DataFrame) -> DataFrame:
-        """A task gets each document's windows once, followed by its candidates one at a time."""
+        """The rows of :func:`find_leaks`, by each document's ``key``."""
         suspects = scanned.where("size(sightings.windows) > 0").select("key", "sightings")
-        shortest = F.min(F.struct("n_words", "item", "level", "rarest")).alias("shortest")
-        classes = self._passages.groupBy("passage").agg(shortest, F.count("*").alias("n_items"))
-        entrances = classes.selectExpr(
-            "explode(shortest.rarest) AS window",
-            "shortest.item",
-            "struct(passage, shortest.level, n_items) AS candidate",
-        )
-        matches = lookup_join(
-            _distinct_windows(suspects),
-            materialize(entrances),
-            ["window"],
-            "key",
-            broadcast_limit=BROADCAST_WINDOWS,
+        windows, entrances = _distinct_windows(suspects), self._entrances()
+        goes_first = F.expr("passage = root OR level = 1")
+        found = self._verified(suspects, _join(windows, entrances.where(goes_first), "window"))
+        if (others := entrances.where(~goes_first)).isEmpty():
+            return found
+        found, roots = materialize(found), materialize(others.select("window", "root").distinct())
+        near_roots = _join(windows, roots, "window")
+        settled = found.selectExpr("key", "passage AS root")
+        unsettled = materialize(near_roots.join(settled, ["key", "root"], "anti"))
+        return found.union(self._verified(suspects, _join(unsettled, others, "window", "root")))
+
+    def _entrances(self) -> DataFrame:
+        """Each passage under each of its rarest windows, as its shortest item has it.
+
+        The longest item's root is long enough to leak any of the others too.
+        """
+        passages = self._passages.groupBy("passage").agg(
+            F.min(F.struct("n_words", "item", "level", "rarest")).alias("shortest"),
+            F.max_by("root", "n_words").alias("root"),
+            F.count("*").alias("n_items"),
         )
-        pairs = matches.groupBy("key", "item").agg(F.collect_set("candidate").alias("candidates"))
-        candidates = salted_join(materialize(pairs), self._items, ["item"], "key")
-        both = candidates.unionByName(suspects.dropDuplicates(["key"]), allowMissingColumns=True)
+        described = "passage", "root", "n_items", "shortest.item", "shortest.level"
+        return materialize(passages.selectExpr("explode(shortest.rarest) AS window", *described))
+
+    def _verified(self, suspects: DataFrame, matches: DataFrame) -> DataFrame:
+        """A task gets each document's windows once, followed by its candidates one at a time."""
+        listed = F.collect_set(F.struct("passage", "level", "n_items")).alias("candidates")
+        pairs = materialize(matches.groupBy("key", "item").agg(listed))
+        candidates = salted_join(pairs, self._items, ["item"], "key")
+        documents = suspects.join(pairs, "key", "semi").dropDuplicates(["key"])
+        both = candidates.unionByName(documents, allowMissingColumns=True)
         in_order = both.repartition("key").sortWithinPartitions("key", F.isnotnull("item"))
         return map_rows(in_order, partial(_verify, self._settings), LEAKS_SCHEMA)
 
 
+def _join(windows: DataFrame, stored: DataFrame, *on: str) -> DataFrame:
+    return lookup_join(windows, stored, on, "key", broadcast_limit=BROADCAST_WINDOWS)
+
+
 def _passages(settings: Settings, rows: Iterator[dict]) -> Iterator[tuple]:
     """Each item's passages, as far as they are long enough to leak it."""
     for row in rows:
-        item = _as_item(row)
-        for level in np.unique(item.holders).tolist():
+        item, root = _as_item(row), None
+        for level in np.unique(item.holders)[::-1].tolist():
             words = int(item.words_in(item.holders >= level).sum())
             if settings.is_leak(Overlap(words, words, 0), item.n_words):
-                rarest = np.unique(item.own.windows[item.holders == level])
-                yield item.passage_digest(level), item.n_words, row["item"], level, rarest
+                passage = item.passage_digest(level)
+                root, rarest = root or passage, item.own.windows[item.holders == level]
+                yield passage, root, item.n_words, row["item"], level, np.unique(rarest)
 
 
 def _verify(settings: Settings, rows: Iterator[dict]) -> Iterator[tuple]:
