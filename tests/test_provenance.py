@@ -10,6 +10,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.support import Stopped, assert_rows, at, rows, stopped_at, write_tables
+from textsieve.cli import main
 from textsieve.jobs import all_jobs
 from textsieve.operators import provenance, relational
 from textsieve.plans.inputs import LABELLED_SOURCES
@@ -197,3 +198,13 @@ def test_releases_do_not_learn_from_withdrawn_datasets(spark, data_dir, workspac
     JOBS["release_models_and_score"](spark, data_dir, workspace)
     sizes = ModelRegistry(workspace).cards().select("model_version", "origin", "corpus_rows")
     assert_rows(sizes, [(1, "published", 24), (2, "sources", 18), (3, "contributions", 6)])
+
+
+def test_a_named_withdrawal_does_what_its_impact_foretold(spark, data_dir, workspace):
+    JOBS["track_model_versions"](spark, data_dir, workspace)
+    stores = ["--data-dir", data_dir, "--workspace", workspace.root]
+    for dataset, expected in [(1, [(1, 6, 5, 0), (2, 4, 1, 3)]), (2, [(2, 4, 2, 2)])]:
+        assert_rows(JOBS["withdrawal_impact"](spark, data_dir, workspace), expected)
+        main(["withdraw_contributed_datasets", *stores, "--dataset-ids", str(dataset)])
+        last = JOBS["corpus_change_log"](spark, data_dir, workspace).orderBy("change").tail(1)[0]
+        assert (last.deleted, last.relabelled) == expected[0][2:]

@@ -71,6 +71,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--table", default=CORPUS_TABLE, help="its name; default: %(default)s")
     elif parameter.name == "model_path":
         command.add_argument(flag, required=True, help="the folder of a saved MLlib pipeline")
+    elif parameter.name == "dataset_ids":
+        command.add_argument(flag, type=int, nargs="+", default=(), help="instead of a review")
     elif isinstance(default, TrainingSettings):
         _add_settings(command, default)
     elif parameter.name == "interval":

@@ -101,3 +101,31 @@ def without_datasets(
         .withColumn("label", F.greatest(*KIND_LABELS))
         .drop("digest", "remaining_label")
     )
+
+
+def withdrawal_impact(corpus: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Per ``dataset_id``, its ``texts`` and those that would be ``deleted`` or ``relabelled``.
+
+    ``recorded`` has no withdrawn dataset. A text changes only with the one dataset that has it or
+    that calls it spam, so it is reduced to those two before anything is joined.
+    """
+    contributed = recorded.where(F.col("origin") == CONTRIBUTIONS).groupBy("digest", "dataset_id")
+    holdings = materialize(contributed.agg(F.max(_record_label()).alias("label")))
+
+    def sole(dataset: str) -> Column:
+        return F.expr(f"IF(count({dataset}) = 1, max({dataset}), NULL)")
+
+    texts = holdings.groupBy("digest").agg(
+        sole("dataset_id").alias("holder"),
+        sole(f"IF(label = {SPAM}, dataset_id, NULL)").alias("accuser"),
+    )
+    elsewhere = text_digest("text").alias("digest"), label_without(CONTRIBUTED_LABEL).alias("other")
+    goes = "holder IS NOT NULL AND other IS NULL"
+    changes = texts.join(corpus.select(*elsewhere), "digest").selectExpr(
+        "coalesce(holder, accuser) AS dataset_id",
+        f"{goes} AS deleted",
+        f"NOT ({goes}) AND accuser IS NOT NULL AND NOT other <=> {SPAM} AS relabelled",
+    )
+    both = holdings.unionByName(changes.where("deleted OR relabelled"), allowMissingColumns=True)
+    effects = (F.count_if(name).alias(name) for name in ("deleted", "relabelled"))
+    return both.groupBy("dataset_id").agg(F.count("digest").alias("texts"), *effects)

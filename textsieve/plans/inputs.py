@@ -108,6 +108,11 @@ def from_contributions(contributions: DataFrame) -> DataFrame:
     return _offered(contributions, F.lit(CONTRIBUTIONS), F.col("dataset_id"))
 
 
+def from_sources_and_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    contributed = from_contributions(text_table(spark, data_dir, "contributions"))
+    return from_sources(spark, data_dir).unionByName(contributed)
+
+
 def from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return _offered(confirmed_inbox(spark, data_dir), F.lit(FEEDBACK), F.lit(None))
 

@@ -1,32 +1,57 @@
 """Withdrawing contributed datasets, and accounting for where each corpus text comes from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.operators.contributions import dataset_report, failed_datasets
 from textsieve.plans import inputs
 from textsieve.plans.versions import train_version
-from textsieve.sources.ledger import CorpusLedger
+from textsieve.runtime import local_frame
+from textsieve.sources.ledger import PARTS, CorpusLedger
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.workspace import Workspace
 
 
-def withdraw_contributed_datasets(
+def _with_a_corpus(data_dir: str, workspace: Workspace) -> CorpusLedger:
+    """The ledger. A workspace without a corpus first publishes one with all contributions."""
+    ledger = CorpusLedger(workspace)
+    if ledger.folder is None:
+        rows = inputs.from_sources_and_contributions(workspace.spark, data_dir)
+        ledger.admit("sources and contributions", rows)
+    return ledger
+
+
+def withdrawal_impact(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """For each dataset in the corpus, the texts that withdrawing it would delete or relabel.
+
+    A workspace without a corpus first publishes one with all contributions.
+    """
+    return _with_a_corpus(data_dir, workspace or Workspace(spark)).withdrawal_impact()
+
+
+def withdraw_contributed_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    dataset_ids: Sequence[int] = (),
 ) -> DataFrame:
     """Take datasets that fail review back out of the corpus, retrain, and list the changed texts.
 
-    A workspace without a corpus first publishes one with all contributions; otherwise no text is
+    If ``dataset_ids`` are given, those are withdrawn instead, whatever a review would say. A
+    workspace without a corpus first publishes one with all contributions; otherwise no text is
     added. A text or spam label stays if a source, another dataset or a user's report also has it.
     It lists all that withdrawals have really changed in this workspace, so a rerun repeats it.
     """
     workspace = workspace or Workspace(spark)
-    ledger = CorpusLedger(workspace)
-    contributions = inputs.text_table(spark, data_dir, "contributions")
-    if ledger.folder is None:
-        contributed = inputs.from_contributions(contributions)
-        rows = inputs.from_sources(spark, data_dir).unionByName(contributed)
-        ledger.admit("sources and contributions", rows)
-    ledger.withdraw("failed review", failed_datasets(dataset_report(contributions)))
+    ledger = _with_a_corpus(data_dir, workspace)
+    if dataset_ids:
+        named = [(dataset_id, "named by a moderator") for dataset_id in dataset_ids]
+        ledger.withdraw("moderation", local_frame(spark, named, PARTS["withdrawn"]))
+    else:
+        _withdraw_failed(ledger, data_dir)
     train_version(ModelRegistry(workspace), "withdraw_contributed_datasets", ledger.table.read())
     return ledger.undone_texts().selectExpr(
         "text",
@@ -37,6 +62,24 @@ def withdraw_contributed_datasets(
     )
 
 
+def _withdraw_failed(ledger: CorpusLedger, data_dir: str) -> None:
+    report = dataset_report(inputs.text_table(ledger.spark, data_dir, "contributions"))
+    ledger.withdraw("failed review", failed_datasets(report))
+
+
+def _admit_contributions(ledger: CorpusLedger, data_dir: str) -> None:
+    contributions = inputs.text_table(ledger.spark, data_dir, "contributions")
+    ledger.admit("contributions", inputs.from_contributions(contributions))
+
+
+def _bring_up_to_date(ledger: CorpusLedger, data_dir: str) -> None:
+    ledger.admit("sources", inputs.from_sources(ledger.spark, data_dir))
+    _admit_contributions(ledger, data_dir)
+    ledger.admit("feedback", inputs.from_feedback(ledger.spark, data_dir))
+    _withdraw_failed(ledger, data_dir)
+    _admit_contributions(ledger, data_dir)
+
+
 def keep_corpus_provenance(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -48,14 +91,19 @@ def keep_corpus_provenance(
     """
     workspace = workspace or Workspace(spark)
     ledger = CorpusLedger(workspace)
-
-    def contributions() -> DataFrame:
-        return inputs.text_table(spark, data_dir, "contributions")
-
-    ledger.admit("sources", inputs.from_sources(spark, data_dir))
-    ledger.admit("contributions", inputs.from_contributions(contributions()))
-    ledger.admit("feedback", inputs.from_feedback(spark, data_dir))
-    ledger.withdraw("failed review", failed_datasets(dataset_report(contributions())))
-    ledger.admit("contributions", inputs.from_contributions(contributions()))
+    _bring_up_to_date(ledger, data_dir)
     train_version(ModelRegistry(workspace), "keep_corpus_provenance", ledger.table.read())
     return ledger.origins()
+
+
+def corpus_change_log(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Every change made to the corpus, with the texts that it inserted, relabelled and deleted.
+
+    A workspace without a corpus first gets the changes of :func:`keep_corpus_provenance`.
+    """
+    ledger = CorpusLedger(workspace or Workspace(spark))
+    if ledger.folder is None:
+        _bring_up_to_date(ledger, data_dir)
+    return ledger.log()

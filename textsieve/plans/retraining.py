@@ -111,8 +111,7 @@ def retrain_with_contributions(
     which neither has trained on. If the contributions teach nothing new, they are one version.
     """
     workspace = workspace or Workspace(spark)
-    contributed = inputs.from_contributions(inputs.text_table(spark, data_dir, "contributions"))
-    rows = inputs.from_sources(spark, data_dir).unionByName(contributed)
+    rows = inputs.from_sources_and_contributions(spark, data_dir)
     corpus = CorpusLedger(workspace).admit("sources and contributions", rows)
     return _retrain("retrain_with_contributions", corpus, provenance.CONTRIBUTED_LABEL, workspace)
 

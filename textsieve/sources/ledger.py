@@ -119,6 +119,11 @@ class CorpusLedger:
             "text", "origin", "dataset_id", *provenance.COUNTS, "withdrawn", "published_label"
         )
 
+    def withdrawal_impact(self) -> DataFrame:
+        """What withdrawing each remaining dataset by itself would do to the corpus."""
+        recorded = self.unwithdrawn(self._read("origins"), "digest")
+        return provenance.withdrawal_impact(self._corpus(self.folder), recorded)
+
     def withdrawn_datasets(self) -> DataFrame:
         return self._read("withdrawn").drop("change")
 
