@@ -2,11 +2,11 @@
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -90,18 +90,34 @@ class Stopped(Exception):
     pass
 
 
-@contextmanager
-def stopped_at(folder: str):
-    """Stop the job when it comes to write a path that contains ``folder``."""
-    write = DataFrameWriter.parquet
+_STOPS: list[tuple[str, ...]] = []
+_write_parquet = DataFrameWriter.parquet
+
 
-    def write_or_stop(writer, path, *arguments, **options):
-        if folder in path:
-            raise Stopped
-        write(writer, path, *arguments, **options)
+def _write_or_stop(writer, path, *arguments, **options):
+    if any(all(part in str(path) for part in parts) for parts in list(_STOPS)):
+        raise Stopped
+    _write_parquet(writer, path, *arguments, **options)
 
-    with patch.object(DataFrameWriter, "parquet", write_or_stop), pytest.raises(Stopped):
-        yield
+
+@contextmanager
+def stopped_at(*parts: str):
+    """Stop the job when it comes to write a path that contains all these ``parts``."""
+    DataFrameWriter.parquet = _write_or_stop
+    _STOPS.append(parts)
+    try:
+        with pytest.raises(Stopped):
+            yield
+    finally:
+        _STOPS.remove(parts)
+
+
+def run_cases(request: pytest.FixtureRequest, run: Callable[..., None]) -> dict[tuple, Future]:
+    """Run each selected ``case`` of a fixture's tests, side by side as each leaves cores idle."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [item.callspec.params["case"] for item in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:

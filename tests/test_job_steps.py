@@ -4,7 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, at, rows, stopped_at, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows,
+    run_cases,
+    stopped_at,
+    write_tables,
+)
 from textsieve.jobs import all_jobs
 from textsieve.plans import feedback, ingest, monitoring, retraining, scoring, training
 from textsieve.plans.inputs import LABELLED_SOURCES
@@ -13,12 +21,26 @@ from textsieve.sources.catalog import CorpusTable
 from textsieve.sources.datasets import MissingSourceError, NoUsableSourceError, SourceSpec
 from textsieve.sources.models import ModelRegistry, load_model
 from textsieve.sources.tables import read_table
+from textsieve.sources.workspace import Workspace
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def reruns(request, spark, odd_dir):
+    def stop_and_rerun(name, folder, registry, versions):
+        workspace = Workspace(session := spark.newSession())
+        with stopped_at(workspace.root, folder):
+            JOBS[name](session, odd_dir, workspace)
+        for _ in range(2):
+            assert_matches_sql(JOBS[name](session, odd_dir, workspace), name, odd_dir)
+        assert list(ModelRegistry(workspace, registry).versions()) == list(range(1, versions + 1))
+
+    return run_cases(request, stop_and_rerun)
+
+
 @pytest.mark.parametrize(
-    "name, folder, registry, versions",
+    "case",
     [
         ("stage_source_files", "silent_sources", "models", 0),
         ("stage_and_train_classifier", "/model", "models", 1),
@@ -38,15 +60,10 @@ JOBS = all_jobs()
         ("evaluate_stored_versions", "versions/v3", "models", 3),
         ("weekly_model_update", "versions/v4", "weekly_models", 7),
     ],
+    ids=lambda case: case[0],
 )
-def test_a_stopped_job_can_be_run_again_and_again(
-    spark, odd_dir, workspace, name, folder, registry, versions
-):
-    with stopped_at(folder):
-        JOBS[name](spark, odd_dir, workspace)
-    for _ in range(2):
-        assert_matches_sql(JOBS[name](spark, odd_dir, workspace), name, odd_dir)
-    assert list(ModelRegistry(workspace, registry).versions()) == list(range(1, versions + 1))
+def test_a_stopped_job_can_be_run_again_and_again(reruns, case):
+    reruns[case].result()
 
 
 def test_the_whole_job_names_all_missing_inputs_before_any_work(spark, workspace, tmp_path):

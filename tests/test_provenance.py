@@ -3,13 +3,12 @@
 import itertools
 import random
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import Stopped, assert_rows, at, rows, stopped_at, write_tables
+from tests.support import Stopped, assert_rows, at, rows, run_cases, stopped_at, write_tables
 from textsieve.cli import main
 from textsieve.jobs import all_jobs
 from textsieve.operators import provenance, relational
@@ -112,16 +111,12 @@ def run_in_turn(spark, data_dir, names):
 
 @pytest.fixture(scope="module")
 def pair_runs(request, spark, data_dir):
-    """The selected pairs of jobs, run side by side because each leaves most cores idle."""
-    wanted = (item for item in request.session.items if "pair_runs" in item.fixturenames)
-    pairs = [item.callspec.params["pair"] for item in wanted]
-    with ThreadPoolExecutor(4) as pool:
-        return {p: pool.submit(run_in_turn, spark.newSession(), data_dir, p) for p in pairs}
+    return run_cases(request, lambda *names: run_in_turn(spark.newSession(), data_dir, names))
 
 
-@pytest.mark.parametrize("pair", list(itertools.permutations(ADMITTED_BY, 2)), ids="-".join)
-def test_no_order_of_jobs_loses_a_text_or_revives_a_withdrawn_one(pair_runs, pair):
-    pair_runs[pair].result()
+@pytest.mark.parametrize("case", list(itertools.permutations(ADMITTED_BY, 2)), ids="-".join)
+def test_no_order_of_jobs_loses_a_text_or_revives_a_withdrawn_one(pair_runs, case):
+    pair_runs[case].result()
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000])
@@ -157,6 +152,14 @@ def test_a_corpus_may_start_and_end_empty(spark, workspace):
     assert_rows(ledger.log().drop("name"), [(1, 0, 0, 0), (2, 5, 0, 0), (3, 0, 0, 5)])
 
 
+def test_only_contributions_can_be_withdrawn(spark, workspace):
+    ledger = CorpusLedger(workspace)
+    others = [(None, 1, "of an unnamed origin", "ham"), ("mail", 1, "of a numbered source", "spam")]
+    ledger.admit("all", offer(spark, ACCEPTED + others))
+    kept = ledger.withdraw("one", datasets(spark, 1)).select("text", "label")
+    assert_rows(kept, [("of an unnamed origin", 0), ("of a numbered source", 1)])
+
+
 def test_a_stopped_change_counts_wholly_or_not_at_all(spark, workspace):
     ledger, plain = CorpusLedger(workspace), PlainLedger()
     ledger.admit("first", offer(spark, SOURCE_ROWS + CONTRIBUTED))

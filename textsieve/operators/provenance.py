@@ -29,9 +29,13 @@ COUNTS = {"ham_rows": HAM, "spam_rows": SPAM}
 
 
 def count_origins(rows: DataFrame) -> DataFrame:
-    """The records of raw ``origin``, ``dataset_id``, ``text`` and ``label`` rows."""
+    """The records of raw ``origin``, ``dataset_id``, ``text`` and ``label`` rows.
+
+    Only contributions come in datasets that can be withdrawn; elsewhere the id is ignored.
+    """
+    dataset = F.when(F.col("origin") == CONTRIBUTIONS, F.col("dataset_id")).alias("dataset_id")
     counts = (F.count_if(F.col("label") == label).alias(name) for name, label in COUNTS.items())
-    records = clean_rows(rows).groupBy("text", "origin", "dataset_id").agg(*counts)
+    records = clean_rows(rows).groupBy("text", "origin", dataset).agg(*counts)
     return records.withColumn("digest", text_digest("text"))
 
 
@@ -62,7 +66,7 @@ def as_labelled_rows(records: DataFrame) -> DataFrame:
     """Each record's ``text`` and ``label``, which also stands under its kind of origin."""
     origin, label = F.col("origin"), _record_label()
     kinds = {
-        SOURCE_LABEL: ~origin.isin(CONTRIBUTIONS, FEEDBACK),
+        SOURCE_LABEL: origin.isNull() | ~origin.isin(CONTRIBUTIONS, FEEDBACK),
         CONTRIBUTED_LABEL: origin == CONTRIBUTIONS,
         REPORTED_LABEL: origin == FEEDBACK,
     }
