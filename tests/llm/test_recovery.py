@@ -5,7 +5,7 @@ from pyspark import TaskContext
 
 from tests.llm.support import ODD_DOCUMENTS, prose, write_data
 from tests.support import assert_rows, rows
-from textsieve.llm import queries
+from textsieve.llm import merkle, negatives, queries, storage, vector_blocks
 
 ITEM = prose(1, 30)
 DOCUMENTS = [
@@ -22,6 +22,20 @@ def data_dir(spark, tmp_path_factory):
     return write_data(spark, folder, DOCUMENTS, benchmark=[(1, ITEM)], pages=PAGES)
 
 
+def prove_documents(spark, data_dir):
+    docs = queries.read(spark, data_dir, "documents")
+    return merkle.write_manifest(docs, storage.new_folder(spark, "manifest")).proofs()
+
+
+def mine_pages(spark, data_dir):
+    embeddings = queries.read(spark, data_dir, "pages").selectExpr(
+        "page_id AS vec_id", "page_id % 3 AS label", "array(sin(vec_id), cos(vec_id)) AS embedding"
+    )
+    vectors = vector_blocks.quantise(embeddings)
+    index = vector_blocks.write_blocks(vectors, storage.new_folder(spark, "vectors"))
+    return negatives.mine_hard_negatives(vectors, index)
+
+
 def dying_once(map_in_arrow, deaths):
     """``mapInArrow`` whose tasks write their files, hand on a batch and then fail, at first."""
 
@@ -47,6 +61,8 @@ def dying_once(map_in_arrow, deaths):
         queries.pack_sequences,
         queries.group_near_duplicates,
         queries.flag_benchmark_leaks,
+        prove_documents,
+        mine_pages,
     ],
 )
 def test_a_second_attempt_neither_loses_nor_repeats_rows(
