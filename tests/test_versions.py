@@ -175,6 +175,14 @@ def test_a_corpus_that_differs_only_in_test_texts_finds_the_first_ones_version(
         releases.evaluate_stored_versions(spark, data_dir, workspace, ["feedback"])
 
 
+@pytest.mark.parametrize("spam_rows", [0, 20])
+def test_contributions_without_ham_give_a_version_too(spark, tmp_path, spam_rows):
+    data_dir = planted(tmp_path, [("ann", coins(n), "spam") for n in range(spam_rows)])
+    compared = releases.evaluate_stored_versions(spark, data_dir)
+    assert_matches_sql(compared, "evaluate_stored_versions", data_dir)
+    assert compared.where("test_set = 'contributions' AND auc IS NOT NULL").isEmpty()
+
+
 def test_versions_keep_their_settings_and_are_retested_in_passes(
     spark, workspace, tmp_path, monkeypatch
 ):

@@ -105,17 +105,19 @@ def train_each(
     labels: Sequence[str],
     featurizer: Featurizer | None = None,
     smoothing: float = SMOOTHING,
+    may_lack_a_class: Sequence[str] = (),
 ) -> list[SpamModel]:
     """From one pass, a model for each column of ``labels``, fitted to the rows that have one."""
     featurizer = featurizer or Featurizer()
     tallies = tally(featurizer.counts(training), labels, featurizer.num_features)
     nothing, models = Tally.empty(featurizer.num_features), []
-    for column in range(len(labels)):
+    for column, name in enumerate(labels):
         ham, spam = (
             sum((own for key, own in tallies.items() if key[column] == label), nothing)
             for label in CLASSES
         )
-        require_both_classes(ham, spam)
+        if name not in may_lack_a_class:
+            require_both_classes(ham, spam)
         models.append(fit_naive_bayes(ham, spam, featurizer, smoothing))
     return models
 

@@ -6,9 +6,9 @@ corpora AS (
 ),
 runs AS (
     SELECT
-        run, count(*) AS corpus_rows,
+        run, count(text) AS corpus_rows,
         list((text, label) ORDER BY text) FILTER (${is_training}) AS learned
-    FROM corpora
+    FROM (SELECT unnest([1, 2, 3]) AS run) LEFT JOIN corpora USING (run)
     GROUP BY run
 ),
 versions AS (

@@ -9,8 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from textsieve.operators.classifier import SpamModel
+from textsieve.operators.classifier import SpamModel, train_each
 from textsieve.operators.evaluation import Figures, compare_models, holdout_figures, with_ratios
+from textsieve.operators.features import Featurizer
+from textsieve.operators.provenance import CONTRIBUTED_LABEL
 from textsieve.runtime import local_frame, side_by_side
 from textsieve.settings import TrainingSettings
 from textsieve.sources.models import ModelCard, ModelRegistry
@@ -56,10 +58,13 @@ def train_and_test(
     """Train on several corpora in one pass, and test each model on its own in another.
 
     ``corpus`` is stored and holds them all. ``labels`` gives for each one's name the column of its
-    labels, null for a text that it lacks. All models are also tested on ``common_test``.
+    labels, null for a text that it lacks. All models are also tested on ``common_test``. Each
+    corpus needs both classes, except the contributions alone, which may well be all spam.
     """
     training, held_out = settings.split(corpus)
-    models = dict(zip(labels, settings.train_each(training, list(labels.values()))))
+    featurizer, columns = Featurizer(settings.num_features), list(labels.values())
+    trained = train_each(training, columns, featurizer, settings.smoothing, [CONTRIBUTED_LABEL])
+    models = dict(zip(labels, trained))
     tests = {name: dict.fromkeys([name, common_test or name]) for name in labels}
     trials = [(models[name], labels[test]) for name in labels for test in tests[name]]
     figures = iter(holdout_figures(trials, held_out))
