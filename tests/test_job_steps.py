@@ -57,6 +57,7 @@ def reruns(request, spark, odd_dir):
         ("release_models_and_score", "decisions", "models", 3),
         ("withdraw_contributed_datasets", "versions/v1", "models", 1),
         ("keep_corpus_provenance", "change=4/corpus", "models", 1),
+        ("reconcile_user_feedback", "change=2/corpus", "models", 1),
         ("evaluate_stored_versions", "versions/v3", "models", 3),
         ("weekly_model_update", "versions/v4", "weekly_models", 7),
     ],

@@ -4,20 +4,36 @@ import itertools
 import random
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-
-from tests.support import Stopped, assert_rows, at, rows, run_cases, stopped_at, write_tables
+from pyspark.errors import StreamingQueryException
+
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    duckdb_result,
+    rows,
+    run_cases,
+    stopped_at,
+    write_tables,
+)
+from textsieve import expected_sql
 from textsieve.cli import main
 from textsieve.jobs import all_jobs
 from textsieve.operators import provenance, relational
-from textsieve.plans.inputs import LABELLED_SOURCES
+from textsieve.plans.inputs import LABELLED_SOURCES, published_ledger
 from textsieve.runtime import local_frame
 from textsieve.sources.catalog import CorpusTable
 from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.models import ModelRegistry
+from textsieve.sources.tables import read_table
+from textsieve.sources.upserts import UpsertTable
 from textsieve.sources.workspace import Workspace
+from textsieve.streaming import runner
 
 JOBS = all_jobs()
 
@@ -58,6 +74,12 @@ class PlainLedger:
     def admit(self, offered):
         self.counts |= Counter((*row[:3], int("spam" in row[3])) for row in offered)
 
+    def revise(self, reported):
+        for text, _ in reported:
+            for label in (0, 1):
+                self.counts.pop(("inbox_messages", None, text, label), None)
+        self.counts.update(("inbox_messages", None, *row) for row in reported if row[1] is not None)
+
     def corpus(self):
         kept = [row[2:] for row in self.counts if row[1] not in self.withdrawn]
         return dict(sorted(kept))
@@ -119,11 +141,14 @@ def test_no_order_of_jobs_loses_a_text_or_revives_a_withdrawn_one(pair_runs, cas
     pair_runs[case].result()
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
-def test_random_changes_match_the_plain_account(spark, workspace, monkeypatch, broadcast_limit):
+@pytest.fixture(params=[0, 1_000])
+def broadcast_limit(request, monkeypatch):
     for join in (relational.lookup_join, relational.prefilter):
-        limited = partial(join, broadcast_limit=broadcast_limit)
-        monkeypatch.setattr(provenance, join.__name__, limited)
+        monkeypatch.setattr(provenance, join.__name__, partial(join, broadcast_limit=request.param))
+    return request.param
+
+
+def test_random_changes_match_the_plain_account(spark, workspace, broadcast_limit):
     draw, ledger, plain = random.Random(broadcast_limit), CorpusLedger(workspace), PlainLedger()
     origins = [("mail", None), ("inbox_messages", None), *(("contributions", n) for n in range(5))]
     logged = []
@@ -144,6 +169,111 @@ def test_random_changes_match_the_plain_account(spark, workspace, monkeypatch, b
     assert_rows(ledger.origins(), plain.origins())
 
 
+def test_revisions_among_other_changes_match_the_plain_account(spark, workspace, broadcast_limit):
+    draw, ledger, plain = random.Random(broadcast_limit), CorpusLedger(workspace), PlainLedger()
+    origins = [("mail", None), ("contributions", 1), *[("inbox_messages", None)] * 3]
+    logged = []
+    for number, step in enumerate(["admit", "revise", "admit", "withdraw", "revise"], 1):
+        before, texts = plain.corpus(), [f"message number {draw.randrange(60)}" for _ in range(60)]
+        if step == "admit":
+            offered = [(*draw.choice(origins), t, draw.choice(["spam", "ham"])) for t in texts]
+            ledger.admit(step, offer(spark, offered))
+            plain.admit(offered)
+        elif step == "revise":
+            reported = [(text, draw.choice([0, 1, None])) for text in texts]
+            raw = [*((f"{text.upper()}!", label) for text, label in reported), (None, 1), ("hi", 1)]
+            ledger.revise_feedback(step, local_frame(spark, raw, "text string, label int"))
+            plain.revise(reported)
+        else:
+            ledger.withdraw(step, datasets(spark, 1))
+            plain.withdrawn.add(1)
+        logged.append((number, step, *effects(before, plain.corpus())))
+    assert all(logged[1]) and all(logged[4])
+    assert_rows(ledger.log(), logged)
+    assert_rows(ledger.table.read(), plain.corpus().items())
+    assert_rows(ledger.origins(), plain.origins())
+
+
+def test_a_report_that_is_taken_back_stays_out_until_it_is_made_again(spark, workspace, tmp_path):
+    def reconciled(*reports):
+        write_tables(tmp_path, {"label_feedback": reports})
+        return JOBS["reconcile_user_feedback"](spark, data_dir, workspace)
+
+    texts = ["meeting agenda notes h1", "win free prize cash s1", "only a user reported this"]
+    tables = {
+        "sms_messages": [(label, text) for *_, text, label in SOURCE_ROWS],
+        "inbox_messages": [(n, None, at(), text) for n, text in enumerate(texts)],
+        "label_feedback": [(n, n, at(1), "spam") for n in range(3)],
+    }
+    data_dir = write_tables(tmp_path, dict.fromkeys(LABELLED_SOURCES, []) | tables)
+    JOBS["retrain_with_user_feedback"](spark, data_dir, workspace)
+    ledger, sources = CorpusLedger(workspace), [(r[2], int(r[3] == "spam")) for r in SOURCE_ROWS]
+    with stopped_at("/log"):
+        reconciled((3, 0, at(2), "ham"), (4, 1, at(2), "ham"), (5, 2, at(2), None))
+    assert ledger.corrected_texts().isEmpty() and ledger.table.read().count() == len(sources) + 1
+
+    corrected = [(texts[0], "relabelled", 1, 0), (texts[2], "deleted", 1, None)]
+    assert_rows(reconciled(), corrected)
+    ledger.table.publish(local_frame(spark, sources[:1], "text string, label int"))
+    assert_rows(reconciled(), corrected)
+    assert_rows(ledger.table.read(), sources)
+    assert len(ModelRegistry(workspace).versions()) == 2
+    assert_rows(reconciled((6, 2, at(3), "ham")), [corrected[0], (texts[2], "inserted", None, 0)])
+
+
+def test_reconciling_ends_where_knowing_all_reports_at_once_would(spark, sample_dir, workspace):
+    reports = read_table(spark, sample_dir, "label_feedback").where("label IN ('spam', 'ham')")
+    ever_said = read_table(spark, sample_dir, "inbox_messages").join(reports, "message_id")
+    ledger = published_ledger(sample_dir, workspace)
+    holder = "'inbox_messages' AS origin", "bigint(NULL) AS dataset_id"
+    ledger.admit("every report", ever_said.selectExpr(*holder, "text", "label"))
+    changes = JOBS["reconcile_user_feedback"](spark, sample_dir, workspace)
+    assert_rows(changes.select("change").distinct(), [("deleted",), ("relabelled",)])
+    at_once = expected_sql.expand("""
+        WITH ${sources}, ${confirmed}
+        SELECT text, max(label)
+        FROM (FROM source_corpus UNION ALL FROM confirmed WHERE length(text) > 10)
+        GROUP BY text
+    """)
+    assert_rows(ledger.table.read(), rows(duckdb_result(at_once, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["stream_clean_contributions", "stream_model_update"])
+def test_a_stream_forgets_a_withdrawn_dataset_and_refuses_its_late_rows(
+    spark, workspace, tmp_path, name
+):
+    def arrive(*contributed):
+        numbered = [(next(ids), row[1], "ann", at(), *row[2:]) for row in contributed]
+        write_tables(tmp_path / "sound", {"contributions": [r for r in numbered if r[1] == 1]})
+        data_dir = write_tables(tmp_path / "all", {"contributions": numbered})
+        return JOBS[name](spark, data_dir, workspace)
+
+    ids, ledger = itertools.count(), CorpusLedger(workspace)
+    assert_matches_sql(arrive(*CONTRIBUTED), name, str(tmp_path / "all"))
+    for late in ([], [("contributions", n % 2 + 1, f"a late arrival {n}", "1") for n in range(8)]):
+        ledger.withdraw("moderation", datasets(spark, 2))
+        assert_matches_sql(arrive(*late), name, str(tmp_path / "sound"))
+    # Withdrawing the same dataset again did not make the stream start over.
+    assert len(list(Path(workspace.path("checkpoints")).iterdir())) == 2
+
+
+def test_a_running_stream_starts_over_when_a_dataset_is_withdrawn(
+    spark, data_dir, workspace, monkeypatch
+):
+    def withdraw_then_stop(table, texts, batch):
+        sizes.append(upsert(table, texts, batch).count())
+        if len(sizes) == 2:
+            raise Stopped
+        CorpusLedger(workspace).withdraw("moderation", datasets(spark, 2))
+
+    sizes, upsert = [], UpsertTable.upsert
+    monkeypatch.setattr(UpsertTable, "upsert", withdraw_then_stop)
+    monkeypatch.setattr(runner, "POLL_SECONDS", 1)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        JOBS["stream_clean_contributions"](spark, data_dir, workspace, interval="1 second")
+    assert sizes == [9, 6]
+
+
 def test_a_corpus_may_start_and_end_empty(spark, workspace):
     ledger = CorpusLedger(workspace)
     assert ledger.origins().isEmpty() and ledger.admit("nothing", offer(spark, [])).isEmpty()

@@ -31,13 +31,18 @@ def latest_reports(feedback: DataFrame) -> DataFrame:
 
 
 def confirmed_messages(messages: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Each message whose last report names a class, once, with that ``label``.
+    """Each message whose last report names a class, once, with that ``label``."""
+    return reported_messages(messages, latest_reports(feedback).where("label IS NOT NULL"))
+
+
+def reported_messages(messages: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each message that has one of some :func:`latest_reports`, once, with that report.
 
     Few messages are ever reported, so the others are dropped before any text is shuffled.
     """
-    confirmed = materialize(latest_reports(feedback).where("label IS NOT NULL"))
-    reported = prefilter(messages, confirmed, ["message_id"])
-    return each_message_once(reported).join(confirmed, "message_id")
+    latest = materialize(latest)
+    reported = prefilter(messages, latest, ["message_id"])
+    return each_message_once(reported).join(latest, "message_id")
 
 
 def timely_examples(reports: DataFrame, messages: DataFrame, within: timedelta) -> DataFrame:

@@ -4,6 +4,9 @@ An origin record counts the ``ham_rows`` and ``spam_rows`` that one ``origin``,
 ``dataset_id`` of it, holds of a text. Offering the same rows again, or some of them, changes
 nothing, because a record's counts are the greatest that any one offer had. So the records, and the
 corpus that they give, do not depend on the order of the offers.
+
+Users may change their minds. A revision restates their record of a text, and from then on the
+earlier ones no longer count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.labels import HAM, SPAM
 from textsieve.functions.text import text_digest
-from textsieve.operators.cleaning import clean_rows
+from textsieve.operators.cleaning import clean_rows, filter_min_length, normalize
 from textsieve.operators.relational import lookup_join, prefilter
 from textsieve.runtime import materialize
 
@@ -34,9 +37,12 @@ def count_origins(rows: DataFrame) -> DataFrame:
     Only contributions come in datasets that can be withdrawn; elsewhere the id is ignored.
     """
     dataset = F.when(F.col("origin") == CONTRIBUTIONS, F.col("dataset_id")).alias("dataset_id")
+    return _counted(clean_rows(rows), F.col("origin"), dataset)
+
+
+def _counted(cleaned: DataFrame, *holder: Column) -> DataFrame:
     counts = (F.count_if(F.col("label") == label).alias(name) for name, label in COUNTS.items())
-    records = clean_rows(rows).groupBy("text", "origin", dataset).agg(*counts)
-    return records.withColumn("digest", text_digest("text"))
+    return cleaned.groupBy("text", *holder).agg(*counts).withColumn("digest", text_digest("text"))
 
 
 def unrecorded(offered: DataFrame, recorded: DataFrame) -> DataFrame:
@@ -107,6 +113,51 @@ def without_datasets(
     )
 
 
+def revised_records(reported: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The users' records that differ from the ``recorded`` ones. No recorded text is read.
+
+    ``reported`` has each reported message's raw ``text`` and the class of its latest report as
+    ``label``, which is null if that withdraws it. So both counts of a record may be zero.
+    """
+    holder = F.lit(FEEDBACK).alias("origin"), F.lit(None).cast("long").alias("dataset_id")
+    stated = _counted(filter_min_length(normalize(reported)), *holder)
+    earlier = recorded.where(F.col("origin") == FEEDBACK).groupBy("digest")
+    earlier = earlier.agg(*(F.max(name).alias(f"earlier_{name}") for name in COUNTS))
+    differs = " OR ".join(f"{name} <> coalesce(earlier_{name}, 0)" for name in COUNTS)
+    return stated.join(earlier, "digest", "left").where(differs).select(*stated.columns)
+
+
+def standing_records(recorded: DataFrame, revised: DataFrame) -> DataFrame:
+    """The records of both kinds that count a row, and that no later ``change`` has revised."""
+    by_users = F.col("origin").eqNullSafe(FEEDBACK)
+    latest = materialize(revised.groupBy("digest").agg(F.max("change").alias("last_revision")))
+    reported = recorded.where(by_users).unionByName(revised.where(_holds_rows()))
+    dated = lookup_join(reported, latest, ["digest"], "change", "left")
+    standing = dated.where("change >= coalesce(last_revision, 0)").drop("last_revision")
+    return recorded.where(~by_users).unionByName(standing)
+
+
+def with_revisions(corpus: DataFrame, revised: DataFrame) -> DataFrame:
+    """The corpus once the users' labels are those of the stored :func:`revised_records`.
+
+    Each text has its ``previous_label``, and a null ``label`` if no origin is left.
+    """
+    keyed = corpus.withColumns({"digest": text_digest("text"), "previous_label": F.col("label")})
+    revision = F.struct(F.when(_holds_rows(), _record_label()).alias("label")).alias("revision")
+    known = lookup_join(keyed, revised.select("digest", revision), ["digest"], "digest", "left")
+    relabelled = known.withColumn(
+        REPORTED_LABEL, F.expr(f"IF(revision IS NULL, {REPORTED_LABEL}, revision.label)")
+    )
+    present = prefilter(keyed.select("digest"), revised, ["digest"])
+    new = as_labelled_rows(revised.where(_holds_rows()).join(present, "digest", "anti"))
+    both = relabelled.drop("digest", "revision").unionByName(new, allowMissingColumns=True)
+    return both.withColumn("label", F.greatest(*KIND_LABELS))
+
+
+def _holds_rows() -> Column:
+    return F.expr("ham_rows + spam_rows > 0")
+
+
 def withdrawal_impact(corpus: DataFrame, recorded: DataFrame) -> DataFrame:
     """Per ``dataset_id``, its ``texts`` and those that would be ``deleted`` or ``relabelled``.
 

@@ -1,15 +1,17 @@
-"""Withdrawing contributed datasets, and accounting for where each corpus text comes from."""
+"""Withdrawing datasets and users' reports, and accounting for where each corpus text comes from."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textsieve.operators.contributions import dataset_report, failed_datasets
+from textsieve.operators.feedback import latest_reports, reported_messages
 from textsieve.plans import inputs
 from textsieve.plans.versions import train_version
 from textsieve.runtime import local_frame
-from textsieve.sources.ledger import PARTS, CorpusLedger
+from textsieve.sources.ledger import EFFECTS, PARTS, CorpusLedger
 from textsieve.sources.models import ModelRegistry
+from textsieve.sources.tables import read_table
 from textsieve.sources.workspace import Workspace
 
 
@@ -53,13 +55,32 @@ def withdraw_contributed_datasets(
     else:
         _withdraw_failed(ledger, data_dir)
     train_version(ModelRegistry(workspace), "withdraw_contributed_datasets", ledger.table.read())
-    return ledger.undone_texts().selectExpr(
-        "text",
-        "IF(label IS NULL, 'deleted', 'relabelled') AS change",
-        "previous_label AS old_label",
-        "label AS new_label",
-        "withdrawn_copies",
-    )
+    return _described(ledger.undone_texts(), "withdrawn_copies")
+
+
+def reconcile_user_feedback(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Make the corpus follow users' latest reports, retrain, and list the changed texts.
+
+    Unlike an admission, this also takes back what a user has since corrected or withdrawn. A text
+    or spam label stays if a source, a dataset or another report has it, and so does a text on which
+    the tables no longer hold any report. A workspace without a corpus first publishes the sources'.
+    It lists all that it has really changed in this workspace, so a rerun repeats it.
+    """
+    workspace = workspace or Workspace(spark)
+    ledger = inputs.published_ledger(data_dir, workspace)
+    latest = latest_reports(read_table(spark, data_dir, "label_feedback"))
+    reported = reported_messages(read_table(spark, data_dir, "inbox_messages"), latest)
+    ledger.revise_feedback("latest reports", reported)
+    train_version(ModelRegistry(workspace), "reconcile_user_feedback", ledger.table.read())
+    return _described(ledger.corrected_texts())
+
+
+def _described(changed: DataFrame, *kept: str) -> DataFrame:
+    cases = " ".join(f"WHEN {holds} THEN '{effect}'" for effect, holds in EFFECTS.items())
+    labels = "previous_label AS old_label", "label AS new_label"
+    return changed.selectExpr("text", f"CASE {cases} END AS change", *labels, *kept)
 
 
 def _withdraw_failed(ledger: CorpusLedger, data_dir: str) -> None:

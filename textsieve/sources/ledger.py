@@ -1,9 +1,10 @@
 """The one owner of a corpus that grows by contributions and feedback and shrinks by withdrawals.
 
-Every change writes a new folder ``provenance/change=<number>``: the origin records or withdrawals
-that it adds, the corpus that results, and last of all its row of the log. A folder without that row
-does not count, so a change happens wholly or not at all, and nothing is ever overwritten. The
-catalog table is then pointed at the new corpus. A workspace allows one change at a time.
+Every change writes a new folder ``provenance/change=<number>``: the origin records, revisions or
+withdrawals that it adds, the corpus that results, and last of all its row of the log. A folder
+without that row does not count, so a change happens wholly or not at all, and nothing is ever
+overwritten. The catalog table is then pointed at the new corpus. A workspace allows one change at
+a time.
 
 A training job publishes its sources without records. The next change starts from that corpus and
 takes all of it for a source's, and the next admission brings the recorded texts back into it.
@@ -23,12 +24,16 @@ from textsieve.sources.catalog import CORPUS_FOLDER, CorpusTable
 from textsieve.sources.folders import finished_at, finished_numbers, unused_folder
 from textsieve.sources.workspace import Workspace
 
+RECORD_SCHEMA = (
+    "text string, digest binary, origin string, dataset_id bigint, ham_rows bigint,"
+    " spam_rows bigint"
+)
+
 # The tables that a change's folder may hold.
 PARTS = {
-    "origins": (
-        "text string, digest binary, origin string, dataset_id bigint, ham_rows bigint,"
-        " spam_rows bigint"
-    ),
+    "origins": RECORD_SCHEMA,
+    "revised": RECORD_SCHEMA,
+    "corrected": "text string, previous_label int, label int",
     "withdrawn": "dataset_id bigint, reason string",
     "undone": "text string, previous_label int, label int, withdrawn_copies bigint",
     "corpus": ", ".join(
@@ -71,7 +76,7 @@ class CorpusLedger:
         Returns the corpus with each text's ``previous_label`` and its label by each kind of origin.
         """
         change, folder = self._new_change(), self.folder
-        recorded, offered = self._read("origins"), provenance.count_origins(rows)
+        recorded, offered = self._records(), provenance.count_origins(rows)
         if self._numbers("origins"):
             offered = provenance.unrecorded(offered, recorded)
         records = self._write(change, "origins", offered)
@@ -96,21 +101,42 @@ class CorpusLedger:
         if not _follows_records(folder) or leaving.isEmpty():
             return self._finish(change, name, folder)
         corpus = provenance.without_datasets(
-            self._corpus(folder), self._read("origins"), leaving, leaving.unionByName(earlier)
+            self._corpus(folder), self._records(), leaving, leaving.unionByName(earlier)
         )
         self._write(change, "undone", corpus.where("NOT label <=> previous_label"))
         return self._replace(change, name, corpus)
 
+    def revise_feedback(self, name: str, reported: DataFrame) -> DataFrame:
+        """Let users' latest reports replace their earlier ones, and return the corpus.
+
+        ``reported`` has the raw ``text`` of messages, and the class that each one's latest report
+        names, if any, as ``label``. It must have all reported messages of each of its texts; other
+        texts stay as they are. A text or a spam label goes only if no other origin has it.
+        """
+        if not _follows_records(self.folder):
+            nothing = "origin string, dataset_id bigint, text string, label string"
+            self.admit("recorded texts", local_frame(self.spark, [], nothing))
+        change, folder = self._new_change(), self.folder
+        differing = provenance.revised_records(reported, self._records())
+        revised = self._write(change, "revised", differing)
+        if revised.isEmpty():
+            return self._finish(change, name, folder)
+        corpus = provenance.with_revisions(self._corpus(folder), revised)
+        self._write(change, "corrected", corpus.where("NOT label <=> previous_label"))
+        return self._replace(change, name, corpus)
+
     def unwithdrawn(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows whose ``dataset_id`` was not withdrawn. ``spread_by`` splits a large dataset."""
         if not self._numbers("withdrawn"):
             return rows
+        if rows.isStreaming:
+            return rows.join(self.withdrawn_datasets(), "dataset_id", "anti")
         marked = provenance.mark_withdrawn(rows, self.withdrawn_datasets(), spread_by)
         return marked.where("NOT withdrawn").select(*rows.columns)
 
     def origins(self) -> DataFrame:
         """Every origin record, whether it is ``withdrawn``, and its text's ``published_label``."""
-        records = materialize(provenance.current_records(self._read("origins")))
+        records = materialize(provenance.current_records(self._records()))
         published = self._corpus(self.folder).select(
             text_digest("text").alias("digest"), F.col("label").alias("published_label")
         )
@@ -121,22 +147,41 @@ class CorpusLedger:
 
     def withdrawal_impact(self) -> DataFrame:
         """What withdrawing each remaining dataset by itself would do to the corpus."""
-        recorded = self.unwithdrawn(self._read("origins"), "digest")
+        recorded = self.unwithdrawn(self._records(), "digest")
         return provenance.withdrawal_impact(self._corpus(self.folder), recorded)
 
     def withdrawn_datasets(self) -> DataFrame:
         return self._read("withdrawn").drop("change")
 
+    def last_withdrawal(self) -> int | None:
+        """The number of the latest change that really withdrew a dataset."""
+        if not self._numbers("withdrawn"):
+            return None
+        return self._read("withdrawn").agg(F.max("change")).first()[0]
+
     def undone_texts(self) -> DataFrame:
         """Each text that a withdrawal deleted or relabelled, as the latest such one recorded it."""
-        latest = F.max_by(F.struct("previous_label", "label", "withdrawn_copies"), "change")
-        texts = self._read("undone").groupBy("text").agg(latest.alias("latest"))
-        return texts.select("text", "latest.*")
+        return self._latest_of_each_text("undone")
+
+    def corrected_texts(self) -> DataFrame:
+        """Each text that a revision changed in the corpus, as the latest such one recorded it."""
+        return self._latest_of_each_text("corrected")
 
     def log(self) -> DataFrame:
         """Each ``change`` by number and ``name``, and how many texts it affected in which way."""
         return self._read("log").select("change", "name", *EFFECTS)
 
+    def _records(self) -> DataFrame:
+        recorded = self._read("origins")
+        if not self._numbers("revised"):
+            return recorded
+        return provenance.standing_records(recorded, self._read("revised"))
+
+    def _latest_of_each_text(self, part: str) -> DataFrame:
+        rows = self._read(part)
+        latest = F.max_by(F.struct(*rows.drop("text", "change").columns), "change")
+        return rows.groupBy("text").agg(latest.alias("latest")).select("text", "latest.*")
+
     def _corpus(self, folder: str | None) -> DataFrame:
         """The corpus in a folder, as a change that does nothing leaves it."""
         if folder is None:

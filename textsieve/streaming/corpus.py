@@ -1,5 +1,7 @@
 """Keeping raw rows, the cleaned corpus and the model current as data arrives."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from textsieve.operators.classifier import SpamModel, fit_naive_bayes
 from textsieve.operators.cleaning import clean_rows, dedup_with_history
 from textsieve.operators.features import Featurizer, bucket_totals, collect_tallies
 from textsieve.sources import deliveries
+from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.models import ModelRegistry
 from textsieve.sources.tables import read_table, stream_table
 from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
-from textsieve.streaming.runner import first_arrivals, run_batches
+from textsieve.streaming.runner import StopCondition, first_arrivals, run_batches
 
 
 def stream_ingest_source_files(
@@ -58,6 +61,25 @@ def stream_ingest_source_files(
     )
 
 
+def _following_withdrawals(
+    data_dir: str, workspace: Workspace, run: Callable[[DataFrame, str, StopCondition], DataFrame]
+) -> DataFrame:
+    """Run a stream over the cleaned rows of unwithdrawn datasets, starting over when more go.
+
+    Neither merged labels nor a stream's state can forget one dataset. So ``run`` also gets a suffix
+    for its tables and checkpoint that names the latest withdrawal, and the condition to stop at.
+    """
+    ledger = CorpusLedger(workspace)
+    while True:
+        change = ledger.last_withdrawal()
+        arrivals = stream_table(workspace.spark, data_dir, "contributions")
+        cleaned = clean_rows(ledger.unwithdrawn(arrivals, "contribution_id"))
+        suffix = f"_after_change_{change}" if change else ""
+        result = run(cleaned, suffix, lambda: ledger.last_withdrawal() != change)
+        if ledger.last_withdrawal() == change:
+            return result
+
+
 def stream_clean_contributions(
     spark: SparkSession,
     data_dir: str,
@@ -67,22 +89,26 @@ def stream_clean_contributions(
     """Upsert arriving contributions by text into ``live_corpus``, and return that table.
 
     A batch writes only its own texts and need not look them up, however large the corpus grows.
+    After a withdrawal, the other datasets are read anew into ``live_corpus_after_change_<number>``.
     """
     workspace = workspace or Workspace(spark)
-    corpus = UpsertTable(
-        workspace,
-        "live_corpus",
-        "text string, label int, copies bigint, first_seen timestamp, last_seen timestamp",
-        keys=["text"],
-        combine={"label": "max", "copies": "sum", "first_seen": "min", "last_seen": "max"},
-    )
 
-    def merge_batch(cleaned: DataFrame, batch: int) -> None:
-        corpus.upsert(dedup_with_history(cleaned, "submitted_at"), batch)
+    def run(arrivals: DataFrame, suffix: str, until: StopCondition) -> DataFrame:
+        corpus = UpsertTable(
+            workspace,
+            f"live_corpus{suffix}",
+            "text string, label int, copies bigint, first_seen timestamp, last_seen timestamp",
+            keys=["text"],
+            combine={"label": "max", "copies": "sum", "first_seen": "min", "last_seen": "max"},
+        )
+
+        def merge_batch(cleaned: DataFrame, batch: int) -> None:
+            corpus.upsert(dedup_with_history(cleaned, "submitted_at"), batch)
+
+        run_batches(arrivals, merge_batch, workspace, f"live_corpus{suffix}", interval, until)
+        return corpus.read()
 
-    arrivals = clean_rows(stream_table(spark, data_dir, "contributions"))
-    run_batches(arrivals, merge_batch, workspace, "live_corpus", interval)
-    return corpus.read()
+    return _following_withdrawals(data_dir, workspace, run)
 
 
 def stream_model_update(
@@ -95,33 +121,42 @@ def stream_model_update(
 
     A text counts once towards all texts when first seen, and once towards spam when first called
     so; ham is the difference. Totals therefore only grow, no batch reads the corpus, and each
-    version is exactly the model that a full retraining would give.
+    version is exactly the model that a full retraining would give. After a withdrawal, the other
+    datasets are counted anew, so that no later version has learned from the withdrawn ones.
     """
     workspace = workspace or Workspace(spark)
     featurizer = Featurizer()
     registry = ModelRegistry(workspace, "live_models")
-    totals = UpsertTable(
-        workspace,
-        "live_models/totals",
-        "as_spam boolean, bucket int, tokens bigint, texts bigint",
-        keys=["as_spam", "bucket"],
-        combine={"tokens": "sum", "texts": "sum"},
-    )
 
-    def current_model() -> SpamModel:
-        tallies = collect_tallies(totals.read(), ["as_spam"], featurizer.num_features)
-        everything, spam = tallies[(False,)], tallies[(True,)]
-        return fit_naive_bayes(everything - spam, spam, featurizer)
+    def run(arrivals: DataFrame, suffix: str, until: StopCondition) -> DataFrame:
+        totals = UpsertTable(
+            workspace,
+            f"live_models/totals{suffix}",
+            "as_spam boolean, bucket int, tokens bigint, texts bigint",
+            keys=["as_spam", "bucket"],
+            combine={"tokens": "sum", "texts": "sum"},
+        )
+
+        def current_model() -> SpamModel:
+            tallies = collect_tallies(totals.read(), ["as_spam"], featurizer.num_features)
+            everything, spam = tallies[(False,)], tallies[(True,)]
+            return fit_naive_bayes(everything - spam, spam, featurizer)
+
+        def learn_batch(texts: DataFrame, batch: int) -> None:
+            totals.upsert(bucket_totals(featurizer.counts(texts), ["as_spam"]), batch)
+            registry.register(current_model(), f"batch-{batch}{suffix}")
+
+        news = _first_sightings(arrivals.where(is_training()))
+        run_batches(news, learn_batch, workspace, f"live_models{suffix}", interval, until)
+        latest = registry.load() if registry.versions() else current_model()
+        return latest.parameters(spark).drop("idf")
+
+    return _following_withdrawals(data_dir, workspace, run)
 
-    def learn_batch(texts: DataFrame, batch: int) -> None:
-        totals.upsert(bucket_totals(featurizer.counts(texts), ["as_spam"]), batch)
-        registry.register(current_model(), f"batch-{batch}")
 
-    training = clean_rows(stream_table(spark, data_dir, "contributions")).where(is_training())
-    sightings = training.selectExpr(
+def _first_sightings(cleaned: DataFrame) -> DataFrame:
+    """Each text when it is first seen, and once more, ``as_spam``, when it is first called so."""
+    sightings = cleaned.selectExpr(
         "text", f"explode(IF(label = {SPAM}, array(false, true), array(false))) AS as_spam"
     ).withColumn("sighting", text_digest(F.expr("string(as_spam) || text")))
-    news = first_arrivals(sightings, "sighting")
-    run_batches(news, learn_batch, workspace, "live_models", interval)
-    latest = registry.load() if registry.versions() else current_model()
-    return latest.parameters(spark).drop("idf")
+    return first_arrivals(sightings, "sighting")
