@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from textsieve.operators.classifier import train_classifier
+from textsieve.plans.inputs import MODEL_FOLDER, serving_model
 from textsieve.runtime import local_frame, materialize
 from textsieve.sources.catalog import CorpusTable
 from textsieve.sources.ledger import CorpusLedger
@@ -127,6 +128,19 @@ def test_a_changed_or_foreign_table_is_not_loaded_as_a_model(spark, workspace, f
             load_model(spark, workspace.path(name))
 
 
+def test_a_save_that_is_cut_short_leaves_the_previous_model_serving(spark, workspace, frame):
+    corpus = frame(("win", 1), ("agenda", 0), schema="text string, label int")
+    first, second, third = (train_classifier(corpus, smoothing=n) for n in (1.0, 2.0, 3.0))
+    path = workspace.path(MODEL_FOLDER)
+    save_model(spark, first, path)
+    save_model(spark, second, path)
+    cut_short(f"{path}/save=2")
+    assert serving_model("no tables needed", workspace).fingerprint() == first.fingerprint()
+    save_model(spark, third, path)
+    assert load_model(spark, path).fingerprint() == third.fingerprint()
+    assert load_model(spark, f"{path}/save=1").fingerprint() == first.fingerprint()
+
+
 def test_versions_are_numbered_kept_apart_and_promoted(workspace, frame):
     corpus = frame(("win", 1), ("agenda", 0), schema="text string, label int")
     first, second = train_classifier(corpus), train_classifier(corpus, smoothing=2.0)

@@ -13,9 +13,8 @@ from textsieve.operators.feedback import confirmed_messages
 from textsieve.operators.provenance import CONTRIBUTED_LABEL, CONTRIBUTIONS, FEEDBACK
 from textsieve.runtime import spread
 from textsieve.sources.datasets import LoadedSources, SourceSpec, load_all_sources, load_sources
-from textsieve.sources.folders import is_finished
 from textsieve.sources.ledger import CorpusLedger
-from textsieve.sources.models import ModelRegistry, load_model, save_model
+from textsieve.sources.models import ModelRegistry, has_model, load_model, save_model
 from textsieve.sources.tables import read_table, table_path
 from textsieve.sources.workspace import Workspace
 
@@ -154,7 +153,7 @@ def stored_model(workspace: Workspace) -> SpamModel:
 def serving_model(data_dir: str, workspace: Workspace) -> SpamModel:
     """:func:`stored_model`. In a workspace that has none, the sources' model is saved first."""
     spark, path = workspace.spark, workspace.path(MODEL_FOLDER)
-    if not is_finished(spark, path) and ModelRegistry(workspace).live_version() is None:
+    if not has_model(spark, path) and ModelRegistry(workspace).live_version() is None:
         save_model(spark, source_model(spark, data_dir), path)
     return stored_model(workspace)
 

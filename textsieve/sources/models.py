@@ -11,7 +11,13 @@ from textsieve.functions.labels import CLASSES
 from textsieve.operators.classifier import SpamModel
 from textsieve.operators.features import Featurizer
 from textsieve.runtime import local_frame
-from textsieve.sources.folders import finished_folders, is_finished, write_parquet
+from textsieve.sources.folders import (
+    finished_folders,
+    finished_numbers,
+    is_finished,
+    unused_folder,
+    write_parquet,
+)
 from textsieve.sources.upserts import AppendTable, UpsertTable
 from textsieve.sources.workspace import Workspace
 
@@ -63,8 +69,23 @@ class Run(NamedTuple):
 
 
 def save_model(spark: SparkSession, model: SpamModel, path: str) -> None:
-    """Store the whole model, replacing the one at ``path``."""
-    write_parquet(local_frame(spark, [_as_row(model)], MODEL_SCHEMA), path)
+    """Store the whole model, replacing the one at ``path`` in a single step.
+
+    Each goes to a new folder ``save=<number>``, and readers take the last that is finished. So they
+    get the previous model while this one is being written, and also if writing it fails.
+    """
+    row = local_frame(spark, [_as_row(model)], MODEL_SCHEMA)
+    write_parquet(row, unused_folder(spark, path, "save="))
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    return is_finished(spark, _last_save(spark, path))
+
+
+def _last_save(spark: SparkSession, path: str) -> str:
+    """A version, or one particular save, lies in ``path`` itself."""
+    saves = finished_numbers(spark, path, "save=")
+    return f"{path}/save={saves[-1]}" if saves else path
 
 
 def _as_row(model: SpamModel) -> tuple:
@@ -81,9 +102,9 @@ def _as_row(model: SpamModel) -> tuple:
 
 def load_model(spark: SparkSession, path: str) -> SpamModel:
     """The model at ``path``, provided that its parameters still have their saved fingerprint."""
-    if not is_finished(spark, path):
+    if not is_finished(spark, folder := _last_save(spark, path)):
         raise UnknownModelError(f"There is no saved model at {path}")
-    rows = spark.read.schema(MODEL_SCHEMA).parquet(path).take(2)
+    rows = spark.read.schema(MODEL_SCHEMA).parquet(folder).take(2)
     if len(rows) != 1 or rows[0].log_likelihood is None:
         raise DamagedModelError(f"The table at {path} is not a saved model")
     (row,) = rows
