@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, at, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, rows, stopped_at, write_tables
+from textsieve.cli import main
 from textsieve.plans import (
     feedback,
     inputs,
@@ -19,7 +20,7 @@ from textsieve.plans import (
 from textsieve.settings import TrainingSettings
 from textsieve.sources.catalog import CorpusTable
 from textsieve.sources.ledger import CorpusLedger
-from textsieve.sources.models import ModelRegistry
+from textsieve.sources.models import ModelRegistry, RetirementError, UnknownModelError
 
 # Made-up messages. The sources know prizes for spam and meetings for ham, and nothing of coins.
 SMS = [
@@ -235,3 +236,42 @@ def test_the_queue_leads_with_the_frequent_text_that_the_model_cannot_judge(spar
     ]
     queue = feedback.queue_texts_for_labelling(spark, planted(tmp_path, inbox=inbox))
     assert_rows(queue.select("rank", "message_id", "messages"), [(1, 0, 4), (2, 13, 1), (3, 4, 9)])
+
+
+def test_a_retired_version_is_not_released_again_however_good(spark, workspace, tmp_path):
+    reported = [(coins(n), "spam") for n in range(40)]
+    data_dir = planted(tmp_path, [("ann", *row) for row in reported], reported)
+    registry = ModelRegistry(workspace)
+    retraining.promote_candidate_model(spark, data_dir, workspace)
+    with stopped_at("retirements"):
+        releases.retire_and_rescore(spark, 2, "poisoned", data_dir, workspace)
+    assert (registry.live_version(), registry.retired()) == (1, {})
+
+    stores = ["--data-dir", data_dir, "--workspace", workspace.root]
+    main(["retire_and_rescore", "--version", "2", "--reason", "poisoned", *stores])
+    assert_rows(workspace.read("overturned_verdicts/v2"), [(n, None, 1, 0) for n in range(40)])
+    gate = retraining.promote_candidate_model(spark, data_dir, workspace)
+    assert_rows(gate, [(1, 40, 0, True), (2, 40, 40, False)])
+    assert (registry.promotions(), registry.retired()) == ([1, 2, 1], {2: "poisoned"})
+    assert (registry.resolve(), registry.resolve(2)) == (1, 2)
+
+
+def test_retiring_always_leaves_an_unretired_version_live(spark, workspace, tmp_path):
+    registry, model = ModelRegistry(workspace), inputs.source_model(spark, planted(tmp_path))
+    assert [registry.register(model, key) for key in "abcd"] == [1, 2, 3, 4]
+    with pytest.raises(RetirementError, match="successor"):
+        registry.retire(1, "none is live")
+    for version in (1, 2, 3):
+        registry.promote(version)
+    registry.retire(2, "no longer live")
+    registry.retire(3, "live")
+    for successor in (None, 1, 2):
+        with pytest.raises(RetirementError, match="successor"):
+            registry.retire(1, "the last", successor)
+    with pytest.raises(UnknownModelError):
+        registry.retire(1, "the last", successor=5)
+    with pytest.raises(RetirementError, match="retired: no longer live"):
+        registry.promote(2)
+    assert set(registry.retired()) == {2, 3}
+    registry.retire(1, "the last", successor=4)
+    assert registry.promotions() == [1, 2, 3, 1, 4]

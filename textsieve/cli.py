@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from textsieve import jobs
-from textsieve.plans.releases import adopt_and_score
+from textsieve.plans.releases import adopt_and_score, retire_and_rescore
 from textsieve.plans.scoring import score_datasets
 from textsieve.plans.training import land_and_train, train_from_sources
 from textsieve.settings import TrainingSettings
@@ -21,7 +21,13 @@ from textsieve.sources.datasets import SourceSpec
 from textsieve.sources.workspace import CORPUS_TABLE, Workspace
 
 # These read the datasets that a JSON file lists or a saved model, not only the standard tables.
-DATASET_JOBS = (land_and_train, train_from_sources, score_datasets, adopt_and_score)
+DATASET_JOBS = (
+    land_and_train,
+    train_from_sources,
+    score_datasets,
+    adopt_and_score,
+    retire_and_rescore,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,6 +77,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--table", default=CORPUS_TABLE, help="its name; default: %(default)s")
     elif parameter.name == "model_path":
         command.add_argument(flag, required=True, help="the folder of a saved MLlib pipeline")
+    elif parameter.name in ("version", "reason"):
+        command.add_argument(flag, required=True, type=parameter.annotation)
+    elif parameter.name == "successor":
+        command.add_argument(flag, type=int, help="default: the version that was live before")
     elif parameter.name == "dataset_ids":
         command.add_argument(flag, type=int, nargs="+", default=(), help="instead of a review")
     elif isinstance(default, TrainingSettings):

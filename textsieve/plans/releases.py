@@ -1,4 +1,4 @@
-"""The life of model versions: tuning, tracking, comparing, releasing and adopting them."""
+"""The life of model versions: tuning, tracking, comparing, releasing, adopting and retiring."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -13,7 +13,7 @@ from textsieve.operators.experiments import cross_validate
 from textsieve.operators.feedback import each_message_once
 from textsieve.operators.mllib import load_mllib
 from textsieve.plans import inputs
-from textsieve.plans.scoring import score_with_version
+from textsieve.plans.scoring import old_and_new_verdicts, score_with_version
 from textsieve.plans.versions import (
     challenge,
     own_figures,
@@ -162,3 +162,25 @@ def adopt_and_score(
     registry.log_runs("adopt_and_score", [run])
     verdicts = _filter_inbox(data_dir, workspace, "adopted_verdicts", run.model_version)
     return verdicts.drop("model_version")
+
+
+def retire_and_rescore(
+    spark: SparkSession,
+    version: int,
+    reason: str,
+    data_dir: str,
+    workspace: Workspace,
+    successor: int | None = None,
+) -> DataFrame:
+    """Take a version out of service for good, and list the messages whose verdict then changes.
+
+    Unless another version is live, ``successor`` takes over, by default the one that was live
+    before. No later training or release brings the retired one back. The list tells which messages
+    to release and which to hold back, and replaces the table ``overturned_verdicts/v<version>``.
+    """
+    registry = ModelRegistry(workspace)
+    registry.retire(version, reason, successor)
+    models = registry.load(version), registry.load(registry.live_version())
+    both = old_and_new_verdicts(*models, inputs.text_table(spark, data_dir, "inbox_messages"))
+    overturned = each_message_once(both.where("old_prediction <> new_prediction"))
+    return workspace.write(f"overturned_verdicts/v{version}", overturned)

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.functions.labels import SPAM
-from textsieve.operators.classifier import classify_messages, predict_with_each, prepare_messages
+from textsieve.operators.classifier import (
+    SpamModel,
+    classify_messages,
+    predict_with_each,
+    prepare_messages,
+)
 from textsieve.operators.explanations import spam_evidence
 from textsieve.operators.feedback import each_message_once
 from textsieve.operators.mllib import to_mllib
@@ -130,6 +135,16 @@ def verdict_table(workspace: Workspace) -> UpsertTable:
     return UpsertTable(workspace, "verdicts", schema, ["message_id"])
 
 
+def old_and_new_verdicts(old: SpamModel, new: SpamModel, messages: DataFrame) -> DataFrame:
+    """Both models' verdicts on each raw inbox message, from one pass."""
+    return predict_with_each({1: old, 2: new}, prepare_messages(messages)).selectExpr(
+        "message_id",
+        "client_id",
+        "prediction_1 AS old_prediction",
+        "prediction_2 AS new_prediction",
+    )
+
+
 def rescore_after_retraining(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -139,13 +154,7 @@ def rescore_after_retraining(
     then the changed ones. Both models score in the same pass.
     """
     old, new = inputs.old_and_new_model(spark, data_dir, workspace)
-    messages = prepare_messages(inputs.text_table(spark, data_dir, "inbox_messages"))
-    scored = predict_with_each({1: old, 2: new}, messages).selectExpr(
-        "message_id",
-        "client_id",
-        "prediction_1 AS old_prediction",
-        "prediction_2 AS new_prediction",
-    )
+    scored = old_and_new_verdicts(old, new, inputs.text_table(spark, data_dir, "inbox_messages"))
     both = materialize(each_message_once(scored))
     changed = both.where("old_prediction <> new_prediction")
 

@@ -158,7 +158,8 @@ def count_correct(registry: ModelRegistry, versions: list[int], confirmed: DataF
 def challenge(registry: ModelRegistry, candidate: int, confirmed: DataFrame) -> DataFrame | None:
     """Promote ``candidate`` if it is right more often than the live version, and record why.
 
-    Returns both versions' :func:`count_correct`, or None if the candidate is live already.
+    A retired candidate is tested too, but never promoted. Returns both versions'
+    :func:`count_correct`, or None if the candidate is live already.
     """
     incumbent = registry.live_version()
     if candidate == incumbent:
@@ -166,7 +167,7 @@ def challenge(registry: ModelRegistry, candidate: int, confirmed: DataFrame) ->
     counts = count_correct(registry, [incumbent, candidate], confirmed)
     rows = {row.model_version: row for row in counts.collect()}
     new, old = rows[candidate], rows[incumbent]
-    better = new.correct > old.correct
+    better = new.correct > old.correct and candidate not in registry.retired()
     decision = (candidate, incumbent, new.messages, new.correct, old.correct, better)
     decisions(registry).upsert(local_frame(registry.spark, [decision], DECISION_SCHEMA))
     if better:

@@ -34,6 +34,7 @@ RUN_SCHEMA = (
     "job string, step int, model_version int, is_new boolean, origin string, corpus_rows bigint"
 )
 STAGE_SCHEMA = "stage string, version int"
+RETIREMENT_SCHEMA = "model_version int, reason string"
 
 
 class UnknownModelError(LookupError):
@@ -44,6 +45,10 @@ class DamagedModelError(ValueError):
     """What is stored is not the model that was saved."""
 
 
+class RetirementError(ValueError):
+    """The change would make a retired version live, or leave none live in its place."""
+
+
 class ModelCard(NamedTuple):
     """Where a model comes from: the name of its corpus, or the path that it was adopted from.
 
@@ -134,6 +139,7 @@ class ModelRegistry:
         self._workspace = workspace
         self._name = name
         self._stages = self.table("stages", STAGE_SCHEMA, ["stage"])
+        self._retirements = self.table("retirements", RETIREMENT_SCHEMA, ["model_version"])
         self._runs = AppendTable(workspace, f"{name}/runs", RUN_SCHEMA)
 
     def versions(self) -> dict[int, str]:
@@ -179,10 +185,10 @@ class ModelRegistry:
         return local_frame(self.spark, [], schema)
 
     def resolve(self, version: int | None = None) -> int:
-        """The given version if it is stored, or the latest for ``None``."""
+        """The given version if it is stored, or for ``None`` the latest that is not retired."""
         versions = list(self.versions())
         if version in versions or (version is None and versions):
-            return version or versions[-1]
+            return version or max(versions - self.retired().keys())
         wanted = "model" if version is None else f"model version {version}"
         raise UnknownModelError(f"There is no {wanted} in {self.root}; stored versions: {versions}")
 
@@ -207,8 +213,33 @@ class ModelRegistry:
 
     def promote(self, version: int) -> None:
         """Make a version the live one. Until that write finishes, the previous one stays live."""
+        if version in (retired := self.retired()):
+            raise RetirementError(f"Version {version} is retired: {retired[version]}")
         row = ("live", self.resolve(version))
         self._stages.upsert(local_frame(self.spark, [row], STAGE_SCHEMA))
 
+    def promotions(self) -> list[int]:
+        """The versions in the order in which they were made live, as often as they were."""
+        history = self._stages.history().select("commit", "version")
+        return [version for _, version in sorted(history.collect())]
+
+    def retire(self, version: int, reason: str, successor: int | None = None) -> None:
+        """Bar a version from ever being live or the latest again. It can still be loaded by number.
+
+        Unless another version is live, ``successor`` is promoted first, by default the last one
+        that was live and is not retired. So a retired version never serves, even after a stop.
+        """
+        barred = {self.resolve(version), *self.retired()}
+        if self.live_version() in (None, version):
+            candidates = self.promotions() if successor is None else [successor]
+            if not (allowed := [candidate for candidate in candidates if candidate not in barred]):
+                raise RetirementError(f"Name a successor of version {version} that is not retired")
+            self.promote(allowed[-1])
+        self._retirements.upsert(local_frame(self.spark, [(version, reason)], RETIREMENT_SCHEMA))
+
+    def retired(self) -> dict[int, str]:
+        """Each retired version with its reason."""
+        return dict(self._retirements.read().collect()) if self._retirements.has_commits() else {}
+
     def _path(self, version: int, key: str) -> str:
         return f"{self.root}/v{version}-{key}"

@@ -130,6 +130,10 @@ class UpsertTable:
         """A combining table's rows before folding, for a reader that aggregates them anyway."""
         return self._rows(*self._needed_commits()).drop("commit")
 
+    def history(self) -> DataFrame:
+        """Every row that was ever upserted, with the number of its ``commit``."""
+        return self._changes.rows_of(self._changes.commits())
+
     def _compact_if_due(self) -> None:
         """Fold the changes into a new snapshot, once they have as many rows as the last one.
 
