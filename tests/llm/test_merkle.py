@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import shutil
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,3 +135,31 @@ def test_a_shipped_manifest_finds_changed_missing_and_added_rows(spark, tmp_path
 def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = merkle.write_manifest(frame(spark, []), str(tmp_path))
     assert manifest.root is None and manifest.verify(frame(spark, TABLE[:2])).isEmpty()
+
+
+def test_two_releases_are_compared_by_their_manifests_alone(spark, tmp_path):
+    def release(name, table, block_height=2):
+        folder = str(tmp_path / name)
+        return merkle.write_manifest(frame(spark, table), folder, block_height=block_height)
+
+    def differences(later, earlier):
+        copies = Counter(later)
+        copies.subtract(earlier)
+        return [(*row[:2], plain_leaf(row), net) for row, net in copies.items() if net]
+
+    # One row goes and shifts its source's blocks, one is edited, one repeated and one is new.
+    hot = sorted(row for row in TABLE if row[1] == "hot")
+    kept = [row for row in TABLE if row not in (hot[100], hot[5]) and row[1] != "one"]
+    table = [*kept, (*hot[5][:4], "edited"), TABLE[0], (None, "new", None, None, None)]
+    first, second, empty = release("first", TABLE), release("second", table), release("empty", [])
+    assert_rows(second.changes_since(first), differences(table, TABLE))
+    assert_rows(empty.changes_since(second), differences([], table))
+    assert first.changes_since(first).isEmpty()
+    with pytest.raises(ValueError, match="block_height"):
+        first.changes_since(release("higher", [], block_height=3))
+
+    ids = [hot[7][0], TABLE[-1][0], 10**15]
+    proofs = first.proofs(local_frame(spark, [(i, 0) for i in ids * 2], "doc_id long, digest int"))
+    folded = proofs.select("doc_id", "leaf", merkle.fold_proof(F.col("leaf"), F.col("proof")))
+    listed = ((row[0], leaf, root) for row, leaf, _, root, _ in plain_manifest(TABLE))
+    assert_rows(folded, [row for row in listed if row[0] in ids])

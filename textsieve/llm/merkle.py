@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textsieve.llm import storage
 from textsieve.llm.batches import as_lists, map_batches, raw_bytes
 from textsieve.llm.veb import DIGEST_BYTES, HashTree, height_for
-from textsieve.operators.relational import salted_join
+from textsieve.operators.relational import prefilter, salted_join
 from textsieve.runtime import local_frame, materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -28,6 +28,7 @@ ARITY = 3
 BLOCK_HEIGHT = 8
 PROOFS_AT_ONCE = 2048
 
+SHAPE = ("fields", "arity", "block_height")
 FORESTS = ("row_blocks", "source_blocks")
 HEAD_SCHEMA = (
     "root string, fields array<string>, arity int, block_height int, row_tiers int,"
@@ -218,12 +219,14 @@ class Manifest:
         self._subroots = spark.read.parquet(f"{folder}/subroots")
         self.root: str | None = self._head.root
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
         """Per row: ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and its ``proof``.
 
-        A proof lists for each level the siblings ``before`` and ``after`` the path, in hex.
+        A proof lists for each level the siblings ``before`` and ``after`` the path, in hex. Given
+        ``wanted``, only the rows with one of its ``doc_id`` are proven; unknown ids give no row.
         """
-        return self._prove(self._entries)
+        entries = self._entries
+        return self._prove(entries if wanted is None else entries.join(wanted, "doc_id", "semi"))
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """:meth:`proofs`, with the ``folded_root`` of each row as it is in ``docs``.
@@ -255,6 +258,28 @@ class Manifest:
         surplus = both.groupBy(*row).agg(F.sum("copies").alias("copies")).where("copies > 0")
         return surplus.select("doc_id", "tree.source", _in_hex("digest").alias("leaf"), "copies")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each row's ``copies`` more than in an earlier release, or fewer, unless that is zero.
+
+        It needs neither dataset. A changed row loses one ``leaf`` and gains another. Blocks with
+        the same root in both releases cancel out, so only the other blocks' entries are compared.
+        """
+        if any(self._head[name] != earlier._head[name] for name in SHAPE):
+            raise ValueError(f"Manifests can only be compared if they agree in {', '.join(SHAPE)}")
+
+        def signed(later: DataFrame, former: DataFrame) -> DataFrame:
+            gained = later.withColumn("copies", F.lit(1))
+            return gained.unionByName(former.withColumn("copies", F.lit(-1)))
+
+        net = F.sum("copies").alias("copies")
+        blocks = signed(self._rows.tier(0), earlier._rows.tier(0)).groupBy("tree", "block", "root")
+        differing = materialize(blocks.agg(net).where("copies <> 0").select("tree", "block"))
+        block = F.expr(f"position DIV {self._head.arity**self._head.block_height}")
+        entries = signed(self._entries, earlier._entries).withColumn("block", block)
+        rows = prefilter(entries, differing, ["tree", "block"]).groupBy("tree", "digest")
+        changes = rows.agg(F.min("doc_id").alias("doc_id"), net).where("copies <> 0")
+        return changes.select("doc_id", "tree.source", _in_hex("digest").alias("leaf"), "copies")
+
     def _prove(self, entries: DataFrame, *kept: str) -> DataFrame:
         row_tiers, source_tiers = self._head.row_tiers, self._head.source_tiers
         top = self._sources.tier(source_tiers - 1).select(
