@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import shutil
 from fractions import Fraction
 
 import numpy as np
@@ -110,3 +111,17 @@ def test_zone_maps_spare_most_blocks_and_copies_behind_a_tie(spark, tmp_path):
 
     assert len(search(50_000, 100_000)) == 3 and len(reads) < len(zones) / 8
     assert search(0, 10**9) == [5_000, 5_001, 5_002] and len(reads) <= 2
+
+
+@pytest.mark.parametrize("count", [0, 120])
+def test_a_copied_index_is_mined_without_being_built_again(spark, tmp_path, count):
+    embeddings = drawn(count, 3)
+    vectors = quantised(spark, embeddings)
+    built = vector_blocks.write_blocks(vectors, str(tmp_path / "built"), block_rows=16)
+    shipped = shutil.copytree(tmp_path / "built", tmp_path / "shipped")
+    index = vector_blocks.read_blocks(spark, str(shipped))
+    assert index.folder.endswith("shipped") and np.array_equal(index.curve, built.curve)
+    triplets = negatives.mine_hard_negatives(vectors.where("vec_id % 10 = 0"), index, SMALL_TILES)
+    assert_rows(triplets, plain_triplets(embeddings))
+    with pytest.raises(FileNotFoundError, match="no finished index"):
+        vector_blocks.read_blocks(spark, str(tmp_path))

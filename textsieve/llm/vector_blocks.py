@@ -12,12 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.llm import storage
 from textsieve.llm.batches import from_raw_bytes, map_batches, with_computed
 from textsieve.llm.hilbert import hilbert_keys
+from textsieve.sources.folders import is_finished
 
 SCALE = 256
 BLOCK_ROWS = 1024
@@ -106,6 +107,19 @@ def write_blocks(vectors: DataFrame, folder: str, block_rows: int = BLOCK_ROWS)
     return BlockIndex(folder, curve, zones)
 
 
+def read_blocks(spark: SparkSession, folder: str) -> BlockIndex:
+    """An index that :func:`write_blocks` finished, wherever its folder has been copied since.
+
+    No block is opened: the zone maps' corners span the same box as the vectors.
+    """
+    folder = storage.qualified(spark, folder)
+    if not is_finished(spark, f"{folder}/_zones"):
+        raise FileNotFoundError(f"There is no finished index at {folder}")
+    zones = spark.read.schema(ZONES_SCHEMA).parquet(f"{folder}/_zones")
+    corners = zones.select(F.explode(F.array("low", "high")).alias("vector"))
+    return BlockIndex(folder, _curve_through(corners), zones)
+
+
 def _curve_through(vectors: DataFrame) -> Curve:
     """Only one row for each dimension is collected."""
     components = vectors.select(F.posexplode("vector").alias("axis", "value"))
