@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -19,6 +20,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows, rows
 from textsieve.llm import complements, packing, queries
+from textsieve.runtime import materialize
 
 TOKENIZER = tokenizer_file("word_bpe_49k.json")
 CAPACITY = 30
@@ -117,3 +119,19 @@ def test_one_length_in_many_files_fills_consecutive_sequences(spark, tmp_path):
         seen += [piece.doc_id for piece in pieces]
     assert sorted(seen) == list(range(900))
     assert sequences.count() == -(-sum(len(encode(text)) + 1 for _, text in pairs) // 12)
+
+
+def test_padded_sequences_keep_their_pieces_apart(spark, tmp_path):
+    pairs = [(None, None), (0, ""), *((n, "a b c " * n) for n in (1, 1, 2, 2, 2, 9))]
+    packed = packing.pack_documents(documents(spark, pairs), str(tmp_path), TOKENIZER, 5, 12)
+    sequences, expected = materialize(packed), []
+    for sequence_id, pieces, ids in sequences.collect():
+        places = [(n, i) for n, piece in enumerate(pieces, 1) for i in range(piece.length)]
+        tokens = [(i, *place) for i, place in zip(np.frombuffer(ids, "<u4").tolist(), places)]
+        tokens += [(-1, 0, 0)] * (12 - len(tokens))
+        expected.append((sequence_id, *map(list, zip(*tokens))))
+    assert any(-1 in row[1] for row in expected) and any(2 in row[2] for row in expected)
+    assert_rows(packing.pad_sequences(sequences, -1, 12), expected)
+    assert packing.pad_sequences(sequences.where("sequence_id < 0"), -1, 12).isEmpty()
+    with pytest.raises(PythonException, match="more than 11"):
+        packing.pad_sequences(sequences, -1, 11).collect()

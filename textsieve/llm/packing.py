@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.llm import storage
-from textsieve.llm.batches import as_lists, from_raw_bytes, map_batches, offsets_of
+from textsieve.llm.batches import as_lists, from_raw_bytes, map_batches, offsets_of, raw_bytes
 from textsieve.llm.complements import Pattern, plan_sequences
 from textsieve.llm.encoders import Documents, gather, load_encoder, packed_ids, tokenise
 from textsieve.llm.rows import text_or_empty
@@ -25,12 +25,16 @@ from textsieve.llm.rows import text_or_empty
 SEQUENCE_TOKENS = 2048
 FILE_TOKENS = 1 << 23
 PIECES_AT_ONCE = 1024
+PADDED_TOKENS_AT_ONCE = 1 << 19
 ID_BYTES = 4
 
 FILES_SCHEMA = "file string, lengths array<int>, pieces array<long>"
 PLACED_SCHEMA = (
     "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
 )
+PADDED_SCHEMA = (
+    "sequence_id long, input_ids array<int>, segment_ids array<int>, position_ids array<int>"
+)
 
 
 def pack_documents(
@@ -154,3 +158,39 @@ def unpack_sequences(sequences: DataFrame) -> DataFrame:
     """A row for each piece of :func:`pack_documents`, with its ``ids`` cut out of its sequence."""
     own_ids = F.expr(f"substring(ids, offset * {ID_BYTES} + 1, length * {ID_BYTES})")
     return sequences.select("sequence_id", F.inline("pieces"), "ids").withColumn("ids", own_ids)
+
+
+def pad_sequences(
+    sequences: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """The rows of :func:`pack_documents` as a trainer takes them, as three equally long lists.
+
+    ``input_ids`` is filled up with ``pad_id``. ``segment_ids`` numbers the pieces from 1, so that
+    attention and loss can be kept within each, and ``position_ids`` counts each piece's ids from 0.
+    Both are 0 in the padding. A sequence longer than ``sequence_tokens`` fails the job.
+    """
+    needed = sequences.select("sequence_id", F.col("pieces.length").alias("lengths"), "ids")
+    return map_batches(needed, partial(_pad, pad_id, sequence_tokens), PADDED_SCHEMA)
+
+
+def _pad(pad_id: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
+    step = max(PADDED_TOKENS_AT_ONCE // width, 1)
+    for part in (batch.slice(i, step) for batch in batches for i in range(0, len(batch), step)):
+        data, bounds = raw_bytes(part["ids"])
+        sizes = np.diff(bounds) // ID_BYTES
+        if sizes.max() > width:
+            raise ValueError(f"A sequence has {sizes.max()} ids, which is more than {width}")
+        lengths = part["lengths"].flatten().to_numpy()
+        segments = np.repeat(_places_in(part["lengths"].value_lengths().to_numpy()) + 1, lengths)
+        padded = np.zeros((3, len(part), width), np.int32)
+        padded[0] = pad_id
+        filled = np.arange(width) < sizes[:, None]
+        padded[:, filled] = data.view("<u4"), segments, _places_in(lengths)
+        rows = np.arange(len(part) + 1) * width
+        yield part["sequence_id"], *(as_lists(values.ravel(), rows) for values in padded)
+
+
+def _places_in(lengths: np.ndarray) -> np.ndarray:
+    """For consecutive runs of these lengths, each element's place in its own run."""
+    starts = offsets_of(lengths)
+    return np.arange(starts[-1]) - np.repeat(starts[:-1], lengths)
