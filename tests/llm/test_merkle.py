@@ -128,6 +128,9 @@ def test_a_shipped_manifest_finds_changed_missing_and_added_rows(spark, tmp_path
     assert_rows(failed.select("leaf", "folded_root"), expected)
     unlisted = [(*row[:2], plain_leaf(row), 1) for row in [*added, *changes.values()] if row]
     assert_rows(manifest.unlisted(frame(spark, later)), unlisted)
+    missing = [*((row, 1) for row in changes), (TABLE[-1], 2)]
+    lost = manifest.missing(frame(spark, later[: -len(added) - 2]))
+    assert_rows(lost, [(*row[:2], plain_leaf(row), copies) for row, copies in missing])
     alone = manifest.proofs().select(merkle.fold_proof(F.col("leaf"), F.col("proof")))
     assert_rows(alone, [(manifest.root,)] * len(TABLE))
 
@@ -135,6 +138,54 @@ def test_a_shipped_manifest_finds_changed_missing_and_added_rows(spark, tmp_path
 def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = merkle.write_manifest(frame(spark, []), str(tmp_path))
     assert manifest.root is None and manifest.verify(frame(spark, TABLE[:2])).isEmpty()
+    assert manifest.audit(None).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("published")
+    return folder, merkle.write_manifest(frame(spark, TABLE), str(folder), block_height=3).root
+
+
+def test_an_audit_accepts_the_published_root_and_no_other(spark, published):
+    folder, root = published
+    manifest = merkle.Manifest(spark, str(folder))
+    assert_rows(manifest.audit(root), [])
+    assert_rows(manifest.audit(digest("another dataset")), [("head", None, None)])
+
+
+def forged(spark, folder, copy, forgeries):
+    """A copy of a manifest with some of its tables corrupted on purpose."""
+    shutil.copytree(folder, copy)
+    for part, forge in forgeries.items():
+        forge(spark.read.parquet(f"{folder}/{part}")).write.parquet(f"{copy}/{part}", "overwrite")
+    return merkle.Manifest(spark, str(copy))
+
+
+def test_an_audit_finds_a_row_that_was_struck_from_dataset_and_manifest(spark, published, tmp_path):
+    folder, root = published
+    struck = {"entries": lambda entries: entries.where("NOT doc_id <=> 5030")}
+    manifest = forged(spark, folder, tmp_path / "copy", struck)
+    rest = frame(spark, [row for row in TABLE if row[0] != 5030])
+    assert manifest.verify(rest).where("NOT verified").isEmpty()
+    assert_rows(manifest.audit(root), [("row_blocks/tier=0", "é", 1)])
+
+
+def test_an_audit_names_every_damaged_place(spark, published, tmp_path):
+    def entries(table):
+        malformed = F.expr("CASE doc_id WHEN 3000 THEN X'00' WHEN 4 THEN NULL ELSE digest END")
+        return table.union(table.where("doc_id = 5060")).withColumn("digest", malformed)
+
+    garbled = F.expr("IF(tree.source = 'ten', overlay(nodes, X'FFFF', 40), nodes)")
+    forgeries = {
+        "entries": entries,
+        "row_blocks/tier=0": lambda blocks: blocks.withColumn("nodes", garbled),
+        "subroots": lambda subroots: subroots.where("NOT subtree.source <=> 'Z'"),
+    }
+    blocks = [("é", 2), ("nine", 0), (None, 0), ("ten", 0)]
+    above = [("subroots", "Z", None), ("source_blocks/tier=0", None, 0)]
+    faults = forged(spark, published[0], tmp_path / "copy", forgeries).audit(published[1])
+    assert_rows(faults, [*(("row_blocks/tier=0", *block) for block in blocks), *above])
 
 
 def test_two_releases_are_compared_by_their_manifests_alone(spark, tmp_path):

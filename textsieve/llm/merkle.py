@@ -71,15 +71,26 @@ class _Forest:
 
     def build(self, leaves: DataFrame) -> int:
         """Store the trees of ``tree``, ``position`` and ``digest``; return the number of tiers."""
-        hash_blocks = partial(_hash_blocks, self.arity, self.block_height)
         tiers, unfinished = 0, True
         while unfinished:
-            hashed = map_batches(self._by_block(leaves, "digest"), hash_blocks, BLOCK_SCHEMA)
-            blocks = storage.commit(hashed, f"{self.folder}/tier={tiers}")
-            leaves = blocks.selectExpr("tree", "block AS position", "root AS digest")
+            blocks = storage.commit(self._hashed(leaves), f"{self.folder}/tier={tiers}")
+            leaves = _as_leaves(blocks)
             tiers, unfinished = tiers + 1, not blocks.where("block > 0").isEmpty()
         return tiers
 
+    def faults(self, tiers: int, leaves: DataFrame) -> Iterator[DataFrame]:
+        """For each tier, the ``tree`` and ``block`` that differ from a new hashing of their leaves.
+
+        A position with several digests or a malformed one is hashed as zeros, and so differs.
+        """
+        sound = f"count(*) = 1 AND length(min(digest)) = {DIGEST_BYTES}"
+        digest = F.expr(f"IF({sound}, min(digest), X'{'00' * DIGEST_BYTES}') AS digest")
+        for stored in map(self.tier, range(tiers)):
+            rebuilt = self._hashed(leaves.groupBy("tree", "position").agg(digest))
+            sides = (side.withColumn("nodes", F.sha2("nodes", 256)) for side in (rebuilt, stored))
+            yield _net_copies(*sides).select("tree", "block")
+            leaves = _as_leaves(stored)
+
     def tier(self, number: int) -> DataFrame:
         return self.spark.read.schema(BLOCK_SCHEMA).parquet(f"{self.folder}/tier={number}")
 
@@ -102,6 +113,10 @@ class _Forest:
         schema = f"tree struct<source: string>, subroot string, row {row_type}, proof {PROOF_TYPE}"
         return map_batches(blocks, partial(_prove_in_blocks, self.arity), schema)
 
+    def _hashed(self, leaves: DataFrame) -> DataFrame:
+        hash_blocks = partial(_hash_blocks, self.arity, self.block_height)
+        return map_batches(self._by_block(leaves, "digest"), hash_blocks, BLOCK_SCHEMA)
+
     def _by_block(self, leaves: DataFrame, value: str) -> DataFrame:
         width = self.arity**self.block_height
         member = F.struct((F.col("position") % width).alias("slot"), F.col(value).alias("value"))
@@ -109,6 +124,20 @@ class _Forest:
         return blocks.agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
+def _as_leaves(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("tree", "block AS position", "root AS digest")
+
+
+def _signed(gained: DataFrame, lost: DataFrame) -> DataFrame:
+    return gained.withColumn("copies", F.lit(1)).unionByName(lost.withColumn("copies", F.lit(-1)))
+
+
+def _net_copies(gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """Each row with its ``copies`` in ``gained`` less those in ``lost``, unless that is zero."""
+    rows = _signed(gained, lost).groupBy(*gained.columns)
+    return rows.agg(F.sum("copies").alias("copies")).where("copies <> 0")
+
+
 def _hash_blocks(
     arity: int, full_height: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Iterable]:
@@ -176,6 +205,12 @@ def _in_hex(digest: str) -> Column:
     return F.lower(F.hex(digest))
 
 
+def _surplus(leaves: DataFrame, others: DataFrame) -> DataFrame:
+    sides = (side.select("doc_id", "tree", "digest") for side in (leaves, others))
+    surplus = _net_copies(*sides).where("copies > 0")
+    return surplus.select("doc_id", "tree.source", _in_hex("digest").alias("leaf"), "copies")
+
+
 def write_manifest(
     docs: DataFrame,
     folder: str,
@@ -233,7 +268,7 @@ class Manifest:
 
         The row is ``verified`` if that is the root. One that is no longer there as it was is
         folded from the least leaf that has its id now, and from null if none has. Repeated rows
-        are all verified as long as one copy is left.
+        are all verified as long as one copy is left; :meth:`missing` counts the lost ones.
         """
         identity = F.struct("doc_id").alias("identity")
         current = _leaves(docs, self._head.fields)
@@ -252,11 +287,39 @@ class Manifest:
 
         Further copies of a listed row count as added.
         """
-        row = ["doc_id", "tree", "digest"]
-        listed = self._entries.select(*row, F.lit(-1).alias("copies"))
-        both = _leaves(docs, self._head.fields).withColumn("copies", F.lit(1)).unionByName(listed)
-        surplus = both.groupBy(*row).agg(F.sum("copies").alias("copies")).where("copies > 0")
-        return surplus.select("doc_id", "tree.source", _in_hex("digest").alias("leaf"), "copies")
+        return _surplus(_leaves(docs, self._head.fields), self._entries)
+
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """As :meth:`unlisted`, the listed rows that were lost or changed, and how many copies."""
+        return _surplus(self._entries, _leaves(docs, self._head.fields))
+
+    def audit(self, published_root: str | None) -> DataFrame:
+        """The ``part``, ``source`` and ``block`` where the manifest itself is damaged or forged.
+
+        A proof shows that a row is under the root, but not that the manifest lists all that are.
+        So everything is hashed again, from the entries up to a root that comes from a trusted
+        place, None for an empty dataset. No fault, with nothing :meth:`missing` or
+        :meth:`unlisted`, means that the dataset is exactly the published one.
+        """
+        head, faults = self._head, {}
+        forests = (
+            self._rows.faults(head.row_tiers, self._entries),
+            self._sources.faults(head.source_tiers, self._subroots),
+        )
+        for name, tiers in zip(FORESTS, forests):
+            faults |= {f"{name}/tier={number}": own for number, own in enumerate(tiers)}
+        subroots = self._rows.tier(head.row_tiers - 1).select("tree", "root")
+        listed = self._subroots.selectExpr("subtree AS tree", "digest AS root")
+        faults["subroots"] = _net_copies(subroots, listed)
+        published, stated = (
+            local_frame(self._rows.spark, [(root,)], "root string").dropna()
+            for root in (published_root, self.root)
+        )
+        top = self._sources.tier(head.source_tiers - 1).select(_in_hex("root").alias("root"))
+        faults["head"] = _net_copies(top, published).union(_net_copies(stated, published))
+        named = (own.withColumn("part", F.lit(part)) for part, own in faults.items())
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+        return stacked.select("part", "tree.source", "block").distinct()
 
     def changes_since(self, earlier: "Manifest") -> DataFrame:
         """Each row's ``copies`` more than in an earlier release, or fewer, unless that is zero.
@@ -267,15 +330,11 @@ class Manifest:
         if any(self._head[name] != earlier._head[name] for name in SHAPE):
             raise ValueError(f"Manifests can only be compared if they agree in {', '.join(SHAPE)}")
 
-        def signed(later: DataFrame, former: DataFrame) -> DataFrame:
-            gained = later.withColumn("copies", F.lit(1))
-            return gained.unionByName(former.withColumn("copies", F.lit(-1)))
-
         net = F.sum("copies").alias("copies")
-        blocks = signed(self._rows.tier(0), earlier._rows.tier(0)).groupBy("tree", "block", "root")
+        blocks = _signed(self._rows.tier(0), earlier._rows.tier(0)).groupBy("tree", "block", "root")
         differing = materialize(blocks.agg(net).where("copies <> 0").select("tree", "block"))
         block = F.expr(f"position DIV {self._head.arity**self._head.block_height}")
-        entries = signed(self._entries, earlier._entries).withColumn("block", block)
+        entries = _signed(self._entries, earlier._entries).withColumn("block", block)
         rows = prefilter(entries, differing, ["tree", "block"]).groupBy("tree", "digest")
         changes = rows.agg(F.min("doc_id").alias("doc_id"), net).where("copies <> 0")
         return changes.select("doc_id", "tree.source", _in_hex("digest").alias("leaf"), "copies")
