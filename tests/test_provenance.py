@@ -26,7 +26,7 @@ from textsieve.cli import main
 from textsieve.jobs import all_jobs
 from textsieve.operators import provenance, relational
 from textsieve.plans.inputs import LABELLED_SOURCES, published_ledger
-from textsieve.runtime import local_frame
+from textsieve.runtime import concurrently, local_frame
 from textsieve.sources.catalog import CorpusTable
 from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.models import ModelRegistry
@@ -141,6 +141,24 @@ def test_no_order_of_jobs_loses_a_text_or_revives_a_withdrawn_one(pair_runs, cas
     pair_runs[case].result()
 
 
+def test_all_jobs_at_once_lose_no_text_and_revive_no_withdrawn_one(spark, data_dir, workspace):
+    def run(name):
+        session = spark.newSession()
+        JOBS[name](session, data_dir, Workspace(session, workspace.root)).collect()
+
+    concurrently(spark, run, ADMITTED_BY)
+    plain, ledger, registry = PlainLedger(), CorpusLedger(workspace), ModelRegistry(workspace)
+    plain.admit(SOURCE_ROWS + CONTRIBUTED + REPORTED)
+    plain.withdrawn.add(2)
+    assert_rows(ledger.table.read(), plain.corpus().items())
+    assert_rows(ledger.origins(), plain.origins())
+    assert_rows(ledger.log().selectExpr("sum(inserted - deleted)"), [(len(plain.corpus()),)])
+    keys = registry.versions()
+    assert list(keys) == list(range(1, len(set(keys.values())) + 1))
+    assert_rows(registry.runs().select("model_version").distinct(), [(n,) for n in keys])
+    assert_rows(registry.runs().select("job").distinct(), [(name,) for name in ADMITTED_BY])
+
+
 @pytest.fixture(params=[0, 1_000])
 def broadcast_limit(request, monkeypatch):
     for join in (relational.lookup_join, relational.prefilter):

@@ -107,6 +107,7 @@ def test_a_weekly_rerun_after_new_and_late_rows_equals_a_fresh_run(
     stored = [(n, registry.load(n).training_rows) for n in registry.versions()]
     assert_rows(weeks.select("model_version", "train_rows"), stored)
     assert first_model.stat().st_mtime_ns == written
+    assert [save.name for save in first_model.parent.glob("save=*")] == ["save=1"]
 
 
 def test_a_withdrawal_undoes_only_what_no_one_else_brought(spark, workspace, tmp_path):

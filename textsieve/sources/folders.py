@@ -2,14 +2,19 @@
 
 Spark writes ``_SUCCESS`` into a folder after all its files. Treating a folder without it as
 absent makes every write here all-or-nothing, on object stores too, without renames or deletes.
+
+Jobs that run at the same time settle who gets a number by a :func:`claim`.
 """
 
+import itertools
+import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+CLAIMS_FOLDER = "_claims"
 
 # A folder that Spark wrote, or began to, has one of these in it.
 SPARK_OUTPUT = f"{{{SUCCESS_MARKER},_temporary,part-*.parquet,*=*}}"
@@ -28,9 +33,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     )
 
 
+def _path(spark: SparkSession, uri: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+
+
+def _locate(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
+    path = _path(spark, uri)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, pattern)
     return file_system.globStatus(path) or ()
 
 
@@ -42,6 +55,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    file_system, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+    if not file_system.exists(marker):
+        file_system.create(marker).close()
+
+
 def finished_at(spark: SparkSession, path: str) -> int | None:
     """When a folder was finished, in milliseconds, which tells one writing of it from another."""
     markers = _matches(spark, f"{path}/{SUCCESS_MARKER}")
@@ -63,8 +82,39 @@ def finished_numbers(spark: SparkSession, parent: str, prefix: str, *inner: str)
     return sorted(map(int, finished_folders(spark, parent, prefix, *inner)))
 
 
-def unused_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """The path ``<prefix><number>`` that follows all in ``parent``, finished or not."""
+def begun_numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """The numbers of all folders ``<prefix><number>`` in ``parent``, finished or not."""
     names = (folder.getPath().getName() for folder in _matches(spark, f"{parent}/{prefix}*"))
-    last = max((int(name.removeprefix(prefix)) for name in names), default=0)
-    return f"{parent}/{prefix}{last + 1}"
+    return sorted(int(name.removeprefix(prefix)) for name in names)
+
+
+def unused_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """The path ``<prefix><number>`` that follows all in ``parent``, for a job that is alone."""
+    return f"{parent}/{prefix}{max(begun_numbers(spark, parent, prefix), default=0) + 1}"
+
+
+def claim(spark: SparkSession, path: str, holder: str) -> bool:
+    """Whether ``holder`` has the claim at ``path``, which goes for good to the first who asks.
+
+    A claim is a folder with an empty file of its holder's name, put in place by one rename. A
+    latecomer's folder lands inside it or stays where it was. That needs atomic renames, as HDFS and
+    POSIX file systems have; on S3, two who ask in the same instant may both be granted it.
+    """
+    file_system, claimed = _locate(spark, path)
+    if not file_system.exists(claimed):
+        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        file_system.create(_path(spark, f"{draft}/{holder}")).close()
+        if not file_system.rename(_path(spark, draft), claimed) and not file_system.exists(claimed):
+            raise OSError(f"{draft} could not be renamed to {path}")
+    return file_system.exists(_path(spark, f"{path}/{holder}"))
+
+
+def claim_number(spark: SparkSession, parent: str, number: int, holder: str) -> bool:
+    return claim(spark, f"{parent}/{CLAIMS_FOLDER}/{number}", holder)
+
+
+def reserve_number(spark: SparkSession, parent: str, prefix: str, first: int = 1) -> int:
+    """A number after those of all folders ``<prefix><number>``, which no other job is given."""
+    start = max(begun_numbers(spark, parent, prefix), default=first - 1) + 1
+    holder = uuid.uuid4().hex
+    return next(n for n in itertools.count(start) if claim_number(spark, parent, n, holder))

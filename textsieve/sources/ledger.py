@@ -1,15 +1,22 @@
 """The one owner of a corpus that grows by contributions and feedback and shrinks by withdrawals.
 
 Every change writes a new folder ``provenance/change=<number>``: the origin records, revisions or
-withdrawals that it adds, the corpus that results, and last of all its row of the log. A folder
-without that row does not count, so a change happens wholly or not at all, and nothing is ever
-overwritten. The catalog table is then pointed at the new corpus. A workspace allows one change at
-a time.
+withdrawals that it adds, the corpus that results and its row of the log. The folder counts only
+once its ``outcome`` is marked finished, so a change happens wholly or not at all, and nothing is
+ever overwritten. The catalog table is then pointed at the new corpus.
+
+Changes may overlap. The first to finish is kept, and the others start again from its result, so
+the corpus is always what they would have made of it in turn. No lock is held that a job could die
+with.
 
 A training job publishes its sources without records. The next change starts from that corpus and
 takes all of it for a source's, and the next admission brings the recorded texts back into it.
 """
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +28,17 @@ from textsieve.operators.provenance import KIND_LABELS, SOURCE_LABEL
 from textsieve.operators.relational import lookup_join
 from textsieve.runtime import local_frame, materialize
 from textsieve.sources.catalog import CORPUS_FOLDER, CorpusTable
-from textsieve.sources.folders import finished_at, finished_numbers, unused_folder
+from textsieve.sources.folders import (
+    SUCCESS_MARKER,
+    begun_numbers,
+    claim,
+    finished_at,
+    finished_numbers,
+    reserve_number,
+)
 from textsieve.sources.workspace import Workspace
 
+LEDGER_FOLDER = "provenance"
 RECORD_SCHEMA = (
     "text string, digest binary, origin string, dataset_id bigint, ham_rows bigint,"
     " spam_rows bigint"
@@ -50,6 +65,20 @@ EFFECTS = {
     "deleted": "label IS NULL",
 }
 
+OVERTAKEN_MARKER = "_OVERTAKEN"
+MOST_ATTEMPTS = 20
+
+
+class BusyCorpusError(RuntimeError):
+    """A change was not made, because others kept finishing first."""
+
+
+class _State(NamedTuple):
+    """The last change that was kept, or 0, and when a training job last published its sources."""
+
+    last_change: int
+    base_finished_at: int | None
+
 
 class CorpusLedger:
     """A workspace's corpus with its records. ``folder`` is where it lies, if it is published."""
@@ -58,13 +87,12 @@ class CorpusLedger:
         self.spark = workspace.spark
         self.table = CorpusTable(workspace)
         self._workspace = workspace
-        self._root = workspace.path("provenance")
+        self._root = workspace.path(LEDGER_FOLDER)
 
     @property
     def folder(self) -> str | None:
-        base = finished_at(self.spark, self._workspace.path(CORPUS_FOLDER))
-        latest = self._numbers("log")[-1:]
-        last = self._read("log", latest).collect()[0] if latest else None
+        latest, base = self._state()
+        last = self._read("log", [latest]).collect()[0] if latest else None
         if last and base in (None, last.base_finished_at):
             return last.corpus_folder
         return None if base is None else CORPUS_FOLDER
@@ -75,7 +103,9 @@ class CorpusLedger:
         No text is lost, spam wins over ham, and a withdrawn dataset's rows are only recorded.
         Returns the corpus with each text's ``previous_label`` and its label by each kind of origin.
         """
-        change, folder = self._new_change(), self.folder
+        return self._change(name, partial(self._admitted, rows))
+
+    def _admitted(self, rows: DataFrame, change: str, folder: str | None) -> DataFrame | None:
         recorded, offered = self._records(), provenance.count_origins(rows)
         if self._numbers("origins"):
             offered = provenance.unrecorded(offered, recorded)
@@ -83,28 +113,30 @@ class CorpusLedger:
         if not _follows_records(folder):
             records = records.unionByName(recorded.drop("change"))
         elif records.isEmpty():
-            return self._finish(change, name, folder)
+            return None
         incoming = provenance.as_labelled_rows(self.unwithdrawn(records, "digest"))
         merge = merge_into_corpus if folder else merge_corpora
-        merged = merge(self._corpus(folder), incoming, labels=KIND_LABELS)
-        return self._replace(change, name, merged)
+        return merge(self._corpus(folder), incoming, labels=KIND_LABELS)
 
     def withdraw(self, name: str, datasets: DataFrame) -> DataFrame:
         """Take each ``dataset_id`` out for good, with its ``reason``, and return the corpus.
 
         A text or a spam label goes only if no other origin has it, and no text is ever added.
         """
-        change, folder, earlier = self._new_change(), self.folder, self.withdrawn_datasets()
+        return self._change(name, partial(self._withdrawn, datasets))
+
+    def _withdrawn(self, datasets: DataFrame, change: str, folder: str | None) -> DataFrame | None:
+        earlier = self.withdrawn_datasets()
         named = datasets.dropna(subset=["dataset_id"]).groupBy("dataset_id")
         news = named.agg(F.min("reason").alias("reason")).join(earlier, "dataset_id", "anti")
         leaving = self._write(change, "withdrawn", news)
         if not _follows_records(folder) or leaving.isEmpty():
-            return self._finish(change, name, folder)
+            return None
         corpus = provenance.without_datasets(
             self._corpus(folder), self._records(), leaving, leaving.unionByName(earlier)
         )
         self._write(change, "undone", corpus.where("NOT label <=> previous_label"))
-        return self._replace(change, name, corpus)
+        return corpus
 
     def revise_feedback(self, name: str, reported: DataFrame) -> DataFrame:
         """Let users' latest reports replace their earlier ones, and return the corpus.
@@ -113,17 +145,16 @@ class CorpusLedger:
         names, if any, as ``label``. It must have all reported messages of each of its texts; other
         texts stay as they are. A text or a spam label goes only if no other origin has it.
         """
-        if not _follows_records(self.folder):
-            nothing = "origin string, dataset_id bigint, text string, label string"
-            self.admit("recorded texts", local_frame(self.spark, [], nothing))
-        change, folder = self._new_change(), self.folder
+        return self._change(name, partial(self._revised, reported), needs_recorded_texts=True)
+
+    def _revised(self, reported: DataFrame, change: str, folder: str) -> DataFrame | None:
         differing = provenance.revised_records(reported, self._records())
         revised = self._write(change, "revised", differing)
         if revised.isEmpty():
-            return self._finish(change, name, folder)
+            return None
         corpus = provenance.with_revisions(self._corpus(folder), revised)
         self._write(change, "corrected", corpus.where("NOT label <=> previous_label"))
-        return self._replace(change, name, corpus)
+        return corpus
 
     def unwithdrawn(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """The rows whose ``dataset_id`` was not withdrawn. ``spread_by`` splits a large dataset."""
@@ -190,26 +221,75 @@ class CorpusLedger:
         same = ["previous_label"] if _follows_records(folder) else ["previous_label", SOURCE_LABEL]
         return corpus.withColumns(dict.fromkeys(same, F.col("label")))
 
-    def _replace(self, change: str, name: str, corpus: DataFrame) -> DataFrame:
+    def _change(
+        self,
+        name: str,
+        work: Callable[[str, str | None], DataFrame | None],
+        needs_recorded_texts: bool = False,
+    ) -> DataFrame:
+        """Try ``work`` until no other change comes between its start and its end.
+
+        It is given its own folder and the corpus's, and returns the new corpus if there is one.
+        """
+        for _ in range(MOST_ATTEMPTS):
+            start, folder = self._state(), self.folder
+            if needs_recorded_texts and not _follows_records(folder):
+                nothing = "origin string, dataset_id bigint, text string, label string"
+                self.admit("recorded texts", local_frame(self.spark, [], nothing))
+                continue
+            number = reserve_number(self.spark, self._root, "change=")
+            change, effects = f"{LEDGER_FOLDER}/change={number}", dict.fromkeys(EFFECTS, 0)
+            corpus = work(change, folder)
+            if self._state() != start:
+                continue
+            if corpus is not None:
+                corpus, effects = self._write_corpus(change, corpus)
+                folder = f"{change}/corpus"
+            entry = (name, *(effects[effect] for effect in EFFECTS), folder, start.base_finished_at)
+            self._write(change, "log", local_frame(self.spark, [entry], PARTS["log"]))
+            if self._keep(number, start):
+                self._show(number, folder)
+                return self._corpus(folder) if corpus is None else corpus
+        raise BusyCorpusError(f"The change {name!r} was overtaken {MOST_ATTEMPTS} times")
+
+    def _write_corpus(self, change: str, corpus: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         """The effects are counted in the write's last stage, where a repeated task counts once."""
         effects = Observation()
         counts = (F.expr(f"count_if({holds}) AS {effect}") for effect, holds in EFFECTS.items())
         kept = corpus.observe(effects, *counts).where("label IS NOT NULL")
         stored = self._write(change, "corpus", kept)
-        self._finish(change, name, f"{change}/corpus", **effects.get)
-        return stored
+        return stored, dict.fromkeys(EFFECTS, 0) | effects.get
 
-    def _finish(self, change: str, name: str, folder: str | None, **effects: int) -> DataFrame:
-        base = finished_at(self.spark, self._workspace.path(CORPUS_FOLDER))
-        entry = (name, *(effects.get(effect, 0) for effect in EFFECTS), folder, base)
-        self._write(change, "log", local_frame(self.spark, [entry], PARTS["log"]))
+    def _keep(self, number: int, start: _State) -> bool:
+        """Make a written change count, unless another has since its ``start``.
+
+        An outcome is claimed just once. Each rival's is claimed first, so that the rival either
+        shows in the state by then or can never be kept.
+        """
+
+        def settle(change: int, marker: str) -> bool:
+            return claim(self.spark, f"{self._root}/change={change}/outcome", marker)
+
+        if self._state() != start:
+            return False
+        for rival in begun_numbers(self.spark, self._root, "change="):
+            if rival > start.last_change and rival != number:
+                settle(rival, OVERTAKEN_MARKER)
+        return self._state() == start and settle(number, SUCCESS_MARKER)
+
+    def _show(self, number: int, folder: str | None) -> None:
+        """Point the catalog at a change's corpus, and at any later one that this displaces."""
         if folder:
             self.table.point_at(folder)
-        return self._corpus(folder)
+        if (latest := self._state().last_change) != number:
+            self._show(latest, self.folder)
+
+    def _state(self) -> _State:
+        base = finished_at(self.spark, self._workspace.path(CORPUS_FOLDER))
+        return _State(max(self._kept_changes(), default=0), base)
 
-    def _new_change(self) -> str:
-        folder = unused_folder(self.spark, self._root, "change=")
-        return folder.removeprefix(self._workspace.path(""))
+    def _kept_changes(self) -> set[int]:
+        return set(finished_numbers(self.spark, self._root, "change=", "outcome"))
 
     def _write(self, change: str, part: str, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(PARTS[part]).fields
@@ -217,9 +297,9 @@ class CorpusLedger:
         return self._workspace.write(f"{change}/{part}", typed)
 
     def _numbers(self, part: str) -> list[int]:
-        """The finished changes that wrote this part."""
-        logged = set(finished_numbers(self.spark, self._root, "change=", "log"))
-        return [n for n in finished_numbers(self.spark, self._root, "change=", part) if n in logged]
+        """The kept changes that wrote this part."""
+        kept = self._kept_changes()
+        return [n for n in finished_numbers(self.spark, self._root, "change=", part) if n in kept]
 
     def _read(self, part: str, numbers: list[int] | None = None) -> DataFrame:
         schema = f"{PARTS[part]}, change bigint"

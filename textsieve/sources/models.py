@@ -1,5 +1,6 @@
 """Saving and loading models, and keeping numbered versions of them."""
 
+import itertools
 import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -12,10 +13,12 @@ from textsieve.operators.classifier import SpamModel
 from textsieve.operators.features import Featurizer
 from textsieve.runtime import local_frame
 from textsieve.sources.folders import (
+    claim_number,
     finished_folders,
     finished_numbers,
     is_finished,
-    unused_folder,
+    mark_finished,
+    reserve_number,
     write_parquet,
 )
 from textsieve.sources.upserts import AppendTable, UpsertTable
@@ -79,8 +82,12 @@ def save_model(spark: SparkSession, model: SpamModel, path: str) -> None:
     Each goes to a new folder ``save=<number>``, and readers take the last that is finished. So they
     get the previous model while this one is being written, and also if writing it fails.
     """
-    row = local_frame(spark, [_as_row(model)], MODEL_SCHEMA)
-    write_parquet(row, unused_folder(spark, path, "save="))
+    _save_row(spark, _as_row(model), MODEL_SCHEMA, path)
+
+
+def _save_row(spark: SparkSession, row: tuple, schema: str, path: str) -> None:
+    number = reserve_number(spark, path, "save=")
+    write_parquet(local_frame(spark, [row], schema), f"{path}/save={number}")
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -88,7 +95,7 @@ def has_model(spark: SparkSession, path: str) -> bool:
 
 
 def _last_save(spark: SparkSession, path: str) -> str:
-    """A version, or one particular save, lies in ``path`` itself."""
+    """One particular save lies in ``path`` itself."""
     saves = finished_numbers(spark, path, "save=")
     return f"{path}/save={saves[-1]}" if saves else path
 
@@ -130,7 +137,8 @@ class ModelRegistry:
 
     Registering a key again returns its version, so a job that is run again after a stop adds
     nothing. :meth:`store` takes the model's fingerprint for the key, so that one model has one
-    version, whichever jobs train it.
+    version, whichever jobs train it. A key claims its number before anything is written, so jobs
+    that run at the same time never share one, and a stopped job's number waits for its rerun.
     """
 
     def __init__(self, workspace: Workspace, name: str = "models"):
@@ -140,7 +148,7 @@ class ModelRegistry:
         self._name = name
         self._stages = self.table("stages", STAGE_SCHEMA, ["stage"])
         self._retirements = self.table("retirements", RETIREMENT_SCHEMA, ["model_version"])
-        self._runs = AppendTable(workspace, f"{name}/runs", RUN_SCHEMA)
+        self._runs = AppendTable(workspace, f"{name}/runs", RUN_SCHEMA, shared=True)
 
     def versions(self) -> dict[int, str]:
         """Each stored version's key, in ascending order of version."""
@@ -158,10 +166,15 @@ class ModelRegistry:
             raise ValueError(f"A key is made of letters, digits, '_', '.' and '-', not {key!r}")
         versions = self.versions()
         stored = {stored_key: version for version, stored_key in versions.items()}
-        version = stored.get(key, max(versions, default=0) + 1)
+        version = stored.get(key) or next(
+            number
+            for number in itertools.count(1)
+            if number not in versions and claim_number(self.spark, self.root, number, f"key-{key}")
+        )
         if revise or key not in stored:
             row, schema = (*_as_row(model), version, *card), f"{MODEL_SCHEMA}, {CARD_SCHEMA}"
-            write_parquet(local_frame(self.spark, [row], schema), self._path(version, key))
+            _save_row(self.spark, row, schema, path := self._path(version, key))
+            mark_finished(self.spark, path)
         return version
 
     def store(self, model: SpamModel, card: ModelCard) -> Run:
@@ -180,7 +193,8 @@ class ModelRegistry:
     def cards(self) -> DataFrame:
         """Every version's card, with its ``num_features`` and its ``training_rows``."""
         schema = f"{CARD_SCHEMA}, num_features int, training_rows bigint"
-        if paths := [self._path(*version) for version in self.versions().items()]:
+        folders = (self._path(*version) for version in self.versions().items())
+        if paths := [_last_save(self.spark, folder) for folder in folders]:
             return self.spark.read.schema(schema).parquet(*paths)
         return local_frame(self.spark, [], schema)
 
@@ -202,8 +216,8 @@ class ModelRegistry:
         return self.table(f"metrics/{evaluation}", schema, ["model_version"])
 
     def table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
-        """A table that is kept beside the versions."""
-        return UpsertTable(self._workspace, f"{self._name}/{name}", schema, keys)
+        """A table that is kept beside the versions, and that several jobs may write at once."""
+        return UpsertTable(self._workspace, f"{self._name}/{name}", schema, keys, shared=True)
 
     def live_version(self) -> int | None:
         if not self._stages.has_commits():

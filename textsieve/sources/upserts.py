@@ -2,7 +2,8 @@
 
 Every write is a numbered commit in a folder of its own and costs only as much as its rows.
 Readers see finished commits only. Writing a number again replaces that commit, so a stream that
-uses its batch number counts a replayed batch once. A table has one writer at a time.
+uses its batch number counts a replayed batch once. A table has one writer at a time, unless it is
+``shared``: then each write reserves a number of its own.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textsieve.runtime import local_frame
-from textsieve.sources.folders import exists, finished_numbers, write_parquet
+from textsieve.sources.folders import exists, finished_numbers, reserve_number, write_parquet
 from textsieve.sources.workspace import Workspace
 
 COMPACT_AFTER_COMMITS = 64
@@ -21,16 +22,19 @@ COMPACT_AFTER_COMMITS = 64
 class AppendTable:
     """Rows in the folders ``<name>/commit=<number>``."""
 
-    def __init__(self, workspace: Workspace, name: str, schema: str):
+    def __init__(self, workspace: Workspace, name: str, schema: str, shared: bool = False):
         self.spark = workspace.spark
         self.path = workspace.path(name)
         self.schema = schema
+        self.shared = shared
         self.columns = StructType.fromDDL(schema).names
 
     def commits(self) -> list[int]:
         return finished_numbers(self.spark, self.path, "commit=")
 
     def next_commit(self) -> int:
+        if self.shared:
+            return reserve_number(self.spark, self.path, "commit=", first=0)
         return max(self.commits(), default=-1) + 1
 
     def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
@@ -85,7 +89,8 @@ class UpsertTable:
 
     A key's latest row wins, unless ``combine`` names for every other column an aggregate, such
     as "sum" or "max", that merges a new row into the stored one. A key whose row does not meet
-    the condition ``present`` is deleted.
+    the condition ``present`` is deleted. A ``shared`` table is never compacted, because a snapshot
+    would hide an earlier commit that another job has yet to finish.
     """
 
     def __init__(
@@ -97,8 +102,9 @@ class UpsertTable:
         combine: Mapping[str, str] | None = None,
         present: str = "true",
         compact_after: int = COMPACT_AFTER_COMMITS,
+        shared: bool = False,
     ):
-        self._changes = AppendTable(workspace, f"{name}/changes", schema)
+        self._changes = AppendTable(workspace, f"{name}/changes", schema, shared)
         self._snapshots = AppendTable(workspace, f"{name}/snapshots", schema)
         self.keys = list(keys)
         self.combine = combine
@@ -112,7 +118,7 @@ class UpsertTable:
         """
         commit = self._changes.next_commit() if commit is None else commit
         stored = self._changes.append(rows, commit)
-        if (commit + 1) % self.compact_after == 0:
+        if not self._changes.shared and (commit + 1) % self.compact_after == 0:
             self._compact_if_due()
         return stored
 
