@@ -11,7 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_rows, rows
 from textsieve.operators import evaluation
-from textsieve.operators.classifier import classify_messages, predict_with_scores, train_classifier
+from textsieve.operators.classifier import (
+    classify_messages,
+    predict_with_scores,
+    train_classifier,
+    train_each,
+)
 from textsieve.operators.features import Featurizer
 from textsieve.operators.mllib import from_mllib, to_mllib
 from textsieve.operators.sampling import train_test_split
@@ -159,3 +164,19 @@ def test_scoring_keeps_the_callers_columns_whatever_their_names(spark, small_mod
     scored = classify_messages(small_model, messages, normalize)
     assert scored.columns == [*messages.columns, "margin", "prediction", "spam_probability"]
     assert scored.first()[:3] == ("Free!", "mine", 7)
+
+
+def test_training_on_the_changes_gives_the_model_of_all_texts(spark, small_model):
+    def updated(changed, **options):
+        texts = local_frame(spark, changed, "text string, label int, previous_label int")
+        return train_each(texts, ["label"], earlier=small_model, **options)[0].fingerprint()
+
+    new = [("free cash", 1), ("free cash", 1), ("", 0), ("the", 0), ("without a label", None)]
+    afresh = train_classifier(corpus_of(spark, [*FIVE_TEXTS[:4], ("free lunch today", 1), *new]))
+    changed = [("free lunch today", 1, 0), *((*row, None) for row in new)]
+    assert updated(changed) == afresh.fingerprint()
+    assert updated([]) == small_model.fingerprint()
+    with pytest.raises(ValueError, match="both classes"):
+        updated([(text, 1, 0) for text, _ in FIVE_TEXTS[2:]])
+    with pytest.raises(ValueError, match="same featurizer"):
+        updated(changed, featurizer=Featurizer(100))

@@ -165,3 +165,21 @@ def test_undone_texts_are_sought_among_the_contributed_ones_only(spark, workspac
     ledger.withdraw("one", spark.range(1, 2).selectExpr("id AS dataset_id", "'bad' AS reason"))
     assert "PushedFilters: [IsNotNull(contributed_label)]" in plans["undone"]
     assert_rows(ledger.undone_texts(), [("a made up contribution", 1, None, 1)])
+
+
+def test_changed_texts_are_filtered_at_the_scan_and_known_for_one_admission_only(spark, workspace):
+    ledger, readings = CorpusLedger(workspace), []
+    for job, text, label in [
+        (ledger, "a first made up text", "ham"),
+        (ledger, "a first made up text", "spam"),
+        (CorpusLedger(workspace), "a second made up text", "ham"),
+        (ledger, "a third made up text", "ham"),
+    ]:
+        admit_one(job, "contributions", text, label)
+        readings.append(ledger.table.read())
+    assert_rows(ledger.changed_texts(*readings[:2]), [("a first made up text", 1, 0)])
+    assert_rows(last := ledger.changed_texts(*readings[2:]), [("a third made up text", 0, None)])
+    assert "EqualTo(changed,true)" in plan_of(last)
+    assert ledger.changed_texts(readings[1], readings[3]) is None
+    ledger.withdraw("one", spark.range(1, 2).selectExpr("id AS dataset_id", "'bad' AS reason"))
+    assert ledger.changed_texts(readings[3], ledger.table.read()) is None

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, at, rows, stopped_at, write_tables
 from textsieve.cli import main
+from textsieve.operators import classifier
 from textsieve.plans import (
     feedback,
     inputs,
@@ -145,6 +146,23 @@ def test_releasing_and_then_tracking_gives_four_versions_with_their_own_figures(
     assert_matches_sql(as_if_alone, "track_model_versions", odd_dir)
 
 
+def test_tracking_tallies_a_text_again_only_if_it_is_relabelled(
+    spark, workspace, tmp_path, monkeypatch
+):
+    def noting(counts, *arguments):
+        tallied.append(set(rows(counts.select("text", "label"))))
+        return tally(counts, *arguments)
+
+    tallied, tally = [], classifier.tally
+    monkeypatch.setattr(classifier, "tally", noting)
+    texts = [*map(coins, range(9)), coins(0), None, "", *(text for _, text in SMS[25:35])]
+    inbox = [(coins(n), "ham") for n in range(5, 15)]
+    data_dir = planted(tmp_path, [("ann", text, "spam") for text in texts], inbox)
+    tracked = releases.track_model_versions(spark, data_dir, workspace)
+    assert_matches_sql(tracked, "track_model_versions", data_dir)
+    assert len(tallied) == 3 and sum(map(len, tallied)) == len(set.union(*tallied))
+
+
 def test_figures_on_other_test_sets_never_replace_a_versions_own(spark, odd_dir, workspace):
     registry = ModelRegistry(workspace)
     first = training.train_from_landed_sources(spark, odd_dir, workspace)

Retrain tracked versions from the texts that changed

Symptom: track_model_versions read, tokenised and hashed the whole corpus again for every version.
Evidence: On 0.01 GB its three training passes read 11,294, 19,770 and 24,303 rows, although each corpus contains the one before.
Fix: Add the inserted and relabelled texts to the previous model's tallies, and flag them in the corpus files so the scan skips the rest. If another job changes the corpus in between, all of it is tallied as before. The models are identical.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 952 -> 828 s, shuffle 1.46 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.01 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 124 -> 124 MB; at 6 GB of input CPU 3272 -> 2243 s, shuffle 15.61 -> 15.61 GB, spill 0.00 -> 0.00 GB, read 28.24 -> 27.90 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 963 -> 670 s, shuffle 1.46 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.01 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 124 -> 124 MB.

@@ -7,7 +7,7 @@ fits both, and many models can share that pass by adding up its tallies in diffe
 
 import hashlib
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +25,17 @@ SMOOTHING = 1.0
 
 @dataclass(frozen=True, eq=False)
 class SpamModel:
-    """Text handling, feature weights and classifier as one. Its size is fixed by its width."""
+    """Text handling, feature weights and classifier as one. Its size is fixed by its width.
+
+    One from :func:`train_each` also has its ham and spam ``tallies``. These are not saved.
+    """
 
     featurizer: Featurizer
     idf: np.ndarray
     log_prior: np.ndarray
     log_likelihood: np.ndarray
     training_rows: int
+    tallies: tuple[Tally, Tally] | None = None
 
     @property
     def log_ratio(self) -> np.ndarray:
@@ -106,19 +110,30 @@ def train_each(
     featurizer: Featurizer | None = None,
     smoothing: float = SMOOTHING,
     may_lack_a_class: Sequence[str] = (),
+    earlier: SpamModel | None = None,
 ) -> list[SpamModel]:
-    """From one pass, a model for each column of ``labels``, fitted to the rows that have one."""
+    """From one pass, a model for each column of ``labels``, fitted to the rows that have one.
+
+    Given an ``earlier`` model, ``training`` need only hold the texts that have changed since, each
+    with the ``previous_label`` under which that model learned it, or null if it is new.
+    """
     featurizer = featurizer or Featurizer()
-    tallies = tally(featurizer.counts(training), labels, featurizer.num_features)
+    if earlier and (earlier.tallies is None or earlier.featurizer != featurizer):
+        raise ValueError("An earlier model must have its tallies, and the same featurizer")
+    by = [*labels, "previous_label"] if earlier else labels
+    tallies = tally(featurizer.counts(training), by, featurizer.num_features)
     nothing, models = Tally.empty(featurizer.num_features), []
+
+    def total(column: int, label: int) -> Tally:
+        return sum((own for key, own in tallies.items() if key[column] == label), nothing)
+
+    kept = [earlier.tallies[label] - total(-1, label) if earlier else nothing for label in CLASSES]
     for column, name in enumerate(labels):
-        ham, spam = (
-            sum((own for key, own in tallies.items() if key[column] == label), nothing)
-            for label in CLASSES
-        )
+        ham, spam = (kept[label] + total(column, label) for label in CLASSES)
         if name not in may_lack_a_class:
             require_both_classes(ham, spam)
-        models.append(fit_naive_bayes(ham, spam, featurizer, smoothing))
+        model = fit_naive_bayes(ham, spam, featurizer, smoothing)
+        models.append(replace(model, tallies=(ham, spam)))
     return models
 
 

@@ -15,6 +15,7 @@ from textsieve.operators.mllib import load_mllib
 from textsieve.plans import inputs
 from textsieve.plans.scoring import old_and_new_verdicts, score_with_version
 from textsieve.plans.versions import (
+    Update,
     challenge,
     own_figures,
     retest_versions,
@@ -72,7 +73,8 @@ def track_model_versions(
 
     Each step adds to the published corpus and trains on all of it, unless it adds nothing to what
     the step before trained on. A version's figures are those on its own corpus's held-out texts,
-    and null for an adopted one, whose corpus is unknown.
+    and null for an adopted one, whose corpus is unknown. A retraining tallies only the texts that
+    its step changed, unless another job has changed the corpus too.
     """
     workspace = workspace or Workspace(spark)
     ledger, registry = CorpusLedger(workspace), ModelRegistry(workspace)
@@ -82,11 +84,14 @@ def track_model_versions(
         "contributions": inputs.from_contributions(contributions),
         "feedback": inputs.from_feedback(spark, data_dir),
     }
-    trained_on = None
+    trained_on = corpus = training = None
     for step, rows in steps.items():
         ledger.admit(step, rows)
         if (folder := ledger.folder) != trained_on:
-            train_version(registry, "track_model_versions", ledger.table.read())
+            earlier, corpus = corpus, ledger.table.read()
+            changed = ledger.changed_texts(earlier, corpus) if training else None
+            update = None if changed is None else Update(training.model, changed)
+            _, training = train_version(registry, "track_model_versions", corpus, update=update)
         trained_on = folder
     return own_figures(registry).select("model_version", "corpus_rows", *QUALITY)
 

@@ -49,21 +49,35 @@ class Training(NamedTuple):
         return self.model.training_rows + sum(self.own.cells)
 
 
+class Update(NamedTuple):
+    """A model trained in this run, and the texts that were inserted or relabelled since."""
+
+    model: SpamModel
+    changed: DataFrame
+
+
 def train_and_test(
     corpus: DataFrame,
     labels: Mapping[str, str] = PUBLISHED,
     settings: TrainingSettings = TrainingSettings(),
     common_test: str | None = None,
+    update: Update | None = None,
 ) -> dict[str, Training]:
     """Train on several corpora in one pass, and test each model on its own in another.
 
     ``corpus`` is stored and holds them all. ``labels`` gives for each one's name the column of its
     labels, null for a text that it lacks. All models are also tested on ``common_test``. Each
     corpus needs both classes, except the contributions alone, which may well be all spam.
+    With an ``update``, training reads only the changed texts, and gives the same model.
     """
     training, held_out = settings.split(corpus)
+    earlier = None
+    if update:
+        earlier, training = update.model, settings.split(update.changed)[0]
     featurizer, columns = Featurizer(settings.num_features), list(labels.values())
-    trained = train_each(training, columns, featurizer, settings.smoothing, [CONTRIBUTED_LABEL])
+    trained = train_each(
+        training, columns, featurizer, settings.smoothing, [CONTRIBUTED_LABEL], earlier
+    )
     models = dict(zip(labels, trained))
     tests = {name: dict.fromkeys([name, common_test or name]) for name in labels}
     trials = [(models[name], labels[test]) for name in labels for test in tests[name]]
@@ -103,9 +117,10 @@ def train_version(
     job: str,
     corpus: DataFrame,
     settings: TrainingSettings = TrainingSettings(),
+    update: Update | None = None,
 ) -> tuple[int, Training]:
     """Train on a whole stored corpus, and keep the model as a version with its figures."""
-    (training,) = train_and_test(corpus, PUBLISHED, settings).values()
+    (training,) = train_and_test(corpus, PUBLISHED, settings, update=update).values()
     return store_versions(registry, job, [training], settings)[0], training
 
 

@@ -13,6 +13,7 @@ A training job publishes its sources without records. The next change starts fro
 takes all of it for a source's, and the next admission brings the recorded texts back into it.
 """
 
+import re
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -43,6 +44,9 @@ RECORD_SCHEMA = (
     "text string, digest binary, origin string, dataset_id bigint, ham_rows bigint,"
     " spam_rows bigint"
 )
+CORPUS_SCHEMA = ", ".join(
+    ["text string", *(f"{name} int" for name in ("label", "previous_label", *KIND_LABELS))]
+)
 
 # The tables that a change's folder may hold.
 PARTS = {
@@ -51,9 +55,8 @@ PARTS = {
     "corrected": "text string, previous_label int, label int",
     "withdrawn": "dataset_id bigint, reason string",
     "undone": "text string, previous_label int, label int, withdrawn_copies bigint",
-    "corpus": ", ".join(
-        ["text string", *(f"{name} int" for name in ("label", "previous_label", *KIND_LABELS))]
-    ),
+    # The flag lets a scan skip the files of texts that a small admission left untouched.
+    "corpus": f"{CORPUS_SCHEMA}, changed boolean",
     "log": (
         "name string, inserted bigint, relabelled bigint, deleted bigint, corpus_folder string,"
         " base_finished_at bigint"
@@ -100,6 +103,8 @@ class CorpusLedger:
         self._workspace = workspace
         self._root = workspace.path(LEDGER_FOLDER)
         self._entries: dict[int, _Entry] = {}
+        # The corpus's folder before and after each of this ledger's changes that deleted no text.
+        self._growth: set[tuple[str, str]] = set()
 
     @property
     def folder(self) -> str | None:
@@ -212,6 +217,17 @@ class CorpusLedger:
         """Each text that a revision changed in the corpus, as the latest such one recorded it."""
         return self._latest_of_each_text("corrected")
 
+    def changed_texts(self, earlier: DataFrame, later: DataFrame) -> DataFrame | None:
+        """The texts in which two readings of ``table`` differ, with their ``previous_label``.
+
+        None unless one change by this ledger, which deleted no text, led from one to the other.
+        """
+        before, after = _folder_of(earlier), _folder_of(later)
+        if (before, after) not in self._growth:
+            return None
+        stored = self.spark.read.schema(PARTS["corpus"]).parquet(self._workspace.path(after))
+        return stored.where("changed").select("text", "label", "previous_label")
+
     def log(self) -> DataFrame:
         """Each ``change`` by number and ``name``, and how many texts it affected in which way."""
         return self._read("log").select("change", "name", *EFFECTS)
@@ -236,8 +252,8 @@ class CorpusLedger:
     def _corpus(self, folder: str | None) -> DataFrame:
         """The corpus in a folder, as a change that does nothing leaves it."""
         if folder is None:
-            return local_frame(self.spark, [], PARTS["corpus"])
-        corpus = self.spark.read.schema(PARTS["corpus"]).parquet(self._workspace.path(folder))
+            return local_frame(self.spark, [], CORPUS_SCHEMA)
+        corpus = self.spark.read.schema(CORPUS_SCHEMA).parquet(self._workspace.path(folder))
         same = ["previous_label"] if _follows_records(folder) else ["previous_label", SOURCE_LABEL]
         return corpus.withColumns(dict.fromkeys(same, F.col("label")))
 
@@ -264,7 +280,9 @@ class CorpusLedger:
                 continue
             if corpus is not None:
                 corpus, effects = self._write_corpus(change, corpus)
-                folder = f"{change}/corpus"
+                before, folder = folder, f"{change}/corpus"
+                if _follows_records(before) and not effects["deleted"]:
+                    self._growth.add((before, folder))
             entry = _Entry(name, *map(effects.get, EFFECTS), folder, start.base_finished_at)
             self._write(change, "log", local_frame(self.spark, [entry], PARTS["log"]))
             if self._keep(number, start):
@@ -278,7 +296,8 @@ class CorpusLedger:
         effects = Observation()
         counts = (F.expr(f"count_if({holds}) AS {effect}") for effect, holds in EFFECTS.items())
         kept = corpus.observe(effects, *counts).where("label IS NOT NULL")
-        stored = self._write(change, "corpus", kept)
+        flagged = kept.withColumn("changed", F.expr("NOT label <=> previous_label"))
+        stored = self._write(change, "corpus", flagged).drop("changed")
         return stored, dict.fromkeys(EFFECTS, 0) | effects.get
 
     def _keep(self, number: int, start: _State) -> bool:
@@ -337,6 +356,13 @@ class CorpusLedger:
         return local_frame(self.spark, [], schema)
 
 
+def _folder_of(corpus: DataFrame) -> str | None:
+    """The change's folder that a reading of the table shows, wherever the table points by now."""
+    any_file = min(corpus.inputFiles(), default="")
+    found = re.search(rf"({LEDGER_FOLDER}/change=\d+/corpus)/[^/]*$", any_file)
+    return found[1] if found else None
+
+
 def _follows_records(folder: str | None) -> bool:
     """Whether a change wrote the corpus in ``folder``, so that it has every recorded text."""
     return folder not in (None, CORPUS_FOLDER)
