@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, at, write_tables
 from textsieve.jobs import all_jobs
 from textsieve.operators.classifier import classify_messages
 from textsieve.operators.cleaning import merge_into_corpus
@@ -15,6 +15,7 @@ from textsieve.plans import inputs
 from textsieve.runtime import local_frame, spread
 from textsieve.sources.ledger import CorpusLedger
 from textsieve.sources.tables import read_table
+from textsieve.sources.upserts import AppendTable
 
 JOBS = all_jobs()
 
@@ -183,3 +184,15 @@ def test_changed_texts_are_filtered_at_the_scan_and_known_for_one_admission_only
     assert ledger.changed_texts(readings[1], readings[3]) is None
     ledger.withdraw("one", spark.range(1, 2).selectExpr("id AS dataset_id", "'bad' AS reason"))
     assert ledger.changed_texts(readings[3], ledger.table.read()) is None
+
+
+def test_matching_reports_shuffles_texts_once(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(AppendTable, "append", lambda table, df, batch: plans.append(plan_of(df)))
+    tables = {
+        "inbox_messages": [(n, None, at(), f"made-up message {n}") for n in range(50)],
+        "label_feedback": [(n, n % 3, at(1), "spam") for n in range(9)],
+    }
+    JOBS["stream_feedback_join"](spark, write_tables(tmp_path, tables))
+    (plan,) = plans
+    assert sum("text" in columns for columns in shuffled_columns(plan)) == 1

@@ -2,12 +2,14 @@
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plain_auc, rows
+from tests.support import assert_rows, at, plain_auc, rows
+from textsieve.operators import feedback
 from textsieve.operators.cleaning import merge_into_corpus
 from textsieve.operators.curves import roc_auc
 from textsieve.operators.ordered import exact_statistics, running_totals
@@ -88,6 +90,24 @@ def test_a_merge_is_the_same_on_both_sides_of_the_size_check(spark, broadcast_li
     assert_rows(merge_into_corpus(*sides, broadcast_limit), expected)
 
 
+@pytest.mark.parametrize("most_busy", [1, 10])
+def test_reports_find_their_message_once_however_busy_it_is(spark, monkeypatch, most_busy):
+    monkeypatch.setattr(feedback, "MOST_BUSY_MESSAGES", most_busy)
+    about = [*[1, 2, None] * (feedback.BUSY_REPORTS + 1), 1, 3, 3, 9]
+    reports = local_frame(
+        spark,
+        [(n, message, at(seconds=n), 1) for n, message in enumerate(about)],
+        "feedback_id long, message_id long, reported_at timestamp, label int",
+    )
+    messages = local_frame(
+        spark,
+        [(n, 7, at(), f"text {n}") for n in (1, 2, 3, 4, None)],
+        "message_id long, client_id long, received_at timestamp, text string",
+    )
+    expected = [(n, m, 7, f"text {m}", 1, n) for n, m in enumerate(about) if m in (1, 2, 3)]
+    assert_rows(feedback.timely_examples(reports, messages, timedelta(days=1)), expected)
+
+
 def test_top_per_group_ranks_within_each_group(spark):
     numbers = spark.range(1_000).selectExpr("IF(id < 2, NULL, 'hot') AS name", "id")
     expected = [(None, 1, 1), (None, 0, 2), ("hot", 999, 1), ("hot", 998, 2), ("hot", 997, 3)]

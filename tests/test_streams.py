@@ -93,6 +93,20 @@ def test_a_report_may_arrive_before_its_message(spark, workspace, tmp_path):
     assert_rows(examples_after([(9, None, at(0), "hi")], []), [(1, 9, None, "hi", 1, 7 * 86_400)])
 
 
+def test_null_and_repeated_arrivals_never_match_an_earlier_report_again(spark, workspace, tmp_path):
+    def examples_after(messages, reports):
+        data_dir = write_tables(tmp_path, {"inbox_messages": messages, "label_feedback": reports})
+        examples = feedback.stream_feedback_join(spark, data_dir, workspace)
+        return examples.select("feedback_id", "text")
+
+    messages = [(8, None, at(), None), (None, None, at(), "hi")]
+    reports = [*[(1, 8, at(1), "ham"), (2, 9, at(1), "spam")] * 2, (3, None, at(1), "spam")]
+    assert_rows(examples_after(messages, reports), [(1, None)] * 2)
+    messages += [(9, None, at(), "")] * 2
+    reports = [(None, 8, at(), "spam"), (4, 8, at(2), "spam"), (5, 9, at(2), None)]
+    assert_rows(examples_after(messages, reports), [*[(1, None), (2, "")] * 2, (4, None)])
+
+
 def test_a_text_that_turns_spam_leaves_the_ham_counts(spark, workspace, tmp_path):
     for n, label in enumerate(["ham", "spam", "ham"]):
         row = (n, 1, "ann", at(n), "win a free prize", label)

Join reports with their messages' texts once per batch

Symptom: stream_feedback_join wrote 160 MB of shuffle and read 121 MB for 0.03 GB of input.
Evidence: 113 MB came from two salted joins, one for new and one for earlier reports. Each shuffled every new text, reported or not, and then the matched ones again.
Fix: Find the earlier reports that are due by id alone, and join all due reports in one step. Unreported messages are dropped first if the reports are counted and found few, and only the busiest messages are salted.
Effect: at 1 GB of input CPU 852 -> 764 s, shuffle 1.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 67 MB; at 6 GB of input CPU 1146 -> 1153 s, shuffle 9.70 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 2.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 1 GB of input CPU 752 -> 823 s, shuffle 1.66 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -11,6 +11,11 @@ from textsieve.runtime import materialize
 
 MICROSECONDS = 1_000_000
 
+# A message with more reports than this is busy, and its reports are split over several tasks.
+BUSY_REPORTS = 1_000
+# At most this many count as busy, so no other has over a thousandth of a large batch's reports.
+MOST_BUSY_MESSAGES = 1_000
+
 
 def each_message_once(messages: DataFrame) -> DataFrame:
     """Drop redelivered messages, which are exact copies."""
@@ -48,10 +53,14 @@ def reported_messages(messages: DataFrame, latest: DataFrame) -> DataFrame:
 def timely_examples(reports: DataFrame, messages: DataFrame, within: timedelta) -> DataFrame:
     """Each report made at most ``within`` after its message, with that message's text.
 
-    ``messages`` holds each message once and ``reports`` have their class in ``label``.
+    ``messages`` holds each message once. ``reports`` should be stored, and have their class in
+    ``label``. Salting shuffles a text a second time, so only the busiest messages are salted.
     """
+    key, busy = ["message_id"], F.col("message_id").isin(_busiest_messages(reports))
+    salted = salted_join(reports.where(busy), messages.where(busy), key, spread_by="feedback_id")
+    plain = reports.where(~busy).join(prefilter(messages, reports, key), key)
+    pairs = plain.unionByName(salted)
     delay = F.unix_micros("reported_at") - F.unix_micros("received_at")
-    pairs = salted_join(reports, messages, ["message_id"], spread_by="feedback_id")
     return pairs.where(delay.between(0, within // timedelta(microseconds=1))).select(
         "feedback_id",
         "message_id",
@@ -60,3 +69,9 @@ def timely_examples(reports: DataFrame, messages: DataFrame, within: timedelta)
         "label",
         F.floor(delay / MICROSECONDS).alias("delay_seconds"),
     )
+
+
+def _busiest_messages(reports: DataFrame) -> list[int]:
+    counts = reports.where("message_id IS NOT NULL").groupBy("message_id").count()
+    busy = counts.where(F.col("count") > BUSY_REPORTS).orderBy(F.desc("count"))
+    return [row.message_id for row in busy.take(MOST_BUSY_MESSAGES)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textsieve.functions.labels import reported_class
 from textsieve.functions.periods import utc_day
 from textsieve.operators.feedback import timely_examples
-from textsieve.operators.relational import prefilter
+from textsieve.operators.relational import prefilter, salted_join
 from textsieve.runtime import materialize
 from textsieve.sources.tables import stream_table
 from textsieve.sources.upserts import AppendTable, PartitionedLog
@@ -49,9 +49,8 @@ def stream_feedback_join(
         arrivals.append(new, batch)
         earlier = within_reach(arrivals, new, batch)
         known = new.unionByName(earlier)
-        matches = timely_examples(_reports(new), _messages(known), REPORTING_WINDOW)
-        overdue = timely_examples(_reports(earlier), _messages(new), REPORTING_WINDOW)
-        examples.append(matches.unionByName(overdue), batch)
+        due = materialize(_reports(new).unionByName(_overdue(earlier, new)))
+        examples.append(timely_examples(due, _messages(known), REPORTING_WINDOW), batch)
 
     messages = first_arrivals(stream_table(spark, data_dir, "inbox_messages"), "message_id")
     reports = stream_table(spark, data_dir, "label_feedback").withColumn(
@@ -78,6 +77,12 @@ def within_reach(arrivals: PartitionedLog, new: DataFrame, batch: int) -> DataFr
     return prefilter(arrivals.read(days, before=batch), new, ["message_id"])
 
 
+def _overdue(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier reports whose message has only now arrived. Finding them needs no text."""
+    arrived = _messages(new).where("received_at IS NOT NULL").select("message_id")
+    return salted_join(_reports(earlier), arrived, ["message_id"], spread_by="feedback_id")
+
+
 def _messages(arrivals: DataFrame) -> DataFrame:
     return arrivals.where("feedback_id IS NULL").select(
         "message_id", "client_id", "received_at", "text"
